@@ -78,16 +78,14 @@ def approx_frequent_authors(books: DataFrame, share: float = 0.002) -> DataFrame
             F.count("*").alias("books"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no input, where Spark cannot merge zero sketches.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("books").alias("known_books"),
     )
     leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})"))
-    return (
-        merged.where(F.col("known_books") > 0)
-        .select(leaders.alias("author", "approx_books"), "known_books")
-        .where(F.col("approx_books") >= 0.75 * share * F.col("known_books"))
-    )
+    estimates = merged.select(leaders.alias("author", "approx_books"), "known_books")
+    return estimates.where(F.col("approx_books") >= 0.75 * share * F.col("known_books"))
 
 
 def key_filter(records: DataFrame, bits_per_record: int = 24) -> DataFrame:

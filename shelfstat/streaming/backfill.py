@@ -10,9 +10,15 @@ from shelfstat.streaming.job import StreamJob
 
 
 def drain(job: StreamJob, inbox: str, batches: int = 3) -> DataFrame:
-    """Run a job over the files in ``inbox`` in about ``batches`` batches; return its result."""
+    """Run a new job over the files in ``inbox`` in about ``batches`` batches; return its result.
+
+    Without files a stream runs no batch, so the job's empty tables are then stored directly.
+    """
     files = len(job.spark.read.format("binaryFile").load(inbox).inputFiles())
-    job.start(inbox, files_per_batch=math.ceil(files / batches)).awaitTermination()
+    if files:
+        job.start(inbox, files_per_batch=math.ceil(files / batches)).awaitTermination()
+    else:
+        job.write_batch(job.transform(job.read(job.spark.read, inbox)), version=0)
     return job.result()
 
 
