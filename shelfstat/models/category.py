@@ -1,10 +1,11 @@
-"""Guessing a book's category from its title, author and publisher.
+"""Guessing a book's category from its title, author and publisher, by a decision list.
 
-Every clue (an author, a publisher or a pair of characters in a title) votes for the few tags it
-was mostly seen with. The model is a table with one row per clue, so it can grow with the catalog.
+Every clue (an author, a publisher or a pair of characters in a title) points to the tag it was
+mostly seen with, and a book's most reliable clue decides (Yarowsky, ACL 1994). The model is a
+table with one row per clue, so it can grow with the catalog.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstat.functions.books import known_author
@@ -12,15 +13,12 @@ from shelfstat.functions.text import stripped_or_null, title_grams
 from shelfstat.models.holdout import is_held_out
 from shelfstat.scaling.joins import attach
 
-# Weights are whole numbers, so that a book's sums do not depend on the order of addition.
-_FULL_WEIGHT = 1_000_000
 
+def fit_category_model(books: DataFrame) -> DataFrame:
+    """``clue, guess, reliability`` from the tagged books that are not held out.
 
-def fit_category_model(books: DataFrame, tags_per_clue: int = 3) -> DataFrame:
-    """``clue, votes`` from the tagged books that are not held out.
-
-    A vote's weight is the square of the tag's share of the clue's books, with one more book in the
-    denominator. That favours clues that are both decisive and well attested.
+    Reliability is the guess's share of the clue's books, with one more book in the denominator.
+    That favours clues that are both decisive and well attested.
     """
     seen = (
         books.where(_subset() == "train")
@@ -28,30 +26,21 @@ def fit_category_model(books: DataFrame, tags_per_clue: int = 3) -> DataFrame:
         .groupBy("clue", "tag")
         .count()
     )
-    by_count = Window.partitionBy("clue").orderBy(F.desc("count"), "tag")
-    whole = by_count.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    share = F.col("count") / (F.sum("count").over(whole) + 1)
-    vote = F.struct(F.col("tag").alias("guess"), F.ceil(share**2 * _FULL_WEIGHT).alias("weight"))
-    return (
-        seen.withColumns({"vote": vote, "place": F.row_number().over(by_count)})
-        .where(F.col("place") <= tags_per_clue)
-        .groupBy("clue")
-        .agg(F.collect_list("vote").alias("votes"))
+    return seen.groupBy("clue").agg(
+        F.max_by("tag", F.struct("count", "tag")).alias("guess"),
+        (F.max("count") / (F.sum("count") + 1)).alias("reliability"),
     )
 
 
 def predict_categories(books: DataFrame, model: DataFrame) -> DataFrame:
-    """``seq, subset, tag, predicted_tag``; the last is null only if the model has learned nothing."""
+    """``seq, subset, tag, predicted_tag``; the last is null only if the model is empty."""
     clues = books.select("seq", "tag", F.explode(_clues()).alias("clue"))
-    scores = (
+    return (
         attach(clues, model, ["clue"])
-        .select("seq", "tag", F.inline_outer("votes"))
-        .groupBy("seq", "tag", "guess")
-        .agg(F.zeroifnull(F.sum("weight")).alias("score"))
+        .groupBy("seq", "tag")
+        .agg(F.max_by("guess", F.struct("reliability", "guess")).alias("predicted_tag"))
+        .select("seq", _subset().alias("subset"), "tag", "predicted_tag")
     )
-    winner = F.min_by("guess", F.struct(-F.col("score"), "guess"))
-    guessed = scores.groupBy("seq", "tag").agg(winner.alias("predicted_tag"))
-    return guessed.select("seq", _subset().alias("subset"), "tag", "predicted_tag")
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
@@ -67,11 +56,10 @@ def _subset() -> Column:
 
 
 def _clues() -> Column:
-    """A book's hashed clues. One is common to all books and votes for the largest categories."""
+    """A book's clues. One is common to all books and so points to the largest category."""
     named = F.array(
         F.lit("any book"),
-        F.concat(F.lit("author:"), known_author()),
-        F.concat(F.lit("publisher:"), stripped_or_null("publisher")),
+        F.concat(known_author(), F.lit(" as author")),
+        F.concat(stripped_or_null("publisher"), F.lit(" as publisher")),
     )
-    clues = F.concat(F.array_compact(named), title_grams(F.coalesce("title", F.lit(""))))
-    return F.transform(clues, lambda clue: F.xxhash64(clue))
+    return F.concat(F.array_compact(named), title_grams(F.coalesce("title", F.lit(""))))

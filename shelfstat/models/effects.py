@@ -1,14 +1,12 @@
 """Additive effects of categorical factors on a value, by ridge regression.
 
-A factor such as the author has as many members as the catalog is large, so the coefficients are
-tables rather than a vector, and are fitted by backfitting: each step gives one factor its best
-effects for the current effects of the others, which is a join and an aggregation.
+A factor such as the author has as many members as the catalog is large. MLlib would hold their
+coefficients in one vector on every machine, so the normal equations are built and solved as tables.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import cycle, islice
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,38 +15,30 @@ from shelfstat.functions.books import known_author
 from shelfstat.functions.text import stripped_or_null
 from shelfstat.scaling.hot_keys import HotKeys
 from shelfstat.scaling.joins import attach
-from shelfstat.sources.scratch import Staged, stage
-
-_EFFECTS_SCHEMA = "member string, book_count bigint, effect double, factor string"
+from shelfstat.scaling.linear import solve
+from shelfstat.sources.scratch import Measured, checkpoint
 
 
 @dataclass(frozen=True)
 class EffectsModel:
-    """An overall ``mean``, and per factor a table ``member, book_count, effect``."""
+    """An overall ``mean``, and the table ``factor, member, book_count, effect``."""
 
     mean: float
-    effects: Mapping[str, DataFrame]
-
-    def table(self) -> DataFrame:
-        """All effects in one table, with the column ``factor``."""
-        labelled = (
-            table.select(F.lit(factor).alias("factor"), "member", "book_count", "effect")
-            for factor, table in self.effects.items()
-        )
-        return reduce(DataFrame.unionByName, labelled)
+    factors: Sequence[str]
+    effects: DataFrame
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to rows with a column per factor. Unknown members have no effect."""
-        hot = {factor: HotKeys(rows, [factor]) for factor in self.effects}
-        summed = _with_effect_sum(rows, self.effects, hot)
-        return summed.withColumn("prediction", F.col("effect_sum") + self.mean).drop("effect_sum")
+        members = _checkpoint_members(self.effects, self.factors)
+        found = _look_up_members(rows, members, self.factors, "effect")
+        effects = (F.zeroifnull(f"{factor}_effect") for factor in self.factors)
+        return found.select(*rows.columns, sum(effects, F.lit(self.mean)).alias("prediction"))
 
     def save(self, path: str) -> None:
         """Store the model in place of an earlier one."""
-        table = self.table()
-        table.write.parquet(f"{path}/effects", mode="overwrite", partitionBy="factor")
-        header = table.sparkSession.range(0, 1, numPartitions=1).select(
-            F.lit(self.mean).alias("mean"), F.lit(list(self.effects)).alias("factors")
+        self.effects.write.parquet(f"{path}/effects", mode="overwrite")
+        header = self.effects.sparkSession.range(0, 1, numPartitions=1).select(
+            F.lit(self.mean).alias("mean"), F.lit(list(self.factors)).alias("factors")
         )
         header.write.parquet(f"{path}/header", mode="overwrite")
 
@@ -56,8 +46,7 @@ class EffectsModel:
     def load(cls, spark: SparkSession, path: str) -> "EffectsModel":
         """Read a stored model."""
         mean, factors = spark.read.parquet(f"{path}/header").first()
-        table = spark.read.schema(_EFFECTS_SCHEMA).parquet(f"{path}/effects")
-        return cls(mean, {factor: table.where(F.col("factor") == factor) for factor in factors})
+        return cls(mean, factors, spark.read.parquet(f"{path}/effects"))
 
 
 def catalog_factors() -> dict[str, Column]:
@@ -74,68 +63,68 @@ def adjusted_rating_effects(
 ) -> DataFrame:
     """How much each tag, author and publisher lifts ratings once the other two are allowed for."""
     factors = catalog_factors()
-    return fit_effects(books.withColumns(factors), list(factors), "rating", penalty, tolerance).table()
+    model = fit_effects(books.withColumns(factors), list(factors), "rating", penalty, tolerance)
+    return model.effects
 
 
 def fit_effects(
-    rows: DataFrame,
-    factors: Sequence[str],
-    target: str,
-    penalty: float,
-    tolerance: float,
-    max_steps: int = 3000,
+    rows: DataFrame, factors: Sequence[str], value: str, penalty: float, tolerance: float
 ) -> EffectsModel:
     """Minimise the squared residuals plus ``penalty`` times the squared effects.
 
-    Fitting ends when every effect is within ``tolerance`` of the best one given all others. A
-    factor's step makes that distance zero, and each later step adds at most its largest change to
-    it, so the changes that the steps report anyway prove convergence without a further pass.
+    Needs two factors or more. Fitting ends when every effect is within ``tolerance`` of the best
+    one given all the others.
     """
-    cells = stage(
-        rows.groupBy(*factors).agg(F.count(target).alias("books"), F.sum(target).alias("total")),
+    cells = checkpoint(
+        rows.groupBy(*factors).agg(F.count(value).alias("books"), F.sum(value).alias("total")),
         mean=F.try_divide(F.sum("total"), F.sum("books")),
     )
     mean = cells.metrics["mean"] or 0.0
-    for effects in islice(_backfit(cells.frame, factors, mean, penalty), max_steps):
-        later_changes = [table.metrics["change"] or 0.0 for table in effects.values()][1:]
-        if len(effects) == len(factors) and sum(later_changes) < tolerance:
-            return EffectsModel(mean, {factor: effects[factor].frame for factor in factors})
-    raise RuntimeError(f"The effects did not converge in {max_steps} steps.")
-
-
-def _backfit(
-    cells: DataFrame, factors: Sequence[str], mean: float, penalty: float
-) -> Iterator[dict[str, Staged]]:
-    """The effects after each step, in the order in which they were last fitted."""
-    hot = {factor: HotKeys(cells, [factor]) for factor in factors}
-    residual = F.col("total") - F.col("books") * (F.col("effect_sum") + mean)
-    best = F.sum("residual") / (F.sum("books") + penalty)
-    effects: dict[str, Staged] = {}
-    for factor in cycle(factors):
-        previous = effects.pop(factor, None)
-        terms = _with_effect_sum(cells.where(F.isnotnull(factor)), effects, hot).select(
-            F.col(factor).alias("member"), "books", residual.alias("residual"), F.lit(0.0).alias("old")
-        )
-        if previous:
-            terms = terms.union(previous.frame.selectExpr("member", "0L", "0D", "effect"))
-        fitted = terms.groupBy("member").agg(
+    equations = (
+        cells.frame.unpivot(["books", "total"], list(factors), "factor", "member")
+        .where(F.isnotnull("member"))
+        .groupBy("factor", "member")
+        .agg(
             F.sum("books").alias("book_count"),
-            best.alias("effect"),
-            F.abs(best - F.sum("old")).alias("change"),
+            (F.sum("books") + float(penalty)).alias("diagonal"),
+            (F.sum("total") - mean * F.sum("books")).alias("target"),
         )
-        effects[factor] = stage(fitted, change=F.max("change"))
-        yield effects
+    )
+    members = _checkpoint_members(equations.withColumn("id", F.monotonically_increasing_id()), factors)
+
+    id_pairs = [f"{one}_id, {other}_id" for one, other in combinations(factors, 2)]
+    shared_books = (
+        _look_up_members(cells.frame, members, factors, "id")
+        .selectExpr(f"stack({len(id_pairs)}, {', '.join(id_pairs)}) AS (id, other)", "books")
+        .dropna()
+        .groupBy("id", "other")
+        .agg(F.sum("books").alias("value"))
+    )
+    solved = solve(members, checkpoint(shared_books).frame, tolerance)
+    effects = members.frame.join(solved, "id").select(
+        "factor", "member", "book_count", F.col("solution").alias("effect")
+    )
+    return EffectsModel(mean, factors, effects)
+
+
+def _checkpoint_members(members: DataFrame, factors: Sequence[str]) -> Measured:
+    """Save a table of members, measuring per factor the rows and bytes of a lookup of one number."""
 
+    def extent(factor: str) -> Column:
+        size = F.when(F.col("factor") == factor, F.octet_length("member") + 16)
+        return F.struct(F.count(size), F.zeroifnull(F.sum(size)))
 
-def _with_effect_sum(
-    rows: DataFrame, effects: Mapping[str, DataFrame | Staged], hot: Mapping[str, HotKeys]
+    return checkpoint(members, **{factor: extent(factor) for factor in factors})
+
+
+def _look_up_members(
+    rows: DataFrame, members: Measured, factors: Sequence[str], column: str
 ) -> DataFrame:
-    summed = rows.withColumn("effect_sum", F.lit(0.0))
-    for factor, table in effects.items():
-        lookup = table.select(F.col("member").alias(factor), "effect")
-        summed = (
-            attach(summed, lookup, [factor], hot=hot[factor])
-            .withColumn("effect_sum", F.expr("effect_sum + coalesce(effect, 0D)"))
-            .drop("effect")
-        )
-    return summed
+    """Add ``<factor>_<column>`` per factor, so that small factors never cost a shuffle."""
+    found = rows
+    for factor in factors:
+        own = members.frame.where(F.col("factor") == factor)
+        lookup = own.selectExpr(f"member AS {factor}", f"{column} AS {factor}_{column}")
+        measured = Measured(lookup, *members.metrics[factor], metrics={})
+        found = attach(found, measured, [factor], hot=HotKeys(rows, [factor]))
+    return found

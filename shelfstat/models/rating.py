@@ -7,11 +7,10 @@ from shelfstat.models.effects import EffectsModel, catalog_factors, fit_effects
 from shelfstat.models.holdout import is_held_out
 
 
-def fit_rating_model(books: DataFrame, penalty: float = 3, tolerance: float = 0.5) -> EffectsModel:
+def fit_rating_model(books: DataFrame, penalty: float = 3, tolerance: float = 0.1) -> EffectsModel:
     """Learn additive effects from the books that are not held out.
 
-    The loose default ``tolerance`` ends after about two passes over the factors; further ones
-    hardly change the held-out error.
+    The loose default ``tolerance`` ends after a few steps; more hardly change the held-out error.
     """
     factors = _factors()
     training = books.where(~is_held_out()).withColumns(factors)

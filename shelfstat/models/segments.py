@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfstat.sources.scratch import stage
+from shelfstat.sources.scratch import checkpoint
 
 AXES = ("rating", "log_votes", "pub_year", "log_price")
 
@@ -49,11 +49,11 @@ def segment_books(books: DataFrame, k: int = 8, seed: int = 1) -> Segmentation:
 
     A book's ``distance`` is measured to the true mean of its segment's members.
     """
-    staged = stage(standardized_points(books))
-    points = staged.frame
-    if staged.rows:
+    saved = checkpoint(standardized_points(books))
+    points = saved.frame
+    if saved.rows:
         features = points.select(array_to_vector(F.array(*AXES)).alias("features"))
-        fitted = KMeans(k=k, seed=seed, tol=0.01, maxIter=40).fit(features)
+        fitted = KMeans(k=k, seed=seed, tol=0.02).fit(features)
         centres, means = _settle(points, np.array(fitted.clusterCenters()), k)
     else:
         centres = means = np.zeros((1, len(AXES)))

@@ -91,10 +91,15 @@ def field_quality_by_category(raw: DataFrame, rules: CleaningRules = DEFAULT_RUL
         "rating": coerce_number("rating").between(rules.min_rating, rules.max_rating),
         "rating_people": coerce_number("rating_people").isNotNull(),
     }
+    flags = raw.select(
+        "tag",
+        *(flag.alias(f"{name}_present") for name, flag in present.items()),
+        *(flag.alias(f"{name}_usable") for name, flag in usable.items()),
+    )
     total = F.count("*")
 
     def quality(name: str) -> Column:
-        filled, good = F.count_if(present[name]), F.count_if(usable[name])
+        filled, good = F.count_if(f"{name}_present"), F.count_if(f"{name}_usable")
         return F.struct(
             F.lit(name).alias("field_name"),
             total.alias("total"),
@@ -104,7 +109,7 @@ def field_quality_by_category(raw: DataFrame, rules: CleaningRules = DEFAULT_RUL
         )
 
     fields = F.array(*map(quality, present)).alias("fields")
-    return raw.groupBy("tag").agg(fields).select("tag", F.inline("fields"))
+    return flags.groupBy("tag").agg(fields).select("tag", F.inline("fields"))
 
 
 def infer_csv_types(cells: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from shelfstat.operators.listings import (
 from shelfstat.scaling.grouping import first_per_key
 from shelfstat.scaling.ordering import running_totals, sum_before
 from shelfstat.schemas import RAW_FIELDS
-from shelfstat.sources.scratch import stage
+from shelfstat.sources.scratch import checkpoint
 
 LISTING = ["crawl_id", "tag"]
 POSITION = [*LISTING, "page_start"]
@@ -102,7 +102,7 @@ def collect_with_stop_rules(
         visited.join(planned_listings(crawls), LISTING), extra=["crawl_id", "tag_no", "page_start"]
     )
     visit_order = F.struct("tag_no", "page_start", "item_pos")
-    kept = stage(first_per_key(with_book_key(records), ["crawl_id", "book_key"], visit_order)).frame
+    kept = checkpoint(first_per_key(with_book_key(records), ["crawl_id", "book_key"], visit_order)).frame
 
     tags_in_crawl = Window.partitionBy("crawl_id").orderBy("tag_no")
     reached_tags = (
@@ -121,7 +121,7 @@ def collect_with_stop_rules(
 def page_yield(pages: DataFrame) -> DataFrame:
     """Per page with a record: records ``parsed``, new books ``added``, and the running ``total``."""
     parsed = parse_pages(filter_fetched_pages(pages), ["page_seq", "tag"])
-    listed = stage(parsed.select("page_seq", "tag", record_keys().alias("keys"))).frame
+    listed = checkpoint(parsed.select("page_seq", "tag", record_keys().alias("keys"))).frame
     added = (
         listed.select("page_seq", F.explode("keys").alias("book_key"))
         .groupBy("book_key")
@@ -136,7 +136,7 @@ def page_yield(pages: DataFrame) -> DataFrame:
         .select("page_seq", "tag", "parsed", F.zeroifnull("count").alias("added"))
     )
     total = F.col("added_before") + F.col("added")
-    running = running_totals(per_page, [], ["page_seq"], ["added"])
+    running = running_totals(per_page, [], ["page_seq"], ["added"]).frame
     return running.select(*per_page.columns, total.alias("total"))
 
 

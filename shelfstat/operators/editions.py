@@ -10,7 +10,7 @@ from shelfstat.functions.text import stripped_or_null
 from shelfstat.scaling.components import connected_components
 from shelfstat.scaling.hot_keys import HotKeys
 from shelfstat.scaling.joins import attach
-from shelfstat.sources.scratch import stage
+from shelfstat.sources.scratch import checkpoint
 
 _LINKS = {"url_anchor": ["url"], "work_anchor": ["title", "author"]}
 
@@ -31,7 +31,7 @@ def group_book_editions(raw: DataFrame) -> DataFrame:
     linked = records
     for anchor, keys in _LINKS.items():
         linked = attach(linked, _anchors(records, keys, anchor), keys, hot=HotKeys(records, keys))
-    anchored = stage(linked.select("seq", *_LINKS)).frame
+    anchored = checkpoint(linked.select("seq", *_LINKS)).frame
 
     nodes = anchored.select("seq", F.coalesce(*_LINKS, "seq").alias("node"))
     members = attach(nodes, connected_components(anchored, *_LINKS), ["node"]).select(

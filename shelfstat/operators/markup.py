@@ -11,14 +11,15 @@ from collections.abc import Iterator
 from html import unescape
 from html.entities import html5
 
-_TAG_BODY = r"""[^>=]*(?:=\s*(?:"[^"]*"|'[^']*')?[^>=]*)*>?"""
+_TAG_BODY = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?[^>=]*+)*+>?"""
 _MARKUP = re.compile(
     rf"""(<(?:
-        !--(?:-?>|.*?(?:--!?>|\Z))
+        /[^>]*+>?
+      | !--(?:-?>|.*?(?:--!?>|\Z))
       | script(?=[\s/>]).*?(?:</script(?=[\s/>])[^>]*>?|\Z)
       | style(?=[\s/>]).*?(?:</style(?=[\s/>])[^>]*>?|\Z)
-      | /?[a-z]{_TAG_BODY}
-      | [!?/][^>]*>?
+      | [a-z]{_TAG_BODY}
+      | [!?][^>]*+>?
     ))""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )

@@ -15,7 +15,7 @@ from shelfstat.operators.reports import BOOK_LIST_COLUMNS, by_rating, by_votes,
 from shelfstat.scaling.hot_keys import HotKeys
 from shelfstat.scaling.joins import attach
 from shelfstat.scaling.ordering import running_totals, top_rows_per_group
-from shelfstat.sources.scratch import stage
+from shelfstat.sources.scratch import checkpoint
 
 
 def top_books_per_category(books: DataFrame, n: int = 20) -> DataFrame:
@@ -75,7 +75,7 @@ def rating_standing_in_category(books: DataFrame) -> DataFrame:
 
 def publisher_share_by_category(books: DataFrame) -> DataFrame:
     """Per tag and stripped publisher: books, their percentage of the tag, place and mean rating."""
-    shares = stage(
+    shares = checkpoint(
         books.groupBy("tag", stripped_or_null("publisher").alias("publisher"))
         .agg(F.count("*").alias("book_count"), exact_mean("rating", places=2).alias("avg_rating"))
         .where(F.isnotnull("publisher"))

@@ -3,6 +3,8 @@
 Every order ends in ``seq`` or the group's key, so ties fall the same way on any partitioning.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -163,24 +165,22 @@ def category_totals(books: DataFrame) -> DataFrame:
     )
 
 
-def merge_category_totals(totals: DataFrame, more: DataFrame) -> DataFrame:
-    """The totals of two sets of books together."""
-    return (
-        totals.unionByName(more)
-        .groupBy("tag")
-        .agg(
-            F.sum("book_count").alias("book_count"),
-            merge_exact_sums("rating_sum").alias("rating_sum"),
-            F.max("max_rating").alias("max_rating"),
-            F.min("min_rating").alias("min_rating"),
-        )
+def merge_category_totals(totals: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Add up the totals of several sets of books per tag, along with the counts ``extra``."""
+    return totals.groupBy("tag").agg(
+        F.sum("book_count").alias("book_count"),
+        merge_exact_sums("rating_sum").alias("rating_sum"),
+        F.max("max_rating").alias("max_rating"),
+        F.min("min_rating").alias("min_rating"),
+        *(F.sum(name).alias(name) for name in extra),
     )
 
 
-def category_report(totals: DataFrame) -> DataFrame:
-    """Category totals as a report: book count and ratings to two places."""
+def category_report(totals: DataFrame, extra: Sequence[Column | str] = ()) -> DataFrame:
+    """Category totals as a report: the columns ``extra``, book count and ratings to two places."""
     return totals.select(
         "tag",
+        *extra,
         "book_count",
         rounded_ratio("rating_sum", "book_count", places=2).alias("avg_rating"),
         round_half_up("max_rating").alias("max_rating"),

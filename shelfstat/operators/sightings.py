@@ -14,6 +14,7 @@ from shelfstat.functions.numbers import coerce_count, coerce_number
 from shelfstat.operators.cleaning import (
     DEFAULT_RULES,
     CleaningRules,
+    clean_books,
     filter_valid_rating,
     valid_books,
 )
@@ -23,7 +24,7 @@ from shelfstat.scaling.hot_keys import HotKeys
 from shelfstat.scaling.joins import attach
 from shelfstat.scaling.ordering import in_slices, top_rows_per_group
 from shelfstat.schemas import CLEAN_COLUMNS
-from shelfstat.sources.scratch import stage
+from shelfstat.sources.scratch import checkpoint
 
 LIVE_COLUMNS = ("rating", "rating_people")
 _PERIOD_COLUMNS = ("book_key", "version_no", "rating", "valid_from", "valid_to", "sightings")
@@ -44,32 +45,41 @@ def newest_valid_sightings(
     return last_per_key(valid, ["book_key"], sighting_order())
 
 
+def live_catalog(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The clean books of raw records, in the form that sightings can keep current.
+
+    A row has its ``book_key``, the rating and votes it was ``loaded`` with, and in ``seen`` the
+    order of the sighting it last took, which is null so far.
+    """
+    never = F.lit(None).cast("struct<fetched_at: timestamp, seq: bigint>")
+    books = clean_books(with_book_key(raw), rules, keep=["book_key"])
+    return books.withColumns({"loaded": F.struct(*LIVE_COLUMNS), "seen": never})
+
+
 def rating_updates(catalog: DataFrame, newest: DataFrame) -> DataFrame:
-    """The catalog rows that the books' newest sightings insert or change.
+    """The rows of a live catalog that the books' newest sightings insert or change.
 
-    A catalog row remembers in ``seen`` which sighting it last took, or null for none. Only a newer
-    one changes it, and only its rating and votes, so applying a batch again changes nothing.
+    Only a sighting newer than the last one taken changes a row, and only its rating and votes, so
+    applying a batch again changes nothing.
     """
-    fixed = [name for name in CLEAN_COLUMNS if name not in LIVE_COLUMNS]
-    stored = catalog.select("book_key", F.struct(*fixed).alias("stored"), "seen")
+    fixed = F.struct(*(name for name in CLEAN_COLUMNS if name not in LIVE_COLUMNS))
+    stored = catalog.select("book_key", fixed.alias("stored"), "loaded", "seen")
     return (
         newest.join(stored, "book_key", "left")
         .where(F.isnull("seen") | (sighting_order() > F.col("seen")))
-        .withColumn("book", F.coalesce("stored", F.struct(*fixed)))
-        .select("book_key", "book.*", *LIVE_COLUMNS, sighting_order().alias("seen"))
+        .withColumn("book", F.coalesce("stored", fixed))
+        .select("book_key", "book.*", *LIVE_COLUMNS, "loaded", sighting_order().alias("seen"))
     )
 
 
-def catalog_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The catalog ``after`` an upsert, each book marked 'inserted', 'updated' or 'kept'."""
-    live = F.struct(*LIVE_COLUMNS)
+def catalog_outcomes(catalog: DataFrame) -> DataFrame:
+    """A live catalog's books, each marked 'inserted', 'updated' or 'kept' since it was loaded."""
     outcome = (
-        F.when(F.isnull("earlier"), "inserted")
-        .when(F.col("earlier") != live, "updated")
+        F.when(F.isnull("loaded"), "inserted")
+        .when(F.col("loaded") != F.struct(*LIVE_COLUMNS), "updated")
         .otherwise("kept")
     )
-    compared = after.join(before.select("book_key", live.alias("earlier")), "book_key", "left")
-    return compared.select("book_key", outcome.alias("outcome"), *CLEAN_COLUMNS)
+    return catalog.select("book_key", outcome.alias("outcome"), *CLEAN_COLUMNS)
 
 
 def recrawl_changes(raw: DataFrame, sightings: DataFrame) -> DataFrame:
@@ -136,9 +146,9 @@ def rating_history(sightings: DataFrame) -> DataFrame:
     history = _periods(ordinary, ["book_key"]).select(*_PERIOD_COLUMNS)
     if not hot:
         return history
-    frequent = stage(rated.where(hot.contains()).distinct())
+    frequent = checkpoint(rated.where(hot.contains()).distinct())
     sliced = in_slices(frequent, ["book_key", "fetched_at", "seq"])
-    pieces = stage(_periods(sliced, ["book_key", "slice_no"])).frame
+    pieces = checkpoint(_periods(sliced, ["book_key", "slice_no"])).frame
     return history.unionByName(_join_at_cuts(pieces))
 
 

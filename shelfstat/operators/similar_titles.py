@@ -23,7 +23,7 @@ from shelfstat import settings
 from shelfstat.functions.text import title_grams
 from shelfstat.operators.reports import filter_known_authors
 from shelfstat.scaling.joins import attach, salted_join
-from shelfstat.sources.scratch import Staged, stage
+from shelfstat.sources.scratch import Measured, checkpoint
 
 _MOST_SHARED_GRAMS = 4
 # Splitting multiplies a shape's rows by its length, so longer shapes are searched unsplit.
@@ -42,11 +42,11 @@ def closest_similar_title(
     Of equally similar titles the smallest wins. ``bucket_size`` is the size from which a bucket
     counts as crowded; it affects only the speed.
     """
-    titles = stage(_titles_with_shared_grams(books, threshold)).frame
-    shapes = stage(
+    titles = checkpoint(_titles_with_shared_grams(books, threshold)).frame
+    shapes = checkpoint(
         titles.groupBy("grams", "size")
         .agg(F.min("title").alias("shape_title"))
-        .withColumn("shape", F.monotonically_increasing_id())
+        .withColumns({"shape": F.monotonically_increasing_id(), "mask": _mask()})
     )
     members = attach(titles, shapes, ["grams", "size"])
     matches = _ShapeSearch(shapes, threshold, bucket_size).best_matches()
@@ -59,7 +59,7 @@ def closest_similar_title(
 def _titles_with_shared_grams(books: DataFrame, threshold: float) -> DataFrame:
     """``author, title, size, grams``: the ids of the grams shared with others, rarest first."""
     distinct = filter_known_authors(books).select("author", "title").dropna().distinct()
-    titles = stage(
+    titles = checkpoint(
         distinct.withColumn("grams", title_grams("title")).withColumns(
             {"size": F.size("grams"), "title_id": F.monotonically_increasing_id()}
         )
@@ -98,22 +98,22 @@ class _ShapeSearch:
     its shapes have in common, and ``rest`` counts the shape's grams after the last of those.
     """
 
-    def __init__(self, shapes: Staged, threshold: float, bucket_size: int):
+    def __init__(self, shapes: Measured, threshold: float, bucket_size: int):
         self.shapes = shapes
         self.threshold = threshold
         self.bucket_size = bucket_size
 
-    def best_matches(self) -> Staged:
+    def best_matches(self) -> Measured:
         """``shape, closest_title, similarity`` for the shapes that have a match."""
         entries, best = self._first_entries(), None
         for depth in range(1, _MOST_SHARED_GRAMS + 1):
             crowded = F.col("members") > self.bucket_size
-            buckets = stage(self._buckets(entries), crowded=F.count_if(crowded))
+            buckets = checkpoint(self._buckets(entries), crowded=F.count_if(crowded))
             entries = attach(entries, buckets, _BUCKET, "inner")
             if not buckets.metrics["crowded"]:
                 return self._improve(best, self._pairs(entries))
 
-            entries = stage(entries).frame
+            entries = checkpoint(entries).frame
             pairs = self._pairs(entries.where(~crowded))
             best = self._improve(best, pairs.union(self._with_shortest(entries.where(crowded))))
             entries = self._still_searched(entries.where(crowded), best)
@@ -134,7 +134,7 @@ class _ShapeSearch:
             "shape",
             "size",
             "grams",
-            _mask().alias("mask"),
+            "mask",
             F.explode(F.array_compact(classes)).alias("is_long"),
             F.array().cast("array<bigint>").alias("bucket"),
             F.size("grams").alias("rest"),
@@ -144,7 +144,7 @@ class _ShapeSearch:
         return self._add_gram(roots)
 
     def _split(self, entries: DataFrame) -> DataFrame:
-        own = entries.select(*_ENTRY).drop("size")
+        own = entries.select(*_ENTRY).drop("size", "mask")
         return self._add_gram(attach(own, self.shapes, ["shape"]))
 
     def _add_gram(self, entries: DataFrame) -> DataFrame:
@@ -176,13 +176,13 @@ class _ShapeSearch:
         others = entries.where(F.col("shape") != F.col("shortest"))
         return others.select(both_ways.alias("shape", "other"))
 
-    def _still_searched(self, entries: DataFrame, best: Staged) -> DataFrame:
+    def _still_searched(self, entries: DataFrame, best: Measured) -> DataFrame:
         """The entries of the buckets in which some shape could still equal its best match."""
         overlap = F.size("bucket") + F.col("rest")
         at_most = _jaccard(overlap, F.col("size"), F.greatest("least_size", overlap))
         hopeful = F.col("searching") & (at_most >= F.coalesce("similarity", F.lit(self.threshold)))
         judged = attach(entries, best, ["shape"]).withColumn("searching", hopeful)
-        judged = stage(judged.select(*_ENTRY, "members")).frame
+        judged = checkpoint(judged.select(*_ENTRY, "members")).frame
         searched = judged.where("searching").groupBy(*_BUCKET).agg(F.count("*").alias("searchers"))
         return attach(judged, searched, _BUCKET, "inner")
 
@@ -195,7 +195,7 @@ class _ShapeSearch:
         one, other = F.col("one"), F.col("other")
         joined = salted_join(
             entries.where("searching").select(*keys, side.alias("one")),
-            entries.select(*keys, side.alias("other")).hint("merge"),
+            entries.select(*keys, side.alias("other")),
             keys,
             tasks.cast("int"),
         )
@@ -211,7 +211,7 @@ class _ShapeSearch:
             one.shape.alias("shape"), other.shape.alias("other")
         )
 
-    def _improve(self, best: Staged | None, pairs: DataFrame) -> Staged:
+    def _improve(self, best: Measured | None, pairs: DataFrame) -> Measured:
         """Measure the pairs, and keep each shape's best match among them and the earlier ones."""
         first = attach(pairs.distinct(), self.shapes, ["shape"]).select(
             F.struct("shape", "grams", "size").alias("one"), F.col("other").alias("shape")
@@ -223,7 +223,7 @@ class _ShapeSearch:
             _jaccard(overlap, F.col("one.size"), F.col("size")).alias("similarity"),
         )
         matches = measured.where(F.col("similarity") >= self.threshold)
-        return stage(_best_per(matches.unionByName(best.frame) if best else matches, "shape"))
+        return checkpoint(_best_per(matches.unionByName(best.frame) if best else matches, "shape"))
 
 
 def _mask() -> Column:

@@ -9,7 +9,7 @@ from shelfstat.operators.cleaning import DEFAULT_RULES, CleaningRules
 from shelfstat.plans.result import JobResult, finish, rows_of
 from shelfstat.scaling.concurrency import run_together
 from shelfstat.sources.csv_files import read_books_csv, read_raw_csv, write_table_csv
-from shelfstat.sources.scratch import stage
+from shelfstat.sources.scratch import checkpoint, stage
 from shelfstat.sources.tables import counted, read_table, replace_table
 
 
@@ -81,7 +81,7 @@ def publish_clean_catalog(
     )
     arrived = done["catalog"].select("tag", "rating_people")
     both = arrived.unionByName(done["refused"].select("tag", "reason"), allowMissingColumns=True)
-    per_tag = stage(
+    per_tag = checkpoint(
         both.groupBy("tag").agg(
             F.count_if(F.isnull("reason")).alias("stored_books"),
             F.count("reason").alias("refused_books"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfstat import schemas
 from shelfstat.operators import reports, sightings
-from shelfstat.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_books, raw_failure, valid_books
+from shelfstat.operators.cleaning import DEFAULT_RULES, CleaningRules, raw_failure, valid_books
 from shelfstat.operators.dedup import dedup_keep_first, new_first_records, with_book_key
 from shelfstat.operators.listings import RECORD_ORDER, absent_to_null, extract_listings
 from shelfstat.plans.result import JobResult, finish
@@ -35,9 +35,7 @@ def load_live_catalog(
     catalog = _live_catalog(spark, store)
     loaded = 0
     if not catalog.versions():
-        records = with_book_key(read_table(spark, raw, schemas.RAW_BOOKS))
-        never_seen = F.lit(None).cast("struct<fetched_at: timestamp, seq: bigint>")
-        books = clean_books(records, rules, keep=["book_key"]).withColumn("seen", never_seen)
+        books = sightings.live_catalog(read_table(spark, raw, schemas.RAW_BOOKS), rules)
         loaded = catalog.upsert(books, version=0)
     return finish("load", catalog.read(), loaded=loaded)
 
@@ -62,8 +60,7 @@ def upsert_latest_ratings(
             "quarantined": lambda: quarantine.upsert(failing, quarantine.next_version()),
         },
     )
-    outcomes = sightings.catalog_outcomes(catalog.read(version=0), catalog.read())
-    return finish("upsert", outcomes, **report)
+    return finish("upsert", sightings.catalog_outcomes(catalog.read()), **report)
 
 
 def store_rating_history(spark: SparkSession, feed: str, output: str) -> JobResult:
@@ -91,25 +88,21 @@ class ReportStore:
         added = _collect(self.collection, records)
         for version in range(self.totals.next_version(), self.collection.next_version()):
             self.catalog.append(valid_books(self.collection.changes(version), self.rules), version)
-            totals = reports.category_totals(self.catalog.changes(version))
-            if version:
-                totals = reports.merge_category_totals(self.totals.read(version - 1), totals)
-            self.totals.replace(totals, version)
+            self.totals.replace(self._totals_after(version), version)
         return added
 
     def report(self) -> DataFrame:
         """The category report, with the books there were at the start and those added since."""
-        start = self.totals.read(version=0).select(
-            F.col("tag").alias("start_tag"), F.col("book_count").alias("start_count")
-        )
-        before = F.zeroifnull("start_count")
-        current = reports.category_report(self.totals.read())
-        return current.join(start, F.col("tag").eqNullSafe(F.col("start_tag")), "left").select(
-            "tag",
-            before.alias("books_before"),
-            (F.col("book_count") - before).alias("books_added"),
-            *current.columns[1:],
-        )
+        totals = self.totals.read()
+        added = F.col("book_count") - F.col("books_before")
+        return reports.category_report(totals, extra=["books_before", added.alias("books_added")])
+
+    def _totals_after(self, version: int) -> DataFrame:
+        new = reports.category_totals(self.catalog.changes(version))
+        if version == 0:
+            return new.withColumn("books_before", F.col("book_count"))
+        both = self.totals.read(version - 1).unionByName(new.withColumn("books_before", F.lit(0)))
+        return reports.merge_category_totals(both, extra=["books_before"])
 
 
 def start_catalog_report(

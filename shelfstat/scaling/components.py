@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfstat import settings
 from shelfstat.scaling.hot_keys import HotKeys
 from shelfstat.scaling.joins import attach
-from shelfstat.sources.scratch import Staged, stage
+from shelfstat.sources.scratch import Measured, checkpoint
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     are counted as few, one task merges them, which spares the long tail of tiny steps.
     """
     edges = _distinct_edges(links, left, right)
-    merges: list[Staged] = []
+    merges: list[Measured] = []
     while edges.rows > settings.group_rows(links.sparkSession):
         merges.append(_merge_into_neighbours(edges.frame, seed=len(merges)))
         edges = _contract(edges.frame, merges[-1])
@@ -35,23 +35,23 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     return components
 
 
-def _distinct_edges(links: DataFrame, left: str, right: str) -> Staged:
+def _distinct_edges(links: DataFrame, left: str, right: str) -> Measured:
     proper = links.where(F.col(left) != F.col(right))
     ends = proper.select(F.least(left, right).alias("node"), F.greatest(left, right).alias("other"))
-    return stage(ends.distinct())
+    return checkpoint(ends.distinct())
 
 
-def _merge_into_neighbours(edges: DataFrame, seed: int) -> Staged:
+def _merge_into_neighbours(edges: DataFrame, seed: int) -> Measured:
     def priority(name: str):
         return F.xxhash64(F.lit(seed), name)
 
     winner = F.when(priority("node") < priority("other"), F.col("node")).otherwise(F.col("other"))
     offers = edges.select(winner.alias("offer"), F.array("node", "other").alias("ends"))
     offers = offers.select("offer", F.explode("ends").alias("node"))
-    return stage(offers.groupBy("node").agg(F.min_by("offer", priority("offer")).alias("parent")))
+    return checkpoint(offers.groupBy("node").agg(F.min_by("offer", priority("offer")).alias("parent")))
 
 
-def _contract(edges: DataFrame, merge: Staged) -> Staged:
+def _contract(edges: DataFrame, merge: Measured) -> Measured:
     other_end = F.col("other").alias("node")
     half = attach(edges, merge, ["node"]).select(F.col("parent").alias("merged"), other_end)
     both = attach(half, merge, ["node"], hot=HotKeys(edges.select(other_end), ["node"]))

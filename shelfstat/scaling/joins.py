@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from shelfstat import settings
 from shelfstat.scaling.hot_keys import HotKeys
-from shelfstat.sources.scratch import Staged, stage
+from shelfstat.sources.scratch import Measured, checkpoint
 
 
 def attach(
     rows: DataFrame,
-    lookup: DataFrame | Staged,
+    lookup: DataFrame | Measured,
     on: Sequence[str],
     how: str = "left",
     hot: HotKeys | None = None,
@@ -23,13 +23,13 @@ def attach(
     A large one is joined by shuffle, with each hot key of ``rows`` spread over several tasks. Pass
     ``hot`` to reuse an estimate, or to take it from a table that is cheaper to sample.
     """
-    table = lookup if isinstance(lookup, Staged) else stage(lookup)
+    table = lookup if isinstance(lookup, Measured) else checkpoint(lookup)
     if table.size <= settings.broadcast_bytes(rows.sparkSession):
         return _join(rows, F.broadcast(table.frame), on, how)
     if hot is None:
         hot = HotKeys(rows, on)
     if not hot:
-        return _join(rows, table.frame, on, how)
+        return _join(rows, table.frame.hint("merge"), on, how)
     return salted_join(rows, table.frame, on, hot.tasks(), how)
 
 
@@ -44,11 +44,14 @@ def salted_join(
     salt = F.when(tasks > 1, F.pmod(F.hash(*left.columns), tasks)).otherwise(0)
     dealt = left.withColumn("_salt", salt)
     copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return _join(dealt, copied, [*on, "_salt"], how).drop("_salt")
+    return _join(dealt, copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_right_{key}" for key in on}
-    condition = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
+    condition = " AND ".join(
+        f"`{key}` {'<=>' if right.schema[key].nullable else '='} `{other}`"
+        for key, other in renamed.items()
+    )
     joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
     return joined.drop(*renamed.values())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfstat import settings
 from shelfstat.scaling.joins import attach
-from shelfstat.sources.scratch import Staged, stage
+from shelfstat.sources.scratch import Measured, checkpoint
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -19,21 +19,21 @@ def sum_before(col: Column | str, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(col).over(earlier), F.lit(0))
 
 
-def in_slices(table: Staged, order: Sequence[Column | str]) -> DataFrame:
+def in_slices(table: Measured, order: Sequence[Column | str]) -> DataFrame:
     """Cut a table into consecutive, evenly filled stretches of ``order``, numbered ``slice_no``.
 
-    The result is written, so that all its readers see the same cuts.
+    The result is saved, so that all its readers see the same cuts.
     """
     spark = table.frame.sparkSession
     wanted = math.ceil(4 * table.rows / settings.group_rows(spark))
     slices = max(1, min(wanted, 4 * settings.shuffle_partitions(spark)))
     ranged = table.frame.repartitionByRange(slices, *order)
-    return stage(ranged.withColumn("slice_no", F.spark_partition_id())).frame
+    return checkpoint(ranged.withColumn("slice_no", F.spark_partition_id())).frame
 
 
 def running_totals(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
-) -> DataFrame:
+) -> Measured:
     """Add ``<amount>_before``, the sum over a group's earlier rows, and ``<amount>_total``.
 
     ``order`` must be unique within each group of ``keys``; without keys the table is one group.
@@ -41,9 +41,9 @@ def running_totals(
     summed apart and then shifted by the totals of the slices before them, so only one row per
     slice of a group ever meets in one task.
     """
-    table = stage(df)
+    table = checkpoint(df)
     if table.rows <= settings.group_rows(df.sparkSession):
-        return _window_totals(table.frame, keys, order, amounts)
+        return table.derive(_window_totals(table.frame, keys, order, amounts))
 
     sliced = in_slices(table, [*keys, *order])
     slice_keys = [*keys, "slice_no"]
@@ -54,7 +54,7 @@ def running_totals(
         f"{name}_before": F.col(f"{name}_before") + sum_before(name, within_slice)
         for name in amounts
     }
-    return attach(sliced, offsets, slice_keys).withColumns(shifted)
+    return table.derive(attach(sliced, offsets, slice_keys).withColumns(shifted).drop("slice_no"))
 
 
 def exact_quantiles(
@@ -66,7 +66,7 @@ def exact_quantiles(
     counted, and running totals tell which values lie at the wanted positions.
     """
     tally = df.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    positioned = running_totals(tally, keys, [value], ["count"])
+    positioned = running_totals(tally, keys, [value], ["count"]).frame
 
     def quantile(fraction: float) -> Column:
         position = (F.col("count_total") - 1) * fraction

@@ -4,31 +4,28 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Streaming jobs remember every book, which is more than fits an executor's heap.
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+_EVERYWHERE = {
+    # Spark then removes a checkpoint once no DataFrame refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every Column makes building a plan four times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_ON_ONE_MACHINE = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Local files are cheap to open, so even tables of a few megabytes are worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or get a session. What ``settings`` or ``spark-submit`` set is left as it is."""
-    builder = SparkSession.builder.appName("shelfstat").config(map=dict(settings or {}))
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or get the session, on whatever cluster ``spark-submit`` names."""
+    options = _EVERYWHERE | dict(settings or {})
+    return SparkSession.builder.appName("shelfstat").config(map=options).getOrCreate()
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, with one shuffle partition per core and no web page."""
-    local = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.shuffle.partitions": str(cores),
-    }
-    return build_session(f"local[{cores}]", local | dict(settings or {}))
+    sized = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session(_ON_ONE_MACHINE | sized | dict(settings or {}))

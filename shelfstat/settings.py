@@ -1,4 +1,10 @@
-"""Size limits that choose between plans. They are session settings and never change a result."""
+"""Session settings: the size limits that choose between plans, and defaults for single jobs.
+
+None of them changes a result.
+"""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,3 +25,16 @@ def group_rows(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def defaults(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session does not set itself."""
+    unset = [key for key in values if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, values[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

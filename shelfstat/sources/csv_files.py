@@ -17,7 +17,7 @@ from shelfstat.functions.text import empty_to_null
 from shelfstat.scaling.joins import attach
 from shelfstat.scaling.ordering import running_totals, sum_before
 from shelfstat.schemas import CLEAN_COLUMNS, RAW_FIELDS
-from shelfstat.sources.scratch import stage
+from shelfstat.sources.scratch import checkpoint, stage
 from shelfstat.sources.tables import counted, replace_table
 
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -47,8 +47,8 @@ MISSING_WORDS = (
 _WRITE_OPTIONS = {
     "escape": '"',
     "emptyValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
 }
 _BLOCK = ("file_id", "source_file", "block_start")
 
@@ -132,28 +132,29 @@ def scan_lines(
         mode="PERMISSIVE",
         columnNameOfCorruptRecord="text",
     )
-    text = F.rtrim("text", F.lit("\r"))
+    text = F.col("text")
+    is_blank = F.isnull(columns[1]) & F.coalesce(text.rlike(r"\A[ \t]*\r?\z"), F.lit(False))
     separators = _commas(text) - _commas(F.concat_ws("", *columns))
-    lines = parsed.withColumns(
+    lines = parsed.where(~is_blank).withColumns(
         {
             "source_file": F.col("_metadata.file_path"),
             "block_start": F.col("_metadata.file_block_start"),
             "cells": F.coalesce(separators + 1, F.lit(len(columns) + 1)),
-            "ends_unquoted": ~text.endswith('"'),
+            "ends_quoted": text.endswith('"') | text.endswith('"\r'),
         }
-    ).where(text.isNull() | (F.btrim(text, F.lit(" \t")) != ""))
-
-    def without_line_end(name: str, cell_no: int) -> Column:
-        ends_line = (F.col("cells") == cell_no) & F.col("ends_unquoted")
-        trimmed = empty_to_null(F.regexp_replace(name, r"\r\z", ""))
-        return F.when(ends_line, trimmed).otherwise(F.col(name)).alias(name)
-
-    whole_text = F.coalesce(text, F.to_csv(F.struct(*columns, "spare"), _WRITE_OPTIONS))
+    )
+    without_line_end = (
+        r"if(cells = {no} AND NOT ends_quoted AND endswith({name}, '\r'),"
+        " nullif(left({name}, length({name}) - 1), ''), {name}) AS {name}"
+    )
+    # A record that fills the spare column exactly comes without its text, which is rebuilt.
+    quoted = """concat('"', replace(coalesce({}, ''), '"', '""'), '"')"""
+    rebuilt = F.concat_ws(",", *(F.expr(quoted.format(name)) for name in (*columns, "spare")))
     return lines.select(
         "source_file",
         "block_start",
-        *(without_line_end(name, cell_no) for cell_no, name in enumerate(columns, start=1)),
-        F.when(F.col("cells") > len(columns), whole_text).alias("overlong_text"),
+        *(F.expr(without_line_end.format(no=no, name=name)) for no, name in enumerate(columns, 1)),
+        F.when(F.col("cells") > len(columns), F.coalesce(text, rebuilt)).alias("overlong_text"),
     )
 
 
@@ -169,7 +170,7 @@ def number_records(lines: DataFrame, columns: Sequence[str]) -> CsvRead:
         "record_id": F.when(fits, F.monotonically_increasing_id()),
     }
     stored = stage(lines.withColumns(ids)).frame
-    offsets = stage(_block_offsets(stored), records=F.zeroifnull(F.sum("kept")))
+    offsets = checkpoint(_block_offsets(stored), records=F.zeroifnull(F.sum("kept")))
     is_header = F.col("line_id").eqNullSafe(F.col("header_id"))
     body = attach(stored, offsets, ["source_file", "block_start"]).where(~is_header)
     records = body.where(fits).select(
@@ -236,7 +237,7 @@ def _block_offsets(stored: DataFrame) -> DataFrame:
         .withColumn("kept_before_in_file", sum_before("kept", in_file))
     )
     to_block_no = F.col("kept") - F.col("last_id")
-    return running_totals(blocks, [], _BLOCK, ["kept"]).select(
+    return running_totals(blocks, [], _BLOCK, ["kept"]).frame.select(
         *_BLOCK,
         "header_id",
         "kept",

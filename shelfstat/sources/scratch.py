@@ -1,12 +1,12 @@
-"""Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names.
+"""Intermediate results in the shared folder that ``spark.checkpoint.dir`` names.
 
-A written table outlives any executor, ends the lineage of iterative jobs, and lets later steps
-read only the columns they need.
+What is saved there outlives any executor, is computed once however often it is read, and has a
+measured size from which later steps can choose their plan.
 """
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
@@ -21,21 +21,46 @@ from shelfstat.sources import filesystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_WORD = 8
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 @dataclass(frozen=True)
-class Staged:
-    """A written table with the figures taken while writing it. ``size`` is uncompressed bytes."""
+class Measured:
+    """A saved result with the figures taken while saving it. ``size`` is uncompressed bytes."""
 
     frame: DataFrame
     rows: int
     size: int
-    metrics: dict[str, Any]
+    metrics: Mapping[str, Any]
 
-    def select(self, *columns: Column | str) -> "Staged":
-        """Some of the columns, possibly renamed. ``size`` stays, as an upper bound."""
-        return replace(self, frame=self.frame.select(*columns))
+    def derive(self, frame: DataFrame) -> "Measured":
+        """The same rows with columns dropped, renamed or added as numbers. ``size`` stays a bound."""
+        more_columns = len(frame.columns) - len(self.frame.columns)
+        return replace(self, frame=frame, size=self.size + _WORD * more_columns * self.rows)
+
+    def select(self, *columns: Column | str) -> "Measured":
+        """:meth:`derive` for a projection."""
+        return self.derive(self.frame.select(*columns))
+
+
+def checkpoint(df: DataFrame, **metrics: Column) -> Measured:
+    """Checkpoint ``df`` reliably, measuring it and any aggregate ``metrics`` on the way."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(_shared_folder(spark))
+    return _measure(df, metrics, lambda observed: observed.checkpoint())
+
+
+def stage(df: DataFrame, **metrics: Column) -> Measured:
+    """Like :func:`checkpoint`, but as Parquet: for wide rows whose readers want few columns."""
+
+    def write(observed: DataFrame) -> DataFrame:
+        path = new_folder(df.sparkSession, "table")
+        observed.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    return _measure(df, metrics, write)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -45,9 +70,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Keep the block's intermediate tables in one new folder, and remove that folder afterwards.
+    """Make the block's new folders inside one folder of its own, and remove that one afterwards.
 
-    DataFrames that read those tables must be consumed inside the block.
+    DataFrames that read from there must be consumed inside the block.
     """
     own_folder = new_folder(spark, "run")
     token = _scope_folder.set(own_folder)
@@ -59,21 +84,33 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(path, True)
 
 
-def stage(df: DataFrame, **metrics: Column) -> Staged:
-    """Write ``df`` to the shared folder, measuring it and any aggregate ``metrics`` on the way."""
-    spark = df.sparkSession
-    path = new_folder(spark, "table")
+def _measure(
+    df: DataFrame, metrics: Mapping[str, Column], save: Callable[[DataFrame], DataFrame]
+) -> Measured:
     row_size = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in df.schema)
     observation = Observation()
-    df.observe(
+    observed = df.observe(
         observation,
         F.expr("count(*) AS rows"),
         F.expr(f"coalesce(sum({row_size}), 0) AS size"),
         *(metric.alias(name) for name, metric in metrics.items()),
-    ).write.parquet(path)
+    )
+    frame = save(observed)
     figures = dict(observation.get)
-    frame = spark.read.schema(df.schema).parquet(path)
-    return Staged(frame, figures.pop("rows"), figures.pop("size"), figures)
+    return Measured(frame, figures.pop("rows"), figures.pop("size"), figures)
+
+
+def _size_sql(value: str, data_type: DataType) -> str:
+    """SQL for the bytes that a value takes in memory: a word, plus what it points to."""
+    if isinstance(data_type, StringType | BinaryType):
+        return f"{_WORD}L + coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, StructType):
+        return " + ".join(_size_sql(f"{value}.`{f.name}`", f.dataType) for f in data_type)
+    if isinstance(data_type, ArrayType):
+        element = _size_sql("element", data_type.elementType)
+        total = f"aggregate({value}, 0L, (bytes, element) -> bytes + {element})"
+        return f"{_WORD}L + coalesce({total}, 0)"
+    return f"{_WORD}L"
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -83,21 +120,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
-    return _local_mode_folder().name
+    return f"file:{_local_mode_folder().name}"
 
 
 @cache
 def _local_mode_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="shelfstat-", ignore_cleanup_errors=True)
-
-
-def _size_sql(value: str, data_type: DataType) -> str:
-    """SQL for the bytes that a value takes in memory: a word, plus what it points to."""
-    if isinstance(data_type, StringType | BinaryType):
-        return f"8L + coalesce(octet_length({value}), 0)"
-    if isinstance(data_type, StructType):
-        return " + ".join(_size_sql(f"{value}.`{f.name}`", f.dataType) for f in data_type)
-    if isinstance(data_type, ArrayType):
-        element = _size_sql("element", data_type.elementType)
-        return f"coalesce(aggregate({value}, 16L, (bytes, element) -> bytes + {element}), 8L)"
-    return "8L"

@@ -75,7 +75,7 @@ class StoredTable:
 
 
 class KeyedTable(StoredTable):
-    """A table with one row per key, in which a later update overrides an earlier one.
+    """A table with one row per non-null key, in which a later update overrides an earlier one.
 
     An upsert writes only its own rows, and readers pick the latest row per key. The table is
     rewritten once the updates have grown to the size of what they override, which keeps the cost
@@ -96,12 +96,19 @@ class KeyedTable(StoredTable):
 
     def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table, or only its rows that agree with a row of ``matching`` in some key columns."""
+
+        def rows_in(folders: Sequence[str]) -> DataFrame:
+            rows = self._read(folders)
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
         folders = self._live_folders(version)
-        rows = self._read(folders)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        latest = last_per_key(rows, self.keys, "_version") if len(folders) > 1 else rows
-        return latest.drop("_version")
+        base = rows_in(folders[:1])
+        if len(folders) == 1:
+            return base.drop("_version")
+        updates = rows_in(folders[1:])
+        latest = last_per_key(updates, self.keys, "_version") if len(folders) > 2 else updates
+        untouched = base.join(updates.select(*self.keys), list(self.keys), "left_anti")
+        return latest.unionByName(untouched).drop("_version")
 
     def changes(self, version: int) -> DataFrame:
         return super().changes(version).drop("_version")

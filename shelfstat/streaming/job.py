@@ -5,8 +5,17 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from shelfstat import settings
 from shelfstat.sources.scratch import scratch_scope
 
+# These jobs never forget a key, so their state belongs on disk rather than in the executors' heaps.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A job that watches a folder and keeps stored tables under ``store`` current.
@@ -31,14 +40,15 @@ class StreamJob(ABC):
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(self.read(reader, inbox))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store}/checkpoint")
             .foreachBatch(self._run_batch)
             .trigger(**trigger)
-            .start()
         )
+        with settings.defaults(self.spark, _STATE_SETTINGS):
+            return writer.start()
 
     def read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         """The arriving rows: Parquet files of the job's declared ``schema``."""

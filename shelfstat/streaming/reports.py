@@ -8,7 +8,9 @@ from shelfstat.functions.books import book_key
 from shelfstat.functions.times import utc_day
 from shelfstat.operators import reports
 from shelfstat.operators.sightings import newest_valid_sightings
+from shelfstat.scaling.joins import attach
 from shelfstat.scaling.ordering import top_rows
+from shelfstat.sources.scratch import checkpoint
 from shelfstat.sources.stored import KeyedTable, StoredTable
 from shelfstat.sources.tables import read_table
 from shelfstat.streaming.job import StreamJob
@@ -113,12 +115,12 @@ class DailyNewBooks(StreamJob):
     def _corrections(self, version: int) -> DataFrame:
         """Per book of the batch and day on which it was ever seen, what it adds to that day."""
         arrived = self.visits.changes(version).withColumnRenamed("count", "arrived")
-        so_far = self.visits.read(version).join(arrived, "book_key", "left_semi")
-        collected = (
-            read_table(self.spark, self.collection, schemas.RAW_BOOKS)
-            .select(book_key().alias("book_key"), F.lit(True).alias("collected"))
-            .distinct()
+        books = checkpoint(arrived.select("book_key").distinct())
+        so_far = attach(self.visits.read(version), books, ["book_key"], "left_semi")
+        stored = read_table(self.spark, self.collection, schemas.RAW_BOOKS).select(
+            book_key().alias("book_key"), F.lit(True).alias("collected")
         )
+        collected = attach(stored, books, ["book_key"], "left_semi").distinct()
         day, of_book = F.col("fetch_day"), Window.partitionBy("book_key")
         is_first_now = day == F.min(day).over(of_book)
         was_first = day.eqNullSafe(F.min(F.when(~F.col("is_new_day"), day)).over(of_book))

@@ -2,7 +2,6 @@
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
@@ -63,17 +62,5 @@ def as_if_large(spark) -> Iterator[None]:
         settings.BROADCAST_BYTES: "-1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    with session_settings(spark, limits):
+    with settings.defaults(spark, limits):
         yield
-
-
-@contextmanager
-def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Apply settings that the session otherwise leaves at their defaults."""
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in values:
-            spark.conf.unset(key)
