@@ -34,9 +34,8 @@ def group_book_editions(raw: DataFrame) -> DataFrame:
     anchored = checkpoint(linked.select("seq", *_LINKS)).frame
 
     nodes = anchored.select("seq", F.coalesce(*_LINKS, "seq").alias("node"))
-    members = attach(nodes, connected_components(anchored, *_LINKS), ["node"]).select(
-        "seq", F.coalesce("component", "node").alias("component")
-    )
+    placed = attach(nodes, connected_components(anchored, *_LINKS), ["node"])
+    members = checkpoint(placed.selectExpr("seq", "coalesce(component, node) AS component")).frame
     groups = (
         members.groupBy("component")
         .agg(F.min("seq").alias("group_seq"), F.count("*").alias("group_size"))

@@ -27,6 +27,7 @@ _NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 _SELF_CLOSED = re.compile(r"""(?:\A<\w+|[\s"'])/>\Z""", re.ASCII)
 _ENTITY = re.compile(r"&(#\w+;?|\w+[;=]?)", re.ASCII)
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _LISTS = ("ul", "ol", "menu")
@@ -88,7 +89,7 @@ class Page:
 
     def text_nodes(self, element: int) -> list[str]:
         """The decoded runs of text between an element's tags."""
-        return [unescape(text) for text in self._text_after[element : self._ends[element]]]
+        return [_decode(text) for text in self._text_after[element : self._ends[element]]]
 
     def repairs(self, element: int) -> list[str]:
         """The kinds of damage that were worked around in an element."""
@@ -162,10 +163,15 @@ def _barriers_to_end_tag(name: str) -> tuple[str, ...]:
     return _LISTS if name == "li" else ("li",)
 
 
+def _decode(text: str) -> str:
+    """Decode entities once. Numbers are shortened first, as ``int`` refuses very long ones."""
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _decode_attribute(value: str) -> str:
     """Decode entities, but leave query parameters such as '&copy=1' alone, as browsers do."""
 
     def decode(entity: re.Match) -> str:
-        return unescape(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]
+        return _decode(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]
 
     return _ENTITY.sub(decode, value) if "&" in value else value

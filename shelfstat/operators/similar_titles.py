@@ -13,9 +13,6 @@ cannot lose a best match:
 * What stays crowded after a few splits is compared in full, spread over many tasks.
 """
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +45,7 @@ def closest_similar_title(
         .agg(F.min("title").alias("shape_title"))
         .withColumns({"shape": F.monotonically_increasing_id(), "mask": _mask()})
     )
-    members = attach(titles, shapes, ["grams", "size"])
+    members = checkpoint(attach(titles, shapes, ["grams", "size"]).drop("mask")).frame
     matches = _ShapeSearch(shapes, threshold, bucket_size).best_matches()
     across = attach(members, matches, ["shape"], "inner").select(
         "author", "title", "closest_title", "similarity"
@@ -144,7 +141,7 @@ class _ShapeSearch:
         return self._add_gram(roots)
 
     def _split(self, entries: DataFrame) -> DataFrame:
-        own = entries.select(*_ENTRY).drop("size", "mask")
+        own = checkpoint(entries.select(*_ENTRY).drop("size", "mask")).frame
         return self._add_gram(attach(own, self.shapes, ["shape"]))
 
     def _add_gram(self, entries: DataFrame) -> DataFrame:
@@ -174,7 +171,7 @@ class _ShapeSearch:
         """Pair each shape with its bucket's shortest: the best of those sharing nothing more."""
         both_ways = F.stack(F.lit(2), "shape", "shortest", "shortest", "shape")
         others = entries.where(F.col("shape") != F.col("shortest"))
-        return others.select(both_ways.alias("shape", "other"))
+        return others.select(both_ways.alias("shape", "other_shape"))
 
     def _still_searched(self, entries: DataFrame, best: Measured) -> DataFrame:
         """The entries of the buckets in which some shape could still equal its best match."""
@@ -191,33 +188,33 @@ class _ShapeSearch:
         most_tasks = 4 * settings.shuffle_partitions(entries.sparkSession)
         tasks = F.least(F.ceil(F.col("searchers") / self.bucket_size), F.lit(most_tasks))
         keys = [*_BUCKET, "searchers"]
-        side = F.struct("shape", "size", "rest", "mask")
-        one, other = F.col("one"), F.col("other")
+        own = ["shape", "size", "rest", *_MASK]
+        flat = entries.select("*", "mask.*")
         joined = salted_join(
-            entries.where("searching").select(*keys, side.alias("one")),
-            entries.select(*keys, side.alias("other")),
+            flat.where("searching").select(*keys, *own),
+            flat.selectExpr(*keys, *(f"{name} AS other_{name}" for name in own)),
             keys,
             tasks.cast("int"),
         )
-        differing = reduce(
-            add, (F.bit_count(one.mask[word].bitwiseXOR(other.mask[word])) for word in _MASK)
-        )
+        size, other_size = F.col("size"), F.col("other_size")
+        differing = F.expr(" + ".join(f"bit_count({word} ^ other_{word})" for word in _MASK))
         overlap = F.least(
-            F.size("bucket") + F.least(one.rest, other.rest),
-            F.shiftright(one.size + other.size - differing, 1),
-        )
-        possible = _jaccard(overlap, one.size, other.size) >= self.threshold
-        return joined.where((one.shape != other.shape) & possible).select(
-            one.shape.alias("shape"), other.shape.alias("other")
+            F.size("bucket") + F.least("rest", "other_rest"),
+            F.shiftright(size + other_size - differing, 1),
         )
+        possible = joined.where(_jaccard(overlap, size, other_size) >= self.threshold)
+        return possible.where("shape != other_shape").select("shape", "other_shape")
 
     def _improve(self, best: Measured | None, pairs: DataFrame) -> Measured:
         """Measure the pairs, and keep each shape's best match among them and the earlier ones."""
-        first = attach(pairs.distinct(), self.shapes, ["shape"]).select(
-            F.struct("shape", "grams", "size").alias("one"), F.col("other").alias("shape")
+        distinct = checkpoint(pairs.distinct()).frame
+        other = F.col("other_shape").alias("shape")
+        first = attach(distinct, self.shapes, ["shape"]).select(
+            F.struct("shape", "grams", "size").alias("one"), other
         )
         overlap = F.size(F.array_intersect("one.grams", "grams"))
-        measured = attach(first, self.shapes, ["shape"]).select(
+        hot_others = HotKeys(distinct.select(other), ["shape"])
+        measured = attach(first, self.shapes, ["shape"], hot=hot_others).select(
             "one.shape",
             F.col("shape_title").alias("closest_title"),
             _jaccard(overlap, F.col("one.size"), F.col("size")).alias("similarity"),

@@ -42,20 +42,24 @@ _CHART_OVERVIEW = {
 }
 
 
-def analyze_books_csv(spark: SparkSession, exports: str, output: str) -> JobResult:
+def analyze_books_csv(
+    spark: SparkSession, exports: str, output: str, multi_line: bool = True
+) -> JobResult:
     """Run the seven analyses on clean CSV exports, and export five of them as CSV folders.
 
     The books stay available to SQL as the view ``books``. The result is an overview of all seven.
     """
-    books = stage(project_books(read_books_csv(spark, exports).records))
+    books = stage(project_books(read_books_csv(spark, exports, multi_line).records))
     books.frame.createOrReplaceTempView("books")
     overview = analysis_overview(deliver_analyses(books.frame, output))
     return finish("analyze", overview, schema=books.frame.schema.simpleString(), rows=books.rows)
 
 
-def build_chart_tables(spark: SparkSession, exports: str, output: str) -> JobResult:
+def build_chart_tables(
+    spark: SparkSession, exports: str, output: str, multi_line: bool = True
+) -> JobResult:
     """Store the data of the six charts for clean CSV exports. The result is an overview of them."""
-    books = stage(project_books(read_books_csv(spark, exports).records))
+    books = stage(project_books(read_books_csv(spark, exports, multi_line).records))
     tables = replace_tables(chart_tables(books.frame), output)
     return finish("charts", _stack(tables, "chart", _CHART_OVERVIEW), rows=books.rows)
 

@@ -19,12 +19,13 @@ def clean_raw_csv(
     output: str,
     rules: CleaningRules = DEFAULT_RULES,
     single_file: bool = False,
+    multi_line: bool = True,
 ) -> JobResult:
     """Clean raw CSV exports into ``clean_csv``, with over-long records in ``set_aside``.
 
     Reports the rows left after each stage, the first ten books and statistics of every column.
     """
-    raw = read_raw_csv(spark, exports)
+    raw = read_raw_csv(spark, exports, multi_line=multi_line)
     books = stage(cleaning.clean_books(raw.records, rules, ["seq", "file_id", "record_no"])).frame
     report = run_together(
         spark,
@@ -60,7 +61,11 @@ def quarantine_rejects(
 
 
 def publish_clean_catalog(
-    spark: SparkSession, exports: str, output: str, rules: CleaningRules = DEFAULT_RULES
+    spark: SparkSession,
+    exports: str,
+    output: str,
+    rules: CleaningRules = DEFAULT_RULES,
+    multi_line: bool = True,
 ) -> JobResult:
     """Load clean CSV exports as the typed table ``catalog``, and verify what arrived.
 
@@ -68,7 +73,7 @@ def publish_clean_catalog(
     replaced, so a stopped load can simply be run again. The result has the counts per tag as read
     back; the job fails if they do not add up to the records read.
     """
-    read = read_books_csv(spark, exports)
+    read = read_books_csv(spark, exports, multi_line)
     judged = read.records.withColumn("reason", cleaning.typed_failure(rules))
     accepted = cleaning.project_books(judged.where(F.isnull("reason")))
     done = run_together(

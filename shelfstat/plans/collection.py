@@ -1,11 +1,11 @@
-"""Jobs that turn stored listing pages into raw records and work lists."""
+"""Jobs that turn stored listing pages into raw records and work lists, and export raw records."""
 
 from pyspark.sql import SparkSession
 
 from shelfstat import schemas
 from shelfstat.operators import crawls, listings
 from shelfstat.plans.result import JobResult, finish
-from shelfstat.sources.csv_files import write_table_csv
+from shelfstat.sources.csv_files import read_cells, write_table_csv
 from shelfstat.sources.scratch import stage
 from shelfstat.sources.tables import counted, read_pages, read_table, replace_table
 
@@ -49,3 +49,20 @@ def plan_refetch(
     planned = read_table(spark, crawl_list, schemas.CRAWLS)
     missing, written = counted(crawls.pages_to_refetch(planned, read_pages(spark, pages), rules))
     return finish("refetch", replace_table(missing, output), pages_to_fetch=written.get["rows"])
+
+
+def export_raw_csv(
+    spark: SparkSession, raw: str, output: str, single_file: bool = False
+) -> JobResult:
+    """Write a table of raw records as CSV that spreadsheets open, and read it back.
+
+    The folder is written in parallel without a shuffle, or as a ``single_file`` in ``seq`` order.
+    The result is what was read back; the job fails if that is not as many records as were written.
+    """
+    records = read_table(spark, raw, schemas.RAW_BOOKS)
+    order = ["seq"] if single_file else []
+    written = write_table_csv(records, output, schemas.RAW_FIELDS, order, single_file=single_file)
+    read_back = read_cells(spark, output, schemas.RAW_FIELDS)
+    if read_back.record_count != written:
+        raise RuntimeError(f"Wrote {written} records, but read {read_back.record_count} back.")
+    return finish("export", read_back.records.select(*schemas.RAW_FIELDS), records=written)

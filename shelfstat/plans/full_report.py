@@ -39,7 +39,10 @@ class CatalogReport:
         self._pages_stamp = _stamp_of_files(spark, pages)
 
     def is_due(self, stage: str) -> bool:
-        """Whether the stage's outputs are missing or out of date."""
+        """Whether the stage's outputs, or any that they rest on, are missing or out of date."""
+        earlier = _READS_FROM[stage]
+        if earlier and self.is_due(earlier):
+            return True
         return self._receipt(stage).rpartition("\n")[0] != self._inputs(stage)
 
     def run(self, stage: str) -> None:

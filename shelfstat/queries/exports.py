@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstat.operators import audits, reports
-from shelfstat.plans import analysis, cleaning
+from shelfstat.plans import analysis, cleaning, collection
 from shelfstat.queries import charts as chart_sql
 from shelfstat.queries import reports as report_sql
 from shelfstat.queries import sql_parts as sql
@@ -12,7 +12,7 @@ from shelfstat.schemas import CLEAN_COLUMNS, RAW_FIELDS, TEXT_COLUMNS
 from shelfstat.sources import csv_files
 from shelfstat.sources.archive import unpacked_exports
 from shelfstat.sources.scratch import new_folder
-from shelfstat.sources.tables import load_table
+from shelfstat.sources.tables import load_table, table_path
 
 _RECORD = ("file_id", "record_no")
 
@@ -59,9 +59,8 @@ INFER_CSV_TYPES_SQL = rf"""
 
 def export_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records as they come back from being written as interchange CSV."""
-    folder = new_folder(spark, "raw-csv")
-    csv_files.write_table_csv(load_table(spark, data_dir, "raw_books"), folder, RAW_FIELDS)
-    return csv_files.read_cells(spark, folder, RAW_FIELDS).records.select(*RAW_FIELDS)
+    raw = table_path(data_dir, "raw_books")
+    return collection.export_raw_csv(spark, raw, new_folder(spark, "raw-csv")).table
 
 
 EXPORT_RAW_CSV_SQL = r"""SELECT nullif(COLUMNS(* EXCLUDE (seq)), '') AS "\0" FROM raw_books"""

@@ -9,6 +9,8 @@ _EVERYWHERE = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every Column makes building a plan four times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One report or stream batch generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 _ON_ONE_MACHINE = {
     "spark.ui.enabled": "false",

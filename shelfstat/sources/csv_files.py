@@ -122,13 +122,15 @@ def scan_lines(
     records end at LF here and a CR before it is removed afterwards. That takes the record's text,
     which Spark gives only for records that do not fit the schema; one spare column sees to that.
     """
-    schema = ", ".join(f"{name} string" for name in (*columns, "spare", "text"))
+    schema = "".join(f"{name} string, " for name in columns) + "spare boolean, text string"
     parsed = reader.csv(
         path,
         schema=schema,
         multiLine=multi_line,
         lineSep="\n",
         escape='"',
+        # The default here is the NUL character, which would then vanish from quoted cells.
+        charToEscapeQuoteEscaping='"',
         mode="PERMISSIVE",
         columnNameOfCorruptRecord="text",
     )
@@ -147,8 +149,8 @@ def scan_lines(
         r"if(cells = {no} AND NOT ends_quoted AND endswith({name}, '\r'),"
         " nullif(left({name}, length({name}) - 1), ''), {name}) AS {name}"
     )
-    # A record that fills the spare column exactly comes without its text, which is rebuilt.
-    quoted = """concat('"', replace(coalesce({}, ''), '"', '""'), '"')"""
+    # A record whose one surplus cell is empty or a boolean does fit, so its text is rebuilt.
+    quoted = """concat('"', replace(coalesce(string({}), ''), '"', '""'), '"')"""
     rebuilt = F.concat_ws(",", *(F.expr(quoted.format(name)) for name in (*columns, "spare")))
     return lines.select(
         "source_file",

@@ -1,7 +1,9 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -10,6 +12,16 @@ from pyspark.sql import DataFrame
 
 from shelfstat.schemas import TABLES
 
+_SPARK_TYPES = {
+    "bool": "boolean",
+    "int32": "int",
+    "int64": "bigint",
+    "double": "double",
+    "string": "string",
+    "date32[day]": "date",
+    "timestamp[us, tz=UTC]": "timestamp",
+}
+
 
 def rows(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in the table's order."""
@@ -17,6 +29,13 @@ def rows(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in arrow.columns), strict=True))
 
 
+def plan_of(df: DataFrame) -> str:
+    """The text of the physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
@@ -48,17 +67,6 @@ def assert_matches_sql(
     assert_same_rows(actual, rows(expected), ordered)
 
 
-_SPARK_TYPES = {
-    "bool": "boolean",
-    "int32": "int",
-    "int64": "bigint",
-    "double": "double",
-    "string": "string",
-    "date32[day]": "date",
-    "timestamp[us, tz=UTC]": "timestamp",
-}
-
-
 def _same(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-10, abs_tol=1e-12)
