@@ -168,8 +168,8 @@ def build_parser() -> argparse.ArgumentParser:
         )
         for argument in command.arguments:
             choices = list(all_queries()) if argument == "query" else None
-            listing = choices and f"one of: {', '.join(choices)}"
-            subparser.add_argument(argument, metavar=argument.upper(), choices=choices, help=listing)
+            hint = choices and f"one of: {', '.join(choices)}"
+            subparser.add_argument(argument, metavar=argument.upper(), choices=choices, help=hint)
         for option in command.options:
             _add_option(subparser, option)
     return parser

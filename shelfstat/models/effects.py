@@ -89,8 +89,9 @@ def fit_effects(
             (F.sum("books") + float(penalty)).alias("diagonal"),
             (F.sum("total") - mean * F.sum("books")).alias("target"),
         )
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    members = _checkpoint_members(equations.withColumn("id", F.monotonically_increasing_id()), factors)
+    members = _checkpoint_members(equations, factors)
 
     id_pairs = [f"{one}_id, {other}_id" for one, other in combinations(factors, 2)]
     shared_books = (
@@ -108,7 +109,7 @@ def fit_effects(
 
 
 def _checkpoint_members(members: DataFrame, factors: Sequence[str]) -> Measured:
-    """Save a table of members, measuring per factor the rows and bytes of a lookup of one number."""
+    """Save a table of members, measuring the rows and bytes of each factor's lookup."""
 
     def extent(factor: str) -> Column:
         size = F.when(F.col("factor") == factor, F.octet_length("member") + 16)

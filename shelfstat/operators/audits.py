@@ -8,9 +8,9 @@ from shelfstat.functions.text import stripped_or_null
 from shelfstat.operators.cleaning import DEFAULT_RULES, CleaningRules
 from shelfstat.operators.dedup import identified
 from shelfstat.scaling.grouping import group_by_key
-from shelfstat.schemas import CLEAN_COLUMNS
+from shelfstat.schemas import CLEAN_COLUMNS, RAW_FIELDS
 
-DESCRIPTIVE_FIELDS = ("title", "author", "publisher", "pub_date", "price", "rating", "rating_people")
+DESCRIPTIVE_FIELDS = tuple(name for name in RAW_FIELDS if name not in ("tag", "url"))
 
 # Cell types from the narrowest to the widest, and the numeric columns' declared ones.
 CELL_TYPES = ("empty", "integer", "double", "string")
@@ -136,7 +136,8 @@ def infer_csv_types(cells: DataFrame) -> DataFrame:
         )
 
     columns = F.array(*map(inferred, CLEAN_COLUMNS)).alias("columns")
-    return cells.groupBy("file_id").agg(columns).select("file_id", F.inline("columns"))
+    file = ["source_file", "file_id"]
+    return cells.groupBy(*file).agg(columns).select(*file, F.inline("columns"))
 
 
 def _tags_per_book(raw: DataFrame) -> DataFrame:

@@ -127,10 +127,10 @@ def rejected_records(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
 
     ``recoverable`` marks a valid later copy of a book that was lost to an invalid first copy.
     """
-    judged = with_book_key(raw).withColumn("failure", raw_failure(rules))
+    checked = with_book_key(raw).withColumn("failure", raw_failure(rules))
     is_valid = F.col("failure").isNull()
     repeated = (
-        judged.groupBy("book_key")
+        checked.groupBy("book_key")
         .agg(
             F.count("*").alias("copies"),
             F.min("seq").alias("first_seq"),
@@ -141,7 +141,7 @@ def rejected_records(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
     )
     is_duplicate = F.col("seq") != F.col("first_seq")
     return (
-        attach(judged, repeated, ["book_key"])
+        attach(checked, repeated, ["book_key"])
         .withColumn("first_seq", F.coalesce("first_seq", "seq"))
         .where(is_duplicate | ~is_valid)
         .select(

@@ -102,7 +102,8 @@ def collect_with_stop_rules(
         visited.join(planned_listings(crawls), LISTING), extra=["crawl_id", "tag_no", "page_start"]
     )
     visit_order = F.struct("tag_no", "page_start", "item_pos")
-    kept = checkpoint(first_per_key(with_book_key(records), ["crawl_id", "book_key"], visit_order)).frame
+    firsts = first_per_key(with_book_key(records), ["crawl_id", "book_key"], visit_order)
+    kept = checkpoint(firsts).frame
 
     tags_in_crawl = Window.partitionBy("crawl_id").orderBy("tag_no")
     reached_tags = (
@@ -119,7 +120,7 @@ def collect_with_stop_rules(
 
 
 def page_yield(pages: DataFrame) -> DataFrame:
-    """Per page with a record: records ``parsed``, new books ``added``, and the running ``total``."""
+    """Per page with a record: records ``parsed``, new books ``added`` and a running ``total``."""
     parsed = parse_pages(filter_fetched_pages(pages), ["page_seq", "tag"])
     listed = checkpoint(parsed.select("page_seq", "tag", record_keys().alias("keys"))).frame
     added = (

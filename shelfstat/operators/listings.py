@@ -87,12 +87,13 @@ def parse_pages(
     def read_items(html: str) -> Iterator[tuple]:
         page = markup.Page(html)
 
-        def text(element: int | None, tidy=str.strip) -> str:
-            return "" if element is None else "".join(map(tidy, page.text_nodes(element)))
+        def text(element: int | None) -> str:
+            return "".join(map(str.strip, page.text_nodes(element)))
 
-        for item_pos, element in enumerate(page.find(item)):
-            link, publication, rating, votes = [next(page.find(f, element), None) for f in fields]
-            attributes = {} if link is None else page.attributes(link)
+        items = page.find_all(item)
+        found = zip(items, *(page.first_in_each(field, items) for field in fields), strict=True)
+        for item_pos, (element, link, publication, rating, votes) in enumerate(found):
+            attributes = page.attributes(link)
             yield (
                 item_pos,
                 link is not None,
@@ -100,7 +101,7 @@ def parse_pages(
                 attributes.get("href", "").strip(),
                 text(publication),
                 text(rating),
-                text(votes, tidy=str),
+                "".join(page.text_nodes(votes)),
                 ",".join(page.repairs(element)),
             )
 

@@ -1,47 +1,50 @@
-"""Finds the items of one HTML page. This helper is all the Python that listing extraction runs.
+"""Finds elements in one HTML page. This helper is the only per-row Python of listing extraction.
 
 Spark's ``xpath`` needs well-formed XML and a regular expression cannot follow nesting, so the
 tags are paired up here. No tree is built: an element is the range between two tag positions.
 """
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterator
 from html import unescape
 from html.entities import html5
 
-_TAG_BODY = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?[^>=]*+)*+>?"""
 _MARKUP = re.compile(
-    rf"""(<(?:
+    r"""(<(?:
         /[^>]*+>?
       | !--(?:-?>|.*?(?:--!?>|\Z))
-      | script(?=[\s/>]).*?(?:</script(?=[\s/>])[^>]*>?|\Z)
-      | style(?=[\s/>]).*?(?:</style(?=[\s/>])[^>]*>?|\Z)
-      | [a-z]{_TAG_BODY}
+      | script(?=[\s/>]).*?(?:</script(?=[\s/>])[^>]*+>?|\Z)
+      | style(?=[\s/>]).*?(?:</style(?=[\s/>])[^>]*+>?|\Z)
+      | [a-z][^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?[^>=]*+)*+>?
       | [!?][^>]*+>?
     ))""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
+_CLASS_NAME = re.compile(r"\S+", re.ASCII)
 _SELF_CLOSED = re.compile(r"""(?:\A<\w+|[\s"'])/>\Z""", re.ASCII)
 _ENTITY = re.compile(r"&(#\w+;?|\w+[;=]?)", re.ASCII)
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _LISTS = ("ul", "ol", "menu")
-# Elements that end at the next one of their name, unless one of these was opened in between.
-_ENDED_BY_SIBLING = {
+_BLOCKS = ("li", "td", "div", "h1", "h2", "h3", "h4", "h5", "h6")
+_ENDED_BY_SIBLING = frozenset(("li", "a", "p", "dd", "td", "tr"))
+# An element cannot be ended while one of its barriers is open inside it. For all that are not
+# listed the barrier is a list item, so that no stray tag cuts an item short.
+_BARRIERS = {
+    **dict.fromkeys(_LISTS, ()),
+    **dict.fromkeys(("p", "b", "i", "em", "strong", "font"), _BLOCKS),
     "li": _LISTS,
-    "a": ("li", "td"),
-    "p": ("li", "td"),
     "dd": ("dl",),
     "td": ("table",),
     "tr": ("table",),
 }
 
-Selector = tuple[tuple[str, frozenset[str]], ...]
+Step = tuple[str, frozenset[str]]
+Selector = tuple[Step, ...]
 
 
 def compile_selector(selector: str) -> Selector:
@@ -61,49 +64,57 @@ class Page:
         self._tags = pieces[1::2]
         self._text_after = pieces[2::2]
         self._starts: dict[str, list[int]] = defaultdict(list)
-        self._ends = {-1: len(self._tags)}
-        self._classes: dict[str, frozenset[str]] = {}
-        self._repairs: dict[int, str] = {}
+        self._ends = [len(self._tags)] * len(self._tags)
+        self._repairs: list[tuple[int, str]] = []
         self._pair_tags()
 
-    def find(self, selector: Selector, within: int = -1) -> Iterator[int]:
-        """The matches inside an element, by default inside the page, in document order."""
-        (name, classes), inner = selector[0], selector[1:]
-        starts, end, searched_to = self._starts[name], self._ends[within], within
-        for index in range(bisect_right(starts, within), len(starts)):
-            element = starts[index]
-            if element >= end:
-                return
-            if classes and not classes <= self._classes_of(element):
-                continue
-            if not inner:
-                yield element
-            elif element >= searched_to:
-                searched_to = self._ends[element]
-                yield from self.find(inner, element)
-
-    def attributes(self, element: int) -> dict[str, str]:
+    def find_all(self, selector: Selector) -> list[int]:
+        """The selector's matches in document order."""
+        found = self._matches(selector[0])
+        for step in selector[1:]:
+            inner = self._matches(step)
+            found = sorted({match for outer in found for match in self._inside(outer, inner)})
+        return found
+
+    def first_in_each(self, selector: Selector, elements: list[int]) -> list[int | None]:
+        """For each element, the selector's first match that lies wholly inside it."""
+        # From the innermost step outward, maps each element that leads to a match to that match.
+        leads = {match: match for match in self._matches(selector[-1])}
+        for outers in [*map(self._matches, selector[-2::-1]), elements]:
+            inner = [*leads, len(self._tags)]
+            following = ((outer, inner[bisect_right(inner, outer)]) for outer in outers)
+            leads = {outer: leads[first] for outer, first in following if first < self._ends[outer]}
+        return list(map(leads.get, elements))
+
+    def attributes(self, element: int | None) -> dict[str, str]:
         """Decoded attribute values by lower-case name; of a repeated name, the first."""
-        found = _ATTRIBUTE.findall(self._tags[element])[:0:-1]
-        return {name.lower(): _decode_attribute(a or b or c) for name, a, b, c in found}
+        return {} if element is None else _attributes(self._tags[element])
 
-    def text_nodes(self, element: int) -> list[str]:
+    def text_nodes(self, element: int | None) -> list[str]:
         """The decoded runs of text between an element's tags."""
-        return [_decode(text) for text in self._text_after[element : self._ends[element]]]
+        nodes = () if element is None else self._text_after[element : self._ends[element]]
+        return [_decode(text) if "&" in text else text for text in nodes]
 
     def repairs(self, element: int) -> list[str]:
         """The kinds of damage that were worked around in an element."""
-        inside = range(element, self._ends[element]) if self._repairs else ()
-        return sorted({self._repairs[position] for position in inside if position in self._repairs})
-
-    def _classes_of(self, element: int) -> frozenset[str]:
-        tag = self._tags[element]
-        if tag not in self._classes:
-            names = self.attributes(element).get("class", "")
-            self._classes[tag] = frozenset(re.split(r"[ \t\n\f\r]+", names))
-        return self._classes[tag]
+        first = bisect_left(self._repairs, (element,))
+        last = bisect_left(self._repairs, (self._ends[element],))
+        return sorted({kind for _, kind in self._repairs[first:last]}) if first < last else []
+
+    def _inside(self, outer: int, elements: list[int]) -> list[int]:
+        return elements[bisect_right(elements, outer) : bisect_left(elements, self._ends[outer])]
+
+    def _matches(self, step: Step) -> list[int]:
+        name, classes = step
+        named = self._starts[name]
+        if not classes:
+            return named
+        tags = {self._tags[element] for element in named}
+        fitting = {tag for tag in tags if classes.issubset(_classes(tag))}
+        return [element for element in named if self._tags[element] in fitting]
 
     def _pair_tags(self) -> None:
+        starts, ends, repairs = self._starts, self._ends, self._repairs
         stack: list[str] = []
         open_at: dict[str, list[int]] = defaultdict(list)
 
@@ -115,33 +126,32 @@ class Page:
             if any(open_at[barrier] and open_at[barrier][-1] > target for barrier in barriers):
                 return None
             while (element := open_at[stack.pop()].pop()) != target:
-                self._ends[element] = position
-                self._repairs[element] = "unclosed_element"
-            self._ends[target] = position
+                ends[element] = position
+                repairs.append((element, "unclosed_element"))
+            ends[target] = position
             return target
 
         kinds = {tag: _classify(tag) for tag in set(self._tags)}
         for position, (kind, name) in enumerate(map(kinds.__getitem__, self._tags)):
             if kind == "start":
-                if name in _ENDED_BY_SIBLING and open_at[name]:
-                    sibling = close(name, position, _ENDED_BY_SIBLING[name])
+                same_name = open_at[name]
+                if same_name and name in _ENDED_BY_SIBLING:
+                    sibling = close(name, position, _BARRIERS.get(name, _BLOCKS))
                     if sibling is not None:
-                        self._repairs[sibling] = "unclosed_element"
-                self._starts[name].append(position)
-                open_at[name].append(position)
+                        repairs.append((sibling, "unclosed_element"))
+                starts[name].append(position)
+                same_name.append(position)
                 stack.append(name)
             elif kind == "end":
                 if stack and stack[-1] == name:
-                    self._ends[open_at[stack.pop()].pop()] = position
-                elif close(name, position, _barriers_to_end_tag(name)) is None:
-                    self._repairs[position] = "stray_end_tag"
+                    ends[open_at[stack.pop()].pop()] = position
+                elif close(name, position, _BARRIERS.get(name, ("li",))) is None:
+                    repairs.append((position, "stray_end_tag"))
             elif kind == "empty":
-                self._starts[name].append(position)
-                self._ends[position] = position
-        for name in stack:
-            element = open_at[name].pop()
-            self._ends[element] = len(self._tags)
-            self._repairs[element] = "cut_off"
+                starts[name].append(position)
+                ends[position] = position
+        repairs += [(open_at[name].pop(), "cut_off") for name in stack]
+        repairs.sort()
 
 
 def _classify(tag: str) -> tuple[str, str]:
@@ -156,22 +166,22 @@ def _classify(tag: str) -> tuple[str, str]:
     return "start", name
 
 
-def _barriers_to_end_tag(name: str) -> tuple[str, ...]:
-    """Only a list's end tag may end an item from outside, so one stray tag cannot cut it short."""
-    if name in _LISTS:
-        return ()
-    return _LISTS if name == "li" else ("li",)
+def _attributes(tag: str) -> dict[str, str]:
+    values = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(tag)[:0:-1]}
+    if "&" not in tag:
+        return values
+    return {name: _ENTITY.sub(_decode_in_attribute, value) for name, value in values.items()}
 
 
-def _decode(text: str) -> str:
-    """Decode entities once. Numbers are shortened first, as ``int`` refuses very long ones."""
-    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+def _classes(tag: str) -> list[str]:
+    return _CLASS_NAME.findall(_attributes(tag).get("class", ""))
 
 
-def _decode_attribute(value: str) -> str:
-    """Decode entities, but leave query parameters such as '&copy=1' alone, as browsers do."""
+def _decode(text: str) -> str:
+    """Decode entities once. Numbers are shortened first, as ``int`` refuses very long ones."""
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text))
 
-    def decode(entity: re.Match) -> str:
-        return _decode(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]
 
-    return _ENTITY.sub(decode, value) if "&" in value else value
+def _decode_in_attribute(entity: re.Match) -> str:
+    """Leaves query parameters such as '&copy=1' alone, as browsers do."""
+    return _decode(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]

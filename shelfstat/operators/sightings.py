@@ -40,7 +40,7 @@ def newest_valid_sightings(
     rules: CleaningRules = DEFAULT_RULES,
     columns: Sequence[str] = CLEAN_COLUMNS,
 ) -> DataFrame:
-    """The ``columns`` of each book's newest sighting that passes the checks. Works on streams too."""
+    """The ``columns`` of each book's newest valid sighting. Works on streams too."""
     valid = valid_sightings(sightings, rules).select("book_key", "seq", "fetched_at", *columns)
     return last_per_key(valid, ["book_key"], sighting_order())
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shelfstat import settings
 from shelfstat.functions.text import title_grams
 from shelfstat.operators.reports import filter_known_authors
+from shelfstat.scaling.hot_keys import HotKeys
 from shelfstat.scaling.joins import attach, salted_join
 from shelfstat.sources.scratch import Measured, checkpoint
 
@@ -34,7 +35,7 @@ _SLACK = 1e-9
 def closest_similar_title(
     books: DataFrame, threshold: float = 0.5, bucket_size: int = 128
 ) -> DataFrame:
-    """``author, title, closest_title, similarity`` for titles with a match of ``threshold`` or more.
+    """``author, title, closest_title, similarity`` where the similarity reaches ``threshold``.
 
     Of equally similar titles the smallest wins. ``bucket_size`` is the size from which a bucket
     counts as crowded; it affects only the speed.
@@ -178,10 +179,10 @@ class _ShapeSearch:
         overlap = F.size("bucket") + F.col("rest")
         at_most = _jaccard(overlap, F.col("size"), F.greatest("least_size", overlap))
         hopeful = F.col("searching") & (at_most >= F.coalesce("similarity", F.lit(self.threshold)))
-        judged = attach(entries, best, ["shape"]).withColumn("searching", hopeful)
-        judged = checkpoint(judged.select(*_ENTRY, "members")).frame
-        searched = judged.where("searching").groupBy(*_BUCKET).agg(F.count("*").alias("searchers"))
-        return attach(judged, searched, _BUCKET, "inner")
+        checked = attach(entries, best, ["shape"]).withColumn("searching", hopeful)
+        checked = checkpoint(checked.select(*_ENTRY, "members")).frame
+        searched = checked.where("searching").groupBy(*_BUCKET).agg(F.count("*").alias("searchers"))
+        return attach(checked, searched, _BUCKET, "inner")
 
     def _pairs(self, entries: DataFrame) -> DataFrame:
         """``shape, other`` in the same bucket, unless their sizes or masks rule out a match."""

@@ -1,4 +1,8 @@
-"""Answers from small, mergeable summaries, for catalogs where exact ones cost too much."""
+"""Answers from small, mergeable summaries, for catalogs where exact ones cost too much.
+
+Every task fills its own sketches. They are merged in two levels, first per thousand tasks, so that
+no single task has to take in the sketches of all the others.
+"""
 
 import math
 from collections.abc import Sequence
@@ -11,6 +15,8 @@ from shelfstat.operators.dedup import with_book_key
 from shelfstat.scaling.ordering import QUARTILES
 from shelfstat.schemas import NUMERIC_COLUMNS
 
+# A rank error of about 0.2% in at most 40 KB.
+_KLL_SIZE = 1600
 # 2**15 registers give a standard error of about 0.6% in at most 32 KB.
 _HLL_PRECISION = 15
 # A blocked Bloom filter: a key sets one bit in each 64-bit word of a single block.
@@ -19,34 +25,45 @@ _MERGE_FAN_IN = 1000
 
 
 def approx_profile_quartiles(
-    books: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS, rank_error: float = 0.002
+    books: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS
 ) -> DataFrame:
-    """Quartiles of each column per tag and ``overall``, off by at most ``rank_error`` in rank."""
+    """Quartiles of each column per tag and ``overall``, from one scan into KLL sketches."""
+    sketches = books.groupBy("tag", _merge_group()).agg(
+        *(F.kll_sketch_agg_double(F.col(c).cast("double"), _KLL_SIZE).alias(c) for c in columns),
+        *(F.count(name).alias(f"{name}_count") for name in columns),
+    )
+    merges = [F.kll_merge_agg_double(name, _KLL_SIZE).alias(name) for name in columns] + [
+        F.zeroifnull(F.sum(f"{name}_count")).alias(f"{name}_count") for name in columns
+    ]
+    per_tag = sketches.groupBy("tag").agg(*merges).withColumn("overall", F.lit(False))
+    overall = per_tag.agg(*merges).withColumn("overall", F.lit(True))
 
     def estimate(name: str) -> Column:
-        value = F.col(name).cast("double")
-        points = F.percentile_approx(value, list(QUARTILES.values()), round(1 / rank_error))
+        quartiles = F.kll_sketch_get_quantile_double(name, F.lit(list(QUARTILES.values())))
+        points = F.when(F.kll_sketch_get_n_double(name) > 0, quartiles)
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count(value).alias("cnt"),
+            F.col(f"{name}_count").alias("cnt"),
             *(points[index].alias(label) for index, label in enumerate(QUARTILES)),
         )
 
-    estimates = F.array(*map(estimate, columns)).alias("estimates")
-    per_tag = books.groupBy("tag").agg(estimates).withColumn("overall", F.lit(False))
-    overall = books.agg(estimates).withColumn("overall", F.lit(True))
     both = per_tag.unionByName(overall, allowMissingColumns=True)
-    return both.select("overall", "tag", F.inline("estimates"))
+    return both.select("overall", "tag", F.inline(F.array(*map(estimate, columns))))
 
 
 def distinct_summaries(records: DataFrame) -> DataFrame:
     """Per tag: the number of raw records, and HyperLogLog sketches of their books and authors."""
-    return records.groupBy("tag").agg(
+    sketches = records.groupBy("tag", _merge_group()).agg(
         F.count("*").alias("record_count"),
         # The sketch would skip the key '', but not its hash.
         F.hll_sketch_agg(F.xxhash64(book_key()), _HLL_PRECISION).alias("books"),
         F.hll_sketch_agg(known_author(), _HLL_PRECISION).alias("authors"),
     )
+    return sketches.groupBy("tag").agg(
+        F.sum("record_count").alias("record_count"),
+        F.hll_union_agg("books").alias("books"),
+        F.hll_union_agg("authors").alias("authors"),
+    )
 
 
 def estimate_distinct(summaries: DataFrame) -> DataFrame:
@@ -64,15 +81,13 @@ def approx_frequent_authors(books: DataFrame, share: float = 0.002) -> DataFrame
     """Every author with ``share`` of the known authors' books, and none with under half of that.
 
     Authors are never shuffled: each task fills a frequent-items sketch of fixed size, whose counts
-    are off by less than a quarter of ``share``. The sketches are merged in two levels, so that no
-    task has to take in those of all the others.
+    are off by less than a quarter of ``share``.
     """
     tracked, reported = math.ceil(16 / share), math.ceil(2 / share)
-    merge_group = F.floor(F.spark_partition_id() / _MERGE_FAN_IN)
     partial = (
-        books.select(known_author().alias("author"), merge_group.alias("merge_group"))
+        books.select(known_author().alias("author"))
         .where(F.isnotnull("author"))
-        .groupBy("merge_group")
+        .groupBy(_merge_group())
         .agg(
             F.expr(f"approx_top_k_accumulate(author, {tracked})").alias("sketch"),
             F.count("*").alias("books"),
@@ -101,7 +116,7 @@ def key_filter(records: DataFrame, bits_per_record: int = 24) -> DataFrame:
 
 
 def screen_new_books(batch: DataFrame, known: DataFrame) -> DataFrame:
-    """The batch's books that the filter ``known`` proves new, with their first seq and sightings."""
+    """The batch's books that the filter ``known`` proves new, with first seq and sightings."""
     sized = known.select("blocks").first()
     books = (
         with_book_key(batch)
@@ -117,6 +132,10 @@ def screen_new_books(batch: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def _merge_group() -> Column:
+    return F.floor(F.spark_partition_id() / _MERGE_FAN_IN).alias("merge_group")
+
+
 def _block_of_key(blocks: int) -> Column:
     return F.pmod(F.xxhash64("book_key"), F.lit(blocks))
 

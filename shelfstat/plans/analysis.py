@@ -75,9 +75,9 @@ def export_reports(analyses: Mapping[str, DataFrame], output: str) -> dict[str,
     """Write the exported analyses as one ordered CSV file each; return the rows per folder."""
 
     def export(name: str) -> int:
-        columns = [column for column in analyses[name].columns if column != "place"]
-        path = f"{output}/{EXPORT_FOLDERS[name]}"
-        return write_table_csv(analyses[name], path, columns, ["place"], bom=False, single_file=True)
+        table, path = analyses[name], f"{output}/{EXPORT_FOLDERS[name]}"
+        columns = [column for column in table.columns if column != "place"]
+        return write_table_csv(table, path, columns, ["place"], bom=False, single_file=True)
 
     steps = {folder: partial(export, name) for name, folder in EXPORT_FOLDERS.items()}
     return run_together(analyses["top_popular"].sparkSession, steps)
@@ -93,10 +93,10 @@ def _stack(
     tables: Mapping[str, DataFrame], name_column: str, layout: Mapping[str, tuple[str, list[str]]]
 ) -> DataFrame:
     def in_layout(name: str, table: DataFrame) -> DataFrame:
-        cells = [
-            f"CAST({next((c for c in sources if c in table.columns), 'NULL')} AS {kind}) AS {target}"
-            for target, (kind, sources) in layout.items()
-        ]
-        return table.select(F.lit(name).alias(name_column), "place", *map(F.expr, cells))
+        cells = [F.lit(name).alias(name_column), F.col("place")]
+        for target, (kind, sources) in layout.items():
+            source = next((F.col(c) for c in sources if c in table.columns), F.lit(None))
+            cells.append(source.cast(kind).alias(target))
+        return table.select(cells)
 
     return reduce(DataFrame.unionByName, (in_layout(*entry) for entry in tables.items()))

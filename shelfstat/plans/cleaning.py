@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from shelfstat import schemas
 from shelfstat.operators import cleaning, profiling
 from shelfstat.operators.cleaning import DEFAULT_RULES, CleaningRules
-from shelfstat.plans.result import JobResult, finish, rows_of
+from shelfstat.plans.result import JobResult, finish, rows_of, store_and_finish
 from shelfstat.scaling.concurrency import run_together
 from shelfstat.sources.csv_files import read_books_csv, read_raw_csv, write_table_csv
 from shelfstat.sources.scratch import checkpoint, stage
-from shelfstat.sources.tables import counted, read_table, replace_table
+from shelfstat.sources.tables import read_table, replace_table
 
 
 def clean_raw_csv(
@@ -27,11 +27,12 @@ def clean_raw_csv(
     """
     raw = read_raw_csv(spark, exports, multi_line=multi_line)
     books = stage(cleaning.clean_books(raw.records, rules, ["seq", "file_id", "record_no"])).frame
+    clean_csv = f"{output}/clean_csv"
     report = run_together(
         spark,
         {
             "clean_rows": lambda: write_table_csv(
-                books, f"{output}/clean_csv", schemas.CLEAN_COLUMNS, ["seq"], single_file=single_file
+                books, clean_csv, schemas.CLEAN_COLUMNS, ["seq"], single_file=single_file
             ),
             "set_aside": lambda: raw.quarantine(f"{output}/set_aside"),
             "stages": lambda: rows_of(cleaning.cleaning_funnel(raw.records, rules)),
@@ -47,17 +48,16 @@ def clean_table(
     spark: SparkSession, raw: str, output: str, rules: CleaningRules = DEFAULT_RULES
 ) -> JobResult:
     """Clean a table of raw records and store the typed catalog."""
-    books, written = counted(cleaning.clean_books(read_table(spark, raw, schemas.RAW_BOOKS), rules))
-    return finish("clean", replace_table(books, output), clean_rows=written.get["rows"])
+    books = cleaning.clean_books(read_table(spark, raw, schemas.RAW_BOOKS), rules)
+    return store_and_finish("clean", books, output)
 
 
 def quarantine_rejects(
     spark: SparkSession, raw: str, output: str, rules: CleaningRules = DEFAULT_RULES
 ) -> JobResult:
     """Store every raw record that cleaning drops, with the reason."""
-    records = read_table(spark, raw, schemas.RAW_BOOKS)
-    rejects, written = counted(cleaning.rejected_records(records, rules))
-    return finish("rejects", replace_table(rejects, output), rejected_rows=written.get["rows"])
+    rejects = cleaning.rejected_records(read_table(spark, raw, schemas.RAW_BOOKS), rules)
+    return store_and_finish("rejects", rejects, output)
 
 
 def publish_clean_catalog(
@@ -74,13 +74,13 @@ def publish_clean_catalog(
     back; the job fails if they do not add up to the records read.
     """
     read = read_books_csv(spark, exports, multi_line)
-    judged = read.records.withColumn("reason", cleaning.typed_failure(rules))
-    accepted = cleaning.project_books(judged.where(F.isnull("reason")))
+    checked = read.records.withColumn("reason", cleaning.typed_failure(rules))
+    accepted = cleaning.project_books(checked.where(F.isnull("reason")))
     done = run_together(
         spark,
         {
             "catalog": lambda: replace_table(accepted, f"{output}/catalog"),
-            "refused": lambda: replace_table(judged.dropna(subset="reason"), f"{output}/refused"),
+            "refused": lambda: replace_table(checked.dropna(subset="reason"), f"{output}/refused"),
             "set_aside": lambda: read.quarantine(f"{output}/set_aside"),
         },
     )

@@ -4,10 +4,10 @@ from pyspark.sql import SparkSession
 
 from shelfstat import schemas
 from shelfstat.operators import crawls, listings
-from shelfstat.plans.result import JobResult, finish
+from shelfstat.plans.result import JobResult, finish, store_and_finish
 from shelfstat.sources.csv_files import read_cells, write_table_csv
 from shelfstat.sources.scratch import stage
-from shelfstat.sources.tables import counted, read_pages, read_table, replace_table
+from shelfstat.sources.tables import read_pages, read_table
 
 
 def collect_raw_books(
@@ -34,8 +34,8 @@ def collect_with_stop_rules(
 ) -> JobResult:
     """Store each crawl's own records, as kept under the end-of-listing rule and the quota."""
     planned = read_table(spark, crawl_list, schemas.CRAWLS)
-    kept, written = counted(crawls.collect_with_stop_rules(planned, read_pages(spark, pages), rules))
-    return finish("collect-crawls", replace_table(kept, output), records_kept=written.get["rows"])
+    kept = crawls.collect_with_stop_rules(planned, read_pages(spark, pages), rules)
+    return store_and_finish("collect-crawls", kept, output)
 
 
 def plan_refetch(
@@ -47,8 +47,8 @@ def plan_refetch(
 ) -> JobResult:
     """Store the work list of planned pages that failed or were never fetched."""
     planned = read_table(spark, crawl_list, schemas.CRAWLS)
-    missing, written = counted(crawls.pages_to_refetch(planned, read_pages(spark, pages), rules))
-    return finish("refetch", replace_table(missing, output), pages_to_fetch=written.get["rows"])
+    missing = crawls.pages_to_refetch(planned, read_pages(spark, pages), rules)
+    return store_and_finish("refetch", missing, output)
 
 
 def export_raw_csv(

@@ -37,6 +37,12 @@ class CatalogReport:
         self.output = output
         self.rules = rules
         self._pages_stamp = _stamp_of_files(spark, pages)
+        self._work = {
+            "collect": self._collect,
+            "clean": self._clean,
+            "analyze": self._analyze,
+            "chart": self._chart,
+        }
 
     def is_due(self, stage: str) -> bool:
         """Whether the stage's outputs, or any that they rest on, are missing or out of date."""
@@ -51,7 +57,7 @@ class CatalogReport:
         if earlier and self.is_due(earlier):
             raise RuntimeError(f"Stage '{stage}' needs stage '{earlier}' to be run first.")
         filesystem.write_note(self.spark, self._receipt_path(stage), "")
-        getattr(self, f"_{stage}")()
+        self._work[stage]()
         receipt = f"{self._inputs(stage)}\n{uuid.uuid4().hex}"
         filesystem.write_note(self.spark, self._receipt_path(stage), receipt)
         logger.info("Finished stage '%s'.", stage)
@@ -92,10 +98,10 @@ def catalog_report(
     stage: str | None = None,
     rules: CleaningRules = DEFAULT_RULES,
 ) -> JobResult:
-    """Go from stored pages to raw records, catalog, analyses and chart tables; resumes after a stop.
+    """Go from stored pages to raw records, catalog, analyses and chart tables.
 
-    Runs the stages that are due, or just the chosen ``stage``. The result is the category report,
-    or the raw records if only they were asked for.
+    Runs the stages that are due, and so resumes after a stop, or just the chosen ``stage``. The
+    result is the category report, or the raw records if only they were asked for.
     """
     report = CatalogReport(spark, pages, output, rules)
     stages_run = []

@@ -7,11 +7,11 @@ from shelfstat import schemas
 from shelfstat.operators import reports, sightings
 from shelfstat.operators.cleaning import DEFAULT_RULES, CleaningRules, raw_failure, valid_books
 from shelfstat.operators.dedup import dedup_keep_first, new_first_records, with_book_key
-from shelfstat.operators.listings import RECORD_ORDER, absent_to_null, extract_listings
-from shelfstat.plans.result import JobResult, finish
+from shelfstat.operators.listings import RECORD_ORDER, extract_listings
+from shelfstat.plans.result import JobResult, finish, store_and_finish
 from shelfstat.scaling.concurrency import run_together
 from shelfstat.sources.stored import KeyedTable, StoredTable
-from shelfstat.sources.tables import counted, read_pages, read_table, replace_table
+from shelfstat.sources.tables import read_pages, read_table
 
 
 def append_new_records(spark: SparkSession, batch: str, store: str) -> JobResult:
@@ -52,7 +52,8 @@ def upsert_latest_ratings(
     quarantine = KeyedTable(spark, f"{store}/quarantine", ["seq"])
     seen = read_table(spark, batch, schemas.SIGHTINGS)
     failing = seen.withColumn("reason", raw_failure(rules)).dropna(subset="reason").distinct()
-    updates = sightings.rating_updates(catalog.read(), sightings.newest_valid_sightings(seen, rules))
+    newest = sightings.newest_valid_sightings(seen, rules)
+    updates = sightings.rating_updates(catalog.read(), newest)
     report = run_together(
         spark,
         {
@@ -65,8 +66,8 @@ def upsert_latest_ratings(
 
 def store_rating_history(spark: SparkSession, feed: str, output: str) -> JobResult:
     """Store each book's rating history from a table of sightings."""
-    history, written = counted(sightings.rating_history(read_table(spark, feed, schemas.SIGHTINGS)))
-    return finish("history", replace_table(history, output), periods=written.get["rows"])
+    history = sightings.rating_history(read_table(spark, feed, schemas.SIGHTINGS))
+    return store_and_finish("history", history, output)
 
 
 class ReportStore:
@@ -120,7 +121,7 @@ def refresh_catalog_report(
 ) -> JobResult:
     """Bring a stored collection, catalog and category report up to date with new pages."""
     report_store = ReportStore(spark, store, rules)
-    records = absent_to_null(extract_listings(read_pages(spark, pages)))
+    records = extract_listings(read_pages(spark, pages))
     place = F.struct(*RECORD_ORDER).alias("seq")
     added = report_store.add(records.select(place, *schemas.RAW_FIELDS))
     return finish("refresh", report_store.report(), new_records=added)

@@ -7,6 +7,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from shelfstat.sources.tables import counted, replace_table
+
 logger = logging.getLogger("shelfstat")
 
 
@@ -26,6 +28,13 @@ def finish(job: str, table: DataFrame, **report: Any) -> JobResult:
     return JobResult(table, report)
 
 
+def store_and_finish(job: str, table: DataFrame, output: str) -> JobResult:
+    """Store a job's table in place of an earlier one, and report its number of ``rows``."""
+    observed, written = counted(table)
+    stored = replace_table(observed, output)
+    return finish(job, stored, rows=written.get["rows"])
+
+
 def rows_of(report: DataFrame) -> list[dict[str, Any]]:
     """The rows of a report whose length is fixed, such as a funnel or a preview."""
     return [row.asDict(recursive=True) for row in report.collect()]

@@ -4,14 +4,14 @@ from pyspark.sql import SparkSession
 
 from shelfstat import schemas
 from shelfstat.operators import sketches
-from shelfstat.plans.result import JobResult, finish
-from shelfstat.sources.tables import read_table, replace_table
+from shelfstat.plans.result import JobResult, finish, store_and_finish
+from shelfstat.sources.tables import read_table
 
 
 def summarize_delivery(spark: SparkSession, records: str, store: str, name: str) -> JobResult:
     """Store the distinct-count sketches of one delivery of raw records under its ``name``."""
     summaries = sketches.distinct_summaries(read_table(spark, records, schemas.RAW_BOOKS))
-    return finish("summarize", replace_table(summaries, f"{store}/delivery={name}"))
+    return store_and_finish("summarize", summaries, f"{store}/delivery={name}")
 
 
 def estimate_distinct(spark: SparkSession, store: str) -> JobResult:
@@ -22,7 +22,7 @@ def estimate_distinct(spark: SparkSession, store: str) -> JobResult:
 def store_key_filter(spark: SparkSession, records: str, output: str) -> JobResult:
     """Store a Bloom filter of the books in a table of raw records."""
     known = sketches.key_filter(read_table(spark, records, schemas.RAW_BOOKS))
-    return finish("key-filter", replace_table(known, output))
+    return store_and_finish("key-filter", known, output)
 
 
 def screen_batch(spark: SparkSession, batch: str, key_filter: str) -> JobResult:

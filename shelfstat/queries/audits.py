@@ -95,7 +95,8 @@ CLOSEST_SIMILAR_TITLE_SQL = rf"""
            count(*) / (a.size + b.size - count(*)) AS similarity
     FROM uses a JOIN uses b USING (author, gram) WHERE a.title <> b.title
     GROUP BY author, a.title, b.title, a.size, b.size HAVING similarity >= 0.5
-    QUALIFY row_number() OVER (PARTITION BY author, a.title ORDER BY similarity DESC, b.title) = 1"""
+    QUALIFY row_number()
+            OVER (PARTITION BY author, a.title ORDER BY similarity DESC, b.title) = 1"""
 
 
 def preview_books(spark: SparkSession, data_dir: str) -> DataFrame:

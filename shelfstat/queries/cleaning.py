@@ -93,7 +93,7 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REJECTED_RECORDS_SQL = f"""
-    WITH judged AS (
+    WITH checked AS (
         SELECT *, {sql.PASSES} AS passes, min(seq) OVER book AS first_seq,
                first({sql.PASSES}) OVER book AS first_passes
         FROM {sql.typed(f"(SELECT *, {sql.KEY} AS book_key FROM raw_books)")}
@@ -103,4 +103,4 @@ REJECTED_RECORDS_SQL = f"""
                 WHEN rating ISNULL OR rating NOT BETWEEN 0 AND 10 THEN 'invalid_rating'
                 WHEN title ISNULL OR title = '' THEN 'no_title' ELSE 'few_votes' END AS reason,
            passes AND NOT first_passes AS recoverable
-    FROM judged WHERE seq > first_seq OR NOT passes"""
+    FROM checked WHERE seq > first_seq OR NOT passes"""

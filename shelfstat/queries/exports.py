@@ -40,7 +40,8 @@ READ_BOOKS_CSV_SQL = f"SELECT * EXCLUDE (seq) FROM {sql.BOOKS_CSV}"
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean export's column types, and whether they drift from the declared ones."""
     exports = unpacked_exports(spark, data_dir, "books_csv_files")
-    return audits.infer_csv_types(csv_files.read_cells(spark, exports, CLEAN_COLUMNS).records)
+    cells = csv_files.read_cells(spark, exports, CLEAN_COLUMNS).records
+    return audits.infer_csv_types(cells).drop("source_file")
 
 
 INFER_CSV_TYPES_SQL = rf"""
@@ -52,7 +53,8 @@ INFER_CSV_TYPES_SQL = rf"""
            CASE WHEN column_name IN ('pub_year', 'rating_people')
                 THEN inferred_type IN ('double', 'string')
                 ELSE column_name IN ('price', 'rating') AND inferred_type = 'string' END AS drift
-    FROM (SELECT file_id, unnest({list(CLEAN_COLUMNS)}) AS column_name, unnest([{sql.EIGHT}]) AS cell
+    FROM (SELECT file_id, unnest({list(CLEAN_COLUMNS)}) AS column_name,
+                 unnest([{sql.EIGHT}]) AS cell
           FROM {sql.BOOKS_CSV_CELLS})
     GROUP BY file_id, column_name"""
 

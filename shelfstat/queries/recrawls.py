@@ -38,7 +38,7 @@ APPEND_NEW_RECORDS_SQL = f"""
 
 
 def upsert_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored catalog of the raw records, after the feed's newest valid sightings were applied."""
+    """The stored catalog of the raw records, updated from the feed's newest valid sightings."""
     store = new_folder(spark, "live-catalog")
     incremental.load_live_catalog(spark, table_path(data_dir, "raw_books"), store)
     batch = table_path(data_dir, "recrawl_books")

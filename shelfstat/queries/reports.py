@@ -19,7 +19,9 @@ ACCLAIM_BY_CATEGORY = """
     HAVING count(acclaim) > 0"""
 
 
-def books_sql(spark: SparkSession, data_dir: str, statement: str = ACCLAIM_BY_CATEGORY) -> DataFrame:
+def books_sql(
+    spark: SparkSession, data_dir: str, statement: str = ACCLAIM_BY_CATEGORY
+) -> DataFrame:
     """Any SQL on the view ``books``; by default, the acclaimed books' share of each tag's votes."""
     return reports.books_sql(load_table(spark, data_dir, "books"), statement)
 

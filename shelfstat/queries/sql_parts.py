@@ -10,7 +10,8 @@ EIGHT = ", ".join(CLEAN_COLUMNS)
 KEY = "coalesce(nullif(url, ''), title, '')"
 PASSES = "coalesce(rating BETWEEN 0 AND 10 AND title <> '' AND rating_people >= 10, false)"
 ACCLAIMED = "rating >= 9 AND rating_people >= 1000"
-NEWEST = "row_number() OVER (PARTITION BY book_key ORDER BY fetched_at DESC NULLS LAST, seq DESC) = 1"
+NEWEST = """
+    row_number() OVER (PARTITION BY book_key ORDER BY fetched_at DESC NULLS LAST, seq DESC) = 1"""
 BAND = """CASE WHEN rating >= 9 THEN '9.0-10.0' WHEN rating >= 8 THEN '8.0-8.9'
     WHEN rating >= 7 THEN '7.0-7.9' WHEN rating >= 6 THEN '6.0-6.9' ELSE '6.0以下' END"""
 
@@ -99,7 +100,7 @@ MEAN = ratio("sum(round(rating * 1e9)::HUGEINT)", "(count(rating) * 1000000000::
 RATING_STATS = f"""{MEAN} AS avg_rating,
     {rounded("max(rating)")} AS max_rating, {rounded("min(rating)")} AS min_rating"""
 
-KNOWN_AUTHOR_BOOKS = f"(FROM (SELECT * REPLACE ({AUTHOR} AS author) FROM books) WHERE author NOTNULL)"
+KNOWN_AUTHOR_BOOKS = f"(SELECT * REPLACE ({AUTHOR} AS author) FROM books WHERE {AUTHOR} NOTNULL)"
 IDENTIFIED_RAW = f"(SELECT *, {KEY} AS book_key FROM raw_books WHERE {KEY} <> '')"
 SIGHTINGS = f"(SELECT DISTINCT *, {KEY} AS book_key FROM recrawl_books)"
 VALID_SIGHTINGS = f"(FROM {typed(SIGHTINGS)} WHERE {PASSES})"

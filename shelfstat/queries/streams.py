@@ -21,7 +21,7 @@ def stream_collect_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw export taken from a watched folder, the records loaded and set aside."""
     job = IngestCsvFiles(spark, new_folder(spark, "ingested"))
-    return drain(job, unpacked_exports(spark, data_dir, "raw_csv_files"))
+    return drain(job, unpacked_exports(spark, data_dir, "raw_csv_files")).drop("source_file")
 
 
 STREAM_INGEST_CSV_FILES_SQL = f"""

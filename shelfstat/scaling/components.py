@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstat import settings
@@ -42,13 +42,14 @@ def _distinct_edges(links: DataFrame, left: str, right: str) -> Measured:
 
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> Measured:
-    def priority(name: str):
+    def priority(name: str) -> Column:
         return F.xxhash64(F.lit(seed), name)
 
     winner = F.when(priority("node") < priority("other"), F.col("node")).otherwise(F.col("other"))
     offers = edges.select(winner.alias("offer"), F.array("node", "other").alias("ends"))
     offers = offers.select("offer", F.explode("ends").alias("node"))
-    return checkpoint(offers.groupBy("node").agg(F.min_by("offer", priority("offer")).alias("parent")))
+    parent = F.min_by("offer", priority("offer"))
+    return checkpoint(offers.groupBy("node").agg(parent.alias("parent")))
 
 
 def _contract(edges: DataFrame, merge: Measured) -> Measured:

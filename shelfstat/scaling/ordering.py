@@ -79,14 +79,14 @@ def exact_quantiles(
     return positioned.groupBy(*keys, "count_total").agg(*columns).drop("count_total")
 
 
-def with_place(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Number the rows of a report from 1. One task does it, so the report must be short."""
-    return df.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+def with_place(report: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort and number a report of one row per category, year or band, in a single task."""
+    return _numbered(report.repartition(1).orderBy(*order), order)
 
 
 def top_rows(df: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
     """The first ``n`` rows with their ``place``. Every task passes on only its own first ``n``."""
-    return with_place(df.orderBy(*order).limit(n), order)
+    return _numbered(df.orderBy(*order).limit(n), order)
 
 
 def top_rows_per_group(
@@ -100,6 +100,10 @@ def top_rows_per_group(
     return df.withColumn("place", place).where(F.col("place") <= n)
 
 
+def _numbered(few_rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    return few_rows.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+
+
 def _window_totals(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:

@@ -39,7 +39,7 @@ def unpack_csv_archive(archive: DataFrame, folder: str) -> None:
 
 
 def unpacked_exports(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Unpack a data folder's archive of that name into a new shared folder, and return the folder."""
+    """Unpack a data folder's archive of that name into a new shared folder, and return that."""
     folder = new_folder(spark, "exports")
     unpack_csv_archive(load_table(spark, data_dir, name), folder)
     return folder

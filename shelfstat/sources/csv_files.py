@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfstat.functions.numbers import coerce_integer, coerce_number
-from shelfstat.functions.text import empty_to_null
 from shelfstat.scaling.joins import attach
 from shelfstat.scaling.ordering import running_totals, sum_before
 from shelfstat.schemas import CLEAN_COLUMNS, RAW_FIELDS

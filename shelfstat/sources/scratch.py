@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from shelfstat import settings
 from shelfstat.sources import filesystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -35,7 +36,7 @@ class Measured:
     metrics: Mapping[str, Any]
 
     def derive(self, frame: DataFrame) -> "Measured":
-        """The same rows with columns dropped, renamed or added as numbers. ``size`` stays a bound."""
+        """The same rows with columns dropped, renamed or added as numbers, and a size bound."""
         more_columns = len(frame.columns) - len(self.frame.columns)
         return replace(self, frame=frame, size=self.size + _WORD * more_columns * self.rows)
 
@@ -114,11 +115,10 @@ def _size_sql(value: str, data_type: DataType) -> str:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not settings.is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
     return f"file:{_local_mode_folder().name}"
 

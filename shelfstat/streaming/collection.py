@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from shelfstat import schemas
 from shelfstat.operators import cleaning, listings
+from shelfstat.operators.cleaning import DEFAULT_RULES, CleaningRules
 from shelfstat.operators.dedup import with_book_key
 from shelfstat.scaling.concurrency import run_together
 from shelfstat.scaling.grouping import first_per_key
@@ -60,7 +61,7 @@ class IngestCsvFiles(StreamJob):
     def result(self) -> DataFrame:
         """Per file: its records loaded, those among them without a url, and those set aside."""
         stored = self.raw.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
-        return stored.groupBy("file_id").agg(
+        return stored.groupBy("source_file", "file_id").agg(
             F.count("record_no").alias("loaded"),
             (F.count("record_no") - F.count("url")).alias("without_url"),
             F.count("record_text").alias("set_aside"),
@@ -76,20 +77,18 @@ class CleanBooks(StreamJob):
 
     schema = schemas.SIGHTINGS
 
-    def __init__(
-        self, spark: SparkSession, store: str, rules: cleaning.CleaningRules = cleaning.DEFAULT_RULES
-    ):
+    def __init__(self, spark: SparkSession, store: str, rules: CleaningRules = DEFAULT_RULES):
         super().__init__(spark, store)
         self.rules = rules
         self.books = KeyedTable(spark, f"{store}/books", ["book_key"])
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         firsts = first_per_key(with_book_key(arrivals.drop("fetched_at")), ["book_key"], "seq")
-        judged = firsts.withColumn("reason", cleaning.raw_failure(self.rules)).withColumn(
+        checked = firsts.withColumn("reason", cleaning.raw_failure(self.rules)).withColumn(
             "rejected", F.when(F.isnotnull("reason"), F.struct(*schemas.RAW_FIELDS))
         )
         keep = ["book_key", "seq", "reason", "rejected"]
-        return cleaning.project_books(cleaning.parse_book_fields(judged), keep)
+        return cleaning.project_books(cleaning.parse_book_fields(checked), keep)
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
         self.books.upsert(batch, version)

@@ -87,7 +87,6 @@ class DailyNewBooks(StreamJob):
     """
 
     schema = schemas.SIGHTINGS
-    output_mode = "append"
     _FIGURES = ("sightings", "distinct_books", "new_books")
 
     def __init__(self, spark: SparkSession, store: str, collection: str):
@@ -97,9 +96,20 @@ class DailyNewBooks(StreamJob):
         self.days = StoredTable(spark, f"{store}/days")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        timed = arrivals.where(F.isnotnull("fetched_at"))
-        day = utc_day("fetched_at").alias("fetch_day")
-        return timed.select("seq", book_key().alias("book_key"), day).dropDuplicates(["seq"])
+        """The sightings that no earlier batch has delivered.
+
+        On a stream, ``dropDuplicates`` would send all copies of a row to one task; this aggregate
+        merges them before the shuffle.
+        """
+        deliveries = arrivals.where(F.isnotnull("fetched_at")).select(
+            "seq",
+            book_key().alias("book_key"),
+            utc_day("fetched_at").alias("fetch_day"),
+            F.current_timestamp().alias("batch_time"),
+        )
+        in_one_batch = (F.min("batch_time") == F.max("batch_time")).alias("is_first")
+        sightings = deliveries.groupBy("seq", "book_key", "fetch_day").agg(in_one_batch)
+        return sightings.where("is_first")
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
         self.visits.append(batch.groupBy("book_key", "fetch_day").count(), version)

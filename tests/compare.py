@@ -63,7 +63,7 @@ def assert_matches_sql(
 ) -> None:
     """Column names, types and rows must be those of the statement."""
     expected = run_sql(data_dir, statement)
-    assert actual.dtypes == [(field.name, _SPARK_TYPES[str(field.type)]) for field in expected.schema]
+    assert actual.dtypes == [(f.name, _SPARK_TYPES[str(f.type)]) for f in expected.schema]
     assert_same_rows(actual, rows(expected), ordered)
 
 

@@ -12,14 +12,17 @@ import pyarrow.parquet as pq
 
 from shelfstat.schemas import CLEAN_COLUMNS, RAW_FIELDS, TABLES
 
-TAGS = ["小说", "小说", "小说", "历史", "Art", "art", " art", "😀", "～"]
+HOT_URL = "https://books.example/hot"
+TAGS = ["小说", "小说", "小说", "历史", "Art", "art", " art", "😀", "～", ""]
 WORDS = ["山河", "星海", "夜雨", "长街", "Old", "sea", "第2版", "𠀀𠀁", "的"]
-ODD_TEXT = [None, "", " ", "\u3000\t", "NA", "nan", 'a "b", c', "x\r\ny", "z\r", "c:\\", "#1", "\u200b"]
+BLANKS = [None, "", " ", "\u3000\t"]
+ODD_TEXT = [*BLANKS, "NA", "nan", 'a "b", c', "x\r\ny", "z\r", "c:\\", "#1", "\u200b"]
 AUTHORS = ["甲", "甲", "甲", " 甲\xa0", "乙", "丙", "Ann", "ann", "未知", " 未知 ", "", "\x1f", None]
 PUBLISHERS = ["青石社", "青石社 ", "Books, Ltd.", "云社", "2012", "", "\u2003", None]
 DATES = ["2012-8-1", "1990年", "May 2026", "2027", "1899", "２０１２", "9787020024", "", None]
 PRICES = ["39.50元", "JPY 1,280", "12,50 €", "３９元", ".5", "20.", "免费", "", None]
-RATINGS = ["9.1", "9.1", "8.0", "8", "7.5", "10", "0", " 6.5\t", "85e-1", "10.1", "-1", "8d", "NaN", "1e999", "", None]
+BAD_RATINGS = ["10.1", "-1", "8d", "NaN", "1e999", "", None]
+RATINGS = ["9.1", "9.1", "8.0", "8", "7.5", "10", "0", " 6.5\t", "85e-1", *BAD_RATINGS]
 VOTES = ["1520", "1000", "77", "77", "10", "9", "12.9", "1e3", "+25", "1,234", "9" * 20, "", None]
 
 _ARROW_TYPES = {
@@ -113,19 +116,21 @@ def _raw_record(rng: random.Random, first_book: int = 0) -> dict:
         "price": rng.choice(PRICES),
         "rating": rng.choice(RATINGS),
         "rating_people": rng.choice([*VOTES, *map(str, rng.sample(range(5000), 8))]),
-        "url": rng.choices(["https://books.example/hot", book, book + "\r", "", None], [7, 9, 1, 2, 2])[0],
+        "url": rng.choices([HOT_URL, book, book + "\r", "", None], [7, 9, 1, 2, 2])[0],
     }
 
 
 def _book(rng: random.Random) -> dict:
+    prices = [rng.randint(40, 200) / 4 for _ in range(12)]
+    ratings = [rng.randint(38, 98) / 10 for _ in range(6)]
     return {
         "tag": rng.choice([*TAGS, None]),
         "title": _title(rng),
         "author": rng.choice(AUTHORS),
         "publisher": rng.choice(PUBLISHERS),
         "pub_year": rng.choice([None, 1989, 1990, 2026, 2027, rng.randint(2000, 2012)]),
-        "price": rng.choice([None, 0.0, -3.0, 2012.0, *(rng.randint(40, 200) / 4 for _ in range(12))]),
-        "rating": rng.choice([0.0, 9.0, 10.0, 8.075, *(rng.randint(38, 98) / 10 for _ in range(6))]),
+        "price": rng.choice([None, 0.0, -3.0, 2012.0, *prices]),
+        "rating": rng.choice([0.0, 9.0, 10.0, 8.075, *ratings]),
         "rating_people": rng.choice([10, 10, 999, 1000, 2**40, rng.randint(10, 5000)]),
     }
 
@@ -169,7 +174,8 @@ def _item(rng: random.Random) -> str:
     pieces = [book[name] for name in ("author", "title", "publisher", "pub_date", "price")]
     book["line"] = " / ".join(pieces[rng.choice([0, 0, 0, 2, 3, 4]) :])
     choices = [
-        ['<li class="subject-item">'] * 4 + ["<LI id='a>b' CLASS='x subject-item'>", "<li class=Subject-Item>"],
+        ['<li class="subject-item">'] * 4
+        + ["<LI id='a>b' CLASS='x subject-item'>", "<li class=Subject-Item>"],
         ["", '<a href="/cover"><img src=c.png></a>', "<ol><li>新<li><b>热</b></ol>"],
         [
             '<h2><a href="{url}" title="{title}">other</a></h2>',
@@ -179,7 +185,8 @@ def _item(rng: random.Random) -> str:
         ],
         [
             '<div class="pub">\n {line}\n</div>',
-            "<div class=pub-note>a/b</div><div class=pub><div>[美] </div><!-- 1/2 --><br>{line}</div>",
+            "<div class=pub-note>a/b</div>"
+            "<div class=pub><div>[美] </div><!-- 1/2 --><br>{line}</div>",
             "",
         ],
         ['<span class="rating_nums"> {rating} </span>'] * 4 + [""],

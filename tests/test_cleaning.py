@@ -18,7 +18,7 @@ CASES = [
     (" C ", "0", "99", None, None),
     ("D", "10.1", "99", "u3", "invalid_rating"),
     ("E", "8.0", "9", "u4", "few_votes"),
-    ("　 ", "8.0", "99", "u5", "no_title"),
+    ("\u3000 ", "8.0", "99", "u5", "no_title"),
     (None, "8.0", "99", "u6", "no_title"),
     ("F", "8.0", None, "u7", "few_votes"),
 ]
@@ -27,7 +27,7 @@ CASES = [
 @pytest.fixture(scope="module")
 def raw(spark):
     fields = ("seq", "title", "rating", "rating_people", "url")
-    records = [dict(zip(fields, (seq, *case[:4]), strict=True)) for seq, case in enumerate(CASES, 1)]
+    records = [dict(zip(fields, (n, *case[:4]), strict=True)) for n, case in enumerate(CASES, 1)]
     return spark.createDataFrame(records[::-1], schemas.RAW_BOOKS)
 
 
@@ -48,7 +48,8 @@ def test_catalog_funnel_and_rejects_agree(raw, rules, survivors, funnel):
 
 def test_a_valid_copy_behind_an_invalid_first_one_is_recoverable(raw):
     expected = [(seq, case[-1], seq == 4) for seq, case in enumerate(CASES, 1) if case[-1]]
-    assert_same_rows(cleaning.rejected_records(raw).select("seq", "reason", "recoverable"), expected)
+    rejected = cleaning.rejected_records(raw)
+    assert_same_rows(rejected.select("seq", "reason", "recoverable"), expected)
 
 
 def test_deduplication_is_idempotent_and_ignores_partitioning(spark, odd_dir):

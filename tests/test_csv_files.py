@@ -14,7 +14,7 @@ from tests.odd_data import csv_text
 COLUMNS = ("a", "b", "c")
 
 
-def random_cells(rng, count, alphabet=',,""\r\n\\ \t#x书😀﻿\x00\''):
+def random_cells(rng, count, alphabet=',,""\r\n\\ \t#x书😀\ufeff\x00\''):
     return ["".join(rng.choices(alphabet, k=rng.choice([0, 1, 1, 2, 6]))) for _ in range(count)]
 
 
@@ -84,13 +84,15 @@ def test_written_files_hold_every_cell_in_order(spark, tmp_path, single_file):
     folder = tmp_path / "out"
     csv_files.write_table_csv(table.limit(7), str(folder), COLUMNS)
     with settings.defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        count = csv_files.write_table_csv(table, str(folder), COLUMNS, ["seq"], single_file=single_file)
+        count = csv_files.write_table_csv(
+            table, str(folder), COLUMNS, ["seq"], single_file=single_file
+        )
 
     files, written = sorted(folder.glob("*.csv")), []
     for path in files:
         with path.open(encoding="utf-8", newline="") as file:
             header, *body = csv.reader(file)
-        assert header == ["﻿a", "b", "c"]
+        assert header == ["\ufeffa", "b", "c"]
         written += body
     assert (len(files) == 1) == single_file
     assert (count, written) == (len(records), records)
@@ -100,7 +102,7 @@ def test_written_files_hold_every_cell_in_order(spark, tmp_path, single_file):
 
 def test_archive_is_unpacked_byte_for_byte(spark, tmp_path):
     folder = tmp_path / "exports 书"
-    contents = [(-1, "﻿a\r\nb"), (2, None), (3, "")]
+    contents = [(-1, "\ufeffa\r\nb"), (2, None), (3, "")]
     archive = spark.createDataFrame(contents, "file_id bigint, content string")
     for _ in range(2):
         unpack_csv_archive(archive, str(folder))

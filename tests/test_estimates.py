@@ -43,9 +43,7 @@ def standardized(books):
     return ((values - values.mean()) / values.std()).fillna(0).set_index(books.seq)
 
 
-def test_quartiles_are_within_one_percent_in_rank(spark, data_dir):
-    books = read_frame(data_dir, "books")
-    found = rows(estimates.approx_profile_quartiles(spark, data_dir))
+def assert_quartiles_within_one_percent_in_rank(found, books):
     assert len({row[:3] for row in found}) == len(found) == 4 * (len(set(books.tag)) + 1)
     for overall, tag, column, count, *quartiles in found:
         values = (books if overall else books[books.tag.isin([tag])])[column].dropna()
@@ -56,6 +54,18 @@ def test_quartiles_are_within_one_percent_in_rank(spark, data_dir):
             assert not count or (values <= estimate).sum() >= (share - 0.01) * count - 1
 
 
+def test_quartiles(spark, data_dir):
+    found = rows(estimates.approx_profile_quartiles(spark, data_dir))
+    assert_quartiles_within_one_percent_in_rank(found, read_frame(data_dir, "books"))
+
+
+def test_quartiles_of_more_values_and_tags_than_fit_in_memory_buffers(spark):
+    values = [f"hash(id, '{name}') AS {name}" for name in schemas.NUMERIC_COLUMNS]
+    books = spark.range(100_000).selectExpr("string(if(id % 3 = 0, 0, id % 200)) AS tag", *values)
+    found = rows(sketches.approx_profile_quartiles(books))
+    assert_quartiles_within_one_percent_in_rank(found, books.toPandas())
+
+
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     records = pd.concat([read_frame(data_dir, name) for name in ("raw_books", "recrawl_books")])
     found = rows(estimates.approx_distinct_by_category(spark, data_dir))

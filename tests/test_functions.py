@@ -1,7 +1,7 @@
 """The column functions, on hand-picked values and against Python on generated text."""
 
 import math
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -15,7 +15,7 @@ from tests.compare import rows
 FEW_EXAMPLES = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
 TEXT_CASES = {
-    text.strip_text: {"　 a b\xa0\x1f\n": "a b", "​x﻿": "​x﻿", None: None},
+    text.strip_text: {"\u3000 a b\xa0\x1f\n": "a b", "\u200bx\ufeff": "\u200bx\ufeff", None: None},
     text.first_digits: {"1,234": "1", "少于10人": "10", "１２人": "１２", "none": ""},
     text.title_grams: {"Ab-ab!": ["ab", "ba"], "𠀀𠀁 2": ["𠀀𠀁", "𠀁2"], "a?": [], None: None},
     books.known_author: {" 甲\t": "甲", " 未知 ": None, " ": None, "未知者": "未知者"},
@@ -100,10 +100,10 @@ def test_the_two_bandings_differ_only_at_their_ends(spark):
 
 
 def test_calendar_units_are_utc_in_any_session_zone(spark):
-    instants = [datetime(2026, 3, 1, 23, 59, 59, 999999, UTC), datetime(1969, 12, 31, 23, 5, 0, 0, UTC)]
+    instants = [datetime(year, 12, 31, 23, 59, 59, 999999, UTC) for year in (1969, 2026)]
     hours = [instant.replace(minute=0, second=0, microsecond=0) for instant in instants]
     assert apply(spark, times.utc_hour, instants, "timestamp") == hours
-    assert apply(spark, times.utc_day, instants, "timestamp") == [date(2026, 3, 1), date(1969, 12, 31)]
+    assert apply(spark, times.utc_day, instants, "timestamp") == [hour.date() for hour in hours]
 
 
 def test_means_round_half_up_as_decimals(spark):
@@ -114,7 +114,7 @@ def test_means_round_half_up_as_decimals(spark):
 
 
 @FEW_EXAMPLES
-@given(st.lists(st.text(text.WHITE_SPACE + "a书😀​᠎﻿\x00\xc2"), min_size=50))
+@given(st.lists(st.text(text.WHITE_SPACE + "a书😀\u200b\u180e\ufeff\x00\xc2"), min_size=50))
 def test_stripping_agrees_with_python(spark, values):
     assert apply(spark, text.strip_text, values) == [value.strip() for value in values]
 

@@ -63,7 +63,8 @@ def test_collect_clean_and_analyze_chain_through_csv(spark, odd_dir, tmp_path):
 
 def test_publishing_twice_equals_publishing_once(spark, odd_dir, tmp_path):
     exports = unpacked_exports(spark, odd_dir, "books_csv_files")
-    first, second = (cleaning.publish_clean_catalog(spark, exports, str(tmp_path)) for _ in range(2))
+    first = cleaning.publish_clean_catalog(spark, exports, str(tmp_path))
+    second = cleaning.publish_clean_catalog(spark, exports, str(tmp_path))
     folders = {"stored": "catalog", "refused": "refused", "set_aside": "set_aside"}
     found = {name: spark.read.parquet(str(tmp_path / f)).count() for name, f in folders.items()}
     assert first.report == second.report == found

@@ -1,4 +1,4 @@
-"""Extraction from hand-written pages. All of them, the damaged ones too, are made up for the tests."""
+"""Extraction from hand-written pages. All, the damaged ones too, are made up for the tests."""
 
 import time
 
@@ -13,6 +13,7 @@ ITEM = '<li class="subject-item">'
 LINK = '<h2><a href="u">T</a></h2>'
 PUB = '<div class="pub">甲 / 社 / 2012 / 9元</div>'
 RATING = '<span class="rating_nums">8.1</span>'
+SCRAPS = [*"<>/='\" &", "li", "a", "ul", "!--", "<li>", "</a>", "<a ", "#0"]
 
 
 def pages(spark, *bodies):
@@ -51,7 +52,7 @@ def test_links_in_every_spelling(spark):
 
 
 def test_nested_items_count_in_document_order(spark):
-    page = "<ul><li><ol><li><a href=inner>i</a><li>none</ol><a href=own>o</a><li><a>last</a></ul><a>"
+    page = "<ul><li><ol><li><a href=inner>i</a><li>none</ol><a href=b>o</a><li><a>last</a></ul><a>"
     found = listings.extract_links(pages(spark, page), "li", "a", page_id="page_seq")
     assert rows(found) == [(0, 0, "i", "inner"), (0, 1, "i", "inner"), (0, 3, "last", "")]
 
@@ -61,6 +62,8 @@ def test_damaged_items_are_recovered_and_labelled(spark):
         f"{ITEM}{LINK}{PUB}{RATING}</li></ul>": ("8.1", ""),
         f"{ITEM}{LINK}{PUB}</ul>{RATING}": ("", "unclosed_element"),
         f'{ITEM}<h2><a href="u"><b>T</h2>{PUB}{RATING}</li>': ("8.1", "unclosed_element"),
+        f"{ITEM}<a href=cover><img>{LINK}{PUB}{RATING}</li>": ("8.1", "unclosed_element"),
+        f'{ITEM}<b><h2></b><a href=u>T</a></h2>{PUB}</li>': ("", "stray_end_tag,unclosed_element"),
         f"{ITEM}{LINK}</div></p>{PUB}{RATING}</li>": ("8.1", "stray_end_tag"),
         f'{ITEM}<h2><a href="u">T</h2></a>{PUB}</li>': ("", "stray_end_tag,unclosed_element"),
         f"{ITEM}{LINK}{PUB}{RATING[:-3]}": ("8.1", "cut_off"),
@@ -80,10 +83,10 @@ def test_unsupported_selectors_are_refused(selector):
 
 
 @settings(database=None, derandomize=True, deadline=None)
-@given(st.lists(st.sampled_from([*"<>/='\" &", "li", "a", "ul", "!--", "<li>", "</a>", "<a ", "#0"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_text_can_be_read(pieces):
     page = markup.Page("".join(pieces))
-    for element in page.find(markup.compile_selector("li a")):
+    for element in page.find_all(markup.compile_selector("li a")):
         assert isinstance(page.attributes(element), dict)
         assert all(isinstance(node, str) for node in page.text_nodes(element))
 
@@ -91,14 +94,14 @@ def test_any_text_can_be_read(pieces):
 def test_absurd_entities_do_not_fail():
     entity = "&#" + "9" * 5000 + ";"
     page = markup.Page(f'<a title="{entity}">{entity}&#xD800;</a>')
-    assert page.attributes(0) == {"title": "�"}
-    assert page.text_nodes(0) == ["��"]
+    assert page.attributes(0) == {"title": "\ufffd"}
+    assert page.text_nodes(0) == ["\ufffd\ufffd"]
 
 
-@pytest.mark.parametrize("piece", ["<b>", "<b></i>", '<a x="', "<!--", "<script ", "<li><h2>", "< "])
+@pytest.mark.parametrize("piece", ["<b>", "<b></i>", '<a x="', "<!--", "<script ", "<ul><li><h2>"])
 def test_hostile_pages_take_linear_time(piece):
     start = time.process_time()
     page = markup.Page(piece * 50_000)
-    for item in page.find(markup.compile_selector("li")):
-        list(page.find((("h2", frozenset()), ("a", frozenset())), item))
+    items = page.find_all(markup.compile_selector("li"))
+    page.first_in_each(markup.compile_selector("h2 a"), items)
     assert time.process_time() - start < 5

@@ -16,6 +16,7 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.odd_data import read_rows, write_tables
 
 PLANNED_STARTS = range(0, 1000, 20)
+KEPT_COLUMNS = ("tag", "page_seq", "item_pos", "book_key")
 
 
 @pytest.fixture(scope="session")
@@ -51,7 +52,7 @@ def kept_by_crawls(pages, plans, quota):
         for listing in (listings[crawl_id, tag] for tag in tags):
             if len(brute_force.first_records(visited)) < quota:
                 visited += [page for page in listing if page["page_start"] <= last_start(listing)]
-        kept = map(itemgetter("tag", "page_seq", "item_pos", "book_key"), brute_force.first_records(visited))
+        kept = map(itemgetter(*KEPT_COLUMNS), brute_force.first_records(visited))
         rows += [(crawl_id, record_no, *record) for record_no, record in enumerate(kept, start=1)]
     return rows
 
@@ -101,7 +102,7 @@ def test_quota_ends_a_crawl_only_after_a_whole_tag(spark, data_dir, pages, plans
     tables = [load_table(spark, data_dir, name) for name in ("crawls", "listing_pages")]
     kept = crawls.collect_with_stop_rules(*tables, crawls.CrawlRules(record_quota=3))
     assert_same_rows(
-        kept.select("crawl_id", "record_no", "tag", "page_seq", "item_pos", "book_key"),
+        kept.select("crawl_id", "record_no", *KEPT_COLUMNS),
         kept_by_crawls(pages, plans, quota=3),
     )
 
@@ -153,8 +154,8 @@ def test_streamed_listing_ends(spark, data_dir, pages):
 def test_catalog_report(spark, data_dir, pages, tmp_path):
     raw = [{**record, "seq": seq} for seq, record in enumerate(brute_force.first_records(pages))]
     statement = f"""
-        SELECT tag, count(*) AS book_count, {sql.RATING_STATS} FROM {sql.clean("raw_books")}
-        GROUP BY tag ORDER BY avg_rating DESC, tag"""
+        SELECT nullif(tag, '') AS tag, count(*) AS book_count, {sql.RATING_STATS}
+        FROM {sql.clean("raw_books")} GROUP BY 1 ORDER BY avg_rating DESC, 1 NULLS FIRST"""
     report = collection.catalog_report(spark, data_dir)
     assert_matches_sql(report, write_tables(tmp_path, {"raw_books": raw}), statement, ordered=True)
 

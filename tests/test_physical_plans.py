@@ -52,8 +52,9 @@ def test_cleaning_shuffles_once_after_dropping_copies_in_each_task(spark, sample
 
 
 def test_pages_are_parsed_once_and_their_bodies_never_shuffled(spark, sample_dir):
-    steps = operators(plan_of(listings.pages_to_raw(load_table(spark, sample_dir, "listing_pages"))))
-    assert [step for step in steps if step in ("MapInArrow", "Exchange")] == ["MapInArrow", "Exchange"]
+    text = plan_of(listings.pages_to_raw(load_table(spark, sample_dir, "listing_pages")))
+    costly = ["MapInArrow", "Exchange"]
+    assert [step for step in operators(text) if step in costly] == costly
 
 
 def test_thresholds_reach_the_parquet_scan(plan):

@@ -30,13 +30,13 @@ def test_band_shares_are_null_without_a_banded_book(spark):
 
 
 def test_years_are_bounded_and_only_the_trend_skips_untitled_books(spark):
-    books = catalog(spark, pub_year=[None, 1989, 1990, 2026, 2027], title=["a", "b", None, "d", "e"])
+    books = catalog(spark, pub_year=[None, 1989, 1990, 2026, 2027], title=[*"ab", None, *"de"])
     assert rows(reports.year_stats(books)) == [(1990, 1, 8.0), (2026, 1, 8.0)]
     assert rows(charts.year_trend(books)) == [(1990, 0, 8.0), (2026, 1, 8.0)]
 
 
 def test_authors_are_stripped_and_unknown_ones_left_out(spark):
-    books = catalog(spark, author=["甲", " 甲　", None, "", " ", "未知", "乙", "丙"])
+    books = catalog(spark, author=["甲", " 甲\u3000", None, "", " ", "未知", "乙", "丙"])
     assert rows(reports.top_authors(books, n=2)) == [(1, "甲", 2), (2, "丙", 1)]
 
 
@@ -53,7 +53,7 @@ def test_earlier_books_win_ties_and_ties_do_not_extend_a_list(spark):
 
 @pytest.mark.parametrize(
     ("ratings", "bins"),
-    [([tenths / 10 for tenths in range(38, 99)], 30), ([8.0, 8.0], 30), ([0.0], 4), ([1.0, 2.0], 1)],
+    [([n / 10 for n in range(38, 99)], 30), ([8.0, 8.0], 30), ([0.0], 4), ([1.0, 2.0], 1)],
 )
 def test_histogram_agrees_with_numpy(spark, ratings, bins):
     counts, edges = np.histogram(ratings, bins)
@@ -64,10 +64,9 @@ def test_histogram_agrees_with_numpy(spark, ratings, bins):
 
 def test_quartiles_are_interpolated(spark):
     books = catalog(spark, price=[4.0, None, 1.0, 3.0, 2.0])
-    assert_same_rows(
-        profiling.profile_numeric(books, ["price", "pub_year"]),
-        [("price", 4, 2.5, (5 / 3) ** 0.5, 1.0, 1.75, 2.5, 3.25, 4.0), ("pub_year", 0, *[None] * 7)],
-    )
+    prices = ("price", 4, 2.5, (5 / 3) ** 0.5, 1.0, 1.75, 2.5, 3.25, 4.0)
+    years = ("pub_year", 0, *[None] * 7)
+    assert_same_rows(profiling.profile_numeric(books, ["price", "pub_year"]), [prices, years])
 
 
 def test_a_price_on_the_fence_is_no_outlier(spark):

@@ -97,7 +97,8 @@ def test_solver_agrees_with_numpy(spark):
 def test_checkpoints_are_reliable_files_in_the_shared_folder(spark):
     folder = Path(spark.conf.get(scratch.CHECKPOINT_DIR))
     earlier = set(folder.glob("*/rdd-*"))
-    saved = scratch.checkpoint(spark.range(10).selectExpr("array('ab', 'c') AS a", "id"), top=F.max("id"))
+    table = spark.range(10).selectExpr("array('ab', 'c') AS a", "id")
+    saved = scratch.checkpoint(table, top=F.max("id"))
     assert (saved.rows, saved.size, saved.metrics) == (10, 10 * (4 * 8 + 3), {"top": 9})
     assert len(set(folder.glob("*/rdd-*")) - earlier) == 1
 
