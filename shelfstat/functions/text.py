@@ -39,6 +39,11 @@ def first_digits(col: Column | str) -> Column:
     return F.regexp_extract(col, r"\p{Nd}+", 0)
 
 
+def occurrences(col: Column | str, character: str) -> Column:
+    """How often an ASCII character occurs in the text."""
+    return F.octet_length(col) - F.octet_length(F.replace(col, F.lit(character)))
+
+
 def split_publication(col: Column | str) -> Column:
     """Split a line 'author / [translator /] publisher / date / price' into a struct.
 
@@ -59,10 +64,14 @@ def split_publication(col: Column | str) -> Column:
     )
 
 
+def letters_and_digits(col: Column | str) -> Column:
+    """The text in lower case with nothing but its Unicode letters and decimal digits."""
+    return F.regexp_replace(F.lower(col), r"[^\p{L}\p{Nd}]+", "")
+
+
 def title_grams(col: Column | str) -> Column:
     """The distinct pairs of adjacent characters among a title's lower-cased letters and digits.
 
     Pairs stand in for words, which Chinese titles do not separate.
     """
-    letters = F.regexp_replace(F.lower(col), r"[^\p{L}\p{Nd}]+", "")
-    return F.array_distinct(F.regexp_extract_all(letters, F.lit("(?=(..))."), 1))
+    return F.array_distinct(F.regexp_extract_all(letters_and_digits(col), F.lit("(?=(..))."), 1))

@@ -36,9 +36,9 @@ class CrawlRules:
     record_quota: int = 5200
 
     @property
-    def last_start(self) -> int:
-        """The offset of a listing's last planned page."""
-        return (self.pages_per_tag - 1) * self.page_size
+    def page_starts(self) -> list[int]:
+        """The offsets of a listing's planned pages."""
+        return list(range(0, self.pages_per_tag * self.page_size, self.page_size))
 
 
 DEFAULT_CRAWL_RULES = CrawlRules()
@@ -75,7 +75,7 @@ def pages_to_refetch(
     crawls: DataFrame, pages: DataFrame, rules: CrawlRules = DEFAULT_CRAWL_RULES
 ) -> DataFrame:
     """The planned positions, up to their listing's end, that failed or were never tried."""
-    starts = F.sequence(F.lit(0), F.lit(rules.last_start), F.lit(rules.page_size))
+    starts = F.lit(rules.page_starts)
     planned = planned_listings(crawls).select(*LISTING, F.explode(starts).alias("page_start"))
     stored = listing_positions(_at_planned_offsets(pages, rules))
     return (
@@ -163,8 +163,7 @@ def crawl_coverage(crawls: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def _at_planned_offsets(pages: DataFrame, rules: CrawlRules) -> DataFrame:
-    start = F.col("page_start")
-    return pages.where(start.between(0, rules.last_start) & (start % rules.page_size == 0))
+    return pages.where(F.col("page_start").isin(rules.page_starts))
 
 
 def _empty_streak() -> Column:

@@ -1 +1,4 @@
-"""Batch jobs: operators put together with their inputs, outputs and reports."""
+"""Batch jobs: operators put together with their inputs, outputs and reports.
+
+A job never replaces the folder that it is given, only the folders that it names inside it.
+"""

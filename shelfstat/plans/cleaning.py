@@ -21,7 +21,7 @@ def clean_raw_csv(
     single_file: bool = False,
     multi_line: bool = True,
 ) -> JobResult:
-    """Clean raw CSV exports into ``clean_csv``, with over-long records in ``set_aside``.
+    """Clean raw CSV exports into ``clean_csv``, with over-long records in ``raw_set_aside``.
 
     Reports the rows left after each stage, the first ten books and statistics of every column.
     """
@@ -34,7 +34,7 @@ def clean_raw_csv(
             "clean_rows": lambda: write_table_csv(
                 books, clean_csv, schemas.CLEAN_COLUMNS, ["seq"], single_file=single_file
             ),
-            "set_aside": lambda: raw.quarantine(f"{output}/set_aside"),
+            "set_aside": lambda: raw.quarantine(f"{output}/raw_set_aside"),
             "stages": lambda: rows_of(cleaning.cleaning_funnel(raw.records, rules)),
             "first_rows": lambda: rows_of(profiling.preview(books)),
             "numeric_columns": lambda: rows_of(profiling.profile_numeric(books)),
@@ -47,17 +47,17 @@ def clean_raw_csv(
 def clean_table(
     spark: SparkSession, raw: str, output: str, rules: CleaningRules = DEFAULT_RULES
 ) -> JobResult:
-    """Clean a table of raw records and store the typed catalog."""
+    """Clean a table of raw records and store the typed ``catalog``."""
     books = cleaning.clean_books(read_table(spark, raw, schemas.RAW_BOOKS), rules)
-    return store_and_finish("clean", books, output)
+    return store_and_finish("clean", books, f"{output}/catalog")
 
 
 def quarantine_rejects(
     spark: SparkSession, raw: str, output: str, rules: CleaningRules = DEFAULT_RULES
 ) -> JobResult:
-    """Store every raw record that cleaning drops, with the reason."""
+    """Store every raw record that cleaning drops as ``rejected``, with the reason."""
     rejects = cleaning.rejected_records(read_table(spark, raw, schemas.RAW_BOOKS), rules)
-    return store_and_finish("rejects", rejects, output)
+    return store_and_finish("rejects", rejects, f"{output}/rejected")
 
 
 def publish_clean_catalog(

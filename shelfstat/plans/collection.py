@@ -17,10 +17,11 @@ def collect_raw_books(
     selectors: listings.Selectors = listings.BOOK_SELECTORS,
     single_file: bool = False,
 ) -> JobResult:
-    """Extract one raw record per book from stored pages and write them as CSV in page order."""
+    """Extract one raw record per book from stored pages into ``raw_csv``, in page order."""
     records = stage(listings.pages_to_raw(read_pages(spark, pages), selectors))
+    raw_csv = f"{output}/raw_csv"
     write_table_csv(
-        records.frame, output, schemas.RAW_FIELDS, listings.RECORD_ORDER, single_file=single_file
+        records.frame, raw_csv, schemas.RAW_FIELDS, listings.RECORD_ORDER, single_file=single_file
     )
     return finish("collect", records.frame, records_collected=records.rows)
 
@@ -32,10 +33,10 @@ def collect_with_stop_rules(
     output: str,
     rules: crawls.CrawlRules = crawls.DEFAULT_CRAWL_RULES,
 ) -> JobResult:
-    """Store each crawl's own records, as kept under the end-of-listing rule and the quota."""
+    """Store as ``crawl_records`` what each crawl keeps under the end-of-listing rule and quota."""
     planned = read_table(spark, crawl_list, schemas.CRAWLS)
     kept = crawls.collect_with_stop_rules(planned, read_pages(spark, pages), rules)
-    return store_and_finish("collect-crawls", kept, output)
+    return store_and_finish("collect-crawls", kept, f"{output}/crawl_records")
 
 
 def plan_refetch(
@@ -45,24 +46,25 @@ def plan_refetch(
     output: str,
     rules: crawls.CrawlRules = crawls.DEFAULT_CRAWL_RULES,
 ) -> JobResult:
-    """Store the work list of planned pages that failed or were never fetched."""
+    """Store the ``work_list`` of planned pages that failed or were never fetched."""
     planned = read_table(spark, crawl_list, schemas.CRAWLS)
     missing = crawls.pages_to_refetch(planned, read_pages(spark, pages), rules)
-    return store_and_finish("refetch", missing, output)
+    return store_and_finish("refetch", missing, f"{output}/work_list")
 
 
 def export_raw_csv(
     spark: SparkSession, raw: str, output: str, single_file: bool = False
 ) -> JobResult:
-    """Write a table of raw records as CSV that spreadsheets open, and read it back.
+    """Write a table of raw records as ``raw_csv`` that spreadsheets open, and read it back.
 
     The folder is written in parallel without a shuffle, or as a ``single_file`` in ``seq`` order.
     The result is what was read back; the job fails if that is not as many records as were written.
     """
     records = read_table(spark, raw, schemas.RAW_BOOKS)
     order = ["seq"] if single_file else []
-    written = write_table_csv(records, output, schemas.RAW_FIELDS, order, single_file=single_file)
-    read_back = read_cells(spark, output, schemas.RAW_FIELDS)
+    raw_csv = f"{output}/raw_csv"
+    written = write_table_csv(records, raw_csv, schemas.RAW_FIELDS, order, single_file=single_file)
+    read_back = read_cells(spark, raw_csv, schemas.RAW_FIELDS)
     if read_back.record_count != written:
         raise RuntimeError(f"Wrote {written} records, but read {read_back.record_count} back.")
     return finish("export", read_back.records.select(*schemas.RAW_FIELDS), records=written)

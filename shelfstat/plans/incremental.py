@@ -65,9 +65,9 @@ def upsert_latest_ratings(
 
 
 def store_rating_history(spark: SparkSession, feed: str, output: str) -> JobResult:
-    """Store each book's rating history from a table of sightings."""
+    """Store each book's ``rating_history`` from a table of sightings."""
     history = sightings.rating_history(read_table(spark, feed, schemas.SIGHTINGS))
-    return store_and_finish("history", history, output)
+    return store_and_finish("history", history, f"{output}/rating_history")
 
 
 class ReportStore:

@@ -20,9 +20,9 @@ def estimate_distinct(spark: SparkSession, store: str) -> JobResult:
 
 
 def store_key_filter(spark: SparkSession, records: str, output: str) -> JobResult:
-    """Store a Bloom filter of the books in a table of raw records."""
+    """Store a Bloom filter of the books in a table of raw records as ``key_filter``."""
     known = sketches.key_filter(read_table(spark, records, schemas.RAW_BOOKS))
-    return store_and_finish("key-filter", known, output)
+    return store_and_finish("key-filter", known, f"{output}/key_filter")
 
 
 def screen_batch(spark: SparkSession, batch: str, key_filter: str) -> JobResult:

@@ -29,9 +29,10 @@ def approx_frequent_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_unseen_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's new books, screened against a stored Bloom filter of the collected ones."""
-    key_filter = new_folder(spark, "key-filter")
-    summaries.store_key_filter(spark, table_path(data_dir, "raw_books"), key_filter)
-    return summaries.screen_batch(spark, table_path(data_dir, "recrawl_books"), key_filter).table
+    output = new_folder(spark, "screening")
+    summaries.store_key_filter(spark, table_path(data_dir, "raw_books"), output)
+    batch = table_path(data_dir, "recrawl_books")
+    return summaries.screen_batch(spark, batch, f"{output}/key_filter").table
 
 
 def adjusted_rating_effects(spark: SparkSession, data_dir: str) -> DataFrame:

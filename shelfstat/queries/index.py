@@ -11,6 +11,7 @@ from shelfstat.queries import (
     charts,
     cleaning,
     collection,
+    distortions,
     estimates,
     exports,
     fields,
@@ -28,6 +29,7 @@ _MODULES = (
     fields,
     cleaning,
     audits,
+    distortions,
     reports,
     charts,
     rankings,

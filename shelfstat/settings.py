@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.shelfstat.broadcastBytes"
 GROUP_ROWS = "spark.shelfstat.groupRows"
+WHOLE_FILE_BYTES = "spark.shelfstat.wholeFileBytes"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -22,6 +23,11 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS, "100000"))
 
 
+def whole_file_bytes(spark: SparkSession) -> int:
+    """Size up to which a CSV file is always left to a single task."""
+    return int(spark.conf.get(WHOLE_FILE_BYTES, str(128 * 1024 * 1024)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

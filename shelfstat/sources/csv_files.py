@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfstat.functions.numbers import coerce_integer, coerce_number
+from shelfstat.functions.text import occurrences
 from shelfstat.scaling.joins import attach
 from shelfstat.scaling.ordering import running_totals, sum_before
 from shelfstat.schemas import CLEAN_COLUMNS, RAW_FIELDS
+from shelfstat.sources import large_csv
 from shelfstat.sources.scratch import checkpoint, stage
 from shelfstat.sources.tables import counted, replace_table
 
@@ -93,8 +95,17 @@ def read_books_csv(spark: SparkSession, path: str, multi_line: bool = True) -> C
 def read_cells(
     spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = True
 ) -> CsvRead:
-    """Read files as numbered records of text cells. Short records are filled with nulls."""
-    return number_records(scan_lines(spark.read, path, columns, multi_line), columns)
+    """Read files as numbered records of text cells. Short records are filled with nulls.
+
+    Line breaks inside cells keep Spark's reader from splitting a file, so files that would hold up
+    the others take a costlier way that does split. If no cell has one, pass ``multi_line=False``.
+    """
+    limit = large_csv.oversize_limit(spark, path) if multi_line else None
+    large = large_csv.scan_large_files(spark, path, columns, limit) if limit else None
+    if large is None:
+        return number_records(scan_lines(spark.read, path, columns, multi_line), columns)
+    others = scan_lines(spark.read, path, columns, up_to_bytes=limit)
+    return number_records(others.unionByName(large), columns)
 
 
 def missing_words_to_null(records: DataFrame, words: Sequence[str] = MISSING_WORDS) -> DataFrame:
@@ -111,12 +122,10 @@ def scan_lines(
     path: str,
     columns: Sequence[str],
     multi_line: bool = True,
+    up_to_bytes: int | None = None,
 ) -> DataFrame:
     """Every non-blank record of the files, headers included, ready for :func:`number_records`.
 
-    Line breaks inside cells make a file unsplittable. For files without any, pass
-    ``multi_line=False``, and a large file is read by many tasks.
-
     Spark's own handling of CRLF rewrites line breaks inside cells and fails on mixed line ends, so
     records end at LF here and a CR before it is removed afterwards. That takes the record's text,
     which Spark gives only for records that do not fit the schema; one spare column sees to that.
@@ -133,9 +142,11 @@ def scan_lines(
         mode="PERMISSIVE",
         columnNameOfCorruptRecord="text",
     )
+    if up_to_bytes is not None:
+        parsed = parsed.where(F.col("_metadata.file_size") <= up_to_bytes)
     text = F.col("text")
     is_blank = F.isnull(columns[1]) & F.coalesce(text.rlike(r"\A[ \t]*\r?\z"), F.lit(False))
-    separators = _commas(text) - _commas(F.concat_ws("", *columns))
+    separators = occurrences(text, ",") - occurrences(F.concat_ws("", *columns), ",")
     lines = parsed.where(~is_blank).withColumns(
         {
             "source_file": F.col("_metadata.file_path"),
@@ -211,10 +222,6 @@ def write_table_csv(
     return observation.get["rows"]
 
 
-def _commas(text: Column) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
-
-
 def _block_offsets(stored: DataFrame) -> DataFrame:
     file_name = F.url_decode(F.substring_index("source_file", "/", -1))
     in_file = Window.partitionBy("source_file").orderBy("block_start")

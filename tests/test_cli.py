@@ -32,7 +32,7 @@ def test_every_command_has_help_and_fits_its_job(name, capsys):
 def test_options_reach_the_job_and_results_can_be_saved(spark, run, odd_dir, tmp_path):
     catalog, saved = tmp_path / "catalog", tmp_path / "saved"
     raw = table_path(odd_dir, "raw_books")
-    assert not run("clean", raw, catalog, "--min-votes=2000", "--show=0")
+    assert not run("clean", raw, tmp_path, "--min-votes=2000", "--show=0")
     assert "true" in run("sql", catalog, "SELECT min(rating_people) >= 2000 FROM books")
     assert "小说" in run("stream-categories", catalog, tmp_path / "live")
     run("query", "row_count", odd_dir, "--save", saved)

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from shelfstat import settings
-from shelfstat.sources import csv_files
+from shelfstat.sources import csv_files, large_csv
 from shelfstat.sources.archive import unpack_csv_archive
 from tests.compare import assert_same_rows, rows
 from tests.odd_data import csv_text
@@ -22,15 +22,35 @@ def padded(cells):
     return [cell or None for cell in (*cells, "", "")[: len(COLUMNS)]]
 
 
-def test_records_are_read_exactly_and_numbered_in_file_order(spark, tmp_path):
+@pytest.fixture
+def small_blocks(spark):
+    """Limits under which a file of some kilobytes counts as too large for one task."""
+    limits = {
+        settings.WHOLE_FILE_BYTES: "1000",
+        "spark.sql.files.maxPartitionBytes": "1000",
+        "spark.sql.files.minPartitionNum": "100",
+    }
+    with settings.defaults(spark, limits):
+        yield
+
+
+@pytest.mark.parametrize("as_large_files", [False, True])
+def test_records_are_read_exactly_and_numbered_in_order(spark, tmp_path, request, as_large_files):
+    if as_large_files:
+        request.getfixturevalue("small_blocks")
     rng, kept, overlong = random.Random(3), [], []
-    for file_id in (-4, 2, 10):
-        records = [random_cells(rng, rng.choice([2, 3, 3, 3, 4, 5])) for _ in range(1500)]
+    for file_id, size in {-4: 1500, 2: 10, 10: 3000}.items():
+        records = [random_cells(rng, rng.choice([2, 3, 3, 3, 4, 5])) for _ in range(size)]
+        records[5] = ["a cell over several blocks", "x\n" * size]
         (tmp_path / f"{file_id}.csv").write_bytes(csv_text(rng, COLUMNS, records).encode())
         fitting = [padded(cells) for cells in records if len(cells) <= 3]
         kept += [(file_id, record_no, *cells) for record_no, cells in enumerate(fitting, 1)]
         overlong += [(file_id, cells) for cells in records if len(cells) > 3]
 
+    if as_large_files:
+        limit = large_csv.oversize_limit(spark, str(tmp_path))
+        split = large_csv.scan_large_files(spark, str(tmp_path), COLUMNS, limit)
+        assert split.select("block_start").distinct().count() > 20
     read = csv_files.read_cells(spark, str(tmp_path), COLUMNS)
     assert_same_rows(read.records.drop("source_file"), [(n, *row) for n, row in enumerate(kept, 1)])
     assert read.record_count == len(kept)
@@ -38,6 +58,12 @@ def test_records_are_read_exactly_and_numbered_in_file_order(spark, tmp_path):
     assert sorted(set_aside) == sorted(overlong)
 
 
+def test_a_stray_quote_in_a_large_file_harms_no_other_record(spark, tmp_path, small_blocks):
+    (tmp_path / "1.csv").write_text('a,b,c\nsingle,7",x\n' + '1,"2\n",3\n' * 1000)
+    found = csv_files.read_cells(spark, str(tmp_path), COLUMNS).records.select(*COLUMNS)
+    assert_same_rows(found, [("single", '7"', "x")] + [("1", "2\n", "3")] * 1000)
+
+
 def test_header_is_the_first_line_that_is_not_blank(spark, tmp_path):
     folder = tmp_path / "export 100% 书"
     folder.mkdir()

@@ -31,9 +31,9 @@ def only_csv(folder):
 
 
 def test_collect_clean_and_analyze_chain_through_csv(spark, odd_dir, tmp_path):
-    pages, raw_csv = table_path(odd_dir, "listing_pages"), tmp_path / "raw"
+    pages, raw_csv = table_path(odd_dir, "listing_pages"), tmp_path / "raw_csv"
     for _ in range(2):
-        collected = collection.collect_raw_books(spark, pages, str(raw_csv), single_file=True)
+        collected = collection.collect_raw_books(spark, pages, str(tmp_path), single_file=True)
     header, *records = only_csv(raw_csv)
     assert tuple(header) == schemas.RAW_FIELDS
     assert records == [[cell or "" for cell in row[2:]] for row in sorted(rows(collected.table))]
