@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfstat.functions.books import known_author
 from shelfstat.functions.numbers import YEAR_PATTERN, extract_price
-from shelfstat.functions.text import letters_and_digits, strip_text
+from shelfstat.functions.text import empty_to_null, letters_and_digits, strip_text
 from shelfstat.scaling.grouping import group_by_key
 
+URL_PATTERN = r"\A(?:[a-zA-Z]+://)?([^/?#]*)([^?#]*)"
 COUNTRY_MARK_PATTERN = r"\A[\[【（(][^\]】）)]*[\]】）)]"
 # A year with a month, in the styles '2012-8', '2012年8月' and 'May 1, 2012'.
 DATE_PATTERN = rf"\A(?:{YEAR_PATTERN}[-年][0-9]|[A-Z][a-z][a-z] [0-9]+, {YEAR_PATTERN})"
@@ -32,9 +33,8 @@ def url_spelling_variants(raw: DataFrame) -> DataFrame:
 
     Outer white space, scheme, the host's case, query, fragment and final slashes are ignored.
     """
-    address = F.regexp_replace(strip_text("spelling"), r"(?is)\A[a-z]+://|/*([?#].*)?\z", "")
-    host = F.substring_index(address, "/", 1)
-    canonical = F.concat(F.lower(host), F.substr(address, F.length(host) + 1))
+    host, path = (F.regexp_extract(strip_text("spelling"), URL_PATTERN, part) for part in (1, 2))
+    canonical = F.concat(F.lower(host), F.rtrim(path, F.lit("/")))
     return _spelling_variants(raw, F.col("url"), canonical)
 
 
@@ -93,10 +93,11 @@ def price_currency_mix(raw: DataFrame) -> DataFrame:
 
 def _spelling_variants(df: DataFrame, spelling: Column, canonical: Column) -> DataFrame:
     """``canonical, spellings, records, usual_spelling`` for values with more than one spelling."""
-    tally = df.groupBy(spelling.alias("spelling")).count().withColumn("canonical", canonical)
-    variants = group_by_key(tally, ["canonical"]).agg(
-        F.count("*").alias("spellings"),
+    tally = df.groupBy(spelling.alias("spelling")).count()
+    keyed = tally.withColumn("canonical", empty_to_null(canonical))
+    variants = group_by_key(keyed, ["canonical"]).agg(
+        F.count("canonical").alias("spellings"),
         F.sum("count").alias("records"),
         F.min_by("spelling", F.struct(-F.col("count"), "spelling")).alias("usual_spelling"),
     )
-    return variants.where((F.col("spellings") > 1) & (F.col("canonical") != "")).drop("key_hash")
+    return variants.where(F.col("spellings") > 1).drop("key_hash")

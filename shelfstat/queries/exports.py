@@ -82,12 +82,12 @@ WRITE_TABLE_CSV_SQL = f"""
 
 
 def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five CSV exports of the catalog's analyses, with the number of rows written to each."""
-    analyses = reports.standard_analyses(load_table(spark, data_dir, "books"))
-    written = analysis.export_reports(analyses, new_folder(spark, "exports"))
-    cells = [F.lit(value) for entry in written.items() for value in entry]
-    listing = spark.tvf.stack(F.lit(len(written)), *cells).toDF("folder", "row_count")
-    return listing.withColumn("row_count", F.col("row_count").cast("bigint"))
+    """The five CSV exports of the catalog's analyses, with the rows found on reading each back."""
+    output = new_folder(spark, "exports")
+    analysis.export_reports(reports.standard_analyses(load_table(spark, data_dir, "books")), output)
+    lines = spark.read.csv(f"{output}/*", "cell string", multiLine=True, lineSep="\n", escape='"')
+    folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+    return lines.groupBy(folder.alias("folder")).agg((F.count("*") - 1).alias("row_count"))
 
 
 EXPORT_REPORTS_SQL = " UNION ALL ".join(

@@ -16,7 +16,7 @@ _ON_ONE_MACHINE = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Local files are cheap to open, so even tables of a few megabytes are worth splitting.
-    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.files.openCostInBytes": "32k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 

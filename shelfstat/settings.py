@@ -38,6 +38,18 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def for_one_machine(spark: SparkSession) -> dict[str, str]:
+    """What suits a local session better than Spark's defaults; nothing for a cluster.
+
+    Spark assumes 200 shuffle partitions, each of which commits a state store per streaming batch,
+    and files so costly to open that a task takes no more than 32 small ones.
+    """
+    if not is_local(spark):
+        return {}
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": cores, "spark.sql.files.openCostInBytes": "32k"}
+
+
 @contextmanager
 def defaults(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of the settings that the session does not set itself."""

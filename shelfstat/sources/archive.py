@@ -2,10 +2,9 @@
 
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
+from pathlib import Path
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,27 +14,17 @@ from shelfstat.sources.tables import load_table
 
 
 def unpack_csv_archive(archive: DataFrame, folder: str) -> None:
-    """Write every export to ``<folder>/<file_id>.csv``, byte for byte, from the executors.
+    """Have the executors write every export as a file of its own under a new ``folder``.
 
-    A file is written under a hidden name and then renamed, so a job that watches the folder never
-    sees half of it and a retried task does no harm. Spark's own writers cannot name their files.
+    On a mounted file system the files are ``<file_id>.csv``. Any other takes Spark's writer, which
+    cannot name its files and so, more slowly, gives each a subfolder ``file_id=<file_id>``.
     """
-    file_system, path = filesystem.resolve(archive.sparkSession, folder)
-    file_system.mkdirs(path)
-    uri = quote(path.toString().replace("s3a://", "s3://"), safe=":/@")
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            for file_id, content in zip(*batch.columns, strict=True):
-                draft = f"{root}/.{uuid.uuid4().hex}"
-                with target.open_output_stream(draft) as file:
-                    file.write(content.as_buffer())
-                target.move(draft, f"{root}/{file_id.as_py()}.csv")
-            yield batch.select(["file_id"])
-
     exports = archive.select("file_id", "content").where(F.col("content") != "")
-    exports.mapInArrow(write_files, "file_id bigint").write.format("noop").mode("append").save()
+    mounted = filesystem.mounted_path(archive.sparkSession, folder)
+    if mounted is None:
+        exports.write.partitionBy("file_id").text(folder)
+    else:
+        _write_named_files(exports, mounted)
 
 
 def unpacked_exports(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -43,3 +32,18 @@ def unpacked_exports(spark: SparkSession, data_dir: str, name: str) -> str:
     folder = new_folder(spark, "exports")
     unpack_csv_archive(load_table(spark, data_dir, name), folder)
     return folder
+
+
+def _write_named_files(exports: DataFrame, folder: Path) -> None:
+    """Each file gets its name only when it is complete, so a retried task does no harm."""
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_id, content in zip(*batch.columns, strict=True):
+                draft = folder / f".{uuid.uuid4().hex}"
+                draft.write_bytes(content.as_buffer())
+                draft.replace(folder / f"{file_id.as_py()}.csv")
+            yield batch.select(["file_id"])
+
+    folder.mkdir(parents=True)
+    exports.mapInArrow(write_files, "file_id bigint").write.format("noop").mode("append").save()

@@ -2,7 +2,8 @@
 
 Cells map to columns by position and nothing is trimmed. Which copy of a book survives depends on
 record order, so the readers number the records: ``record_no`` counts from 1 within a file, and
-``seq`` across files. Files are ordered by ``file_id``, the first number in their name, then path.
+``seq`` across files. Files are ordered by ``file_id``, then by path. That id is the first number
+in a file's name, unless the file lies in a folder ``file_id=<id>``.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from shelfstat import settings
 from shelfstat.functions.numbers import coerce_integer, coerce_number
 from shelfstat.functions.text import occurrences
 from shelfstat.scaling.joins import attach
@@ -103,9 +105,11 @@ def read_cells(
     limit = large_csv.oversize_limit(spark, path) if multi_line else None
     large = large_csv.scan_large_files(spark, path, columns, limit) if limit else None
     if large is None:
-        return number_records(scan_lines(spark.read, path, columns, multi_line), columns)
-    others = scan_lines(spark.read, path, columns, up_to_bytes=limit)
-    return number_records(others.unionByName(large), columns)
+        lines = scan_lines(spark.read, path, columns, multi_line)
+    else:
+        lines = scan_lines(spark.read, path, columns, up_to_bytes=limit).unionByName(large)
+    with settings.defaults(spark, settings.for_one_machine(spark)):
+        return number_records(lines, columns)
 
 
 def missing_words_to_null(records: DataFrame, words: Sequence[str] = MISSING_WORDS) -> DataFrame:
@@ -222,8 +226,15 @@ def write_table_csv(
     return observation.get["rows"]
 
 
-def _block_offsets(stored: DataFrame) -> DataFrame:
+def _file_id() -> Column:
     file_name = F.url_decode(F.substring_index("source_file", "/", -1))
+    of_folder = F.regexp_substr("source_file", F.lit("(?<=/file_id=)-?[0-9]+"))
+    of_name = F.regexp_substr(file_name, F.lit(r"(\A-)?[0-9]+"))
+    return F.coalesce(of_folder, of_name).try_cast("bigint")
+
+
+def _block_offsets(stored: DataFrame) -> DataFrame:
+    """Per file block: its header line if any, and what turns its record ids into numbers."""
     in_file = Window.partitionBy("source_file").orderBy("block_start")
     has_header = F.row_number().over(in_file) == 1
     blocks = (
@@ -235,7 +246,7 @@ def _block_offsets(stored: DataFrame) -> DataFrame:
             F.count("record_id").alias("fitting"),
         )
         .select(
-            F.regexp_substr(file_name, F.lit(r"(\A-)?[0-9]+")).try_cast("bigint").alias("file_id"),
+            _file_id().alias("file_id"),
             "source_file",
             "block_start",
             "last_id",

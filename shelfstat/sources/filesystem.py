@@ -1,5 +1,7 @@
 """The few file operations that DataFrames do not offer, on any Hadoop file system."""
 
+from pathlib import Path
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -11,9 +13,16 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return file_system, file_system.makeQualified(hadoop_path)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The location with its scheme and authority spelled out."""
-    return resolve(spark, path)[1].toString()
+def mounted_path(spark: SparkSession, path: str) -> Path | None:
+    """The location as an ordinary path if it is a ``file:`` one, else None."""
+    uri = resolve(spark, path)[1].toUri()
+    return Path(uri.getPath()) if uri.getScheme() == "file" else None
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at exactly this location."""
+    file_system, location = resolve(spark, path)
+    return file_system.exists(location)
 
 
 def finished_folders(spark: SparkSession, path: str) -> list[str]:

@@ -14,6 +14,7 @@ from shelfstat import settings
 from shelfstat.functions.text import empty_to_null, occurrences
 from shelfstat.scaling.joins import attach
 from shelfstat.scaling.ordering import sum_before
+from shelfstat.sources import filesystem
 from shelfstat.sources.scratch import checkpoint, stage
 
 _BLOCK = ["source_file", "block_start"]
@@ -25,11 +26,14 @@ _FAIR_SHARES = 4
 
 def oversize_limit(spark: SparkSession, path: str) -> int | None:
     """The size beyond which a file would hold up the whole read; None if no file is that large."""
+    least = settings.whole_file_bytes(spark)
+    if filesystem.exists(spark, path) and filesystem.size_in_bytes(spark, path) <= least:
+        return None
     files = spark.read.load(path, format="binaryFile")
     total, largest = files.agg(F.sum("length"), F.max("length")).first()
     cores = str(spark.sparkContext.defaultParallelism)
     fair_share = (total or 0) // int(spark.conf.get("spark.sql.files.minPartitionNum", cores))
-    limit = max(settings.whole_file_bytes(spark), _FAIR_SHARES * fair_share)
+    limit = max(least, _FAIR_SHARES * fair_share)
     return limit if (largest or 0) > limit else None
 
 

@@ -47,7 +47,7 @@ class StreamJob(ABC):
             .foreachBatch(self._run_batch)
             .trigger(**trigger)
         )
-        with settings.defaults(self.spark, self._state_settings()):
+        with settings.defaults(self.spark, _STATE_SETTINGS | settings.for_one_machine(self.spark)):
             return writer.start()
 
     def read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
@@ -66,12 +66,6 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as stored so far."""
 
-    def _state_settings(self) -> dict[str, str]:
-        """Every shuffle partition commits a state store per batch; one machine needs no 200."""
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        one_per_core = {"spark.sql.shuffle.partitions": cores}
-        return _STATE_SETTINGS | (one_per_core if settings.is_local(self.spark) else {})
-
     def _run_batch(self, batch: DataFrame, version: int) -> None:
         with scratch_scope(self.spark):
             self.write_batch(batch, version)

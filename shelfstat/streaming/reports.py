@@ -92,7 +92,7 @@ class DailyNewBooks(StreamJob):
     def __init__(self, spark: SparkSession, store: str, collection: str):
         super().__init__(spark, store)
         self.collection = collection
-        self.visits = StoredTable(spark, f"{store}/visits")
+        self.visits = KeyedTable(spark, f"{store}/visits", ["book_key", "fetch_day"])
         self.days = StoredTable(spark, f"{store}/days")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ class DailyNewBooks(StreamJob):
         return sightings.where("is_first")
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        self.visits.append(batch.groupBy("book_key", "fetch_day").count(), version)
+        self.visits.upsert(batch.groupBy("book_key", "fetch_day").count(), version)
         figures = self._corrections(version)
         if version:
             figures = figures.unionByName(self.days.read(version - 1))
@@ -124,9 +124,9 @@ class DailyNewBooks(StreamJob):
 
     def _corrections(self, version: int) -> DataFrame:
         """Per book of the batch and day on which it was ever seen, what it adds to that day."""
-        arrived = self.visits.changes(version).withColumnRenamed("count", "arrived")
+        arrived = self.visits.changes(version)
         books = checkpoint(arrived.select("book_key").distinct())
-        so_far = attach(self.visits.read(version), books, ["book_key"], "left_semi")
+        earlier = self.visits.read(version - 1, books.frame) if version else arrived.limit(0)
         stored = read_table(self.spark, self.collection, schemas.RAW_BOOKS).select(
             book_key().alias("book_key"), F.lit(True).alias("collected")
         )
@@ -135,11 +135,11 @@ class DailyNewBooks(StreamJob):
         is_first_now = day == F.min(day).over(of_book)
         was_first = day.eqNullSafe(F.min(F.when(~F.col("is_new_day"), day)).over(of_book))
         moved = is_first_now.cast("int") - was_first.cast("int")
-        sightings = F.zeroifnull(F.sum("arrived"))
+        sightings, is_new_day = F.zeroifnull(F.sum("count")), F.every(F.isnotnull("count"))
         return (
-            so_far.unionByName(arrived, allowMissingColumns=True)
+            arrived.unionByName(earlier.drop("count"), allowMissingColumns=True)
             .groupBy("book_key", "fetch_day")
-            .agg(sightings.alias("sightings"), (F.sum("count") == sightings).alias("is_new_day"))
+            .agg(sightings.alias("sightings"), is_new_day.alias("is_new_day"))
             .join(collected, "book_key", "left")
             .select(
                 "fetch_day",

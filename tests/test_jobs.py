@@ -9,10 +9,14 @@ from shelfstat import schemas
 from shelfstat.operators.cleaning import CleaningRules
 from shelfstat.plans import analysis, cleaning, collection, full_report, incremental, learning
 from shelfstat.queries.collection import refresh_catalog_report
-from shelfstat.sources.archive import unpacked_exports
+from shelfstat.queries.exports import CLEAN_RAW_CSV_SQL
+from shelfstat.queries.streams import STREAM_INGEST_CSV_FILES_SQL
+from shelfstat.sources.archive import unpack_csv_archive, unpacked_exports
 from shelfstat.sources.stored import KeyedTable, StoredTable
-from shelfstat.sources.tables import table_path
-from tests.compare import assert_same_rows, rows
+from shelfstat.sources.tables import load_table, table_path
+from shelfstat.streaming.backfill import drain
+from shelfstat.streaming.collection import IngestCsvFiles
+from tests.compare import assert_matches_sql, assert_same_rows, rows
 from tests.odd_data import read_rows, write_table
 
 
@@ -153,3 +157,15 @@ def test_learning_jobs_store_their_models_and_report(spark, sample_dir, tmp_path
     learning.segment_books(spark, books, str(tmp_path))
     sizes = [row.books for row in spark.read.parquet(str(tmp_path / "segments")).collect()]
     assert (len(sizes), sum(sizes)) == (8, len(read_rows(sample_dir, "books")))
+
+
+def test_jobs_run_on_another_hadoop_file_system(spark, odd_dir, tmp_path):
+    mount = "fs.viewfs.mounttable.shelf.link./data"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    root = "viewfs://shelf/data"
+
+    unpack_csv_archive(load_table(spark, odd_dir, "raw_csv_files"), f"{root}/exports")
+    cleaned = cleaning.clean_raw_csv(spark, f"{root}/exports", root).table
+    assert_matches_sql(cleaned.drop("seq"), odd_dir, CLEAN_RAW_CSV_SQL)
+    ingested = drain(IngestCsvFiles(spark, f"{root}/ingested"), f"{root}/exports")
+    assert_matches_sql(ingested.drop("source_file"), odd_dir, STREAM_INGEST_CSV_FILES_SQL)
