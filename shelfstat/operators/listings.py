@@ -80,7 +80,7 @@ def parse_pages(
     """One row per page: the columns ``keep``, and in place of ``html`` the array ``items``.
 
     Pages are parsed in Arrow batches where they are read. Within an item the first match of each
-    selector counts, and what is absent is ''.
+    selector counts, and what is absent is ''. Bytes that are not UTF-8 become U+FFFD.
     """
     item, *fields = map(markup.compile_selector, astuple(selectors))
 
@@ -107,10 +107,11 @@ def parse_pages(
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            items = [list(read_items(html.as_py() or "")) for html in batch["html"]]
+            bodies = ((html.as_py() or b"").decode(errors="replace") for html in batch["html"])
+            items = [list(read_items(body)) for body in bodies]
             yield batch.append_column("items", pa.array(items, _ITEMS_TYPE)).drop_columns("html")
 
-    needed = pages.select(*keep, "html")
+    needed = pages.select(*keep, F.col("html").cast("binary"))
     items_field = StructField("items", from_arrow_type(_ITEMS_TYPE))
     return needed.mapInArrow(parse, StructType([*needed.schema.fields[:-1], items_field]))
 

@@ -7,10 +7,11 @@ cannot lose a best match:
   Titles that then look alike form one *shape* and are searched once.
 * With grams ordered rarest first, two similar shapes share one of their first few (prefix
   filtering: Bayardo, Ma and Srikant, WWW 2007). Shapes that share such a gram form a *bucket*.
-* Only small buckets are compared within. In a crowded one, every shape is compared with the
-  shortest, and stops searching there if nothing in the bucket can beat its best match so far. For
-  those still searching, the bucket is split by a further shared gram, and the step repeats.
-* What stays crowded after a few splits is compared in full, spread over many tasks.
+* Every shape first tries its most promising partners. That gives it a *floor*, and it stops
+  searching wherever bounds on size and overlap show that nothing can reach the floor.
+* Only small buckets are compared within. A crowded one that is still searched is split by a further
+  shared gram, and the step repeats. What stays crowded after a few splits is compared in full,
+  spread over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -28,12 +29,12 @@ _MOST_SHARED_GRAMS = 4
 _LONGEST_SPLIT = 32
 _MASK = ("bits_0", "bits_1", "bits_2", "bits_3")
 _BUCKET = ("is_long", "bucket")
-_ENTRY = (*_BUCKET, "shape", "size", "rest", "mask", "searching", "tie_break")
+_ENTRY = (*_BUCKET, "shape", "size", "rest", "mask", "floor", "tie_break")
 _SLACK = 1e-9
 
 
 def closest_similar_title(
-    books: DataFrame, threshold: float = 0.5, bucket_size: int = 128
+    books: DataFrame, threshold: float = 0.5, bucket_size: int = 512
 ) -> DataFrame:
     """``author, title, closest_title, similarity`` where the similarity reaches ``threshold``.
 
@@ -94,6 +95,8 @@ class _ShapeSearch:
 
     It works on entries, one per shape and bucket. A ``bucket`` is the list of the first grams that
     its shapes have in common, and ``rest`` counts the shape's grams after the last of those.
+    ``floor`` is the similarity that the shape still looks for there. It is null once the shape has
+    stopped searching, and stays in the bucket only for others to find.
     """
 
     def __init__(self, shapes: Measured, threshold: float, bucket_size: int):
@@ -103,22 +106,22 @@ class _ShapeSearch:
 
     def best_matches(self) -> Measured:
         """``shape, closest_title, similarity`` for the shapes that have a match."""
+        crowded = F.col("members") > self.bucket_size
         entries, best = self._first_entries(), None
         for depth in range(1, _MOST_SHARED_GRAMS + 1):
-            crowded = F.col("members") > self.bucket_size
             buckets = checkpoint(self._buckets(entries), crowded=F.count_if(crowded))
             entries = attach(entries, buckets, _BUCKET, "inner")
-            if not buckets.metrics["crowded"]:
+            if best is None and not buckets.metrics["crowded"]:
                 return self._improve(best, self._pairs(entries))
 
             entries = checkpoint(entries).frame
-            pairs = self._pairs(entries.where(~crowded))
-            best = self._improve(best, pairs.union(self._with_shortest(entries.where(crowded))))
-            entries = self._still_searched(entries.where(crowded), best)
-            can_split = ~F.col("is_long") & F.lit(depth < _MOST_SHARED_GRAMS)
-            if not entries.where(~can_split).isEmpty():
-                best = self._improve(best, self._pairs(entries.where(~can_split)))
-            entries = self._split(entries.where(can_split))
+            best = self._improve(best, self._promising_pairs(entries, crowded))
+            can_split = crowded & ~F.col("is_long") & F.lit(depth < _MOST_SHARED_GRAMS)
+            searched = checkpoint(self._still_searched(entries, best), split=F.count_if(can_split))
+            best = self._improve(best, self._pairs(searched.frame.where(~can_split)))
+            if not searched.metrics["split"]:
+                break
+            entries = self._split(searched.frame.where(can_split))
         return best
 
     def _first_entries(self) -> DataFrame:
@@ -128,28 +131,27 @@ class _ShapeSearch:
             F.when(size <= _LONGEST_SPLIT, False),
             F.when(size > _LONGEST_SPLIT * self.threshold, True),
         )
-        roots = self.shapes.frame.select(
-            "shape",
-            "size",
-            "grams",
-            "mask",
-            F.explode(F.array_compact(classes)).alias("is_long"),
-            F.array().cast("array<bigint>").alias("bucket"),
-            F.size("grams").alias("rest"),
-            F.lit(True).alias("searching"),
-            F.when(size <= _LONGEST_SPLIT, F.col("shape_title")).alias("tie_break"),
+        roots = self.shapes.frame.withColumns(
+            {
+                "bucket": F.array().cast("array<bigint>"),
+                "rest": F.size("grams"),
+                "floor": F.lit(self.threshold),
+                "least_floor": F.lit(self.threshold),
+                "tie_break": F.when(size <= _LONGEST_SPLIT, F.col("shape_title")),
+            }
         )
-        return self._add_gram(roots)
+        return self._add_gram(roots.withColumn("is_long", F.explode(F.array_compact(classes))))
 
     def _split(self, entries: DataFrame) -> DataFrame:
-        own = checkpoint(entries.select(*_ENTRY).drop("size", "mask")).frame
-        return self._add_gram(attach(own, self.shapes, ["shape"]))
+        with_grams = attach(entries, self.shapes.select("shape", "grams"), ["shape"])
+        return checkpoint(self._add_gram(with_grams)).frame
 
-    def _add_gram(self, entries: DataFrame) -> DataFrame:
-        """Extend each bucket by every later gram that still leaves enough grams for a match."""
-        needed = F.ceil(F.col("size") * self.threshold - _SLACK).cast("int")
+    @staticmethod
+    def _add_gram(entries: DataFrame) -> DataFrame:
+        """Extend each bucket by every later gram that leaves enough grams to reach any floor."""
+        needed = F.ceil(F.col("size") * F.col("least_floor") - _SLACK).cast("int")
         choices = F.least("rest", F.size("bucket") + F.col("rest") - needed + 1)
-        later = F.slice("grams", F.size("grams") - F.col("rest") + 1, choices)
+        later = F.slice("grams", F.size("grams") - F.col("rest") + 1, F.greatest(choices, F.lit(0)))
         extended = {
             "bucket": F.array_append("bucket", F.col("gram")),
             "rest": F.col("rest") - F.col("skipped") - 1,
@@ -161,38 +163,49 @@ class _ShapeSearch:
     def _buckets(entries: DataFrame) -> DataFrame:
         buckets = entries.groupBy(*_BUCKET).agg(
             F.count("*").alias("members"),
-            F.count_if("searching").alias("searchers"),
+            F.count("floor").alias("searchers"),
             F.min("size").alias("least_size"),
             F.min_by("shape", F.struct("size", "tie_break", "shape")).alias("shortest"),
         )
         return buckets.where((F.col("members") > 1) & (F.col("searchers") > 0))
 
-    @staticmethod
-    def _with_shortest(entries: DataFrame) -> DataFrame:
-        """Pair each shape with its bucket's shortest: the best of those sharing nothing more."""
+    def _promising_pairs(self, entries: DataFrame, crowded: Column) -> DataFrame:
+        """Each shape with its best-bounded partner, and with the shortest of a crowded bucket.
+
+        The shortest is also the best of all partners that share nothing beyond the bucket's grams,
+        which a split would lose.
+        """
+        bounded = self._pairs(entries.where(~crowded))
+        likeliest = bounded.groupBy("shape").agg(F.max_by("other_shape", "at_most"))
         both_ways = F.stack(F.lit(2), "shape", "shortest", "shortest", "shape")
-        others = entries.where(F.col("shape") != F.col("shortest"))
-        return others.select(both_ways.alias("shape", "other_shape"))
+        others = entries.where(crowded & (F.col("shape") != F.col("shortest")))
+        return others.select(both_ways.alias("shape", "other_shape")).union(likeliest)
 
     def _still_searched(self, entries: DataFrame, best: Measured) -> DataFrame:
-        """The entries of the buckets in which some shape could still equal its best match."""
+        """Raise floors to the best matches, and keep the buckets where one can be reached."""
         overlap = F.size("bucket") + F.col("rest")
         at_most = _jaccard(overlap, F.col("size"), F.greatest("least_size", overlap))
-        hopeful = F.col("searching") & (at_most >= F.coalesce("similarity", F.lit(self.threshold)))
-        checked = attach(entries, best, ["shape"]).withColumn("searching", hopeful)
-        checked = checkpoint(checked.select(*_ENTRY, "members")).frame
-        searched = checked.where("searching").groupBy(*_BUCKET).agg(F.count("*").alias("searchers"))
-        return attach(checked, searched, _BUCKET, "inner")
+        floor = F.coalesce("similarity", F.lit(self.threshold))
+        raised = attach(entries, best.select("shape", "similarity"), ["shape"]).withColumn(
+            "floor", F.when(F.isnotnull("floor") & (at_most >= floor), floor)
+        )
+        searched = (
+            raised.where(F.isnotnull("floor"))
+            .groupBy(*_BUCKET)
+            .agg(F.count("*").alias("searchers"), F.min("floor").alias("least_floor"))
+        )
+        kept = raised.select(*_ENTRY, "members")
+        return attach(kept, searched, _BUCKET, "inner", HotKeys(entries, _BUCKET))
 
     def _pairs(self, entries: DataFrame) -> DataFrame:
-        """``shape, other`` in the same bucket, unless their sizes or masks rule out a match."""
+        """Shapes of one bucket, if ``at_most``, a bound on their similarity, reaches the floor."""
         most_tasks = 4 * settings.shuffle_partitions(entries.sparkSession)
         tasks = F.least(F.ceil(F.col("searchers") / self.bucket_size), F.lit(most_tasks))
         keys = [*_BUCKET, "searchers"]
         own = ["shape", "size", "rest", *_MASK]
         flat = entries.select("*", "mask.*")
         joined = salted_join(
-            flat.where("searching").select(*keys, *own),
+            flat.where(F.isnotnull("floor")).select(*keys, *own, "floor"),
             flat.selectExpr(*keys, *(f"{name} AS other_{name}" for name in own)),
             keys,
             tasks.cast("int"),
@@ -203,12 +216,15 @@ class _ShapeSearch:
             F.size("bucket") + F.least("rest", "other_rest"),
             F.shiftright(size + other_size - differing, 1),
         )
-        possible = joined.where(_jaccard(overlap, size, other_size) >= self.threshold)
-        return possible.where("shape != other_shape").select("shape", "other_shape")
+        return (
+            joined.withColumn("at_most", _jaccard(overlap, size, other_size))
+            .where("at_most >= floor AND shape != other_shape")
+            .select("shape", "other_shape", "at_most")
+        )
 
     def _improve(self, best: Measured | None, pairs: DataFrame) -> Measured:
         """Measure the pairs, and keep each shape's best match among them and the earlier ones."""
-        distinct = checkpoint(pairs.distinct()).frame
+        distinct = checkpoint(pairs.select("shape", "other_shape").distinct()).frame
         other = F.col("other_shape").alias("shape")
         first = attach(distinct, self.shapes, ["shape"]).select(
             F.struct("shape", "grams", "size").alias("one"), other

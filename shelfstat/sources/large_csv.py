@@ -15,13 +15,14 @@ from shelfstat.functions.text import empty_to_null, occurrences
 from shelfstat.scaling.joins import attach
 from shelfstat.scaling.ordering import sum_before
 from shelfstat.sources import filesystem
-from shelfstat.sources.scratch import checkpoint, stage
+from shelfstat.sources.scratch import checkpoint
 
 _BLOCK = ["source_file", "block_start"]
 _CELL = r'"(?:[^"]++|"")*+"|[^",]*+'
 _RECORD = rf"\A(?:{_CELL})(?:,(?:{_CELL}))*+\r?\z"
-# This way takes about three times the work of Spark's reader, so it pays only beyond that.
+# This way takes about four times the work of Spark's reader, so it pays only beyond that.
 _FAIR_SHARES = 4
+_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 
 
 def oversize_limit(spark: SparkSession, path: str) -> int | None:
@@ -32,7 +33,7 @@ def oversize_limit(spark: SparkSession, path: str) -> int | None:
     files = spark.read.load(path, format="binaryFile")
     total, largest = files.agg(F.sum("length"), F.max("length")).first()
     cores = str(spark.sparkContext.defaultParallelism)
-    fair_share = (total or 0) // int(spark.conf.get("spark.sql.files.minPartitionNum", cores))
+    fair_share = (total or 0) // int(spark.conf.get(_SCAN_TASKS, cores))
     limit = max(least, _FAIR_SHARES * fair_share)
     return limit if (largest or 0) > limit else None
 
@@ -44,7 +45,9 @@ def scan_large_files(
 
     Returns None if their quoting is broken anywhere, as counting quotes would then mislead.
     """
-    lines = stage(_lines(spark, path, limit)).frame
+    # Blocks are dealt to tasks by hash, which is even only if there are many of them.
+    with settings.defaults(spark, {_SCAN_TASKS: str(8 * settings.shuffle_partitions(spark))}):
+        lines = checkpoint(_lines(spark, path, limit)).frame
     blocks = checkpoint(_blocks(lines), sound=F.bool_and("sound"))
     if blocks.metrics["sound"] is False:
         return None
@@ -103,11 +106,13 @@ def _blocks(lines: DataFrame) -> DataFrame:
 
 
 def _split_cells(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    cells = F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(f",({_CELL})"))
+    text = F.col("text")
+    without_line_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    quoted_cells = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_CELL})"))
     split = (
-        records.where(~F.col("text").rlike(r"\A[ \t]*\r?\z"))
-        .withColumn("text", F.regexp_replace("text", r"\r\z", ""))
-        .withColumn("cells", cells)
+        records.where(~text.rlike(r"\A[ \t]*\r?\z"))
+        .withColumn("text", without_line_end)
+        .withColumn("cells", F.when(text.contains('"'), quoted_cells).otherwise(F.split(text, ",")))
     )
 
     def value(index: int) -> Column:

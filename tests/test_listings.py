@@ -76,6 +76,12 @@ def test_damaged_items_are_recovered_and_labelled(spark):
     ]
 
 
+def test_a_page_cut_inside_a_character_is_still_read(spark):
+    body = f"{ITEM}<h2><a>山河".encode()[:-1]
+    cut = spark.sql("SELECT 1L AS page_seq, string(:body) AS html", {"body": bytearray(body)})
+    assert rows(listings.extract_page_items(cut).select("title")) == [("山\ufffd",)]
+
+
 @pytest.mark.parametrize("selector", ["", "ul > li", "#id", "a[href]", "li."])
 def test_unsupported_selectors_are_refused(selector):
     with pytest.raises(ValueError, match="Expected steps"):
