@@ -140,9 +140,7 @@ def run_command(spark: SparkSession, args: argparse.Namespace) -> None:
     with scratch_scope(spark):
         if "inbox" in values:
             source = {name: values.pop(name) for name in STREAM_SOURCE}
-            stream = command.job(spark, **values)
-            stream.start(**source).awaitTermination()
-            table = stream.result()
+            table = command.job(spark, **values).run(**source)
         else:
             table = command.job(spark, **values).table
         if args.save:

@@ -15,6 +15,8 @@ from shelfstat.scaling.grouping import last_per_key
 from shelfstat.sources import filesystem
 from shelfstat.sources.tables import counted
 
+_MOST_FOLDERS = 500
+
 
 class StoredTable:
     """A table made of its latest ``replace`` and every ``append`` after that."""
@@ -78,8 +80,7 @@ class KeyedTable(StoredTable):
     """A table with one row per non-null key, in which a later update overrides an earlier one.
 
     An upsert writes only its own rows, and readers pick the latest row per key. The table is
-    rewritten once the updates have grown to the size of what they override, which keeps the cost
-    per updated row constant however large the table gets.
+    rewritten only once the updates have grown to the size of what they override, or are very many.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 8):
@@ -117,7 +118,7 @@ class KeyedTable(StoredTable):
         if len(folders) <= self.compact_after:
             return False
         base, *updates = (filesystem.size_in_bytes(self.spark, f"{self.path}/{f}") for f in folders)
-        return sum(updates) >= base
+        return sum(updates) >= base or len(folders) > _MOST_FOLDERS
 
 
 def _folder(version: int, kind: str) -> str:

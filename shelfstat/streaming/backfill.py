@@ -4,28 +4,15 @@ import math
 
 from pyspark.sql import DataFrame
 
-from shelfstat import settings
 from shelfstat.sources.scratch import new_folder
 from shelfstat.sources.tables import read_table
 from shelfstat.streaming.job import StreamJob
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def drain(job: StreamJob, inbox: str, batches: int = 3) -> DataFrame:
-    """Run a new job over the files in ``inbox`` in about ``batches`` batches; return its result.
-
-    Without files a stream runs no batch, so the job's empty tables are then stored directly.
-    """
+    """Run a job over the files in ``inbox`` in about ``batches`` batches; return its result."""
     files = len(job.spark.read.format("binaryFile").load(inbox).inputFiles())
-    if not files:
-        job.write_batch(job.transform(job.read(job.spark.read, inbox)), version=0)
-        return job.result()
-    # By default, Spark spends a task on looking up each single file of a batch.
-    cores = str(job.spark.sparkContext.defaultParallelism)
-    with settings.defaults(job.spark, {_LISTING_TASKS: cores}):
-        job.start(inbox, files_per_batch=math.ceil(files / batches)).awaitTermination()
-    return job.result()
+    return job.run(inbox, files_per_batch=math.ceil(files / batches))
 
 
 def backfill(job: StreamJob, table: str, batches: int = 3) -> DataFrame:

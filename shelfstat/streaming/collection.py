@@ -1,6 +1,6 @@
 """Streaming jobs that take in pages, CSV files and raw records."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -46,7 +46,7 @@ class IngestCsvFiles(StreamJob):
         self.raw = StoredTable(spark, f"{store}/raw")
         self.quarantine = StoredTable(spark, f"{store}/quarantine")
 
-    def read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+    def read(self, reader: DataFrameReader | DataStreamReader, inbox: str) -> DataFrame:
         return csv_files.scan_lines(reader, inbox, schemas.RAW_FIELDS)
 
     def write_batch(self, batch: DataFrame, version: int) -> None:

@@ -2,10 +2,11 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from shelfstat import settings
+from shelfstat.sources import filesystem
 from shelfstat.sources.scratch import scratch_scope
 
 # These jobs never forget a key, so their state belongs on disk rather than in the executors' heaps.
@@ -15,6 +16,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class StreamJob(ABC):
@@ -32,6 +34,19 @@ class StreamJob(ABC):
         self.spark = spark
         self.store = store
 
+    def run(
+        self, inbox: str, files_per_batch: int | None = None, interval: str | None = None
+    ) -> DataFrame:
+        """:meth:`start` the job, wait until it stops, and return its result."""
+        # By default, Spark spends a task on looking up each single file of a batch.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with settings.defaults(self.spark, {_LISTING_TASKS: cores}):
+            self.start(inbox, files_per_batch, interval).awaitTermination()
+        has_had_input = filesystem.size_in_bytes(self.spark, f"{self.store}/checkpoint/offsets") > 0
+        if not has_had_input:
+            self._run_batch(self.transform(self.read(self.spark.read, inbox).limit(0)), version=0)
+        return self.result()
+
     def start(
         self, inbox: str, files_per_batch: int | None = None, interval: str | None = None
     ) -> StreamingQuery:
@@ -50,7 +65,7 @@ class StreamJob(ABC):
         with settings.defaults(self.spark, _STATE_SETTINGS | settings.for_one_machine(self.spark)):
             return writer.start()
 
-    def read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+    def read(self, reader: DataFrameReader | DataStreamReader, inbox: str) -> DataFrame:
         """The arriving rows: Parquet files of the job's declared ``schema``."""
         return reader.schema(self.schema).parquet(inbox)
 

@@ -42,7 +42,7 @@ class HourlyFetchHealth(StreamJob):
 class ListingEnds(StreamJob):
     """Signal the listings with two empty pages in a row; a late page revises or withdraws a signal.
 
-    Only the listings that a batch touches are checked again.
+    Only the listings that a batch touches are looked at again.
     """
 
     schema = schemas.LISTING_PAGES

@@ -21,6 +21,7 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # A zone with a half-hour offset exposes any calendar step that is not in UTC.
         .config("spark.sql.session.timeZone", "Asia/Kolkata")

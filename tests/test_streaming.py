@@ -7,13 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfstat import schemas
+from shelfstat.queries.streams import STREAM_DAILY_NEW_BOOKS_SQL
 from shelfstat.sources.archive import unpacked_exports
 from shelfstat.sources.tables import table_path
-from shelfstat.streaming.backfill import drain
+from shelfstat.streaming.backfill import backfill, drain
 from shelfstat.streaming.collection import CleanBooks, CollectPages, IngestCsvFiles
 from shelfstat.streaming.monitoring import HourlyFetchHealth, ListingEnds
 from shelfstat.streaming.reports import CategoryStats, DailyNewBooks, TopPopular
-from tests.compare import assert_same_rows, rows
+from tests.compare import assert_matches_sql, assert_same_rows, rows
 from tests.odd_data import read_rows, write_table
 
 TABLE_OF_SCHEMA = {schema: name for name, schema in schemas.TABLES.items()}
@@ -27,8 +28,7 @@ def deliver(tmp_path):
         inbox = tmp_path / "inbox"
         name = f"{len(list(inbox.glob('*')))}.parquet"
         write_table(inbox / name, TABLE_OF_SCHEMA[job.schema], list(arrivals))
-        job.start(str(inbox)).awaitTermination()
-        return job.result()
+        return job.run(str(inbox))
 
     return deliver_rows
 
@@ -72,12 +72,28 @@ def test_a_batch_that_was_stored_but_not_committed_is_repeated_harmlessly(
 
     store = str(tmp_path / "store")
     with pytest.raises(StreamingQueryException, match="killed"):
-        Killed(spark, store, **more).start(inbox, files_per_batch=3).awaitTermination()
-    restarted = make_job(store)
-    restarted.start(inbox, files_per_batch=3).awaitTermination()
+        Killed(spark, store, **more).run(inbox, files_per_batch=3)
+    restarted = make_job(store).run(inbox, files_per_batch=3)
     at_once = drain(make_job(str(tmp_path / "at-once")), inbox, batches=1)
     assert not at_once.isEmpty()
-    assert_same_rows(restarted.result(), rows(at_once))
+    assert_same_rows(restarted, rows(at_once))
+
+
+def test_an_empty_inbox_gives_empty_tables_but_never_empties_filled_ones(spark, tmp_path, deliver):
+    job, inbox = CleanBooks(spark, str(tmp_path / "store")), tmp_path / "inbox"
+    inbox.mkdir()
+    assert job.run(str(inbox)).count() == 0
+    assert deliver(job, sighting(1, "a")).count() == 1
+    (inbox / "0.parquet").unlink()
+    assert job.run(str(inbox)).count() == 1
+
+
+def test_many_batches_give_the_same_result_across_compactions(spark, odd_dir, tmp_path):
+    job = DailyNewBooks(spark, str(tmp_path), table_path(odd_dir, "raw_books"))
+    job.visits.compact_after = 2
+    days = backfill(job, table_path(odd_dir, "recrawl_books"), batches=6)
+    assert job.visits.superseded_paths()
+    assert_matches_sql(days, odd_dir, STREAM_DAILY_NEW_BOOKS_SQL)
 
 
 def test_a_late_first_copy_moves_a_book_between_catalog_and_quarantine(spark, tmp_path, deliver):
