@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from shelfstat.functions.numbers import coerce_count, coerce_number, extract_price, extract_year
 from shelfstat.functions.text import strip_text
-from shelfstat.operators.dedup import dedup_keep_first, with_book_key
+from shelfstat.operators.dedup import with_book_key
+from shelfstat.scaling.grouping import first_per_key
 from shelfstat.scaling.joins import attach
 from shelfstat.schemas import CLEAN_COLUMNS, RAW_FIELDS
 
@@ -93,19 +94,24 @@ def clean_books(
     raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, keep: Sequence[str] = ("seq",)
 ) -> DataFrame:
     """The clean catalog: each book's first record, typed, if it passes the checks. One shuffle."""
-    return valid_books(dedup_keep_first(raw), rules, keep)
+    needed = dict.fromkeys(["book_key", "seq", *keep, *(f for f in RAW_FIELDS if f != "url")])
+    firsts = first_per_key(with_book_key(raw).select(*needed), ["book_key"], "seq")
+    return valid_books(firsts, rules, keep)
 
 
-def cleaning_funnel(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """``stage_no, stage, rows_left, rows_dropped`` for the five stages, from a single scan."""
-    books = (
-        with_book_key(raw)
-        .groupBy("book_key")
-        .agg(
-            F.count("*").alias("copies"),
-            F.min_by(_raw_checks_passed(rules), "seq").alias("passed"),
-        )
-    )
+def cleaning_funnel(
+    raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, deduplicated: bool = False
+) -> DataFrame:
+    """``stage_no, stage, rows_left, rows_dropped`` for the five stages, from a single scan.
+
+    Records that are known to be ``deduplicated`` need no shuffle by book.
+    """
+    passed = _raw_checks_passed(rules)
+    if deduplicated:
+        books = raw.select(F.lit(1).alias("copies"), passed.alias("passed"))
+    else:
+        by_book = with_book_key(raw).groupBy("book_key")
+        books = by_book.agg(F.count("*").alias("copies"), F.min_by(passed, "seq").alias("passed"))
     left = F.array(
         F.coalesce(F.sum("copies"), F.lit(0)),
         *(F.count_if(F.col("passed") >= checks) for checks in range(len(FAILURES) + 1)),

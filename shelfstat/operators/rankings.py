@@ -6,7 +6,7 @@ are counted and ranked, and every row then looks up the place of its value.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstat.functions.numbers import exact_mean, rounded_ratio
@@ -21,7 +21,7 @@ from shelfstat.sources.scratch import checkpoint
 def top_books_per_category(books: DataFrame, n: int = 20) -> DataFrame:
     """Per tag, the lists 'popular' and 'rated': its ``n`` most-voted and best acclaimed books."""
 
-    def top_list(name: str, entrants: DataFrame, order: Sequence) -> DataFrame:
+    def top_list(name: str, entrants: DataFrame, order: Sequence[Column]) -> DataFrame:
         return top_rows_per_group(entrants, ["tag"], order, n).select(
             "tag", F.lit(name).alias("list_name"), "place", "seq", *BOOK_LIST_COLUMNS
         )

@@ -52,7 +52,7 @@ def live_catalog(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFr
     order of the sighting it last took, which is null so far.
     """
     never = F.lit(None).cast("struct<fetched_at: timestamp, seq: bigint>")
-    books = clean_books(with_book_key(raw), rules, keep=["book_key"])
+    books = clean_books(raw, rules, keep=["book_key"])
     return books.withColumns({"loaded": F.struct(*LIVE_COLUMNS), "seen": never})
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstat.operators.charts import chart_tables
-from shelfstat.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_books, cleaning_funnel
+from shelfstat.operators.cleaning import DEFAULT_RULES, CleaningRules, cleaning_funnel, valid_books
 from shelfstat.operators.listings import RECORD_ORDER, pages_to_raw
 from shelfstat.operators.reports import category_report, category_totals, tags_by
 from shelfstat.plans.analysis import deliver_analyses
@@ -70,8 +70,12 @@ class CatalogReport:
         replace_table(pages_to_raw(read_pages(self.spark, self.pages)), f"{self.output}/raw")
 
     def _clean(self) -> None:
+        """Collecting has left one record per book, so this stage shuffles no records."""
         raw = self.table("raw").withColumn("seq", F.struct(*RECORD_ORDER)).drop(*RECORD_ORDER)
-        tables = {"books": clean_books(raw, self.rules), "funnel": cleaning_funnel(raw, self.rules)}
+        tables = {
+            "books": valid_books(raw, self.rules),
+            "funnel": cleaning_funnel(raw, self.rules, deduplicated=True),
+        }
         replace_tables(tables, self.output)
 
     def _analyze(self) -> None:

@@ -111,6 +111,7 @@ def start_catalog_report(
 ) -> JobResult:
     """Store the collection, catalog and category report of a table of raw records."""
     report_store = ReportStore(spark, store, rules)
+    # Records from pages are ordered by two numbers, and all must share one type of ``seq``.
     place = F.struct(F.col("seq").alias("page_seq"), F.lit(0).alias("item_pos"))
     added = report_store.add(read_table(spark, raw, schemas.RAW_BOOKS).withColumn("seq", place))
     return finish("start-report", report_store.report(), new_records=added)

@@ -19,11 +19,13 @@ def attach(
 ) -> DataFrame:
     """Give every row the columns of its key's single row in ``lookup``. Null keys match.
 
-    The lookup is written and measured first. A small one is broadcast, so ``rows`` is not shuffled.
+    The lookup is saved and measured first. A small one is broadcast, so ``rows`` is not shuffled.
     A large one is joined by shuffle, with each hot key of ``rows`` spread over several tasks. Pass
     ``hot`` to reuse an estimate, or to take it from a table that is cheaper to sample.
     """
     table = lookup if isinstance(lookup, Measured) else checkpoint(lookup)
+    if any(dict(rows.dtypes)[key] != dict(table.frame.dtypes)[key] for key in on):
+        raise TypeError(f"The keys {list(on)} must have the same types on both sides.")
     if table.size <= settings.broadcast_bytes(rows.sparkSession):
         return _join(rows, F.broadcast(table.frame), on, how)
     if hot is None:
@@ -38,10 +40,12 @@ def salted_join(
 ) -> DataFrame:
     """Join with each key's left rows dealt to ``tasks`` tasks and its right rows copied to all.
 
-    ``tasks`` must give a key the same number on both sides. The salt is a hash of the row rather
-    than a random number, so a retried task sends every row where it went before.
+    ``tasks`` must give a key the same number on both sides. The salt is not random, so a retried
+    task sends every row where it went before. It hashes the row and its partition, which spreads
+    exact copies too.
     """
-    salt = F.when(tasks > 1, F.pmod(F.hash(*left.columns), tasks)).otherwise(0)
+    row_hash = F.hash(*left.columns, F.spark_partition_id())
+    salt = F.when(tasks > 1, F.pmod(row_hash, tasks)).otherwise(0)
     dealt = left.withColumn("_salt", salt)
     copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
     return _join(dealt, copied.hint("merge"), [*on, "_salt"], how).drop("_salt")

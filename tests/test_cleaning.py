@@ -46,6 +46,12 @@ def test_catalog_funnel_and_rejects_agree(raw, rules, survivors, funnel):
     assert sorted(rejected + survivors) == list(range(1, 13))
 
 
+def test_funnel_of_deduplicated_records_needs_no_grouping(raw):
+    firsts = dedup.dedup_keep_first(raw)
+    shortcut = cleaning.cleaning_funnel(firsts, deduplicated=True)
+    assert rows(shortcut) == rows(cleaning.cleaning_funnel(firsts))
+
+
 def test_a_valid_copy_behind_an_invalid_first_one_is_recoverable(raw):
     expected = [(seq, case[-1], seq == 4) for seq, case in enumerate(CASES, 1) if case[-1]]
     rejected = cleaning.rejected_records(raw)

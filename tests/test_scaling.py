@@ -29,7 +29,7 @@ def skewed(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with settings.defaults(spark, limits):
-        yield spark.range(ROWS).selectExpr("id", "if(id % 2 = 0, NULL, id % 1000) AS key")
+        yield spark.range(0, ROWS, 1, 8).selectExpr("id", "if(id % 2 = 0, NULL, id % 1000) AS key")
 
 
 def largest_task_share(df):
@@ -53,6 +53,18 @@ def test_a_hot_key_is_joined_in_many_tasks(skewed):
     assert largest_task_share(joined) < 0.25
 
 
+def test_exact_copies_of_a_row_are_joined_in_many_tasks(spark, skewed):
+    copies = spark.range(0, ROWS, numPartitions=64).selectExpr("7L AS id")
+    joined = attach(copies, spark.range(1000), ["id"], "left_semi")
+    assert joined.count() == ROWS
+    assert largest_task_share(joined) < 0.4
+
+
+def test_keys_of_different_types_are_refused(spark, skewed):
+    with pytest.raises(TypeError, match="same types"):
+        attach(skewed, spark.range(2).selectExpr("int(id) AS key"), ["key"])
+
+
 def test_a_hot_group_is_summed_in_many_tasks(skewed):
     totals = running_totals(skewed, ["key"], [F.desc("id")], ["id"]).frame
     table = skewed.toPandas().sort_values("id", ascending=False)
