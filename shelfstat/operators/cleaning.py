@@ -36,14 +36,7 @@ DEFAULT_RULES = CleaningRules()
 
 def parse_book_fields(raw: DataFrame) -> DataFrame:
     """Type the free-text fields: stripped title, ``pub_year``, price, rating and vote count."""
-    typed = {
-        "title": strip_text("title"),
-        "pub_year": extract_year("pub_date"),
-        "price": extract_price("price"),
-        "rating": coerce_number("rating"),
-        "rating_people": coerce_count("rating_people"),
-    }
-    return raw.withColumns(typed).drop("pub_date")
+    return _parse_numbers(raw).withColumn("title", strip_text("title"))
 
 
 def filter_valid_rating(typed: DataFrame, lo: float = 0, hi: float = 10) -> DataFrame:
@@ -82,7 +75,7 @@ def valid_books(
 ) -> DataFrame:
     """Type raw records and keep those that pass the checks, without deduplicating them."""
     return (
-        parse_book_fields(raw)
+        _parse_numbers(raw)
         .transform(filter_valid_rating, rules.min_rating, rules.max_rating)
         .transform(filter_titled, rules.keep_missing_title)
         .transform(filter_min_votes, rules.min_votes)
@@ -161,6 +154,16 @@ def rejected_records(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
     )
 
 
+def _parse_numbers(raw: DataFrame) -> DataFrame:
+    typed = {
+        "pub_year": extract_year("pub_date"),
+        "price": extract_price("price"),
+        "rating": coerce_number("rating"),
+        "rating_people": coerce_count("rating_people"),
+    }
+    return raw.withColumns(typed).drop("pub_date")
+
+
 def _is_titled(stripped_title: Column, keep_missing_title: bool) -> Column:
     return F.coalesce(stripped_title != "", F.lit(keep_missing_title))
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfstat.functions.books import book_key
 from shelfstat.scaling.grouping import first_per_key
-from shelfstat.scaling.joins import attach
+from shelfstat.scaling.joins import attach, narrow_to
+from shelfstat.sources.scratch import checkpoint
 
 
 def with_book_key(records: DataFrame) -> DataFrame:
@@ -33,18 +34,22 @@ def unseen_records(batch: DataFrame, existing: DataFrame) -> DataFrame:
     keys before they meet, so only the new books' rows are shuffled whole.
     """
     keyed = with_book_key(batch)
-    collected = with_book_key(existing).select("book_key").distinct()
-    new_keys = keyed.select("book_key").distinct().join(collected, "book_key", "left_anti")
+    new_keys = _not_collected(keyed.select("book_key").distinct(), existing)
     return attach(keyed, new_keys, ["book_key"], "left_semi").distinct()
 
 
 def new_first_records(batch: DataFrame, existing: DataFrame) -> DataFrame:
-    """The earliest record of each book that the deduplicated collection ``existing`` lacks."""
-    firsts = dedup_keep_first(with_book_key(batch))
-    collected = with_book_key(existing).select("book_key")
-    return firsts.join(collected, "book_key", "left_anti").select(*batch.columns)
+    """The batch's earliest record of each book that is not in ``existing``."""
+    return _not_collected(dedup_keep_first(with_book_key(batch)), existing).select(*batch.columns)
 
 
 def append_new_records(existing: DataFrame, batch: DataFrame) -> DataFrame:
     """A deduplicated collection together with the new books of a later batch."""
     return existing.unionByName(new_first_records(batch.select(*existing.columns), existing))
+
+
+def _not_collected(books: DataFrame, existing: DataFrame) -> DataFrame:
+    """Those of the ``books``, one row per ``book_key``, that have no record in ``existing``."""
+    batch = checkpoint(books)
+    collected = narrow_to(with_book_key(existing).select("book_key"), batch, ["book_key"])
+    return batch.frame.join(collected.distinct(), "book_key", "left_anti")

@@ -21,7 +21,7 @@ from shelfstat.operators.cleaning import (
 from shelfstat.operators.dedup import identified, with_book_key
 from shelfstat.scaling.grouping import group_by_key, last_per_key
 from shelfstat.scaling.hot_keys import HotKeys
-from shelfstat.scaling.joins import attach
+from shelfstat.scaling.joins import attach, narrow_to
 from shelfstat.scaling.ordering import in_slices, top_rows_per_group
 from shelfstat.schemas import CLEAN_COLUMNS
 from shelfstat.sources.scratch import checkpoint
@@ -64,8 +64,9 @@ def rating_updates(catalog: DataFrame, newest: DataFrame) -> DataFrame:
     """
     fixed = F.struct(*(name for name in CLEAN_COLUMNS if name not in LIVE_COLUMNS))
     stored = catalog.select("book_key", fixed.alias("stored"), "loaded", "seen")
+    batch = checkpoint(newest)
     return (
-        newest.join(stored, "book_key", "left")
+        batch.frame.join(narrow_to(stored, batch, ["book_key"]), "book_key", "left")
         .where(F.isnull("seen") | (sighting_order() > F.col("seen")))
         .withColumn("book", F.coalesce("stored", fixed))
         .select("book_key", "book.*", *LIVE_COLUMNS, "loaded", sighting_order().alias("seen"))

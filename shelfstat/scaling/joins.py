@@ -35,6 +35,18 @@ def attach(
     return salted_join(rows, table.frame, on, hot.tasks(), how)
 
 
+def narrow_to(stored: DataFrame, batch: Measured, on: Sequence[str]) -> DataFrame:
+    """Drop most rows of a large table that cannot match a batch, so a join need not shuffle them.
+
+    Only the hashes of the batch's keys are broadcast, so this works for millions of keys. For a
+    batch beyond that, the table is returned whole.
+    """
+    if 8 * batch.rows > settings.broadcast_bytes(stored.sparkSession):
+        return stored
+    hashes = batch.frame.select(F.xxhash64(*on).alias("_wanted"))
+    return stored.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_wanted"), "left_semi")
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], tasks: Column, how: str = "inner"
 ) -> DataFrame:

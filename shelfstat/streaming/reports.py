@@ -8,7 +8,7 @@ from shelfstat.functions.books import book_key
 from shelfstat.functions.times import utc_day
 from shelfstat.operators import reports
 from shelfstat.operators.sightings import newest_valid_sightings
-from shelfstat.scaling.joins import attach
+from shelfstat.scaling.joins import narrow_to
 from shelfstat.scaling.ordering import top_rows
 from shelfstat.sources.scratch import checkpoint
 from shelfstat.sources.stored import KeyedTable, StoredTable
@@ -130,7 +130,7 @@ class DailyNewBooks(StreamJob):
         stored = read_table(self.spark, self.collection, schemas.RAW_BOOKS).select(
             book_key().alias("book_key"), F.lit(True).alias("collected")
         )
-        collected = attach(stored, books, ["book_key"], "left_semi").distinct()
+        collected = narrow_to(stored, books, ["book_key"]).distinct()
         day, of_book = F.col("fetch_day"), Window.partitionBy("book_key")
         is_first_now = day == F.min(day).over(of_book)
         was_first = day.eqNullSafe(F.min(F.when(~F.col("is_new_day"), day)).over(of_book))

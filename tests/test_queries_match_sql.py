@@ -25,6 +25,7 @@ ORDERED = {
 }
 
 SIZE_DEPENDENT = [
+    "append_new_records",
     "closest_similar_title",
     "price_outliers",
     "profile_numeric",
@@ -34,6 +35,7 @@ SIZE_DEPENDENT = [
     "read_raw_csv",
     "rejected_records",
     "unseen_records",
+    "upsert_latest_ratings",
     "weighted_rating_ranking",
 ]
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfstat import settings
 from shelfstat.scaling.components import connected_components
 from shelfstat.scaling.concurrency import run_together
-from shelfstat.scaling.joins import attach
+from shelfstat.scaling.joins import attach, narrow_to
 from shelfstat.scaling.linear import solve
 from shelfstat.scaling.ordering import exact_quantiles, running_totals
 from shelfstat.sources import scratch
@@ -60,6 +60,11 @@ def test_exact_copies_of_a_row_are_joined_in_many_tasks(spark, skewed):
     assert largest_task_share(joined) < 0.4
 
 
+def test_a_table_is_narrowed_only_by_a_batch_whose_hashes_fit_a_broadcast(spark, skewed):
+    assert narrow_to(skewed, scratch.checkpoint(spark.range(12)), ["id"]).count() == 12
+    assert narrow_to(skewed, scratch.checkpoint(spark.range(13)), ["id"]) is skewed
+
+
 def test_keys_of_different_types_are_refused(spark, skewed):
     with pytest.raises(TypeError, match="same types"):
         attach(skewed, spark.range(2).selectExpr("int(id) AS key"), ["key"])
