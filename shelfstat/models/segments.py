@@ -53,7 +53,8 @@ def segment_books(books: DataFrame, k: int = 8, seed: int = 1) -> Segmentation:
     points = saved.frame
     if saved.rows:
         features = points.select(array_to_vector(F.array(*AXES)).alias("features"))
-        fitted = KMeans(k=k, seed=seed, tol=0.02).fit(features)
+        # The block solver fails if there are fewer than k distinct points.
+        fitted = KMeans(k=k, seed=seed, tol=0.02, solver="row").fit(features)
         centres, means = _settle(points, np.array(fitted.clusterCenters()), k)
     else:
         centres = means = np.zeros((1, len(AXES)))

@@ -62,12 +62,12 @@ def project_books(typed: DataFrame, keep: Sequence[str] = ("seq",)) -> DataFrame
 
 def typed_failure(rules: CleaningRules = DEFAULT_RULES) -> Column:
     """The first check that a typed row fails, as one of ``FAILURES``; null if it passes all."""
-    return _failure(_checks_passed(F.col("rating"), F.col("rating_people"), rules))
+    return _failure(_passed(F.col("rating"), F.col("rating_people"), rules))
 
 
 def raw_failure(rules: CleaningRules = DEFAULT_RULES) -> Column:
     """The first check that a raw record fails, as one of ``FAILURES``; null if it passes all."""
-    return _failure(_raw_checks_passed(rules))
+    return _failure(_passed_by_raw(rules))
 
 
 def valid_books(
@@ -99,7 +99,7 @@ def cleaning_funnel(
 
     Records that are known to be ``deduplicated`` need no shuffle by book.
     """
-    passed = _raw_checks_passed(rules)
+    passed = _passed_by_raw(rules)
     if deduplicated:
         books = raw.select(F.lit(1).alias("copies"), passed.alias("passed"))
     else:
@@ -168,7 +168,7 @@ def _is_titled(stripped_title: Column, keep_missing_title: bool) -> Column:
     return F.coalesce(stripped_title != "", F.lit(keep_missing_title))
 
 
-def _checks_passed(rating: Column, votes: Column, rules: CleaningRules) -> Column:
+def _passed(rating: Column, votes: Column, rules: CleaningRules) -> Column:
     """How many checks a row passes before the first that it fails, in the order of FAILURES."""
     rated = rating.between(rules.min_rating, rules.max_rating)
     titled = _is_titled(strip_text("title"), rules.keep_missing_title)
@@ -176,9 +176,9 @@ def _checks_passed(rating: Column, votes: Column, rules: CleaningRules) -> Colum
     return F.when(rated, F.when(titled, voted).otherwise(1)).otherwise(0)
 
 
-def _raw_checks_passed(rules: CleaningRules) -> Column:
-    return _checks_passed(coerce_number("rating"), coerce_count("rating_people"), rules)
+def _passed_by_raw(rules: CleaningRules) -> Column:
+    return _passed(coerce_number("rating"), coerce_count("rating_people"), rules)
 
 
-def _failure(checks_passed: Column) -> Column:
-    return F.get(F.lit(list(FAILURES)), checks_passed)
+def _failure(passed: Column) -> Column:
+    return F.get(F.lit(list(FAILURES)), passed)

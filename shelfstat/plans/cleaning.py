@@ -71,7 +71,8 @@ def publish_clean_catalog(
 
     Records that fail a check go to ``refused``, over-long ones to ``set_aside``. Every output is
     replaced, so a stopped load can simply be run again. The result has the counts per tag as read
-    back; the job fails if they do not add up to the records read.
+    back; the job fails if they do not add up to the records read. A sum of votes that is too large
+    for a bigint is null.
     """
     read = read_books_csv(spark, exports, multi_line)
     checked = read.records.withColumn("reason", cleaning.typed_failure(rules))
@@ -90,7 +91,7 @@ def publish_clean_catalog(
         both.groupBy("tag").agg(
             F.count_if(F.isnull("reason")).alias("stored_books"),
             F.count("reason").alias("refused_books"),
-            F.zeroifnull(F.sum("rating_people")).alias("votes"),
+            F.try_sum(F.zeroifnull("rating_people")).alias("votes"),
         ),
         stored=F.zeroifnull(F.sum("stored_books")),
         refused=F.zeroifnull(F.sum("refused_books")),

@@ -12,6 +12,7 @@ PASSES = "coalesce(rating BETWEEN 0 AND 10 AND title <> '' AND rating_people >=
 ACCLAIMED = "rating >= 9 AND rating_people >= 1000"
 NEWEST = """
     row_number() OVER (PARTITION BY book_key ORDER BY fetched_at DESC NULLS LAST, seq DESC) = 1"""
+# The rating bands of the analyses, with their labels.
 BAND = """CASE WHEN rating >= 9 THEN '9.0-10.0' WHEN rating >= 8 THEN '8.0-8.9'
     WHEN rating >= 7 THEN '7.0-7.9' WHEN rating >= 6 THEN '6.0-6.9' ELSE '6.0以下' END"""
 

@@ -200,3 +200,14 @@ def test_every_distinct_point_gets_a_segment_despite_heavy_repeats(spark, distin
     found = segments.segment_books(books)
     assert sorted(row.segment for row in found.segments.collect()) == list(range(distinct_points))
     assert found.members.agg(F.max("distance")).first()[0] < 1e-9
+
+
+def test_fewer_books_than_segments(spark, odd_dir):
+    found = segments.segment_books(load_table(spark, odd_dir, "books").limit(3)).members
+    assert_same_rows(found.drop("seq"), [(0, 0.0), (1, 0.0), (2, 0.0)])
+
+
+def test_no_category_is_predicted_without_tagged_books(spark, odd_dir):
+    books = load_table(spark, odd_dir, "books").where("tag IS NULL")
+    found = category.predict_categories(books, category.fit_category_model(books))
+    assert_same_rows(found.drop("seq"), [("untagged", None, None)] * books.count())

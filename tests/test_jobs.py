@@ -75,6 +75,13 @@ def test_publishing_twice_equals_publishing_once(spark, odd_dir, tmp_path):
     assert all(found.values())
 
 
+def test_absurd_vote_counts_do_not_fail_a_load(spark, tmp_path):
+    export = tmp_path / "1.csv"
+    export.write_text("header\n" + "big,t,a,p,2000,1,9,9e18\n" * 2 + "refused,t,a,p,2000,1,9,3\n")
+    published = cleaning.publish_clean_catalog(spark, str(export), str(tmp_path))
+    assert_same_rows(published.table, [("big", 2, 0, None), ("refused", 0, 1, 0)])
+
+
 def test_report_resumes_after_a_stop_and_redoes_what_is_out_of_date(
     spark, odd_dir, tmp_path, monkeypatch
 ):
