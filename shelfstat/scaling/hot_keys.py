@@ -18,11 +18,13 @@ class HotKeys:
     """The values of ``keys`` with more rows than a task should take.
 
     They are estimated from a sample when first needed. The estimate only decides how rows are
-    spread, so a key that is missed or wrongly included changes no result.
+    spread, so a key that is missed or wrongly included changes no result. ``limit`` is the number
+    of rows that makes a key hot, if not the session's.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], limit: int | None = None):
         self._rows = rows
+        self._limit = limit
         self._hash_sql = "xxhash64({})".format(", ".join(f"`{key}`" for key in keys))
 
     def __bool__(self) -> bool:
@@ -43,7 +45,7 @@ class HotKeys:
     @cached_property
     def _tasks_by_hash(self) -> dict[int, int]:
         spark = self._rows.sparkSession
-        limit = settings.group_rows(spark)
+        limit = self._limit or settings.group_rows(spark)
         sampled_limit = min(limit, _SAMPLED_ROWS_PER_GROUP)
         hottest = (
             self._rows.sample(sampled_limit / limit, seed=0)
