@@ -1,0 +1,11 @@
+"""Preparing text corpora for training language models: filtering, deduplicating, mixing, packing.
+
+Nothing else in the library depends on this package.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Task code travels with each job, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -30,12 +30,22 @@ class Texts(NamedTuple):
         bounds = np.frombuffer(offsets, np.int64)[column.offset :][: len(column) + 1]
         return cls(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
+    def column(self) -> pa.Array:
+        """The texts as a binary column."""
+        buffers = [None, pa.py_buffer(self.bounds), pa.py_buffer(self.data)]
+        column = pa.Array.from_buffers(pa.large_binary(), len(self.bounds) - 1, buffers)
+        return column.cast(pa.binary())
+
     def cut(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The given byte ranges as a binary column."""
-        buffers = bounds_of(ends - starts), self.data[ranges(starts, ends - starts)]
-        return pa.Array.from_buffers(
-            pa.large_binary(), len(starts), [None, *map(pa.py_buffer, buffers)]
-        ).cast(pa.binary())
+        return Texts(self.data[ranges(starts, ends - starts)], bounds_of(ends - starts)).column()
+
+    def without(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The texts as a binary column, less ordered, disjoint byte ranges that each lie in one."""
+        edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(self.data)]])
+        stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
+        lost = bounds_of(ends - starts)[np.searchsorted(starts, self.bounds)]
+        return Texts(self.data[stays], self.bounds - lost).column()
 
 
 class Words(NamedTuple):
@@ -137,3 +147,17 @@ def chunks(
         cuts = [*np.flatnonzero(changes(bounds_of(lengths)[:-1] // size)), len(batch)]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by ``key``, so that no key's rows are divided."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        last = int(np.searchsorted(keys, keys[-1]))
+        if last or (waiting and waiting[-1][key][-1].as_py() != keys[-1]):
+            yield pa.concat_batches([*waiting, batch.slice(0, last)])
+            waiting = []
+        waiting.append(batch.slice(last))
+    if waiting:
+        yield pa.concat_batches(waiting)
