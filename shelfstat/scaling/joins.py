@@ -28,11 +28,22 @@ def attach(
         raise TypeError(f"The keys {list(on)} must have the same types on both sides.")
     if table.size <= settings.broadcast_bytes(rows.sparkSession):
         return _join(rows, F.broadcast(table.frame), on, how)
+    return attach_by_shuffle(rows, table.frame, on, how, hot)
+
+
+def attach_by_shuffle(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """:func:`attach` for a lookup that grows with ``rows``, and is therefore not worth measuring."""
     if hot is None:
         hot = HotKeys(rows, on)
     if not hot:
-        return _join(rows, table.frame.hint("merge"), on, how)
-    return salted_join(rows, table.frame, on, hot.tasks(), how)
+        return _join(rows, lookup.hint("merge"), on, how)
+    return salted_join(rows, lookup, on, hot.tasks(), how)
 
 
 def narrow_to(stored: DataFrame, batch: Measured, on: Sequence[str]) -> DataFrame:
