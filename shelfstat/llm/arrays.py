@@ -30,6 +30,11 @@ class Texts(NamedTuple):
         bounds = np.frombuffer(offsets, np.int64)[column.offset :][: len(column) + 1]
         return cls(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
+    def lowered(self) -> "Texts":
+        """The texts with A-Z in lower case."""
+        capital = self.data - np.uint8(ord("A")) < 26
+        return Texts(self.data + capital * np.uint8(32), self.bounds)
+
     def column(self) -> pa.Array:
         """The texts as a binary column."""
         buffers = [None, pa.py_buffer(self.bounds), pa.py_buffer(self.data)]
@@ -133,6 +138,11 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def numbered(column: pa.Array) -> np.ndarray:
+    """A number per value, equal for exactly the equal values."""
+    return column.dictionary_encode().indices.to_numpy()
+
+
 def as_lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
     """A list column whose row ``i`` is ``values[bounds[i]:bounds[i + 1]]``."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

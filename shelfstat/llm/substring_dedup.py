@@ -81,7 +81,7 @@ def _aligned_at_seed(contents: pa.Array, indents: np.ndarray, width: int) -> np.
     """A row of word numbers per piece, filled up with a number that matches no other row."""
     texts = Texts.of(contents)
     words = arrays.split_words(texts)
-    numbers = texts.cut(words.starts, words.ends).dictionary_encode().indices.to_numpy()
+    numbers = arrays.numbered(texts.cut(words.starts, words.ends))
     rows = np.arange(len(contents))
     aligned = np.repeat(-1 - rows.astype(np.int32), width)
     aligned[arrays.ranges(rows * width + indents, np.diff(words.bounds))] = numbers

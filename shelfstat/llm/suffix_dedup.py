@@ -68,7 +68,7 @@ def radix_sort(
 def _first_occurrences(pieces: pa.RecordBatch, windows: Windows) -> np.ndarray:
     texts, counts = Texts.of(pieces["content"]), Runs.unpack(pieces["run"]).count
     # A later copy of a whole piece holds no first occurrence, so its suffixes need no sorting.
-    contents = pieces["content"].dictionary_encode().indices.to_numpy()
+    contents = arrays.numbered(pieces["content"])
     distinct = np.sort(np.unique(contents, return_index=True)[1])
     suffixes = arrays.ranges(texts.bounds[distinct], counts[distinct])
     buckets = np.repeat(pieces["bucket"].to_numpy()[distinct], counts[distinct])
