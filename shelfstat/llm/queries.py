@@ -6,9 +6,87 @@ The queries return digests and counts in place of the operators' texts and token
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfstat.llm import chat, stages
+from shelfstat.llm.curriculum import cycling_schedules, plan_curriculum
+from shelfstat.llm.html_text import extract_main_text
+from shelfstat.llm.minhash import MinHash
+from shelfstat.llm.multi_index import nearest_neighbours
+from shelfstat.llm.near_dedup import near_duplicates
+from shelfstat.llm.packing import pack_pieces
 from shelfstat.llm.substring_dedup import remove_repeated_passages
 from shelfstat.llm.suffix_dedup import remove_repeated_bytes
 from shelfstat.llm.tables import load
+from shelfstat.llm.threshold_search import top_inner_products
+from shelfstat.llm.toxicity import held_out, score_toxicity
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format plain-text conversations, and digest their turns and loss text as read back."""
+    turns = conversations.withColumn("parts", chat.text_parts(F.col("text")))
+    read_back = chat.format_conversations(turns).withColumns(
+        {
+            "turns": chat.read_turns(F.col("text")),
+            "loss": chat.read_loss_text(F.col("text"), F.col("loss_spans")),
+        }
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"),
+        F.size("attachments").alias("n_attachments"),
+        "n_tokens",
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = extract_main_text(load(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words training takes of each document and when, in order of first use."""
+    docs = load(spark, data_dir, "documents")
+    plan = plan_curriculum(docs, cycling_schedules(docs))
+    columns = "doc_id", "size", "source_size", "target", "taken"
+    ends = F.array_min("positions").alias("position"), F.array_max("positions").alias("last_position")
+    return plan.select(*columns, *ends).orderBy(F.asc_nulls_last("position"), "doc_id")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    pieces = stages.tokenized(load(spark, data_dir, "documents"))
+    digest = F.crc32("ids").alias("ids_crc32")
+    digests = pieces.select("doc_id", "start", "length", digest, "doc_tokens")
+    return pack_pieces(digests, stages.SEQUENCE_TOKENS)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the held-out labels."""
+    docs = load(spark, data_dir, "documents")
+    scored = score_toxicity(docs, stages.toxicity_model(spark, docs, data_dir), threshold=0.3)
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by 4-word shingles and 80% similarity."""
+    return near_duplicates(load(spark, data_dir, "documents"), MinHash(shingle_words=4, percent=80))
+
+
+def hashed_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest vectors found for each vector whose id is divisible by 100."""
+    embeddings = load(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0"), k=10)
+
+
+def exact_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest integer inner products of each vector whose id is divisible by 20."""
+    embeddings = load(spark, data_dir, "embeddings")
+    return top_inner_products(embeddings, embeddings.where("vec_id % 20 = 0"), k=20, scale=64)
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +104,8 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 35 words that occur more than once."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
-    single_spaced = F.trim(F.regexp_replace("kept_text", r"\s{2,}|[\x09-\x0D]", " "))
+    kept = F.coalesce("kept_text", F.lit(""))
+    single_spaced = F.trim(F.regexp_replace(kept, r"\s{2,}|[\x09-\x0D]", " "))
     return remove_repeated_passages(docs, min_words=35).select(
         "doc_id",
         "n_words",
