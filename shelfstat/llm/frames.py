@@ -12,7 +12,11 @@ from shelfstat.sources.scratch import Measured, checkpoint
 DOCUMENT = ["id", "version"]
 
 _LAST_ID = 2**63 - 1
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_SETTLING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work through a megabyte of text at a time, so larger batches only take up memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def named(name: str) -> Column:
@@ -44,5 +48,5 @@ def identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def settle(df: DataFrame, **metrics: Column) -> Measured:
     """Checkpoint ``df`` and free the shuffle files behind it, which nothing will read again."""
-    with settings.defaults(df.sparkSession, _FREE_SHUFFLES):
+    with settings.defaults(df.sparkSession, _WHILE_SETTLING):
         return checkpoint(df, **metrics)

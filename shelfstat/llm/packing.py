@@ -40,7 +40,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, phase_col: str | None = None)
     hashable = [named(name) for name, kind in pieces.dtypes if "map<" not in kind]
     draw = F.xxhash64(*hashable)
     slice_bits = settings.shuffle_partitions(pieces.sparkSession).bit_length()
-    rows = wrap(pieces, phase=phase.cast("long"), length=F.col("length").cast("long"), draw=draw)
+    length = F.coalesce(F.col("length").cast("long"), F.lit(0))
+    rows = wrap(pieces, phase=phase.cast("long"), length=length, draw=draw)
     rows = settle(rows).frame.withColumn("slice", F.shiftright("draw", 64 - slice_bits))
 
     counts = settle(rows.groupBy(*_SLICE).count()).frame
