@@ -42,26 +42,25 @@ def plan_curriculum(
     budget: float = 1.0,
     max_epochs: int = 3,
     size: Column | None = None,
-    id_col: str = "doc_id",
-    text_col: str = "text",
+    identity: Sequence[str] = ("doc_id", "text"),
     source_col: str = "source",
     seed: int = 0,
 ) -> DataFrame:
     """Every row with ``size, source_size, target, taken`` and ``positions``.
 
     The sources share ``budget`` times the size of the corpus. A ``target`` stops at ``max_epochs``
-    times its source's size, and the excess goes to the other sources by weight. A source is read in
-    a fixed random order, over and over, and a document is taken if its middle lies within the
-    target; so the source ends within half a document of it. ``positions`` has the moment of each
-    use, between 0 and 1. ``size`` counts words unless given.
+    times its source's size, and the excess goes to the other sources by weight. A source is read
+    over and over in the order of a hash of the ``identity`` columns, and a document is taken if its
+    middle lies within the target; so the source ends within half a document of it. ``positions``
+    has the moment of each use, from 0 to 1. ``size`` is the words of ``text`` unless given.
 
     The results replace input columns of the same names. A null source is a source, and one without
     a schedule is not used. Of a source's several schedules the greatest counts, and a null or
     negative weight is 0. A null or empty text has size 0 and is never taken; long texts count in
     full. Every row is a document, whatever its id. Reruns agree; an empty table gives no rows.
     """
-    draw = F.xxhash64(F.lit(seed), named(id_col), named(text_col))
-    size = word_count(named(text_col)) if size is None else F.greatest(size.cast("long"), F.lit(0))
+    draw = F.xxhash64(F.lit(seed), *map(named, identity))
+    size = word_count(F.col("text")) if size is None else F.greatest(size.cast("long"), F.lit(0))
     rows = wrap(docs, source=named(source_col), size=size, draw=draw)
     # Slices are ranges of the draw, so a hot source is summed in many tasks.
     slice_bits = (4 * settings.shuffle_partitions(docs.sparkSession)).bit_length()

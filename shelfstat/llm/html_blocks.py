@@ -13,7 +13,7 @@ FEATURES = (
 )
 
 # What the open elements say about the text inside them.
-_LINK, _HEADING, _MARGIN, _MAIN, _ARTICLE, _UNSEEN = 1, 2, 4, 8, 16, 32
+_LINK, _HEADING, _MARGIN, _MAIN, _ARTICLE, _FORM, _UNSEEN = 1, 2, 4, 8, 16, 32, 64
 
 # HTML elements by how they lay out text.
 _INLINE = frozenset(
@@ -27,8 +27,9 @@ _TAG_MEANS = {
     "a": _LINK,
     "main": _MAIN,
     "article": _ARTICLE,
+    "form": _FORM,
     **dict.fromkeys("h1 h2 h3 h4 h5 h6".split(), _HEADING),
-    **dict.fromkeys("aside button dialog footer form header label menu nav".split(), _MARGIN),
+    **dict.fromkeys("aside button dialog footer header label menu nav".split(), _MARGIN),
     **dict.fromkeys("audio canvas datalist object select svg template video".split(), _UNSEEN),
 }
 # Words that commonly name a page's regions in class, id and role attributes.
@@ -39,7 +40,7 @@ _MARGIN_NAMES = frozenset(
     replies reply share sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 _CONTENT_NAMES = frozenset("article articlebody content entry main post story".split())
-_STATE_NAMES = frozenset("category has no tag with without".split())
+_STATE_NAMES = frozenset("category has layout no tag with without".split())
 
 _MARKUP = re.compile(
     r"""<(?:!--(?:-?>|.*?(?:-->|\Z))
@@ -97,7 +98,7 @@ def features(blocks: list[Block]) -> np.ndarray:
     regions = np.array([block.region for block in blocks], int)
     own = [(block.text.count(" ") + 1, block.link_density) for block in blocks]
     padded = np.array([(0, 0), *own, (0, 0)], float)
-    in_margin = regions & _MARGIN > 0
+    in_margin = regions & (_MARGIN | _FORM) > 0
     marks = np.bitwise_or.reduce(regions[~in_margin])
     content = marks & _ARTICLE or marks & _MAIN
     in_content = regions & content > 0
@@ -120,7 +121,10 @@ class _OpenElements:
             self.close("p")
         self._stack.append((tag, self.region))
         self._counts[tag] += 1
-        self.region |= _meaning(tag, attributes, self.region)
+        meaning = _meaning(tag, attributes, self.region)
+        # What encloses the content is no margin but a wrapper of the whole page.
+        wrappers = _FORM * bool(meaning & (_MAIN | _ARTICLE)) | _MARGIN * (tag == "main")
+        self.region = self.region & ~wrappers | meaning
 
     def close(self, tag: str) -> None:
         ended = None

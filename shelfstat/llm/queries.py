@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstat.llm import chat, stages
-from shelfstat.llm.curriculum import cycling_schedules, plan_curriculum
+from shelfstat.llm.curriculum import cycling_schedules, plan_curriculum, word_count
+from shelfstat.llm.frames import settle
 from shelfstat.llm.html_text import extract_main_text
 from shelfstat.llm.minhash import MinHash
 from shelfstat.llm.multi_index import nearest_neighbours
@@ -51,7 +52,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words training takes of each document and when, in order of first use."""
     docs = load(spark, data_dir, "documents")
-    plan = plan_curriculum(docs, cycling_schedules(docs))
+    sized = settle(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))).frame
+    schedules = cycling_schedules(sized)
+    plan = plan_curriculum(sized, schedules, size=F.col("size"), identity=("doc_id", "size"))
     columns = "doc_id", "size", "source_size", "target", "taken"
     ends = F.array_min("positions").alias("position"), F.array_max("positions").alias("last_position")
     return plan.select(*columns, *ends).orderBy(F.asc_nulls_last("position"), "doc_id")

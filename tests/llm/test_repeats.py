@@ -1,6 +1,7 @@
 """Suffix-array and substring deduplication against versions that look at every window."""
 
 from collections import Counter
+from hashlib import sha256
 from itertools import groupby
 
 import numpy as np
@@ -8,9 +9,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from shelfstat.llm import queries
 from shelfstat.llm.substring_dedup import remove_repeated_passages
 from shelfstat.llm.suffix_dedup import radix_sort, remove_repeated_bytes
+from tests.compare import assert_same_rows
 from tests.llm import corpora
+from tests.odd_data import read_rows
 
 
 def spans_of(removed: list[bool]) -> list[tuple[int, int]]:
@@ -89,6 +93,26 @@ def test_crowded_anchors_and_shuffled_joins_change_nothing(spark):
     assert word_results(docs, bucket_pieces=5) == without_repeated_words(rows, 35)
 
 
+def test_digests_of_stored_and_odd_documents(spark, sample_dir, tmp_path):
+    rows = [(doc["doc_id"], doc["text"]) for doc in read_rows(sample_dir, "documents")]
+    rows += [(-1, None), (-2, "\x0b a \t\xa0\x00b\r"), (-3, "\x01 ")]
+    corpora.table(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def removed(spans):
+        return sum(end - start for start, end in spans)
+
+    by_bytes = [
+        (n, len(kept) + removed(spans), removed(spans), len(spans), sha256(kept).hexdigest())
+        for n, (spans, kept) in without_later_bytes(rows, 100).items()
+    ]
+    assert_same_rows(queries.suffix_dedup(spark, str(tmp_path)), by_bytes)
+    by_words = [
+        (n, count, removed(spans), sha256(b" ".join(kept)).hexdigest())
+        for n, (count, spans, kept) in without_repeated_words(rows, 35).items()
+    ]
+    assert_same_rows(queries.substring_dedup(spark, str(tmp_path)), by_words)
+
+
 def test_null_ids_sort_last_and_repeated_rows_tie(spark):
     docs = corpora.table(spark, [(None, "abcdef"), (3, "abcdX"), (3, "abcdX"), (3, "other")])
     found = remove_repeated_bytes(docs.withColumn("kept_bytes", docs.doc_id), 4)
