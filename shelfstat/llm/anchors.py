@@ -26,7 +26,7 @@ from shelfstat.llm import arrays
 from shelfstat.llm.arrays import Texts
 from shelfstat.llm.frames import DOCUMENT, identified, settle
 from shelfstat.scaling.hot_keys import HotKeys
-from shelfstat.scaling.joins import attach
+from shelfstat.scaling.joins import attach_by_shuffle
 from shelfstat.sources.scratch import Measured
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
@@ -109,7 +109,7 @@ def with_repeated_spans(
 
     def pieces_of(kind: str) -> DataFrame:
         runs = shared.frame.select(*DOCUMENT, F.col(kind).alias("runs")).where("size(runs) > 0")
-        joined = attach(texts, shared.derive(runs), DOCUMENT, "inner", repeated_rows)
+        joined = attach_by_shuffle(texts, runs, DOCUMENT, "inner", repeated_rows)
         return joined.mapInArrow(partial(_cut_pieces, windows), _PIECES)
 
     pieces = pieces_of("ordinary")
@@ -127,7 +127,7 @@ def with_repeated_spans(
     spans = shared.frame.join(staying.hint("merge"), DOCUMENT, "left").select(
         *DOCUMENT, subtract(F.concat("ordinary", "crowded"), "staying").alias("spans")
     )
-    marked = attach(rows, settle(spans), DOCUMENT, hot=repeated_rows)
+    marked = attach_by_shuffle(rows, settle(spans).frame, DOCUMENT, hot=repeated_rows)
     return marked.select("row", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
 
 
