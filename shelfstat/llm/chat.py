@@ -67,7 +67,8 @@ class PartVisitor:
 
     def image(self, part: Column) -> Column:
         """A token per patch."""
-        across, down = (_units(part[side] / self.image_patch_pixels) for side in ("width", "height"))
+        across = _units(part["width"] / self.image_patch_pixels)
+        down = _units(part["height"] / self.image_patch_pixels)
         return _visited("image", F.lit(""), across * down)
 
     def audio(self, part: Column) -> Column:

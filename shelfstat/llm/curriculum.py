@@ -118,8 +118,8 @@ def _targets(sources: DataFrame, schedules: DataFrame, budget: float, max_epochs
     left = budget * weighed.metrics["corpus"] - F.col("limit_before")
     sharing = F.greatest(F.col("weight_total") - F.col("weight_before"), "weight")
     share = filling.frame.agg(F.max(left / sharing)).first()[0] or 0.0
-    target = F.least(F.col("limit").cast("double"), F.col("weight") * share)
-    return weighed.frame.select("source", "source_size", "weights", "demand", target.alias("target"))
+    target = F.least(F.col("limit").cast("double"), F.col("weight") * share).alias("target")
+    return weighed.frame.select("source", "source_size", "weights", "demand", target)
 
 
 def _moment_of(fraction: Column) -> Column:

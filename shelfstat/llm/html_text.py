@@ -27,7 +27,7 @@ class Tree:
 
     @classmethod
     def fit(cls, rows: np.ndarray, labels: np.ndarray, depth: int = 8, leaf: int = 3) -> "Tree":
-        """Grow a tree by the splits of least Gini impurity that leave ``leaf`` rows on each side."""
+        """Grow a tree by the splits of least Gini impurity that leave ``leaf`` rows per side."""
         content, splits = bool(2 * labels.sum() >= len(labels)), []
         if depth and 0 < labels.sum() < len(labels):
             splits = [
@@ -80,7 +80,8 @@ def extract_main_text(
             texts.append(pa.array([" ".join(b.text for b in page) for page in kept], pa.string()))
         return pa.concat_arrays(texts)
 
-    return pages.withColumn("text", F.arrow_udf(main_texts, "string")(named(html_col).cast("binary")))
+    html = named(html_col).cast("binary")
+    return pages.withColumn("text", F.arrow_udf(main_texts, "string")(html))
 
 
 def page_blocks(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:

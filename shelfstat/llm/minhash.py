@@ -21,7 +21,7 @@ _SHINGLES_AT_ONCE = 256
 class MinHash:
     """Which texts are near copies, and how candidates for that are found.
 
-    A text's set is its distinct shingles of ``shingle_words`` words, with A-Z lower-cased; a shorter
+    A text's set is its distinct shingles of ``shingle_words`` words, A-Z lower-cased; a shorter
     text is one shingle, and one without words has none. Two sets are similar if their intersection
     is at least ``percent`` of their union. The signature has ``bands`` times ``band_rows``
     coordinates. The defaults miss about three in a million pairs of exactly 80%, and next to none
@@ -112,8 +112,9 @@ class Signer:
         buckets = arrays.mix(np.arange(1, bands + 1, dtype=np.uint64))
         for coordinates in np.split(signatures, self._minhash.band_rows, axis=1):
             buckets = arrays.mix(buckets + coordinates)
+        buckets = buckets.view(np.int64)
         return {
             "n_shingles": pa.array(map(len, sets), pa.int64()),
             "digest": pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in sets]),
-            "buckets": arrays.as_lists(bands * np.arange(len(sets) + 1), buckets.ravel().view("i8")),
+            "buckets": arrays.as_lists(bands * np.arange(len(sets) + 1), buckets.ravel()),
         }

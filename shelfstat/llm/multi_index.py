@@ -31,7 +31,7 @@ _CALIBRATION_QUERIES = 256
 class HashingIndex:
     """How the index is fitted and laid out.
 
-    The rotation and the radius come from at most ``sample_rows`` vectors, drawn by a hash of the id.
+    Rotation and radius come from at most ``sample_rows`` vectors, drawn by a hash of the id.
     The radius is the least that reaches ``target_recall`` within that sample; in a larger table,
     neighbours only lie closer. Every row is indexed, in shards of about ``shard_rows``, and
     substrings work best with about as many values as a shard has rows.
@@ -76,7 +76,7 @@ class Coder:
 class SubstringTables:
     """A table per substring of the codes, for finding all codes within ``radius`` of another.
 
-    If substring ``j`` of ``m`` differed by more than ``(radius - j) // m`` bits for every ``j``, the
+    If substring ``j`` of ``m`` differed by over ``(radius - j) // m`` bits for every ``j``, the
     codes would differ by more than ``radius``. So each table is probed just that far.
     """
 
@@ -155,7 +155,8 @@ def measure_recall(
     true = best_per_query(scanned, F.asc("score"), k)
     marked = found.select("query_id", "vec_id", F.lit(1).alias("hit")).hint("merge")
     compared = true.join(marked, ["query_id", "vec_id"], "left")
-    return compared.agg(F.coalesce(F.try_divide(F.count("hit"), F.count("*")), F.lit(1.0))).first()[0]
+    recalled, wanted = compared.agg(F.count("hit"), F.count("*")).first()
+    return recalled / wanted if wanted else 1.0
 
 
 def _prepared(

@@ -41,7 +41,7 @@ def near_duplicates(
     """``doc_id, n_shingles, component_id, kept`` for every row.
 
     ``component_id`` is the smallest id that links between similar documents lead to, and ``kept``
-    tells whether that is the row's own. ``tile_nodes`` bounds a task's memory and changes no result.
+    tells whether that is the row's own. ``tile_nodes`` bounds memory and changes no result.
 
     A null or wordless text is linked with nothing; any other is read whole. Rows that share an id
     are separate documents, and repeated rows get equal results. A null id sorts last, so it names a
@@ -49,7 +49,8 @@ def near_duplicates(
     """
     grouped = _grouped(identified(docs, id_col, text_col), minhash, id_col, text_col, tile_nodes)
     kept = (F.col("id") == F.col("leader.id")).alias("kept")
-    return grouped.select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), kept)
+    component_id = F.col("leader.doc_id").alias("component_id")
+    return grouped.select("doc_id", "n_shingles", component_id, kept)
 
 
 def drop_near_duplicates(

@@ -26,9 +26,9 @@ _SLICE = ["phase", "length", "slice"]
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, phase_col: str | None = None) -> DataFrame:
-    """Give every row with a ``length`` a ``sequence_id``, and a gapless ``offset`` in that sequence.
+    """Give every row with a ``length`` a ``sequence_id``, and a gapless ``offset`` there.
 
-    All columns are kept, except any of those two names. With ``phase_col``, a number from 0 to below
+    All columns are kept, except any of those names. With ``phase_col``, a number from 0 to below
     :data:`MOST_PHASES` (null: 0), a sequence holds pieces of one phase and sequences are numbered
     phase by phase, so that a curriculum survives packing.
 

@@ -56,8 +56,8 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     schedules = cycling_schedules(sized)
     plan = plan_curriculum(sized, schedules, size=F.col("size"), identity=("doc_id", "size"))
     columns = "doc_id", "size", "source_size", "target", "taken"
-    ends = F.array_min("positions").alias("position"), F.array_max("positions").alias("last_position")
-    return plan.select(*columns, *ends).orderBy(F.asc_nulls_last("position"), "doc_id")
+    mix = plan.select(*columns, F.array_min("positions").alias("first_position"))
+    return mix.orderBy(F.asc_nulls_last("first_position"), "doc_id")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that has not seen the held-out labels."""
     docs = load(spark, data_dir, "documents")
     scored = score_toxicity(docs, stages.toxicity_model(spark, docs, data_dir), threshold=0.3)
-    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+    is_held_out = held_out(F.col("doc_id")).alias("held_out")
+    return scored.select("doc_id", is_held_out, "score", "predicted")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstat.llm.curriculum import cycling_schedules, plan_curriculum, training_order
-from shelfstat.llm.frames import unwrap, wrap
+from shelfstat.llm.curriculum import cycling_schedules, plan_curriculum, training_order, word_count
+from shelfstat.llm.frames import named, unwrap, wrap
 from shelfstat.llm.near_dedup import drop_near_duplicates
 from shelfstat.llm.packing import pack_pieces
 from shelfstat.llm.substring_dedup import remove_repeated_passages
@@ -60,22 +60,27 @@ def remove_shared_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
     A document that loses all its words goes. One that loses none, even if it has a null or empty
     text, is unchanged. Repeated rows are copies of each other.
     """
-    cut = remove_repeated_passages(wrap(docs, doc_id=F.col("doc_id"), text=F.col("text")))
-    changed = F.size("removed_spans") > 0
-    row = F.col("row").withField("text", F.col("kept_text"))
-    if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
-    left = cut.where(~changed | F.col("kept_text").rlike(r"\S"))
-    return unwrap(left.withColumn("row", F.when(changed, row).otherwise(F.col("row"))), {})
+    others = F.struct(*(named(name) for name in docs.columns if name != "text")).alias("others")
+    cut = remove_repeated_passages(docs.select("doc_id", "text", others))
+    changed, text = F.size("removed_spans") > 0, F.col("kept_text")
+    updated = {
+        "text": text,
+        "n_chars": F.when(changed, F.length(text)).otherwise(F.col("others.n_chars")),
+    }
+    columns = (updated.get(name, F.col("others")[name]).alias(name) for name in docs.columns)
+    return cut.where(~changed | text.rlike(r"\S")).select(*columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents in training order, each as often as the curriculum takes it: 0 to 3 times.
 
-    A null source is a source, repeated rows are separate documents, and wordless ones are not taken.
+    A null source is a source, repeated rows are separate documents, and wordless ones go.
     """
-    rows = wrap(docs, **{name: F.col(name) for name in ("doc_id", "text", "source")})
-    return unwrap(training_order(plan_curriculum(rows, cycling_schedules(docs))), {})
+    keys = {"doc_id": F.col("doc_id"), "version": F.xxhash64("text")}
+    rows = wrap(docs, **keys, source=F.col("source"))
+    size = word_count(F.col("row.text"))
+    plan = plan_curriculum(rows, cycling_schedules(docs), size=size, identity=list(keys))
+    return unwrap(training_order(plan), {})
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -38,10 +38,11 @@ def remove_repeated_passages(
     windows = Windows(min_words, max(1, min(8, min_words // 4)), True, bucket_pieces)
     marked = anchors.with_repeated_spans(docs, windows, _unmatched_windows, id_col, text_col)
     text = F.col("row")[text_col].cast("binary")
-    cut = F.arrow_udf(_without_spans, "n_words bigint, kept binary")(text, "spans")
+    # Declared so, Spark does not evaluate it a second time for a filter on its result.
+    cut = F.arrow_udf(_without_spans, "n_words bigint, kept binary").asNondeterministic()
     kept = F.when(text.isNotNull(), F.col("cut.kept").cast("string"))
     results = {"n_words": "cut.n_words", "removed_spans": "spans", "kept_text": kept}
-    return unwrap(marked.withColumn("cut", cut), results)
+    return unwrap(marked.withColumn("cut", cut(text, "spans")), results)
 
 
 class _Extension:

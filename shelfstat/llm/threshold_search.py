@@ -32,7 +32,7 @@ def top_inner_products(
     Components become ``floor(scale * x)``, so scores are exact integers; ties go to the smaller id.
     ``shard_rows`` and ``block_rows`` bound a task's memory and change no result.
 
-    Rows with a null id or vector, or a null or non-finite component, take no part; nor does a vector
+    Rows with a null id or vector, or a null or non-finite component, take no part; nor does one
     so large that its scores could overflow 64 bits. Short vectors are filled up with zeros. An id
     counts once, with its least vector. Other columns are ignored; an empty table gives no rows.
     """
@@ -70,7 +70,7 @@ class SortedLists:
         self.scored = 0
 
     def top(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.Table:
-        """Each query's ``k`` best. The queries share their reading of the lists, in growing steps."""
+        """Each query's ``k`` best. The queries read the lists together, in growing steps."""
         scores, ids = np.full((len(queries), k), _NO_SCORE), np.zeros((len(queries), k), int)
         active, met, depth = np.arange(len(queries)), np.zeros(len(self._ids), bool), 0
         while len(active) and not met.all():
@@ -81,7 +81,8 @@ class SortedLists:
 
             fresh = self._products(queries[active], new)
             fresh[query_ids[active, None] == self._ids[new]] = _NO_SCORE
-            scores[active], ids[active] = _merged(scores[active], ids[active], fresh, self._ids[new])
+            best = _merged(scores[active], ids[active], fresh, self._ids[new])
+            scores[active], ids[active] = best
             # A vector that only ties could still win by its id, so the bound must be lower.
             active = active[self._bound(queries[active], depth) >= scores[active, -1]]
         query, place = np.nonzero(scores != _NO_SCORE)

@@ -76,6 +76,6 @@ def hits(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray) -> pa.T
 
 
 def best_per_query(found: DataFrame, order: Column, k: int) -> DataFrame:
-    """``query_id, rank, vec_id, score`` of each query's first ``k`` hits; ties to the smaller id."""
+    """``query_id, rank, vec_id, score`` of each query's first ``k`` hits; ties go by id."""
     ranked = top_rows_per_group(found, ["query_id"], [order, "vec_id"], k)
     return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")

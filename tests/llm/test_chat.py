@@ -36,7 +36,7 @@ def digests(turns):
 
 def test_escaping_hides_control_strings_and_can_be_undone(spark):
     rng, plain = random.Random(1), "a < b, list[0], C:\\temp, <b>bold</b>"
-    texts = spark.createDataFrame([(plain,), *((hostile(rng),) for _ in range(3000))], "text string")
+    texts = spark.createDataFrame(zip([plain, *(hostile(rng) for _ in range(3000))]), "text string")
     escaped = chat.escape(F.col("text"))
     found = rows(texts.select("text", escaped, chat.unescape(escaped)))
     assert found[0] == (plain, plain, plain)

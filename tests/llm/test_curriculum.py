@@ -22,7 +22,7 @@ def reshared_targets(sizes):
         left = sum(sizes.values()) - sum(full.values())
         sharing = {source: weight for source, weight in weights.items() if source not in full}
         shares = {source: left * w / sum(sharing.values()) for source, w in sharing.items()}
-        over = {source: 3 * sizes[source] for source in shares if shares[source] > 3 * sizes[source]}
+        over = {name: 3 * sizes[name] for name, share in shares.items() if share > 3 * sizes[name]}
         if not over:
             return full | shares
         full |= over

@@ -33,7 +33,7 @@ def main_text(html):
     [
         ("<P>a<b>b</B> \n c<br>d<p>e&amp;lt;&#x41;&eacute;&nbsp;f", ["ab c d", "e&lt;Aé f"]),
         ("<title>t</title><script>'</p><p>x'</SCRIPT >a<!-- <p>b -->c<style>d", ["ac"]),
-        ("<a title='a > b' href=x?y=z>1 < 2</a></span></div> and<p hidden>no<p>so", ["1 < 2", "and", "so"]),
+        ("<a title='a > b' href=x?y=z>1 < 2</a></span></div>a<p hidden>b<p>c", ["1 < 2", "a", "c"]),
         ("<div style='display: none'><p>x</div><svg/><select><option>y</select>z<a href=\"", ["z"]),
         ("&#" + "9" * 5000 + ";&#0000000065;", ["\ufffdA"]),
         ("<div>" * 50_000 + "deep" + "</i>" * 50_000 + "<a b='" * 50_000, ["deep"]),
@@ -44,7 +44,7 @@ def test_blocks(html, expected):
     assert [block.text for block in text_blocks(html)] == expected
 
 
-@given(st.lists(st.sampled_from(["<", ">", "/", "p", "a", "!--", "=", '"', "&#", "1", " ", "script"])))
+@given(st.lists(st.sampled_from([*'<>/pa="1 ', "!--", "&#", "script"])))
 def test_any_markup_gives_trimmed_text(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())
@@ -54,8 +54,8 @@ def test_any_markup_gives_trimmed_text(pieces):
     "layout",
     [
         f"<div role=alert>{NOISE}</div><header>{MENU}</header><main>@</main><aside>{NOISE}</aside>",
-        f"<div class='page has-sidebar'>{MENU}<article class='tag-social'>@</article><p>{NOISE}</div>",
-        f"<article>@<div id=comments><article><p>{NOISE}</article></div><form>{NOISE}</form></article>",
+        f"<div class='x has-sidebar'>{MENU}<article class='tag-social'>@</article><p>{NOISE}</div>",
+        f"<article>@<div id=comments><article><p>{NOISE}</article></div><form>{NOISE}</article>",
         f"{MENU}<div id=content>@</div><div class=c7><p>{NOISE}</div><p>All rights reserved",
         f"<div>{MENU}</div><div>@</div><div>{MENU}</div><div>Made up in 2020</div>",
         f"<form id=page>{MENU}<article>@</article><footer>{NOISE}</footer></form>",

@@ -23,7 +23,7 @@ def all_pairs_groups(docs, size):
         words = tuple((text or "").encode().lower().split())
         sets[doc_id] = {words[i : i + size] for i in range(max(len(words) - size + 1, bool(words)))}
     shared = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
-    links = [(a, b) for a, b, n in shared if n and 100 * n >= 80 * (len(sets[a]) + len(sets[b]) - n)]
+    links = [(a, b) for a, b, n in shared if n and 5 * n >= 4 * (len(sets[a]) + len(sets[b]) - n)]
     groups = brute_force.components(sets, links)
     return [(n, len(sets[n]), min(group), n == min(group)) for group in groups for n in group]
 

@@ -82,7 +82,8 @@ def test_odd_texts_come_back_from_their_sequences(spark, tokenizer_file):
     for piece in packed.orderBy("doc_id", "start").collect():
         found[piece.doc_id] += ids[piece.sequence_id][piece.offset :][: piece.length]
     encode = Tokenizer.from_file(tokenizer_file).encode
-    assert list(found.values()) == [encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
+    expected = [encode(text or "", add_special_tokens=False).ids + [2] for text in texts]
+    assert list(found.values()) == expected
 
 
 def test_stored_documents(spark, sample_dir, tokenizer_file):

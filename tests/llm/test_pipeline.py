@@ -11,10 +11,11 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 
 
 def write_folder(spark, folder, texts):
-    docs = [(n, text, None, [None, "a", "b"][len(text or "") % 3], len(text or "")) for n, text in texts]
+    sized = [(n, text, len(text or "")) for n, text in texts]
+    docs = [(n, text, None, [None, "a", "b"][size % 3], size) for n, text, size in sized]
     labels = [(n, int("grak" in (text or ""))) for n, text in texts]
     corpora.table(spark, docs, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
+    corpora.table(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

@@ -56,10 +56,11 @@ def byte_results(docs, *args, **options):
 
 
 def word_results(docs, *args, **options):
-    return {
-        r.doc_id: (r.n_words, list(map(tuple, r.removed_spans)), (r.kept_text or "").encode().split())
-        for r in remove_repeated_passages(docs, *args, **options).collect()
-    }
+    def result(row):
+        kept = (row.kept_text or "").encode().split()
+        return row.doc_id, (row.n_words, list(map(tuple, row.removed_spans)), kept)
+
+    return dict(map(result, remove_repeated_passages(docs, *args, **options).collect()))
 
 
 @given(st.lists(st.sampled_from(b"\x00a\xff"), min_size=20, max_size=80), st.integers(1, 20))

@@ -79,7 +79,8 @@ def test_recall_and_distances_on_stored_vectors(spark, sample_dir, stored):
     true = list(scanned(stored, [n for n in stored if n % 100 == 0], 10, math.dist, 1))
     hits = sorted(rows(found))
     assert [hit[:2] for hit in hits] == sorted(hit[:2] for hit in true)
-    assert all(score == pytest.approx(math.dist(stored[q], stored[n]), 1e-12) for q, _, n, score in hits)
+    for query, _, neighbour, score in hits:
+        assert score == pytest.approx(math.dist(stored[query], stored[neighbour]), rel=1e-12)
     recall = len({hit[::2] for hit in hits} & {hit[::2] for hit in true}) / len(true)
     table = load(spark, sample_dir, "embeddings")
     assert measure_recall(found, table, table.where("vec_id % 100 = 0")) == recall >= 0.9
@@ -100,7 +101,8 @@ def test_lonely_queries_widen_their_radius_and_odd_rows_take_no_part(spark):
     vectors = dict(enumerate([[1.0, 1.0]] * 200 + [[-1.0, 0.5], [3.0, 0.0]]))
     odd = [*UNUSABLE, (-5, [0.0, -0.0]), (-6, []), (0, [1.0, 1.0]), (201, [3.0])]
     table = corpora.table(spark, [*vectors.items(), *odd], SCHEMA)
-    assert_same_rows(nearest_neighbours(table, table, 3), scanned(vectors, vectors, 3, math.dist, 1))
+    found = nearest_neighbours(table, table, 3)
+    assert_same_rows(found, scanned(vectors, vectors, 3, math.dist, 1))
 
 
 @pytest.mark.parametrize("search", [nearest_neighbours, top_inner_products])
