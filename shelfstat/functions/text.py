@@ -39,11 +39,6 @@ def first_digits(col: Column | str) -> Column:
     return F.regexp_extract(col, r"\p{Nd}+", 0)
 
 
-def occurrences(col: Column | str, character: str) -> Column:
-    """How often an ASCII character occurs in the text."""
-    return F.octet_length(col) - F.octet_length(F.replace(col, F.lit(character)))
-
-
 def split_publication(col: Column | str) -> Column:
     """Split a line 'author / [translator /] publisher / date / price' into a struct.
 

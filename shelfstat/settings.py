@@ -24,8 +24,8 @@ def group_rows(spark: SparkSession) -> int:
 
 
 def whole_file_bytes(spark: SparkSession) -> int:
-    """Size up to which a CSV file is always left to a single task."""
-    return int(spark.conf.get(WHOLE_FILE_BYTES, str(128 * 1024 * 1024)))
+    """Size up to which a CSV file is read in one piece."""
+    return int(spark.conf.get(WHOLE_FILE_BYTES, str(32 * 1024 * 1024)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -38,6 +38,8 @@ def _write_named_files(exports: DataFrame, folder: Path) -> None:
     """Each file gets its name only when it is complete, so a retried task does no harm."""
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not folder.is_dir():
+            raise RuntimeError(f"{folder} is not on a file system that all executors share.")
         for batch in batches:
             for file_id, content in zip(*batch.columns, strict=True):
                 draft = folder / f".{uuid.uuid4().hex}"

@@ -6,25 +6,22 @@ record order, so the readers number the records: ``record_no`` counts from 1 wit
 in a file's name, unless the file lies in a folder ``file_id=<id>``.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from shelfstat import settings
 from shelfstat.functions.numbers import coerce_integer, coerce_number
-from shelfstat.functions.text import occurrences
 from shelfstat.scaling.joins import attach
 from shelfstat.scaling.ordering import running_totals, sum_before
 from shelfstat.schemas import CLEAN_COLUMNS, RAW_FIELDS
-from shelfstat.sources import large_csv
+from shelfstat.sources.csv_records import BOM, split_cells, split_records, with_block
+from shelfstat.sources.large_csv import join_lines
 from shelfstat.sources.scratch import checkpoint, stage
 from shelfstat.sources.tables import counted, replace_table
 
-BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
-
 # The words that stand for a missing value in raw exports.
 MISSING_WORDS = (
     "NA",
@@ -53,12 +50,15 @@ _WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_ONE_FILE_EACH = {"partitionOverwriteMode": "static", "maxRecordsPerFile": 0}
 _BLOCK = ("file_id", "source_file", "block_start")
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+_ASSUMED_COMPRESSION = 16
 
 
 @dataclass(frozen=True)
 class CsvRead:
-    """The numbered ``records`` of some files, and those ``set_aside`` for having too many cells."""
+    """The numbered ``records`` of some files, and those ``set_aside`` as too wide or unclosed."""
 
     records: DataFrame
     set_aside: DataFrame
@@ -73,114 +73,64 @@ class CsvRead:
 
 def read_raw_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     missing_words: Sequence[str] = MISSING_WORDS,
     multi_line: bool = True,
 ) -> CsvRead:
     """Read raw exports as nine text fields. Empty cells and ``missing_words`` become null."""
-    cells = read_cells(spark, path, RAW_FIELDS, multi_line)
-    return replace(cells, records=missing_words_to_null(cells.records, missing_words))
+    missing = F.lit(list(missing_words)).cast("array<string>")
+    cells = {name: F.col(name) for name in RAW_FIELDS}
+    present = {name: F.when(~F.array_contains(missing, cell), cell) for name, cell in cells.items()}
+    return read_cells(spark, path, RAW_FIELDS, multi_line, present)
 
 
 def read_books_csv(spark: SparkSession, path: str, multi_line: bool = True) -> CsvRead:
     """Read clean exports as typed books. '2012.0' is a year; a cell that is no number is null."""
-    cells = read_cells(spark, path, CLEAN_COLUMNS, multi_line)
     typed = {
         "pub_year": coerce_integer("pub_year", "int"),
         "price": coerce_number("price"),
         "rating": coerce_number("rating"),
         "rating_people": coerce_integer("rating_people"),
     }
-    return replace(cells, records=cells.records.withColumns(typed))
+    return read_cells(spark, path, CLEAN_COLUMNS, multi_line, typed)
 
 
 def read_cells(
-    spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = True
+    spark: SparkSession,
+    path: str | list[str],
+    columns: Sequence[str],
+    multi_line: bool = True,
+    conversions: Mapping[str, Column] | None = None,
 ) -> CsvRead:
-    """Read files as numbered records of text cells. Short records are filled with nulls.
+    """Read files as numbered records of text cells, or of their ``conversions``.
 
-    Line breaks inside cells keep Spark's reader from splitting a file, so files that would hold up
-    the others take a costlier way that does split. If no cell has one, pass ``multi_line=False``.
+    Short records are filled with nulls. Line breaks inside cells make a large file costly to split;
+    if no cell has one, pass ``multi_line=False``. The size of a file never changes its records.
     """
-    limit = large_csv.oversize_limit(spark, path) if multi_line else None
-    large = large_csv.scan_large_files(spark, path, columns, limit) if limit else None
-    if large is None:
-        lines = scan_lines(spark.read, path, columns, multi_line)
-    else:
-        lines = scan_lines(spark.read, path, columns, up_to_bytes=limit).unionByName(large)
     with settings.defaults(spark, settings.for_one_machine(spark)):
-        return number_records(lines, columns)
+        cells = split_cells(_scan_records(spark, path, multi_line), columns)
+        return _number_records(cells.withColumns(dict(conversions or {})), columns)
 
 
-def missing_words_to_null(records: DataFrame, words: Sequence[str] = MISSING_WORDS) -> DataFrame:
-    """Raw records with null in place of the words for a missing value."""
-    cells = {name: F.col(name) for name in RAW_FIELDS}
-    missing = F.lit(list(words)).cast("array<string>")
-    return records.withColumns(
-        {name: F.when(~F.array_contains(missing, cell), cell) for name, cell in cells.items()}
-    )
+def _scan_records(spark: SparkSession, path: str | list[str], multi_line: bool) -> DataFrame:
+    lines = spark.read.text(path, lineSep="\n")
+    if not multi_line:
+        return with_block(lines)
+    packing = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED), _ASSUMED_COMPRESSION)
+    size = F.col("_metadata.file_size") * packing.otherwise(1)
+    is_large = size > settings.whole_file_bytes(spark)
+    records = split_records(with_block(spark.read.text(path, wholetext=True).where(~is_large)))
+    large = with_block(lines.where(is_large))
+    return records.unionByName(join_lines(large)) if large.rdd.getNumPartitions() else records
 
 
-def scan_lines(
-    reader: DataFrameReader | DataStreamReader,
-    path: str,
-    columns: Sequence[str],
-    multi_line: bool = True,
-    up_to_bytes: int | None = None,
-) -> DataFrame:
-    """Every non-blank record of the files, headers included, ready for :func:`number_records`.
-
-    Spark's own handling of CRLF rewrites line breaks inside cells and fails on mixed line ends, so
-    records end at LF here and a CR before it is removed afterwards. That takes the record's text,
-    which Spark gives only for records that do not fit the schema; one spare column sees to that.
-    """
-    schema = "".join(f"{name} string, " for name in columns) + "spare boolean, text string"
-    parsed = reader.csv(
-        path,
-        schema=schema,
-        multiLine=multi_line,
-        lineSep="\n",
-        escape='"',
-        # The default here is the NUL character, which would then vanish from quoted cells.
-        charToEscapeQuoteEscaping='"',
-        mode="PERMISSIVE",
-        columnNameOfCorruptRecord="text",
-    )
-    if up_to_bytes is not None:
-        parsed = parsed.where(F.col("_metadata.file_size") <= up_to_bytes)
-    text = F.col("text")
-    is_blank = F.isnull(columns[1]) & F.coalesce(text.rlike(r"\A[ \t]*\r?\z"), F.lit(False))
-    separators = occurrences(text, ",") - occurrences(F.concat_ws("", *columns), ",")
-    lines = parsed.where(~is_blank).withColumns(
-        {
-            "source_file": F.col("_metadata.file_path"),
-            "block_start": F.col("_metadata.file_block_start"),
-            "cells": F.coalesce(separators + 1, F.lit(len(columns) + 1)),
-            "ends_quoted": text.endswith('"') | text.endswith('"\r'),
-        }
-    )
-    without_line_end = (
-        r"if(cells = {no} AND NOT ends_quoted AND endswith({name}, '\r'),"
-        " nullif(left({name}, length({name}) - 1), ''), {name}) AS {name}"
-    )
-    # A record whose one surplus cell is empty or a boolean does fit, so its text is rebuilt.
-    quoted = """concat('"', replace(coalesce(string({}), ''), '"', '""'), '"')"""
-    rebuilt = F.concat_ws(",", *(F.expr(quoted.format(name)) for name in (*columns, "spare")))
-    return lines.select(
-        "source_file",
-        "block_start",
-        *(F.expr(without_line_end.format(no=no, name=name)) for no, name in enumerate(columns, 1)),
-        F.when(F.col("cells") > len(columns), F.coalesce(text, rebuilt)).alias("overlong_text"),
-    )
-
-
-def number_records(lines: DataFrame, columns: Sequence[str]) -> CsvRead:
-    """Drop each file's header, set over-long records aside and number the rest.
+def _number_records(lines: DataFrame, columns: Sequence[str]) -> CsvRead:
+    """Drop each file's header, set unfit records aside and number the rest.
 
     The records are not shuffled. They get consecutive ids as their task reads them and are written
     once; a table with one row per file block then tells how to shift the ids into numbers.
     """
-    fits = F.col("overlong_text").isNull()
+    fits = F.col("unfit_text").isNull()
     ids = {
         "line_id": F.monotonically_increasing_id(),
         "record_id": F.when(fits, F.monotonically_increasing_id()),
@@ -197,7 +147,7 @@ def number_records(lines: DataFrame, columns: Sequence[str]) -> CsvRead:
         *columns,
     )
     set_aside = body.where(~fits).select(
-        "source_file", "file_id", F.col("overlong_text").alias("record_text")
+        "source_file", "file_id", F.col("unfit_text").alias("record_text")
     )
     return CsvRead(records, set_aside, offsets.metrics["records"])
 
@@ -226,6 +176,19 @@ def write_table_csv(
     return observation.get["rows"]
 
 
+def write_csv_per_file(
+    df: DataFrame, path: str, columns: Sequence[str], file_id: str, order_by: Sequence[str]
+) -> int:
+    """Like :func:`write_table_csv`, with one file in a folder ``file_id=<id>`` per ``file_id``."""
+    ordered = df.repartition(file_id).sortWithinPartitions(file_id, *order_by)
+    rows, observation = counted(
+        ordered.select(file_id, *columns).toDF("file_id", BOM + columns[0], *columns[1:])
+    )
+    writer = rows.write.partitionBy("file_id").options(**_WRITE_OPTIONS, **_ONE_FILE_EACH)
+    writer.csv(path, mode="overwrite", header=True, lineSep="\n")
+    return observation.get["rows"]
+
+
 def _file_id() -> Column:
     file_name = F.url_decode(F.substring_index("source_file", "/", -1))
     of_folder = F.regexp_substr("source_file", F.lit("(?<=/file_id=)-?[0-9]+"))

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames do not offer, on any Hadoop file system."""
 
+import re
 from pathlib import Path
 
 from py4j.java_gateway import JavaObject
@@ -38,6 +39,17 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(folder).getLength()
 
 
+def file_count(spark: SparkSession, path: str) -> int:
+    """The number of files under a location."""
+    file_system, folder = resolve(spark, path)
+    return file_system.getContentSummary(folder).getFileCount()
+
+
+def literal(path: str) -> str:
+    """A file's path in the form in which Spark's readers do not take it for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file, replacing an earlier one."""
     file_system, file = resolve(spark, path)

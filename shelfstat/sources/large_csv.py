@@ -1,131 +1,79 @@
-"""Reading CSV files that are too large for one task, although their cells hold line breaks.
+"""Finding the records of CSV files too large for one task, although their cells hold line breaks.
 
-Any task can read a block of lines, but not know whether its block begins inside a quoted cell. A
-line with an odd number of quotes enters or leaves such a cell, so counting those lines per block
-and summing over the earlier blocks settles it. The lines of one record are then put together.
+Any task can read a block of lines, but not know whether its block begins inside a quoted cell. So
+each line gets a *move*: whether it ends inside a cell if it begins outside one, and if it begins
+inside. Moves are chained within each block and then across a file's blocks, which settles where
+every line begins. The lines of one record are then put together.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfstat import settings
-from shelfstat.functions.text import empty_to_null, occurrences
 from shelfstat.scaling.joins import attach
-from shelfstat.scaling.ordering import sum_before
-from shelfstat.sources import filesystem
+from shelfstat.scaling.ordering import running_totals
+from shelfstat.sources.csv_records import BLOCK, ends_in_cell
 from shelfstat.sources.scratch import checkpoint
 
-_BLOCK = ["source_file", "block_start"]
-_CELL = r'"(?:[^"]++|"")*+"|[^",]*+'
-_RECORD = rf"\A(?:{_CELL})(?:,(?:{_CELL}))*+\r?\z"
-# This way takes about four times the work of Spark's reader, so it pays only beyond that.
-_FAIR_SHARES = 4
+_LINE = [*BLOCK, "line_id", "text"]
 _SCAN_TASKS = "spark.sql.files.minPartitionNum"
 
 
-def oversize_limit(spark: SparkSession, path: str) -> int | None:
-    """The size beyond which a file would hold up the whole read; None if no file is that large."""
-    least = settings.whole_file_bytes(spark)
-    if filesystem.exists(spark, path) and filesystem.size_in_bytes(spark, path) <= least:
-        return None
-    files = spark.read.load(path, format="binaryFile")
-    total, largest = files.agg(F.sum("length"), F.max("length")).first()
-    cores = str(spark.sparkContext.defaultParallelism)
-    fair_share = (total or 0) // int(spark.conf.get(_SCAN_TASKS, cores))
-    limit = max(least, _FAIR_SHARES * fair_share)
-    return limit if (largest or 0) > limit else None
-
-
-def scan_large_files(
-    spark: SparkSession, path: str, columns: Sequence[str], limit: int
-) -> DataFrame | None:
-    """The records of the files over ``limit`` bytes, in the form that ``scan_lines`` gives.
-
-    Returns None if their quoting is broken anywhere, as counting quotes would then mislead.
-    """
-    # Blocks are dealt to tasks by hash, which is even only if there are many of them.
-    with settings.defaults(spark, {_SCAN_TASKS: str(8 * settings.shuffle_partitions(spark))}):
-        lines = checkpoint(_lines(spark, path, limit)).frame
-    blocks = checkpoint(_blocks(lines), sound=F.bool_and("sound"))
-    if blocks.metrics["sound"] is False:
-        return None
+def join_lines(lines: DataFrame) -> DataFrame:
+    """The records that ``split_records`` would find, from a row per line; each block's in order."""
+    placed = _with_states(lines)
+    is_whole = ~F.col("begins_inside") & ~F.col("ends_inside")
+    parts = placed.where(~is_whole).select(*_LINE, F.expr("int(NOT ends_inside) AS ends"))
+    parts = running_totals(parts, ["source_file"], ["block_start", "line_id"], ["ends"]).frame
+    is_closed = F.col("ends_before") < F.col("ends_total")
 
-    toggles_before = F.col("toggles_in_earlier_blocks") + F.col("toggles_in_block")
-    placed = attach(lines, blocks, _BLOCK)
-    is_whole = ~F.col("toggles") & ~_is_odd(toggles_before)
     pieces = F.sort_array(F.collect_list(F.struct("block_start", "line_id", "text")))
     rejoined = (
-        placed.where(~is_whole)
-        .groupBy("source_file", F.shiftright(toggles_before, 1))
+        parts.where(is_closed)
+        .groupBy("source_file", "ends_before")
         .agg(
             pieces[0].block_start.alias("block_start"),
             pieces[0].line_id.alias("line_id"),
             F.array_join(pieces.text, "\n").alias("text"),
         )
     )
-    order = [*_BLOCK, "line_id"]
-    records = placed.where(is_whole).select(*order, "text").union(rejoined.select(*order, "text"))
-    return _split_cells(records.repartition(*_BLOCK).sortWithinPartitions(*order), columns)
-
-
-def _lines(spark: SparkSession, path: str, limit: int) -> DataFrame:
-    lines = (
-        spark.read.text(path, lineSep="\n")
-        .where(F.col("_metadata.file_size") > limit)
-        .select(
-            F.col("_metadata.file_path").alias("source_file"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("value").alias("text"),
-            _is_odd(occurrences("value", '"')).alias("toggles"),
-        )
-    )
-    in_block = Window.partitionBy(*_BLOCK).orderBy("line_id")
-    return lines.withColumn("toggles_in_block", sum_before(F.col("toggles").cast("int"), in_block))
+    single = placed.where(is_whole).select(_LINE).union(parts.where(~is_closed).select(_LINE))
+    records = single.union(rejoined.select(_LINE))
+    return records.repartition(*BLOCK).sortWithinPartitions(*BLOCK, "line_id").drop("line_id")
 
 
-def _blocks(lines: DataFrame) -> DataFrame:
-    """Per block: the toggling lines before it, and whether it is well quoted given those."""
+def _with_states(lines: DataFrame) -> DataFrame:
+    text = F.col("text")
+    moves = {
+        "line_id": F.monotonically_increasing_id(),
+        "move": F.array(ends_in_cell(text), ends_in_cell(F.concat(F.lit('"'), text))),
+    }
+    in_block = Window.partitionBy(*BLOCK).orderBy("line_id")
+    # Blocks are dealt to tasks by hash, which is even only if there are many of them.
+    many = str(8 * settings.shuffle_partitions(lines.sparkSession))
+    with settings.defaults(lines.sparkSession, {_SCAN_TASKS: many}):
+        chained = checkpoint(_chained(lines.withColumns(moves), in_block)).frame
 
-    def is_sound(begins_in_cell: Column) -> Column:
-        ends_in_cell = begins_in_cell != F.col("toggles")
-        closed = F.concat_ws("", F.when(begins_in_cell, '"'), "text", F.when(ends_in_cell, '"'))
-        return ~F.col("text").contains('"') | closed.rlike(_RECORD)
+    blocks = chained.groupBy(*BLOCK).agg(F.max_by("after", "line_id").alias("move"))
+    blocks = _chained(blocks, Window.partitionBy("source_file").orderBy("block_start"))
+    entries = blocks.select(*BLOCK, F.col("before")[0].cast("int").alias("entry"))
+    states = {"begins_inside": F.get("before", "entry"), "ends_inside": F.get("after", "entry")}
+    return attach(chained, entries, BLOCK).withColumns(states)
 
-    flipped = _is_odd(F.col("toggles_in_block"))
-    blocks = lines.groupBy(*_BLOCK).agg(
-        F.count_if("toggles").alias("toggles"),
-        F.bool_and(is_sound(flipped)).alias("sound_from_outside"),
-        F.bool_and(is_sound(~flipped)).alias("sound_from_inside"),
-    )
-    earlier = sum_before("toggles", Window.partitionBy("source_file").orderBy("block_start"))
-    sound = F.when(_is_odd(earlier), blocks.sound_from_inside).otherwise(blocks.sound_from_outside)
-    return blocks.select(*_BLOCK, earlier.alias("toggles_in_earlier_blocks"), sound.alias("sound"))
 
+def _chained(moves: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add the combined moves of the window's rows ``before`` each row, and ``after`` that row too.
 
-def _split_cells(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    text = F.col("text")
-    without_line_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    quoted_cells = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_CELL})"))
-    split = (
-        records.where(~text.rlike(r"\A[ \t]*\r?\z"))
-        .withColumn("text", without_line_end)
-        .withColumn("cells", F.when(text.contains('"'), quoted_cells).otherwise(F.split(text, ",")))
-    )
-
-    def value(index: int) -> Column:
-        cell = F.get("cells", index)
-        unquoted = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return empty_to_null(F.when(cell.startswith('"'), unquoted).otherwise(cell))
-
-    return split.select(
-        *_BLOCK,
-        *(value(index).alias(name) for index, name in enumerate(columns)),
-        F.when(F.size("cells") > len(columns), F.col("text")).alias("overlong_text"),
-    )
+    A move keeps the state, swaps it, or fixes it. The state is thus the last one fixed, or else the
+    first one, swapped as often as has happened since.
+    """
+    from_outside, from_inside = F.col("move")[0], F.col("move")[1]
+    counted = moves.withColumn("odd", F.count_if(from_outside & ~from_inside).over(window) % 2 == 1)
+    fixed = F.when(from_outside == from_inside, from_outside != F.col("odd"))
+    last_fixed = F.last(fixed, ignorenulls=True).over(window)
 
+    def state(first: bool) -> Column:
+        return F.coalesce(last_fixed, F.lit(first)) != F.col("odd")
 
-def _is_odd(count: Column) -> Column:
-    return count.bitwiseAND(1) == 1
+    chained = counted.withColumn("after", F.array(state(False), state(True)))
+    return chained.withColumn("before", F.ifnull(F.lag("after").over(window), F.lit([False, True])))

@@ -8,24 +8,28 @@ from shelfstat import schemas
 from shelfstat.operators import cleaning, listings
 from shelfstat.operators.cleaning import DEFAULT_RULES, CleaningRules
 from shelfstat.operators.dedup import with_book_key
+from shelfstat.operators.listings import BOOK_SELECTORS, Selectors
 from shelfstat.scaling.concurrency import run_together
 from shelfstat.scaling.grouping import first_per_key
-from shelfstat.sources import csv_files
+from shelfstat.sources import csv_files, filesystem
 from shelfstat.sources.stored import KeyedTable, StoredTable
 from shelfstat.streaming.job import StreamJob
 
+_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class CollectPages(StreamJob):
     """Keep one raw record per book from arriving pages; an earlier page wins even if it is late."""
 
     schema = schemas.LISTING_PAGES
 
-    def __init__(self, spark: SparkSession, store: str):
+    def __init__(self, spark: SparkSession, store: str, selectors: Selectors = BOOK_SELECTORS):
         super().__init__(spark, store)
+        self.selectors = selectors
         self.collection = KeyedTable(spark, f"{store}/collection", ["book_key"])
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        records = with_book_key(listings.extract_listings(arrivals))
+        records = with_book_key(listings.extract_listings(arrivals, self.selectors))
         firsts = first_per_key(records, ["book_key"], F.struct(*listings.RECORD_ORDER))
         return listings.absent_to_null(firsts)
 
@@ -37,7 +41,11 @@ class CollectPages(StreamJob):
 
 
 class IngestCsvFiles(StreamJob):
-    """Load each arriving raw CSV export exactly once; over-long records go to a quarantine."""
+    """Load each arriving raw CSV export exactly once; unfit records go to a quarantine.
+
+    The stream carries only the files' names. Each batch is read as a batch job would read it, so a
+    large export is split over many tasks.
+    """
 
     output_mode = "append"
 
@@ -47,11 +55,13 @@ class IngestCsvFiles(StreamJob):
         self.quarantine = StoredTable(spark, f"{store}/quarantine")
 
     def read(self, reader: DataFrameReader | DataStreamReader, inbox: str) -> DataFrame:
-        return csv_files.scan_lines(reader, inbox, schemas.RAW_FIELDS)
+        return reader.schema(_FILES).format("binaryFile").load(inbox).select("path")
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        read = csv_files.number_records(batch, schemas.RAW_FIELDS)
-        records = csv_files.missing_words_to_null(read.records).drop("seq")
+        # Spark repeats a batch's files if one of their names looks like a pattern.
+        paths = sorted({filesystem.literal(file.path) for file in batch.collect()})
+        read = csv_files.read_raw_csv(self.spark, paths)
+        records = read.records.drop("seq")
         steps = {
             "loaded": lambda: self.raw.append(records, version),
             "set_aside": lambda: self.quarantine.append(read.set_aside, version),

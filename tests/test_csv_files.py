@@ -1,12 +1,13 @@
 """CSV reading and writing, against Python's csv module. The awkward cells are made up."""
 
 import csv
+import gzip
 import random
 
 import pytest
 
 from shelfstat import settings
-from shelfstat.sources import csv_files, large_csv
+from shelfstat.sources import csv_files
 from shelfstat.sources.archive import unpack_csv_archive
 from tests.compare import assert_same_rows, rows
 from tests.odd_data import csv_text
@@ -47,11 +48,9 @@ def test_records_are_read_exactly_and_numbered_in_order(spark, tmp_path, request
         kept += [(file_id, record_no, *cells) for record_no, cells in enumerate(fitting, 1)]
         overlong += [(file_id, cells) for cells in records if len(cells) > 3]
 
-    if as_large_files:
-        limit = large_csv.oversize_limit(spark, str(tmp_path))
-        split = large_csv.scan_large_files(spark, str(tmp_path), COLUMNS, limit)
-        assert split.select("block_start").distinct().count() > 20
     read = csv_files.read_cells(spark, str(tmp_path), COLUMNS)
+    blocks = spark.read.parquet(*read.records.inputFiles()).select("block_start").distinct()
+    assert (blocks.count() > 20) == as_large_files
     assert_same_rows(read.records.drop("source_file"), [(n, *row) for n, row in enumerate(kept, 1)])
     assert read.record_count == len(kept)
     set_aside = [(file_id, next(csv.reader([text]))) for _, file_id, text in rows(read.set_aside)]
@@ -64,6 +63,26 @@ def test_a_stray_quote_in_a_large_file_harms_no_other_record(spark, tmp_path, sm
     assert_same_rows(found, [("single", '7"', "x")] + [("1", "2\n", "3")] * 1000)
 
 
+def test_size_changes_nothing_even_where_quoting_is_broken(spark, tmp_path, request):
+    rng, wide = random.Random(6), "x," * 21_000
+    unfit = f'{wide}\n"",{wide}\r\n1,2,3,\nt,"open\n'
+    (tmp_path / "0.csv").write_text(f"a,b,c\n{unfit}" + "4,5\n" * 999)
+    (tmp_path / "1.csv.gz").write_bytes(gzip.compress(b'a,b,c\n"packed\ncell"'))
+    for file_id in range(2, 40):
+        noise = "".join(rng.choices('""",,\n\n\rx 书', k=rng.randrange(1000, 4000)))
+        (tmp_path / f"{file_id}.csv").write_bytes(f"\ufeff{noise}".encode())
+
+    def read():
+        found = csv_files.read_cells(spark, str(tmp_path), COLUMNS)
+        return [sorted(rows(df.drop("source_file"))) for df in (found.records, found.set_aside)]
+
+    records, set_aside = read()
+    assert [row[3] for row in records[:1000]] == ["4"] * 999 + ["packed\ncell"]
+    assert [text for _, text in set_aside[:4]] == [f'"",{wide}', "1,2,3,", 't,"open', wide]
+    request.getfixturevalue("small_blocks")
+    assert read() == [records, set_aside]
+
+
 def test_header_is_the_first_line_that_is_not_blank(spark, tmp_path):
     folder = tmp_path / "export 100% 书"
     folder.mkdir()
