@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from shelfstat.operators.dedup import with_book_key
 from shelfstat.operators.listings import (
+    BOOK_SELECTORS,
+    KEY_FIELDS,
+    Selectors,
     filter_fetched_pages,
     has_no_record,
     parse_pages,
@@ -50,34 +53,26 @@ def planned_listings(crawls: DataFrame) -> DataFrame:
     return crawls.select("crawl_id", F.posexplode(tags).alias("tag_no", "tag"))
 
 
-def listing_positions(pages: DataFrame) -> DataFrame:
-    """Per stored position: its ``fetches``, and ``is_empty``, which is null if all of them failed.
-
-    Works on a stream of pages too.
-    """
-    parsed = parse_pages(pages, [*POSITION, "page_seq", was_fetched().alias("fetched")])
+def listing_positions(pages: DataFrame, selectors: Selectors = BOOK_SELECTORS) -> DataFrame:
+    """Per stored position: its ``fetches``, and ``is_empty``, which is null if all failed."""
+    keep = [*POSITION, "page_seq", was_fetched().alias("fetched")]
+    parsed = parse_pages(pages, keep, selectors, ["has_link"])
     fetch_order = F.when(F.col("fetched"), F.col("page_seq"))
     return parsed.groupBy(*POSITION).agg(
         F.count("*").alias("fetches"), F.min_by(has_no_record(), fetch_order).alias("is_empty")
     )
 
 
-def listing_ends(positions: DataFrame) -> DataFrame:
-    """Per listing, the offsets of its first two empty pages in a row; null while there are none.
-
-    Failed positions neither count as empty nor break a streak.
-    """
-    streaks = positions.withColumn("streak", _empty_streak())
-    return streaks.groupBy(*LISTING).agg(F.min("streak").alias("end")).select(*LISTING, "end.*")
-
-
 def pages_to_refetch(
-    crawls: DataFrame, pages: DataFrame, rules: CrawlRules = DEFAULT_CRAWL_RULES
+    crawls: DataFrame,
+    pages: DataFrame,
+    rules: CrawlRules = DEFAULT_CRAWL_RULES,
+    selectors: Selectors = BOOK_SELECTORS,
 ) -> DataFrame:
     """The planned positions, up to their listing's end, that failed or were never tried."""
     starts = F.lit(rules.page_starts)
     planned = planned_listings(crawls).select(*LISTING, F.explode(starts).alias("page_start"))
-    stored = listing_positions(_at_planned_offsets(pages, rules))
+    stored = listing_positions(_at_planned_offsets(pages, rules), selectors)
     return (
         _up_to_listing_end(planned.join(stored, POSITION, "left"))
         .where(F.isnull("is_empty"))
@@ -86,7 +81,10 @@ def pages_to_refetch(
 
 
 def collect_with_stop_rules(
-    crawls: DataFrame, pages: DataFrame, rules: CrawlRules = DEFAULT_CRAWL_RULES
+    crawls: DataFrame,
+    pages: DataFrame,
+    rules: CrawlRules = DEFAULT_CRAWL_RULES,
+    selectors: Selectors = BOOK_SELECTORS,
 ) -> DataFrame:
     """Each crawl's own collection: the records it keeps, numbered by ``record_no``.
 
@@ -96,7 +94,8 @@ def collect_with_stop_rules(
     spans more than one listing's pages or one crawl's tags.
     """
     fetched = filter_fetched_pages(_at_planned_offsets(pages, rules))
-    counted = first_per_key(parse_pages(fetched, [*POSITION, "page_seq"]), POSITION, "page_seq")
+    parsed = parse_pages(fetched, [*POSITION, "page_seq"], selectors)
+    counted = first_per_key(parsed, POSITION, "page_seq")
     visited = _up_to_listing_end(counted.withColumn("is_empty", has_no_record()))
     records = to_records(
         visited.join(planned_listings(crawls), LISTING), extra=["crawl_id", "tag_no", "page_start"]
@@ -119,9 +118,9 @@ def collect_with_stop_rules(
     )
 
 
-def page_yield(pages: DataFrame) -> DataFrame:
+def page_yield(pages: DataFrame, selectors: Selectors = BOOK_SELECTORS) -> DataFrame:
     """Per page with a record: records ``parsed``, new books ``added`` and a running ``total``."""
-    parsed = parse_pages(filter_fetched_pages(pages), ["page_seq", "tag"])
+    parsed = parse_pages(filter_fetched_pages(pages), ["page_seq", "tag"], selectors, KEY_FIELDS)
     listed = checkpoint(parsed.select("page_seq", "tag", record_keys().alias("keys"))).frame
     added = (
         listed.select("page_seq", F.explode("keys").alias("book_key"))
@@ -141,9 +140,11 @@ def page_yield(pages: DataFrame) -> DataFrame:
     return running.select(*per_page.columns, total.alias("total"))
 
 
-def crawl_coverage(crawls: DataFrame, pages: DataFrame) -> DataFrame:
+def crawl_coverage(
+    crawls: DataFrame, pages: DataFrame, selectors: Selectors = BOOK_SELECTORS
+) -> DataFrame:
     """Per planned or stored listing: its failed, empty and filled pages, records and books."""
-    parsed = parse_pages(pages, [*LISTING, was_fetched().alias("fetched")])
+    parsed = parse_pages(pages, [*LISTING, was_fetched().alias("fetched")], selectors, KEY_FIELDS)
     records = parsed.select(
         *LISTING, "fetched", F.posexplode_outer(record_keys()).alias("record_pos", "book_key")
     )

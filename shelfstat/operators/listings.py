@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
+from functools import cache
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -26,20 +27,18 @@ cloudpickle.register_pickle_by_value(markup)
 
 RECORD_ORDER = ("page_seq", "item_pos")
 
-_ITEMS_TYPE = pa.list_(
-    pa.struct(
-        {
-            "item_pos": pa.int32(),
-            "has_link": pa.bool_(),
-            "title": pa.string(),
-            "url": pa.string(),
-            "pub_line": pa.string(),
-            "rating": pa.string(),
-            "votes_text": pa.string(),
-            "repairs": pa.string(),
-        }
-    )
-)
+ITEM_FIELDS = {
+    "item_pos": pa.int32(),
+    "has_link": pa.bool_(),
+    "title": pa.string(),
+    "url": pa.string(),
+    "pub_line": pa.string(),
+    "rating": pa.string(),
+    "votes_text": pa.string(),
+    "repairs": pa.string(),
+}
+RECORD_FIELDS = tuple(name for name in ITEM_FIELDS if name != "repairs")
+KEY_FIELDS = ("has_link", "title", "url")
 
 
 @dataclass(frozen=True)
@@ -75,44 +74,51 @@ def filter_linked_items(items: DataFrame) -> DataFrame:
 
 
 def parse_pages(
-    pages: DataFrame, keep: Sequence[Column | str], selectors: Selectors = BOOK_SELECTORS
+    pages: DataFrame,
+    keep: Sequence[Column | str],
+    selectors: Selectors = BOOK_SELECTORS,
+    fields: Sequence[str] = RECORD_FIELDS,
 ) -> DataFrame:
     """One row per page: the columns ``keep``, and in place of ``html`` the array ``items``.
 
-    Pages are parsed in Arrow batches where they are read. Within an item the first match of each
-    selector counts, and what is absent is ''. Bytes that are not UTF-8 become U+FFFD.
+    Pages are parsed in Arrow batches where they are read, and only as far as the wanted ``fields``
+    need. Within an item the first match of each selector counts, and what is absent is ''. Bytes
+    that are not UTF-8 become U+FFFD.
     """
-    item, *fields = map(markup.compile_selector, astuple(selectors))
+    item, link, publication, rating, votes = map(markup.compile_selector, astuple(selectors))
+    items_type = pa.list_(pa.struct({name: ITEM_FIELDS[name] for name in fields}))
 
     def read_items(html: str) -> Iterator[tuple]:
         page = markup.Page(html)
+        items = page.find_all(item)
+
+        def first(selector: tuple) -> list[int | None]:
+            return list(page.first_in_each(selector, items))
 
         def text(element: int | None) -> str:
             return "".join(map(str.strip, page.text_nodes(element)))
 
-        items = page.find_all(item)
-        found = zip(items, *(page.first_in_each(field, items) for field in fields), strict=True)
-        for item_pos, (element, link, publication, rating, votes) in enumerate(found):
-            attributes = page.attributes(link)
-            yield (
-                item_pos,
-                link is not None,
-                (attributes.get("title") or text(link)).strip(),
-                attributes.get("href", "").strip(),
-                text(publication),
-                text(rating),
-                "".join(page.text_nodes(votes)),
-                ",".join(page.repairs(element)),
-            )
+        links, attributes = first(link), cache(page.attributes)
+        columns = {
+            "item_pos": lambda: range(len(items)),
+            "has_link": lambda: (found is not None for found in links),
+            "title": lambda: ((attributes(a).get("title") or text(a)).strip() for a in links),
+            "url": lambda: (attributes(a).get("href", "").strip() for a in links),
+            "pub_line": lambda: map(text, first(publication)),
+            "rating": lambda: map(text, first(rating)),
+            "votes_text": lambda: map("".join, map(page.text_nodes, first(votes))),
+            "repairs": lambda: map(",".join, map(page.repairs, items)),
+        }
+        return zip(*(columns[name]() for name in fields), strict=True)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bodies = ((html.as_py() or b"").decode(errors="replace") for html in batch["html"])
             items = [list(read_items(body)) for body in bodies]
-            yield batch.append_column("items", pa.array(items, _ITEMS_TYPE)).drop_columns("html")
+            yield batch.append_column("items", pa.array(items, items_type)).drop_columns("html")
 
     needed = pages.select(*keep, F.col("html").cast("binary"))
-    items_field = StructField("items", from_arrow_type(_ITEMS_TYPE))
+    items_field = StructField("items", from_arrow_type(items_type))
     return needed.mapInArrow(parse, StructType([*needed.schema.fields[:-1], items_field]))
 
 
@@ -141,12 +147,13 @@ def extract_page_items(
 ) -> DataFrame:
     """One row per listed item with its link, publication line, rating and vote text, unsplit."""
     parsed = parse_pages(filter_fetched_pages(pages), [page_id], selectors)
-    return parsed.select(page_id, F.inline("items")).drop("repairs")
+    return parsed.select(page_id, F.inline("items"))
 
 
 def extract_links(pages: DataFrame, item: str, link: str, page_id: str = "page_id") -> DataFrame:
     """Title and target of each item's first link, for a site with other selectors."""
-    items = extract_page_items(pages, Selectors(item=item, link=link), page_id)
+    selectors, fields = Selectors(item=item, link=link), ["item_pos", *KEY_FIELDS]
+    items = parse_pages(pages, [page_id], selectors, fields).select(page_id, F.inline("items"))
     return filter_linked_items(items).select(page_id, "item_pos", "title", "url")
 
 
@@ -157,13 +164,14 @@ def recover_listings(pages: DataFrame, selectors: Selectors = BOOK_SELECTORS) ->
     inside the item), ``stray_end_tag`` (ignored) and ``unclosed_element`` (ended by its parent or
     next sibling). A cut-off record may lack fields that the site did show.
     """
-    parsed = parse_pages(filter_fetched_pages(pages), ["page_seq", "tag"], selectors)
+    fetched = filter_fetched_pages(pages)
+    parsed = parse_pages(fetched, ["page_seq", "tag"], selectors, list(ITEM_FIELDS))
     return to_records(parsed, extra=["repairs"])
 
 
 def extract_listings(pages: DataFrame, selectors: Selectors = BOOK_SELECTORS) -> DataFrame:
     """One nine-field record per listed book, repeats included. What is absent is ''."""
-    return recover_listings(pages, selectors).drop("repairs")
+    return to_records(parse_pages(filter_fetched_pages(pages), ["page_seq", "tag"], selectors))
 
 
 def absent_to_null(records: DataFrame) -> DataFrame:

@@ -65,8 +65,12 @@ def stage(df: DataFrame, **metrics: Column) -> Measured:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A location in the shared folder that nothing else uses."""
-    return f"{_scope_folder.get() or _shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A location in the shared folder that nothing else uses.
+
+    It lasts until the end of the enclosing :func:`scratch_scope`, or else of the application.
+    """
+    parent = _scope_folder.get() or _application_folder(spark, _shared_folder(spark))
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -123,6 +127,15 @@ def _shared_folder(spark: SparkSession) -> str:
     return f"file:{_local_mode_folder().name}"
 
 
+@cache
+def _application_folder(spark: SparkSession, shared_folder: str) -> str:
+    own_folder = f"{shared_folder}/application-{uuid.uuid4().hex}"
+    file_system, path = filesystem.resolve(spark, own_folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return own_folder
+
+
 @cache
 def _local_mode_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="shelfstat-", ignore_cleanup_errors=True)

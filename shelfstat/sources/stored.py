@@ -2,10 +2,11 @@
 
 Each update has a number and writes only the folder of that number. Readers take the folders that
 Spark has marked as finished, so a stopped update is invisible and repeating it replaces just its
-own folder. A table has one writer at a time.
+own folder. A note names the folders still in use, so that an update need not list all there ever
+were; without it they are listed. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from shelfstat.sources import filesystem
 from shelfstat.sources.tables import counted
 
 _MOST_FOLDERS = 500
+_END_OF_NOTE = "end"
 
 
 class StoredTable:
@@ -27,8 +29,8 @@ class StoredTable:
         self._schema: StructType | None = None
 
     def versions(self) -> list[int]:
-        """The numbers of the finished updates, ascending."""
-        return [_version(name) for name in filesystem.finished_folders(self.spark, self.path)]
+        """The numbers of the finished updates that are still in use, ascending."""
+        return list(map(_version, self._folders_in_use()))
 
     def next_version(self) -> int:
         """The number for the next update."""
@@ -52,20 +54,33 @@ class StoredTable:
 
     def superseded_paths(self) -> list[str]:
         """Folders that neither readers nor a repeat of the last update need; free to be expired."""
+        first = min(self._folders_in_use(), default="")
         names = filesystem.finished_folders(self.spark, self.path)
-        needed = self._live_folders(_version(names[-1]) - 1) if names else []
-        return [f"{self.path}/{name}" for name in names if needed and name < needed[0]]
+        return [f"{self.path}/{name}" for name in names if name < first]
 
     def _live_folders(self, version: int | None) -> list[str]:
-        names = filesystem.finished_folders(self.spark, self.path)
+        names = self._folders_in_use()
+        if names and version is not None and version < _version(names[0]):
+            names = filesystem.finished_folders(self.spark, self.path)
         names = [name for name in names if version is None or _version(name) <= version]
-        start = max((name for name in names if name.endswith("whole")), default="")
-        return [name for name in names if name >= start]
+        return _from_last_whole(names, names)
+
+    def _folders_in_use(self) -> list[str]:
+        *names, last = filesystem.read_note(self.spark, f"{self.path}/_in_use").split("\n")
+        if last == _END_OF_NOTE:
+            return names
+        return _still_needed(filesystem.finished_folders(self.spark, self.path))
+
+    def _note(self, names: Iterable[str]) -> None:
+        filesystem.write_note(self.spark, f"{self.path}/_in_use", "\n".join([*names, _END_OF_NOTE]))
 
     def _write(self, rows: DataFrame, folder: str) -> int:
+        others = [name for name in self._folders_in_use() if name != folder]
+        self._note(others)
         observed, observation = counted(rows)
         writer = observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{folder}", mode="overwrite")
+        self._note(_still_needed(sorted([*others, folder])))
         self._schema = rows.schema
         return observation.get["rows"]
 
@@ -95,18 +110,12 @@ class KeyedTable(StoredTable):
             self.replace(_stamped(self.read(version), version), version)
         return written
 
-    def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table, or only its rows that agree with a row of ``matching`` in some key columns."""
-
-        def rows_in(folders: Sequence[str]) -> DataFrame:
-            rows = self._read(folders)
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
-
+    def read(self, version: int | None = None) -> DataFrame:
         folders = self._live_folders(version)
-        base = rows_in(folders[:1])
+        base = self._read(folders[:1])
         if len(folders) == 1:
             return base.drop("_version")
-        updates = rows_in(folders[1:])
+        updates = self._read(folders[1:])
         latest = last_per_key(updates, self.keys, "_version") if len(folders) > 2 else updates
         untouched = base.join(updates.select(*self.keys), list(self.keys), "left_anti")
         return latest.unionByName(untouched).drop("_version")
@@ -129,5 +138,16 @@ def _version(folder: str) -> int:
     return int(folder.partition("-")[0])
 
 
+def _from_last_whole(names: list[str], among: list[str]) -> list[str]:
+    start = max((name for name in among if name.endswith("whole")), default="")
+    return [name for name in names if name >= start]
+
+
+def _still_needed(names: list[str]) -> list[str]:
+    """What makes up the table now, and before its last update, which may yet be repeated."""
+    earlier = [name for name in names if _version(name) < _version(names[-1])]
+    return _from_last_whole(names, earlier)
+
+
 def _stamped(rows: DataFrame, version: int) -> DataFrame:
     return rows.withColumn("_version", F.lit(version).cast("bigint"))

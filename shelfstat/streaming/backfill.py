@@ -4,15 +4,22 @@ import math
 
 from pyspark.sql import DataFrame
 
+from shelfstat.sources import filesystem
 from shelfstat.sources.scratch import new_folder
 from shelfstat.sources.tables import read_table
 from shelfstat.streaming.job import StreamJob
 
+_BATCH_BYTES_PER_CORE = 512 << 20
+
 
 def drain(job: StreamJob, inbox: str, batches: int = 3) -> DataFrame:
-    """Run a job over the files in ``inbox`` in about ``batches`` batches; return its result."""
-    files = len(job.spark.read.format("binaryFile").load(inbox).inputFiles())
-    return job.run(inbox, files_per_batch=math.ceil(files / batches))
+    """Run a job over the files in ``inbox`` in about ``batches`` batches; return its result.
+
+    A large inbox takes more, since the size of a batch is limited by that of the cluster.
+    """
+    share = math.ceil(filesystem.size_in_bytes(job.spark, inbox) / (batches - 0.5))
+    limit = _BATCH_BYTES_PER_CORE * job.spark.sparkContext.defaultParallelism
+    return job.run(inbox, bytes_per_batch=min(share, limit))
 
 
 def backfill(job: StreamJob, table: str, batches: int = 3) -> DataFrame:
@@ -22,7 +29,7 @@ def backfill(job: StreamJob, table: str, batches: int = 3) -> DataFrame:
     """
     rows = read_table(job.spark, table, job.schema)
     inbox = table
-    if len(rows.inputFiles()) < max(batches, 2):
+    if filesystem.file_count(job.spark, table) <= batches:
         inbox = new_folder(job.spark, "inbox")
         files = batches * job.spark.sparkContext.defaultParallelism
         rows.repartition(files).write.parquet(inbox)

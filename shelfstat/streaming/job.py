@@ -35,25 +35,35 @@ class StreamJob(ABC):
         self.store = store
 
     def run(
-        self, inbox: str, files_per_batch: int | None = None, interval: str | None = None
+        self,
+        inbox: str,
+        files_per_batch: int | None = None,
+        interval: str | None = None,
+        bytes_per_batch: int | None = None,
     ) -> DataFrame:
         """:meth:`start` the job, wait until it stops, and return its result."""
         # By default, Spark spends a task on looking up each single file of a batch.
         cores = str(self.spark.sparkContext.defaultParallelism)
         with settings.defaults(self.spark, {_LISTING_TASKS: cores}):
-            self.start(inbox, files_per_batch, interval).awaitTermination()
+            self.start(inbox, files_per_batch, interval, bytes_per_batch).awaitTermination()
         has_had_input = filesystem.size_in_bytes(self.spark, f"{self.store}/checkpoint/offsets") > 0
         if not has_had_input:
             self._run_batch(self.transform(self.read(self.spark.read, inbox).limit(0)), version=0)
         return self.result()
 
     def start(
-        self, inbox: str, files_per_batch: int | None = None, interval: str | None = None
+        self,
+        inbox: str,
+        files_per_batch: int | None = None,
+        interval: str | None = None,
+        bytes_per_batch: int | None = None,
     ) -> StreamingQuery:
         """Take the files in ``inbox`` and stop, or with an ``interval`` keep looking for more."""
         reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.transform(self.read(reader, inbox))

@@ -1,14 +1,30 @@
 """Streaming jobs that watch the collector at work."""
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.types import StructType
 
 from shelfstat import schemas
 from shelfstat.functions.times import utc_hour
 from shelfstat.operators import crawls, listings
+from shelfstat.operators.listings import BOOK_SELECTORS, Selectors
 from shelfstat.sources.stored import KeyedTable
 from shelfstat.streaming.job import StreamJob
 
+_SIGNAL = (
+    StructType()
+    .add("crawl_id", "long")
+    .add("tag", "string")
+    .add("first_empty_start", "integer")
+    .add("end_start", "integer")
+)
+_COUNTED_PAGES = "page_start array<int>, page_seq array<bigint>, is_empty array<boolean>"
+
 
 class HourlyFetchHealth(StreamJob):
     """Keep pages, failures and volume per UTC hour and tag; a late page corrects its own hour."""
@@ -42,23 +58,46 @@ class HourlyFetchHealth(StreamJob):
 class ListingEnds(StreamJob):
     """Signal the listings with two empty pages in a row; a late page revises or withdraws a signal.
 
-    Only the listings that a batch touches are looked at again.
+    A listing's state holds the page that counts at each of its offsets, so a batch reads only the
+    states of its own listings and nothing that was stored before.
     """
 
     schema = schemas.LISTING_PAGES
 
-    def __init__(self, spark: SparkSession, store: str):
+    def __init__(self, spark: SparkSession, store: str, selectors: Selectors = BOOK_SELECTORS):
         super().__init__(spark, store)
-        self.positions = KeyedTable(spark, f"{store}/positions", crawls.POSITION)
+        self.selectors = selectors
         self.signals = KeyedTable(spark, f"{store}/signals", crawls.LISTING)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return crawls.listing_positions(listings.filter_fetched_pages(arrivals))
+        position = crawls.POSITION
+
+        def first_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for pages in batches:
+                yield pages.sort_values("page_seq").drop_duplicates(position)
+
+        def signal(
+            listing: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+        ) -> Iterator[pd.DataFrame]:
+            counted = {page[0]: page for page in zip(*state.get)} if state.exists else {}
+            for pages in batches:
+                for page in zip(pages.page_start, pages.page_seq, pages.is_empty):
+                    counted[page[0]] = min(page, counted.get(page[0], page))
+            ordered = sorted(counted.values())
+            state.update(tuple(map(list, zip(*ordered))))
+            streaks = ((one[0], two[0]) for one, two in pairwise(ordered) if one[2] and two[2])
+            row = (*listing, *next(streaks, (None, None)))
+            yield pd.DataFrame([row], columns=_SIGNAL.names)
+
+        fetched, keep = listings.filter_fetched_pages(arrivals), [*position, "page_seq"]
+        parsed = listings.parse_pages(fetched, keep, self.selectors, ["has_link"])
+        pages = parsed.withColumn("is_empty", listings.has_no_record()).drop("items")
+        # Refetches are dropped before the shuffle, so a hot listing sends few rows per task.
+        listed = pages.mapInPandas(first_pages, pages.schema).groupBy(*crawls.LISTING)
+        return listed.applyInPandasWithState(signal, _SIGNAL, _COUNTED_PAGES, "update", "NoTimeout")
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        self.positions.upsert(batch, version)
-        touched = self.positions.changes(version).select(*crawls.LISTING)
-        self.signals.upsert(crawls.listing_ends(self.positions.read(version, touched)), version)
+        self.signals.upsert(batch, version)
 
     def result(self) -> DataFrame:
         return self.signals.read().where(F.isnotnull("end_start"))

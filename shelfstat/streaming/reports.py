@@ -8,13 +8,14 @@ from shelfstat.functions.books import book_key
 from shelfstat.functions.times import utc_day
 from shelfstat.operators import reports
 from shelfstat.operators.sightings import newest_valid_sightings
-from shelfstat.scaling.joins import narrow_to
 from shelfstat.scaling.ordering import top_rows
-from shelfstat.sources.scratch import checkpoint
+from shelfstat.sources import filesystem
 from shelfstat.sources.stored import KeyedTable, StoredTable
-from shelfstat.sources.tables import read_table
 from shelfstat.streaming.job import StreamJob
 
+# The day number on which the collection's books count as seen: before all others.
+_COLLECTED = -(2**31)
+
 
 class CategoryStats(StreamJob):
     """Keep book counts and rating statistics per category while clean books arrive."""
@@ -82,38 +83,40 @@ class TopPopular(StreamJob):
 class DailyNewBooks(StreamJob):
     """Keep per UTC day a feed's sightings, distinct books, and books new to a stored collection.
 
-    A batch works out how it changes each day's figures from the days on which its own books were
-    seen before. A late sighting thereby moves a new book from a later day to its own.
+    The state counts the deliveries of every sighting and of every book's day, and holds each book's
+    days. The collection enters it once, as a second stream. A batch works out from the state of its
+    own books how it changes each day's figures; a late sighting thereby moves a new book from a
+    later day to its own.
     """
 
     schema = schemas.SIGHTINGS
+    _FACT = ("book_key", "kind", "day", "seq")
     _FIGURES = ("sightings", "distinct_books", "new_books")
 
     def __init__(self, spark: SparkSession, store: str, collection: str):
         super().__init__(spark, store)
         self.collection = collection
-        self.visits = KeyedTable(spark, f"{store}/visits", ["book_key", "fetch_day"])
         self.days = StoredTable(spark, f"{store}/days")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        """The sightings that no earlier batch has delivered.
-
-        On a stream, ``dropDuplicates`` would send all copies of a row to one task; this aggregate
-        merges them before the shuffle.
-        """
-        deliveries = arrivals.where(F.isnotnull("fetched_at")).select(
-            "seq",
-            book_key().alias("book_key"),
-            utc_day("fetched_at").alias("fetch_day"),
-            F.current_timestamp().alias("batch_time"),
+        """Rows whose ``earlier`` adds up, per fact of the batch, to its earlier deliveries."""
+        seen = arrivals.where(F.isnotnull("fetched_at")).select(
+            book_key().alias("book_key"), F.unix_date(utc_day("fetched_at")).alias("seen"), "seq"
+        )
+        facts = seen.union(self._collected(arrivals.isStreaming)).selectExpr(
+            "book_key",
+            "seen",
+            "stack(3, 'sighting', seen, seq, 'day', seen, NULL, 'book') AS (kind, day, seq)",
+        )
+        facts = facts.where((F.col("kind") != "sighting") | (F.col("seen") != _COLLECTED))
+        so_far = facts.groupBy(*self._FACT).agg(
+            F.count("*").alias("earlier"), F.collect_set("seen").alias("days")
         )
-        in_one_batch = (F.min("batch_time") == F.max("batch_time")).alias("is_first")
-        sightings = deliveries.groupBy("seq", "book_key", "fetch_day").agg(in_one_batch)
-        return sightings.where("is_first")
+        own = facts.where("kind != 'book'").select(*self._FACT, F.lit(-1).alias("earlier"))
+        return so_far.unionByName(own, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        self.visits.upsert(batch.groupBy("book_key", "fetch_day").count(), version)
-        figures = self._corrections(version)
+        figures = self._corrections(batch)
         if version:
             figures = figures.unionByName(self.days.read(version - 1))
         sums = [F.sum(name).alias(name) for name in self._FIGURES]
@@ -122,29 +125,29 @@ class DailyNewBooks(StreamJob):
     def result(self) -> DataFrame:
         return self.days.read()
 
-    def _corrections(self, version: int) -> DataFrame:
+    def _collected(self, streaming: bool) -> DataFrame:
+        reader = self.spark.readStream if streaming else self.spark.read
+        # A stream takes a single file only if it is named by a pattern.
+        pattern = filesystem.literal(self.collection.rstrip("/")) + "{}"
+        records = reader.schema(schemas.RAW_BOOKS).parquet(pattern)
+        return records.select(book_key(), F.lit(_COLLECTED), F.lit(None))
+
+    def _corrections(self, batch: DataFrame) -> DataFrame:
         """Per book of the batch and day on which it was ever seen, what it adds to that day."""
-        arrived = self.visits.changes(version)
-        books = checkpoint(arrived.select("book_key").distinct())
-        earlier = self.visits.read(version - 1, books.frame) if version else arrived.limit(0)
-        stored = read_table(self.spark, self.collection, schemas.RAW_BOOKS).select(
-            book_key().alias("book_key"), F.lit(True).alias("collected")
-        )
-        collected = narrow_to(stored, books, ["book_key"]).distinct()
-        day, of_book = F.col("fetch_day"), Window.partitionBy("book_key")
-        is_first_now = day == F.min(day).over(of_book)
-        was_first = day.eqNullSafe(F.min(F.when(~F.col("is_new_day"), day)).over(of_book))
-        moved = is_first_now.cast("int") - was_first.cast("int")
-        sightings, is_new_day = F.zeroifnull(F.sum("count")), F.every(F.isnotnull("count"))
-        return (
-            arrived.unionByName(earlier.drop("count"), allowMissingColumns=True)
-            .groupBy("book_key", "fetch_day")
-            .agg(sightings.alias("sightings"), is_new_day.alias("is_new_day"))
-            .join(collected, "book_key", "left")
-            .select(
-                "fetch_day",
-                "sightings",
-                F.col("is_new_day").cast("int").alias("distinct_books"),
-                F.when(F.isnull("collected"), moved).otherwise(0).alias("new_books"),
+        kind, day, is_new = F.col("kind"), F.col("day"), F.col("earlier") == 0
+        facts = batch.withColumn("day", F.explode(F.coalesce("days", F.array(day))))
+        days = (
+            facts.groupBy(*self._FACT)
+            .agg(F.sum("earlier").alias("earlier"))
+            .groupBy("book_key", "day")
+            .agg(
+                F.count_if(is_new & (kind == "sighting")).alias("sightings"),
+                F.count_if(is_new & (kind == "day")).alias("distinct_books"),
             )
         )
+        of_book = Window.partitionBy("book_key")
+        is_first = day == F.min(day).over(of_book)
+        was_first = day.eqNullSafe(F.min(F.when(F.col("distinct_books") == 0, day)).over(of_book))
+        moved = days.withColumn("new_books", is_first.cast("int") - was_first.cast("int"))
+        fetch_day = F.date_from_unix_date(day).alias("fetch_day")
+        return moved.where(day != _COLLECTED).select(fetch_day, *self._FIGURES)

@@ -5,6 +5,7 @@ import shutil
 import pytest
 from pyspark.errors import PySparkException
 
+from shelfstat.sources import filesystem
 from shelfstat.sources.stored import KeyedTable, StoredTable
 from tests.compare import assert_same_rows
 
@@ -47,4 +48,17 @@ def test_upserts_survive_compaction_and_expiry(spark, tmp_path):
     for path in table.superseded_paths():
         shutil.rmtree(path)
     assert_same_rows(table.read(), expected.items())
-    assert_same_rows(table.read(matching=spark.range(0, 9, 7)), [(0, 0), (7, 5)])
+
+
+def test_updates_list_no_folders_unless_the_note_is_lost(spark, tmp_path, monkeypatch):
+    StoredTable(spark, str(tmp_path)).replace(spark.range(1), version=0)
+    with monkeypatch.context() as patch:
+        patch.delattr(filesystem, "finished_folders")
+        for version in range(1, 5):
+            table = StoredTable(spark, str(tmp_path))
+            table.replace(table.read(version - 1).selectExpr("id + 1 AS id"), table.next_version())
+        assert table.versions() == [3, 4]
+    filesystem.write_note(spark, f"{tmp_path}/_in_use", "00000")
+    assert table.versions() == [3, 4]
+    assert_same_rows(table.read(), [(4,)])
+    assert_same_rows(table.read(version=1), [(1,)])

@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfstat import schemas
+from shelfstat import schemas, settings
 from shelfstat.queries.streams import STREAM_DAILY_NEW_BOOKS_SQL
 from shelfstat.sources.archive import unpacked_exports
 from shelfstat.sources.tables import table_path
@@ -88,11 +88,10 @@ def test_an_empty_inbox_gives_empty_tables_but_never_empties_filled_ones(spark,
     assert job.run(str(inbox)).count() == 1
 
 
-def test_many_batches_give_the_same_result_across_compactions(spark, odd_dir, tmp_path):
+def test_many_batches_give_the_same_result(spark, odd_dir, tmp_path):
     job = DailyNewBooks(spark, str(tmp_path), table_path(odd_dir, "raw_books"))
-    job.visits.compact_after = 2
     days = backfill(job, table_path(odd_dir, "recrawl_books"), batches=6)
-    assert job.visits.superseded_paths()
+    assert job.days.next_version() >= 6
     assert_matches_sql(days, odd_dir, STREAM_DAILY_NEW_BOOKS_SQL)
 
 
@@ -138,3 +137,41 @@ def test_a_late_sighting_moves_a_new_book_to_its_first_day(spark, tmp_path, deli
     assert days(sighting(1, "new", day=5), sighting(2, "old", day=5)) == {5: (2, 2, 1)}
     late = [sighting(1, "new", day=5), sighting(3, "new", day=5), sighting(4, "new", day=2)]
     assert days(*late) == {2: (1, 1, 1), 5: (3, 2, 0)}
+
+
+@pytest.mark.parametrize("kind", [DailyNewBooks, ListingEnds])
+def test_a_small_batch_reads_the_same_whatever_the_history(spark, tmp_path, kind):
+    def arrival(n):
+        page = {"page_seq": n, "crawl_id": n, "page_start": 0, "html": "<p>"}
+        return sighting(n, f"book {n}") | page
+
+    def work_after(history):
+        home, table = tmp_path / str(history), TABLE_OF_SCHEMA[kind.schema]
+        past = list(map(arrival, range(history)))
+        more = [write_table(home / "raw.parquet", "raw_books", past)] * (kind is DailyNewBooks)
+        job = kind(spark, str(home / "store"), *more)
+        write_table(home / "inbox" / "past.parquet", table, past)
+        job.run(str(home / "inbox"))
+        # With all that grows with the history unreadable, any look at it would fail the batch.
+        for file in [home / "raw.parquet", *home.glob("store/signals/*/*.parquet")]:
+            file.write_text("spoiled on purpose")
+        write_table(home / "inbox" / "new.parquet", table, [arrival(0), arrival(-1)])
+        query = job.start(str(home / "inbox"))
+        query.awaitTermination()
+        assert {path.name for path in home.glob("store/*")} <= {"checkpoint", "days", "signals"}
+        [batch] = query.recentProgress
+        return batch.numInputRows, [state.numRowsUpdated for state in batch.stateOperators]
+
+    assert work_after(3) == work_after(300)
+
+
+def test_arriving_csv_files_may_be_large_wide_or_oddly_named(spark, tmp_path):
+    inbox, wide = tmp_path / "in box", "," * 21_000
+    inbox.mkdir()
+    (inbox / "1 [a] 100%.csv").write_text(f"header\n{wide}\nt\n")
+    (inbox / "2.csv").write_text(f"header\n{wide}\n" + 't,"two\nlines"\n' * 5000)
+    job = IngestCsvFiles(spark, str(tmp_path / "store"))
+    limits = {settings.WHOLE_FILE_BYTES: "30000", "spark.sql.files.maxPartitionBytes": "9000"}
+    with settings.defaults(spark, limits):
+        loaded = job.run(str(inbox)).drop("source_file")
+    assert_same_rows(loaded, [(1, 1, 1, 1), (2, 5000, 5000, 1)])
