@@ -9,13 +9,20 @@ from pyspark.sql import functions as F
 
 from shelfstat.functions.books import known_author
 from shelfstat.functions.numbers import YEAR_PATTERN, extract_price
-from shelfstat.functions.text import empty_to_null, letters_and_digits, strip_text
+from shelfstat.functions.text import (
+    PUBLICATION_FIELDS,
+    empty_to_null,
+    letters_and_digits,
+    strip_text,
+)
 from shelfstat.scaling.grouping import group_by_key
 
 URL_PATTERN = r"\A(?:[a-zA-Z]+://)?([^/?#]*)([^?#]*)"
 COUNTRY_MARK_PATTERN = r"\A[\[【（(][^\]】）)]*[\]】）)]"
 # A year with a month, in the styles '2012-8', '2012年8月' and 'May 1, 2012'.
 DATE_PATTERN = rf"\A(?:{YEAR_PATTERN}[-年][0-9]|[A-Z][a-z][a-z] [0-9]+, {YEAR_PATTERN})"
+# What any date holds, however old or oddly written.
+DATED_PATTERN = "[0-9０-９]{4}"
 # Each currency's marks. The first match counts, so '日元' is seen before the plain '元'.
 CURRENCY_PATTERNS = {
     "JPY": "JPY|日元|円",
@@ -26,6 +33,11 @@ CURRENCY_PATTERNS = {
     "GBP": "GBP|£|英镑",
     "CNY": "CNY|RMB|￥|¥|元",
 }
+_NUMBER = "([0-9]+(?:[.,][0-9]+){0,5})"
+_MARK = "(?:{})".format("|".join(CURRENCY_PATTERNS.values()))
+# Where a price has its amount, by preference: before a mark, after one, or anywhere.
+AMOUNT_PATTERNS = (f"{_NUMBER} *{_MARK}", f"{_MARK} *{_NUMBER}", _NUMBER)
+DECIMAL_COMMA_PATTERN = r",[0-9][0-9]?\z"
 
 
 def url_spelling_variants(raw: DataFrame) -> DataFrame:
@@ -56,41 +68,56 @@ def realign_publication_fields(raw: DataFrame) -> DataFrame:
     * 'slash_in_date': the year had landed in the publisher, whose name is lost.
     * 'no_author': the publisher had been taken for the author too.
     """
-    author, publisher = F.col("author"), F.col("publisher")
-    pub_date, price = F.col("pub_date"), F.col("price")
-    split_date = publisher.rlike(rf"\A{YEAR_PATTERN}\z") & pub_date.rlike(r"\A[0-9][0-9]?\z")
-    diagnosis = (
-        F.when(price.rlike(DATE_PATTERN) & ~pub_date.rlike(YEAR_PATTERN), "no_price")
-        .when(split_date, "slash_in_date")
-        .when((author == publisher) & (author != ""), "no_author")
-    )
+    author, publisher, pub_date, price = map(F.col, PUBLICATION_FIELDS)
 
     def corrected(field: Column, **by_shift: Column | None) -> Column:
         for shift, value in by_shift.items():
             field = F.when(F.col("shift") == shift, value).otherwise(field)
         return field
 
-    whole_date = F.concat_ws("/", publisher, pub_date)
+    whole_date = F.concat_ws("/", strip_text(publisher), strip_text(pub_date))
+    displaced = F.when(~strip_text(pub_date).eqNullSafe(strip_text(author)), pub_date)
     fields = {
         "author": corrected(author, no_author=None),
-        "publisher": corrected(publisher, no_price=F.nullif(pub_date, author), slash_in_date=None),
+        "publisher": corrected(publisher, no_price=displaced, slash_in_date=None),
         "pub_date": corrected(pub_date, no_price=price, slash_in_date=whole_date),
         "price": corrected(price, no_price=None),
     }
-    return raw.withColumn("shift", diagnosis).withColumns(fields)
+    return raw.withColumn("shift", _shift()).withColumns(fields)
 
 
 def price_currency_mix(raw: DataFrame) -> DataFrame:
-    """Per tag and currency: the priced records and their mean amount. Unmarked prices have null."""
-    price = F.col("price")
+    """Per tag and currency: the priced records, their mean amount, and the mean cleaning reads.
+
+    The amount is the number next to the currency mark, and may have a decimal comma. Dates that
+    have landed in the price are no prices. Unmarked prices have a null currency.
+    """
+    price, number = F.translate("price", "０１２３４５６７８９", "0123456789"), F.col("number")
     currency = F.coalesce(*(F.when(price.rlike(p), code) for code, p in CURRENCY_PATTERNS.items()))
-    amounts = raw.select("tag", currency.alias("currency"), extract_price(price).alias("amount"))
-    mix = amounts.groupBy("tag", "currency").agg(
-        F.count("amount").alias("records"), F.avg("amount").alias("avg_amount")
+    found = F.coalesce(*(empty_to_null(F.regexp_extract(price, p, 1)) for p in AMOUNT_PATTERNS))
+    is_date = strip_text("price").rlike(DATE_PATTERN) | _shift().eqNullSafe("no_price")
+    priced = raw.where(~is_date).withColumns({"currency": currency, "number": found})
+    with_point = F.when(number.rlike(DECIMAL_COMMA_PATTERN), F.translate(number, ",.", "."))
+    amount = with_point.otherwise(F.translate(number, ",", "")).try_cast("double")
+    mix = priced.groupBy("tag", "currency").agg(
+        F.count(amount).alias("records"),
+        F.avg(amount).alias("avg_amount"),
+        F.avg(F.when(amount.isNotNull(), extract_price("price"))).alias("avg_cleaned_amount"),
     )
     return mix.where(F.col("records") > 0)
 
 
+def _shift() -> Column:
+    author, publisher, pub_date, price = map(strip_text, PUBLICATION_FIELDS)
+    bare_year, dated = rf"\A{YEAR_PATTERN}\z", pub_date.rlike(DATED_PATTERN)
+    price_is_date = price.rlike(DATE_PATTERN) | price.rlike(bare_year) & (pub_date != "")
+    return (
+        F.when(publisher.rlike(bare_year) & pub_date.rlike(r"\A[0-9][0-9]?\z"), "slash_in_date")
+        .when(price_is_date & ~dated, "no_price")
+        .when((author == publisher) & (author != "") & dated, "no_author")
+    )
+
+
 def _spelling_variants(df: DataFrame, spelling: Column, canonical: Column) -> DataFrame:
     """``canonical, spellings, records, usual_spelling`` for values with more than one spelling."""
     tally = df.groupBy(spelling.alias("spelling")).count()

@@ -48,20 +48,26 @@ def realign_publication_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return distortions.realign_publication_fields(load_table(spark, data_dir, "raw_books"))
 
 
-REALIGN_PUBLICATION_FIELDS_SQL = rf"""
+_SHIFTED = rf"""(
+    SELECT *, {sql.strip("author")} AS a, {sql.strip("publisher")} AS p,
+           {sql.strip("pub_date")} AS d, {sql.strip("price")} AS c,
+           regexp_matches(d, '{distortions.DATED_PATTERN}') AS dated,
+           regexp_matches(c, '{distortions.DATE_PATTERN}') AS price_has_month,
+           CASE WHEN regexp_full_match(p, '{YEAR_PATTERN}') AND regexp_full_match(d, '\d\d?')
+                THEN 'slash_in_date'
+                WHEN (price_has_month OR regexp_full_match(c, '{YEAR_PATTERN}') AND d <> '')
+                     AND NOT dated THEN 'no_price'
+                WHEN nullif(a, '') = p AND dated THEN 'no_author' END AS shift
+    FROM raw_books)"""
+REALIGN_PUBLICATION_FIELDS_SQL = f"""
     SELECT seq, tag, title, f[1] AS author, f[2] AS publisher, f[3] AS pub_date, f[4] AS price,
-           rating, rating_people, url, f[5] AS shift
-    FROM (SELECT *, CASE
-              WHEN regexp_matches(price, '{distortions.DATE_PATTERN}')
-                   AND NOT regexp_matches(pub_date, '{YEAR_PATTERN}')
-              THEN [author, nullif(pub_date, author), price, NULL, 'no_price']
-              WHEN regexp_full_match(publisher, '{YEAR_PATTERN}')
-                   AND regexp_full_match(pub_date, '\d\d?')
-              THEN [author, NULL, publisher || '/' || pub_date, price, 'slash_in_date']
-              WHEN nullif(author, '') = publisher
-              THEN [NULL, publisher, pub_date, price, 'no_author']
-              ELSE [author, publisher, pub_date, price, NULL] END AS f
-          FROM raw_books)"""
+           rating, rating_people, url, shift
+    FROM (SELECT *, CASE shift
+              WHEN 'no_price' THEN [author, if(d = a, NULL, pub_date), price, NULL]
+              WHEN 'slash_in_date' THEN [author, NULL, p || '/' || d, price]
+              WHEN 'no_author' THEN [NULL, publisher, pub_date, price]
+              ELSE [author, publisher, pub_date, price] END AS f
+          FROM {_SHIFTED})"""
 
 
 def price_currency_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +79,15 @@ _CURRENCIES = " ".join(
     f"WHEN regexp_matches(price, '{marks}') THEN '{code}'"
     for code, marks in distortions.CURRENCY_PATTERNS.items()
 )
+_NUMBERS = ", ".join(
+    f"nullif(regexp_extract(digits, '{pattern}', 1), '')" for pattern in distortions.AMOUNT_PATTERNS
+)
 PRICE_CURRENCY_MIX_SQL = f"""
-    SELECT tag, CASE {_CURRENCIES} END AS currency, count(*) AS records, avg(amount) AS avg_amount
-    FROM (SELECT *, {sql.PRICE} AS amount FROM raw_books) WHERE amount NOTNULL GROUP BY ALL"""
+    SELECT tag, CASE {_CURRENCIES} END AS currency, count(*) AS records, avg(amount) AS avg_amount,
+           avg({sql.PRICE}) AS avg_cleaned_amount
+    FROM (SELECT *, translate(price, '０１２３４５６７８９', '0123456789') AS digits,
+                 coalesce({_NUMBERS}) AS n,
+                 try_cast(if(regexp_matches(n, '{distortions.DECIMAL_COMMA_PATTERN}'),
+                             translate(n, ',.', '.'), replace(n, ',', '')) AS DOUBLE) AS amount
+          FROM {_SHIFTED} WHERE NOT price_has_month AND shift IS DISTINCT FROM 'no_price')
+    WHERE amount NOTNULL GROUP BY ALL"""

@@ -27,6 +27,9 @@ def test_realigning_undoes_the_split_of_short_lines(spark):
     cases = {
         "甲 / 社 / 2012-8 / 20元": ("甲", "社", "2012-8", "20元", None),
         "甲 / 社 / 2012年8月": ("甲", "社", "2012年8月", None, "no_price"),
+        "甲 / 社 / 2022": ("甲", "社", "2022", None, "no_price"),
+        "甲 / 译 / 社 / 2019": ("甲", "社", "2019", None, "no_price"),
+        "甲 / 社 / 1899 / 2000": ("甲", "社", "1899", "2000", None),
         "甲 / May 1, 2012": ("甲", None, "May 1, 2012", None, "no_price"),
         "甲 / 社 / 2012/8 / 20元": ("甲", None, "2012/8", "20元", "slash_in_date"),
         "社 / 2001 / 9元": (None, "社", "2001", "9元", "no_author"),
@@ -42,5 +45,13 @@ def test_realigning_undoes_the_split_of_short_lines(spark):
 def test_the_most_specific_currency_mark_counts(spark):
     prices = ["39.50元", "￥10.50", "1,200日元", "NT$ 300", "$8", "12", "免费", None]
     expected = [("CNY", 2, 25.0), ("JPY", 1, 1200.0), ("TWD", 1, 300.0), ("USD", 1, 8.0)]
-    found = distortions.price_currency_mix(records(spark, "price", prices)).drop("tag")
-    assert_same_rows(found, [*expected, (None, 1, 12.0)])
+    found = distortions.price_currency_mix(records(spark, "price", prices))
+    assert_same_rows(found.drop("tag", "avg_cleaned_amount"), [*expected, (None, 1, 12.0)])
+
+
+def test_the_amount_stands_next_to_the_mark_and_a_date_is_no_price(spark):
+    prices = ["23,00 €", "全3册 86.00元", "2 vols. £1.234,5", "2012-8", " 2012年8月"]
+    shifted_year = spark.createDataFrame([{"pub_date": "社", "price": "2022"}], schemas.RAW_BOOKS)
+    found = distortions.price_currency_mix(records(spark, "price", prices).union(shifted_year))
+    expected = [("EUR", 1, 23.0, 2300.0), ("CNY", 1, 86.0, 3.0), ("GBP", 1, 1234.5, 2.0)]
+    assert_same_rows(found.drop("tag"), expected)
