@@ -12,6 +12,8 @@ cannot lose a best match:
 * Only small buckets are compared within. A crowded one that is still searched is split by a further
   shared gram, and the step repeats. What stays crowded after a few splits is compared in full,
   spread over many tasks.
+* A long shape in crowded buckets searches by its signatures instead, if those are counted to lead
+  to fewer partners; see :mod:`shelfstat.operators.title_signatures`.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,17 +22,17 @@ from pyspark.sql import functions as F
 from shelfstat import settings
 from shelfstat.functions.text import title_grams
 from shelfstat.operators.reports import filter_known_authors
+from shelfstat.operators.title_signatures import least_overlap, parts_for, signatures
 from shelfstat.scaling.hot_keys import HotKeys
 from shelfstat.scaling.joins import attach, salted_join
 from shelfstat.sources.scratch import Measured, checkpoint
 
 _MOST_SHARED_GRAMS = 4
-# Splitting multiplies a shape's rows by its length, so longer shapes are searched unsplit.
+# Splitting multiplies a shape's rows by its length, so longer shapes are not split.
 _LONGEST_SPLIT = 32
 _MASK = ("bits_0", "bits_1", "bits_2", "bits_3")
 _BUCKET = ("is_long", "bucket")
 _ENTRY = (*_BUCKET, "shape", "size", "rest", "mask", "floor", "tie_break")
-_SLACK = 1e-9
 
 
 def closest_similar_title(
@@ -117,8 +119,16 @@ class _ShapeSearch:
             entries = checkpoint(entries).frame
             best = self._improve(best, self._promising_pairs(entries, crowded))
             can_split = crowded & ~F.col("is_long") & F.lit(depth < _MOST_SHARED_GRAMS)
-            searched = checkpoint(self._still_searched(entries, best), split=F.count_if(can_split))
-            best = self._improve(best, self._pairs(searched.frame.where(~can_split)))
+            long = crowded & F.col("is_long")
+            searched = checkpoint(
+                self._still_searched(entries, best),
+                split=F.count_if(can_split),
+                long=F.count_if(long),
+            )
+            compared = searched.frame.where(~can_split & ~long).select(*_ENTRY, "searchers")
+            if searched.metrics["long"]:
+                compared = compared.unionByName(self._cheaper_buckets(searched.frame.where(long)))
+            best = self._improve(best, self._pairs(compared))
             if not searched.metrics["split"]:
                 break
             entries = self._split(searched.frame.where(can_split))
@@ -142,6 +152,45 @@ class _ShapeSearch:
         )
         return self._add_gram(roots.withColumn("is_long", F.explode(F.array_compact(classes))))
 
+    def _cheaper_buckets(self, entries: DataFrame) -> DataFrame:
+        """Entries in which each shape searches either its buckets so far or its signatures."""
+        size, floor = F.col("size"), F.col("floor")
+        per_shape = entries.groupBy("shape").agg(
+            F.max(floor).alias("floor"), F.sum(F.when(floor > 0, F.col("members"))).alias("cost")
+        )
+        shapes = attach(per_shape, self.shapes.select("shape", "grams", "size", "mask"), ["shape"])
+        tasks = settings.shuffle_partitions(entries.sparkSession)
+        parts = F.when(floor > 0, parts_for(size, self.threshold))
+        shapes = checkpoint(shapes.repartition(tasks, "shape"), parts=F.collect_set(parts))
+
+        probing = signatures(shapes.frame.where(parts > 0), parts, least_overlap(size, floor))
+        used = F.explode(F.lit(shapes.metrics["parts"]).cast("array<int>"))
+        overlap = F.greatest(least_overlap(size, self.threshold), 2 * F.col("used") + 1)
+        # A title that searches with so few classes is too short to match this one.
+        in_reach = (4 * F.col("used") + 1) / self.threshold >= size * self.threshold
+        offered = shapes.frame.withColumn("used", used).where(in_reach)
+        listed = signatures(offered, F.col("used"), overlap).drop("used", "floor")
+        signed = checkpoint(probing.unionByName(listed, allowMissingColumns=True)).frame
+
+        counts = signed.groupBy("signature").agg(
+            F.count(floor).alias("searchers"), F.count_if(floor.isNull()).alias("listed")
+        )
+        met = attach(signed, counts.where("searchers > 0 AND listed > 0"), ["signature"], "inner")
+        costs = met.where(floor > 0).groupBy("shape").agg(F.sum("listed").alias("partners"))
+        priced = attach(shapes.frame.where(parts > 0), costs, ["shape"])
+        moving = priced.where(F.zeroifnull("partners") < F.col("cost"))
+        moved = checkpoint(moving.select("shape", F.lit(True).alias("moved")))
+
+        as_entry = {"is_long": F.lit(True), "bucket": F.array("signature", "signature")}
+        as_entry |= {"rest": size, "tie_break": F.lit(None).cast("string")}
+        by_signature = attach(met, moved, ["shape"]).where("floor IS NULL OR moved")
+        staying = F.when(F.isnull("moved"), floor)
+        return (
+            by_signature.withColumns(as_entry)
+            .unionByName(attach(entries, moved, ["shape"]).withColumn("floor", staying), True)
+            .select(*_ENTRY, "searchers")
+        )
+
     def _split(self, entries: DataFrame) -> DataFrame:
         with_grams = attach(entries, self.shapes.select("shape", "grams"), ["shape"])
         return checkpoint(self._add_gram(with_grams)).frame
@@ -149,7 +198,7 @@ class _ShapeSearch:
     @staticmethod
     def _add_gram(entries: DataFrame) -> DataFrame:
         """Extend each bucket by every later gram that leaves enough grams to reach any floor."""
-        needed = F.ceil(F.col("size") * F.col("least_floor") - _SLACK).cast("int")
+        needed = least_overlap(F.col("size"), F.col("least_floor"))
         choices = F.least("rest", F.size("bucket") + F.col("rest") - needed + 1)
         later = F.slice("grams", F.size("grams") - F.col("rest") + 1, F.greatest(choices, F.lit(0)))
         extended = {

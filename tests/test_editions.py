@@ -1,13 +1,16 @@
 """Edition groups and similar titles, against exhaustive searches."""
 
 import random
+import string
 
 import pytest
 
 from shelfstat import schemas
+from shelfstat.operators import similar_titles
 from shelfstat.operators.editions import group_book_editions
 from shelfstat.operators.similar_titles import closest_similar_title
 from shelfstat.queries import audits
+from shelfstat.scaling.joins import salted_join
 from tests import brute_force
 from tests.compare import assert_same_rows
 from tests.odd_data import read_rows
@@ -67,3 +70,22 @@ def test_closest_titles_of_a_prolific_author(spark, threshold, bucket_size):
     books = spark.createDataFrame([("甲", title) for title in titles], "author string, title string")
     found = closest_similar_title(books, threshold, bucket_size)
     assert_same_rows(found, closest_titles(titles, threshold))
+
+
+def test_long_unrelated_titles_are_seldom_paired_and_no_match_is_missed(spark, monkeypatch):
+    rng, joined = random.Random(1), []
+
+    def words(count):
+        return " ".join("".join(rng.choices(string.ascii_lowercase, k=5)) for _ in range(count))
+
+    def counted_join(*args):
+        pairs = salted_join(*args)
+        joined.append(pairs.count())
+        return pairs
+
+    titles = [words(9) for _ in range(1000)] + [words(rng.randint(4, 30)) for _ in range(30)]
+    titles += [title[rng.randrange(30) :] + words(rng.randrange(9)) for title in titles[-130:]]
+    books = spark.createDataFrame([("甲", title) for title in titles], "author string, title string")
+    monkeypatch.setattr(similar_titles, "salted_join", counted_join)
+    assert_same_rows(closest_similar_title(books, bucket_size=4), closest_titles(titles, 0.5))
+    assert sum(joined) < 0.4 * len(titles) ** 2
