@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from shelfstat import schemas
+from shelfstat.models.rating import TOLERANCE
 from shelfstat.operators.cleaning import CleaningRules
 from shelfstat.operators.crawls import CrawlRules
 from shelfstat.operators.listings import Selectors
@@ -35,11 +36,15 @@ from shelfstat.streaming.reports import CategoryStats, DailyNewBooks, TopPopular
 
 @dataclass(frozen=True)
 class Command:
-    """A job, the names of its positional arguments and options, and its settings classes."""
+    """A job, the names of its positional arguments and options, and its settings classes.
+
+    ``show`` is the number of result rows printed by default; 0 if the job prints its own report.
+    """
 
     job: Callable[..., JobResult | StreamJob]
     arguments: Sequence[str]
     options: Sequence[str | type] = ()
+    show: int = 20
 
     def values(self, args: argparse.Namespace) -> dict[str, Any]:
         """The job's arguments by name, from a parsed command line."""
@@ -62,49 +67,57 @@ def run_query(spark: SparkSession, query: str, data_dir: str) -> JobResult:
     return JobResult(all_queries()[query](spark, data_dir))
 
 
-_STREAMING = ("files_per_batch", "interval")
+_STREAMING = ("files_per_batch", "bytes_per_batch", "interval")
 STREAM_SOURCE = ("inbox", *_STREAMING)
+_CRAWLED = ("crawl_list", "pages", "output")
 
 COMMANDS = {
-    "report": Command(full_report.catalog_report, ["pages", "output"], ["stage", CleaningRules]),
+    "report": Command(
+        full_report.catalog_report, ["pages", "output"], ["stage", CleaningRules, Selectors], show=0
+    ),
     "collect": Command(
         collection.collect_raw_books, ["pages", "output"], ["single_file", Selectors]
     ),
-    "collect-crawls": Command(
-        collection.collect_with_stop_rules, ["crawl_list", "pages", "output"], [CrawlRules]
+    "collect-crawls": Command(collection.collect_crawl_files, _CRAWLED, [CrawlRules, Selectors]),
+    "clean-crawls": Command(
+        collection.crawls_to_clean_csv, _CRAWLED, [CrawlRules, Selectors, CleaningRules]
     ),
-    "refetch": Command(collection.plan_refetch, ["crawl_list", "pages", "output"], [CrawlRules]),
+    "refetch": Command(collection.plan_refetch, _CRAWLED, [CrawlRules, Selectors]),
     "clean-csv": Command(
         cleaning.clean_raw_csv, ["exports", "output"], ["single_file", "multi_line", CleaningRules]
     ),
     "clean": Command(cleaning.clean_table, ["raw", "output"], [CleaningRules]),
+    "works": Command(cleaning.build_work_catalog, ["raw", "output"], [CleaningRules]),
     "rejects": Command(cleaning.quarantine_rejects, ["raw", "output"], [CleaningRules]),
     "export": Command(collection.export_raw_csv, ["raw", "output"], ["single_file"]),
     "publish": Command(
         cleaning.publish_clean_catalog, ["exports", "output"], ["multi_line", CleaningRules]
     ),
-    "analyze": Command(analysis.analyze_books_csv, ["exports", "output"], ["multi_line"]),
+    "analyze": Command(analysis.analyze_books_csv, ["exports", "output"], ["multi_line"], show=0),
+    "print": Command(analysis.print_analysis_report, ["catalog"], show=0),
     "charts": Command(analysis.build_chart_tables, ["exports", "output"], ["multi_line"]),
     "append": Command(incremental.append_new_records, ["batch", "store"]),
     "load": Command(incremental.load_live_catalog, ["raw", "store"], [CleaningRules]),
     "upsert": Command(incremental.upsert_latest_ratings, ["batch", "store"], [CleaningRules]),
     "start-report": Command(incremental.start_catalog_report, ["raw", "store"], [CleaningRules]),
-    "refresh": Command(incremental.refresh_catalog_report, ["pages", "store"], [CleaningRules]),
+    "refresh": Command(
+        incremental.refresh_catalog_report, ["pages", "store"], [CleaningRules, Selectors]
+    ),
     "history": Command(incremental.store_rating_history, ["feed", "output"]),
     "summarize": Command(summaries.summarize_delivery, ["records", "store", "name"]),
     "distinct": Command(summaries.estimate_distinct, ["store"]),
     "key-filter": Command(summaries.store_key_filter, ["records", "output"]),
     "screen": Command(summaries.screen_batch, ["batch", "key_filter"]),
-    "predict-rating": Command(learning.predict_rating, ["catalog", "output"]),
+    "predict-rating": Command(learning.predict_rating, ["catalog", "output"], ["tolerance"]),
     "predict-category": Command(learning.predict_category, ["catalog", "output"]),
     "segment": Command(learning.segment_books, ["catalog", "output"]),
-    "stream-collect": Command(CollectPages, ["inbox", "store"], _STREAMING),
+    "stream-collect": Command(CollectPages, ["inbox", "store"], [*_STREAMING, Selectors]),
     "stream-csv": Command(IngestCsvFiles, ["inbox", "store"], _STREAMING),
     "stream-clean": Command(CleanBooks, ["inbox", "store"], [*_STREAMING, CleaningRules]),
     "stream-categories": Command(CategoryStats, ["inbox", "store"], _STREAMING),
     "stream-top": Command(TopPopular, ["inbox", "store"], _STREAMING),
     "stream-health": Command(HourlyFetchHealth, ["inbox", "store"], _STREAMING),
-    "stream-ends": Command(ListingEnds, ["inbox", "store"], _STREAMING),
+    "stream-ends": Command(ListingEnds, ["inbox", "store"], [*_STREAMING, Selectors]),
     "stream-new-books": Command(DailyNewBooks, ["inbox", "store", "collection"], _STREAMING),
     "sql": Command(run_sql, ["catalog", "statement"]),
     "query": Command(run_query, ["query", "data_dir"]),
@@ -118,9 +131,14 @@ _OPTIONS: dict[str, tuple[str, dict[str, Any]]] = {
         {"action": "store_false", "help": "no cell holds a line break, so files may be split"},
     ),
     "files_per_batch": ("--files-per-batch", {"type": int, "help": "default: all that are new"}),
+    "bytes_per_batch": ("--bytes-per-batch", {"type": int, "help": "instead of a file count"}),
+    "tolerance": (
+        "--tolerance",
+        {"type": float, "default": TOLERANCE, "help": "of the fit, in standard deviations"},
+    ),
     "interval": ("--interval", {"help": "keep watching this often, e.g. '1 minute'"}),
 }
-_SETTINGS_PARAMETERS = {CleaningRules: "rules", CrawlRules: "rules", Selectors: "selectors"}
+_SETTINGS_PARAMETERS = {CleaningRules: "rules", CrawlRules: "stop_rules", Selectors: "selectors"}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -153,7 +171,6 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
-    shared.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
     shared.add_argument("--save", metavar="PATH", help="store the whole result as Parquet")
     shared.add_argument("--log-level", default="ERROR", help="of Spark's own log")
 
@@ -164,6 +181,7 @@ def build_parser() -> argparse.ArgumentParser:
         subparser = subparsers.add_parser(
             name, parents=[shared], help=text.partition("\n")[0], description=text
         )
+        subparser.add_argument("--show", type=int, default=command.show, help="rows to print")
         for argument in command.arguments:
             choices = list(all_queries()) if argument == "query" else None
             hint = choices and f"one of: {', '.join(choices)}"

@@ -17,7 +17,8 @@ _FULL_WIDTH_DIGITS = "０１２３４５６７８９"
 _INTEGER_LIMITS = {"int": 2.0**31, "bigint": 2.0**63}
 _EXACT_TYPE = "decimal(26,16)"
 _EXACT_SUM_TYPE = "decimal(36,16)"
-_EXACT_LIMIT = 1e6
+# From here on a double is a whole number, with no decimal places to keep.
+_WHOLE_FROM = 2.0**53
 
 
 def coerce_number(col: Column | str) -> Column:
@@ -81,15 +82,48 @@ def merge_exact_sums(col: Column | str) -> Column:
     return F.sum(col).cast(_EXACT_SUM_TYPE)
 
 
-def exact_mean(col: Column | str, places: int | None = None) -> Column:
+def wide_sum(col: Column | str) -> Column:
+    """Aggregate: the sum of whole numbers as a decimal, which bigints cannot overflow."""
+    return F.sum(as_column(col).cast("decimal(38,0)"))
+
+
+def exact_mean(
+    col: Column | str, places: int | None = None, weight: Column | None = None
+) -> Column:
     """Aggregate: the mean in decimal arithmetic, rounded half up if ``places`` is given.
 
-    A group with values too large for decimals, as unvalidated files may hold, is averaged as
-    doubles instead.
+    Each value counts ``weight`` times. Whole and fractional parts are summed apart, so that neither
+    loses digits to the other. Only what is too large to have a fraction is added as a double.
     """
-    total, count = exact_sum(col), F.count(col)
+    value, times = as_column(col), F.lit(1) if weight is None else weight
+    has_places, exact_times = F.abs(value) < _WHOLE_FROM, times.cast("decimal(18,0)")
+    whole = F.when(has_places, value.cast("bigint").cast("decimal(16,0)"))
+    fraction = (F.when(has_places, value.cast("decimal(32,16)")) - whole).cast("decimal(17,16)")
+    wholes, fractions = (F.zeroifnull(F.sum(part * exact_times)) for part in (whole, fraction))
+    count = F.sum(F.when(value.isNotNull(), times))
+
+    # All but the last unit of the mean is split off, so the rest is small and keeps its sign.
+    units = F.call_function("div", wholes, count)
+    units = units - F.signum(units).cast("bigint")
+    rest = (wholes - units.cast("decimal(17,0)") * count).cast(_EXACT_SUM_TYPE)
+    rest = rest + fractions.cast(_EXACT_SUM_TYPE)
     if places is None:
-        exact, inexact = F.try_divide(total, count).cast("double"), F.avg(col)
+        mean = units + F.try_divide(rest, count).cast("decimal(17,16)")
     else:
-        exact, inexact = rounded_ratio(total, count, places), round_half_up(F.avg(col), places)
-    return F.when(F.max(F.abs(col)) < _EXACT_LIMIT, exact).otherwise(inexact)
+        mean = units + rounded_ratio(rest, count, places).cast("decimal(17,16)")
+    large = F.sum(F.when(~has_places, value / _WHOLE_FROM * times)) / count * _WHOLE_FROM
+    mean = mean.cast("double") + F.coalesce(large, F.lit(0.0))
+    return mean if places is None else round_half_up(mean, places)
+
+
+def plain_decimal(col: Column | str) -> Column:
+    """A double as text without an exponent and with at least one place: 9.0, 0.00025."""
+    text = as_column(col).cast("string")
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.substring_index(text, "E", 1), r"[-.]|0$", "")
+    point = F.substring_index(text, "E", -1).cast("int") + 1
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
+    padded = F.rpad(digits, F.greatest(point + 1, F.length(digits)), "0")
+    large = F.concat(F.left(padded, point), F.lit("."), F.substr(padded, point + 1))
+    spelled_out = F.concat(sign, F.when(point > 0, large).otherwise(small))
+    return F.when(text.contains("E"), spelled_out).otherwise(text)

@@ -6,15 +6,20 @@ from pyspark.sql import functions as F
 from shelfstat.models.effects import EffectsModel, catalog_factors, fit_effects
 from shelfstat.models.holdout import is_held_out
 
+TOLERANCE = 0.05
 
-def fit_rating_model(books: DataFrame, penalty: float = 3, tolerance: float = 0.1) -> EffectsModel:
+
+def fit_rating_model(
+    books: DataFrame, penalty: float = 3, tolerance: float = TOLERANCE
+) -> EffectsModel:
     """Learn additive effects from the books that are not held out.
 
-    The loose default ``tolerance`` ends after a few steps; more hardly change the held-out error.
+    Fitting ends when no effect would move by ``tolerance`` times the ratings' standard deviation.
     """
     factors = _factors()
     training = books.where(~is_held_out()).withColumns(factors)
-    return fit_effects(training, list(factors), "rating", penalty, tolerance)
+    spread = training.agg(F.stddev_pop("rating")).first()[0] or 1.0
+    return fit_effects(training, list(factors), "rating", penalty, tolerance * spread)
 
 
 def predict_ratings(books: DataFrame, model: EffectsModel) -> DataFrame:

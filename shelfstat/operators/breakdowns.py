@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from shelfstat.functions.books import rating_band
 from shelfstat.functions.numbers import round_half_up
+from shelfstat.functions.numbers import wide_sum
 from shelfstat.operators.reports import FIRST_YEAR, LAST_YEAR, filter_known_authors
 
 
 def author_scorecard(books: DataFrame) -> DataFrame:
-    """Per known author: output, reach, plain and vote-weighted rating, and most-voted title."""
+    """Per known author: output, reach, plain and vote-weighted rating, and most-voted title.
+
+    A sum of votes that is too large for a bigint is null.
+    """
     votes = F.col("rating_people")
     return (
         filter_known_authors(books)
@@ -17,9 +21,9 @@ def author_scorecard(books: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("book_count"),
             F.count_distinct("tag").alias("categories"),
-            F.sum(votes).alias("votes"),
+            F.try_sum(votes).alias("votes"),
             F.avg("rating").alias("avg_rating"),
-            F.try_divide(F.sum(F.col("rating") * votes), F.sum(votes)).alias("weighted_rating"),
+            F.try_divide(F.sum(F.col("rating") * votes), wide_sum(votes)).alias("weighted_rating"),
             F.min("pub_year").alias("first_year"),
             F.max("pub_year").alias("last_year"),
             F.min_by("title", F.struct(-votes, "seq")).alias("top_title"),
@@ -62,7 +66,8 @@ def category_year_band_cube(books: DataFrame) -> DataFrame:
     """Counts, votes and mean rating for every subset of tag, year and rating band.
 
     ``rolled_up`` adds 4, 2 and 1 for the tag, year and band that a subtotal spans. The cube is
-    taken of the finest cells, so the books themselves are not multiplied by eight.
+    taken of the finest cells, so the books themselves are not multiplied by eight. A sum of votes
+    that is too large for a bigint is null.
     """
     dimensions = ["tag", "pub_year", "rating_range"]
     cells = (
@@ -70,14 +75,14 @@ def category_year_band_cube(books: DataFrame) -> DataFrame:
         .groupBy(*dimensions)
         .agg(
             F.count("*").alias("books"),
-            F.sum("rating_people").alias("vote_sum"),
+            wide_sum("rating_people").alias("vote_sum"),
             F.sum("rating").alias("rating_sum"),
         )
     )
     cube = cells.cube(*dimensions).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         F.sum("books").alias("cnt"),
-        F.sum("vote_sum").alias("votes"),
+        F.sum("vote_sum").try_cast("bigint").alias("votes"),
         (F.sum("rating_sum") / F.sum("books")).alias("avg_rating"),
     )
     return cube.select("rolled_up", *dimensions, "cnt", "votes", "avg_rating")

@@ -15,17 +15,20 @@ from shelfstat.operators.reports import (
     FIRST_YEAR,
     LAST_YEAR,
     category_counts,
+    count_books,
     filter_year_range,
+    rating_tally,
     tags_by,
     top_popular,
 )
 from shelfstat.scaling.ordering import with_place
 
 
-def category_mean_rating(books: DataFrame) -> DataFrame:
+def category_mean_rating(books: DataFrame, weight: Column | None = None) -> DataFrame:
     """The unrounded mean rating of each non-null tag, best first."""
     tagged = books.where(F.isnotnull("tag")).groupBy("tag")
-    return tagged.agg(exact_mean("rating").alias("avg_rating")).orderBy(tags_by("avg_rating"))
+    means = tagged.agg(exact_mean("rating", weight=weight).alias("avg_rating"))
+    return means.orderBy(tags_by("avg_rating"))
 
 
 def overall_mean_rating(books: DataFrame) -> DataFrame:
@@ -33,15 +36,18 @@ def overall_mean_rating(books: DataFrame) -> DataFrame:
     return books.agg(F.avg("rating").alias("avg_rating"))
 
 
-def rating_histogram(books: DataFrame, col: str = "rating", bins: int = 30) -> DataFrame:
+def rating_histogram(
+    books: DataFrame, col: str = "rating", bins: int = 30, weight: Column | None = None
+) -> DataFrame:
     """Equally wide bins over the observed range, empty ones included, with the overall mean.
 
     Bins are half-open except the last, and a constant column is widened by 0.5 each way. Values
     are compared with the very edges that are reported; ``width_bucket`` divides instead, and puts
     many one-decimal ratings on the wrong side of an edge.
     """
-    values = books.select(F.col(col).cast("double").alias("value")).where(F.isnotnull("value"))
-    lowest, highest, mean = values.agg(F.min("value"), F.max("value"), F.avg("value")).first()
+    values = books.withColumn("value", F.col(col).cast("double")).where(F.isnotnull("value"))
+    summary = values.agg(F.min("value"), F.max("value"), exact_mean("value", weight=weight))
+    lowest, highest, mean = summary.first()
     edges = _bin_edges(lowest or 0.0, highest or 0.0, bins)
 
     def bin_among(first: int, last: int) -> Column:
@@ -51,7 +57,8 @@ def rating_histogram(books: DataFrame, col: str = "rating", bins: int = 30) -> D
         below = F.col("value") < edges[middle]
         return F.when(below, bin_among(first, middle - 1)).otherwise(bin_among(middle, last))
 
-    counts = values.groupBy(bin_among(0, bins - 1).alias("bin_no")).count()
+    binned = values.groupBy(bin_among(0, bins - 1).alias("bin_no"))
+    counts = binned.agg(count_books(weight).alias("count"))
     numbers = books.sparkSession.range(0, 0 if mean is None else bins, numPartitions=1)
     edge = F.lit(edges)
     return (
@@ -85,9 +92,10 @@ def percent_of_total(counts: DataFrame, col: str = "cnt") -> DataFrame:
     )
 
 
-def rating_band_share(books: DataFrame) -> DataFrame:
+def rating_band_share(books: DataFrame, weight: Column | None = None) -> DataFrame:
     """Count and percentage of the banded books in each of the five bands, lowest band first."""
-    counts = books.groupBy(cut("rating").alias("rating_range")).agg(F.count("*").alias("cnt"))
+    bands = books.groupBy(cut("rating").alias("rating_range"))
+    counts = bands.agg(count_books(weight).alias("cnt"))
     return percent_of_total(complete_bands(counts)).orderBy("band_no")
 
 
@@ -104,15 +112,22 @@ def top_popular_titles(books: DataFrame, n: int = 15) -> DataFrame:
     return top_popular(voted, n).select("place", "title", "rating_people")
 
 
-def chart_tables(books: DataFrame) -> dict[str, DataFrame]:
-    """The six chart tables by name, each with its rows numbered in ``place``."""
-    tagged = books.where(F.isnotnull("tag"))
+def chart_tables(books: DataFrame, tally: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The six chart tables by name, each with its rows numbered in ``place``.
+
+    Pass the books' saved :func:`rating_tally` to have five of them share its scan.
+    """
+    tally, weight = tally or rating_tally(books), F.col("books")
+    counts = category_counts(tally.where(F.isnotnull("tag")), weight)
+    means = category_mean_rating(tally, weight)
+    mean = exact_mean("rating", weight=weight).alias("avg_rating")
+    trend = filter_year_range(tally).groupBy("pub_year").agg(F.sum("titled").alias("cnt"), mean)
     return {
-        "category_counts": with_place(category_counts(tagged), tags_by("book_count")),
-        "category_mean_rating": with_place(category_mean_rating(books), tags_by("avg_rating")),
-        "rating_histogram": with_place(rating_histogram(books), ["bin_no"]),
-        "rating_band_share": with_place(rating_band_share(books), ["band_no"]),
-        "year_trend": with_place(year_trend(books), ["pub_year"]),
+        "category_counts": with_place(counts, tags_by("book_count")),
+        "category_mean_rating": with_place(means, tags_by("avg_rating")),
+        "rating_histogram": with_place(rating_histogram(tally, weight=weight), ["bin_no"]),
+        "rating_band_share": with_place(rating_band_share(tally, weight), ["band_no"]),
+        "year_trend": with_place(trend, ["pub_year"]),
         "top_popular_titles": top_popular_titles(books),
     }
 

@@ -7,13 +7,13 @@ copy is valid. ``seq`` gives the order of the records and may be of any sortable
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfstat.functions.numbers import coerce_count, coerce_number, extract_price, extract_year
 from shelfstat.functions.text import strip_text
 from shelfstat.operators.dedup import with_book_key
-from shelfstat.scaling.grouping import first_per_key
+from shelfstat.scaling.grouping import first_per_key, required
 from shelfstat.scaling.joins import attach
 from shelfstat.schemas import CLEAN_COLUMNS, RAW_FIELDS
 
@@ -84,14 +84,32 @@ def valid_books(
 
 
 def clean_books(
-    raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, keep: Sequence[str] = ("seq",)
+    raw: DataFrame,
+    rules: CleaningRules = DEFAULT_RULES,
+    keep: Sequence[str] = ("seq",),
+    funnel: Observation | None = None,
 ) -> DataFrame:
-    """The clean catalog: each book's first record, typed, if it passes the checks. One shuffle."""
+    """The clean catalog: each book's first record, typed, if it passes the checks. One shuffle.
+
+    A ``funnel`` receives the rows left after each stage but the first, when the catalog is written.
+    """
     needed = dict.fromkeys(["book_key", "seq", *keep, *(f for f in RAW_FIELDS if f != "url")])
     firsts = first_per_key(with_book_key(raw).select(*needed), ["book_key"], "seq")
+    if funnel is not None:
+        left = (F.count_if(F.col("passed") >= n).alias(name) for n, name in enumerate(STAGES[1:]))
+        firsts = firsts.withColumn("passed", _passed_by_raw(rules)).observe(funnel, *left)
     return valid_books(firsts, rules, keep)
 
 
+def observed_stages(raw_rows: int, funnel: Observation) -> list[dict[str, int | str]]:
+    """The rows of :func:`cleaning_funnel`, from what :func:`clean_books` has observed."""
+    left = [raw_rows, *(funnel.get[stage] for stage in STAGES[1:])]
+    return [
+        {"stage_no": number, "stage": stage, "rows_left": rows, "rows_dropped": before - rows}
+        for number, (stage, rows, before) in enumerate(zip(STAGES, left, [raw_rows, *left]), 1)
+    ]
+
+
 def cleaning_funnel(
     raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, deduplicated: bool = False
 ) -> DataFrame:
@@ -104,7 +122,8 @@ def cleaning_funnel(
         books = raw.select(F.lit(1).alias("copies"), passed.alias("passed"))
     else:
         by_book = with_book_key(raw).groupBy("book_key")
-        books = by_book.agg(F.count("*").alias("copies"), F.min_by(passed, "seq").alias("passed"))
+        first_passed = F.min_by(passed, required("seq")).alias("passed")
+        books = by_book.agg(F.count("*").alias("copies"), first_passed)
     left = F.array(
         F.coalesce(F.sum("copies"), F.lit(0)),
         *(F.count_if(F.col("passed") >= checks) for checks in range(len(FAILURES) + 1)),
@@ -133,7 +152,7 @@ def rejected_records(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
         .agg(
             F.count("*").alias("copies"),
             F.min("seq").alias("first_seq"),
-            F.min_by(is_valid, "seq").alias("first_is_valid"),
+            F.min_by(is_valid, required("seq")).alias("first_is_valid"),
         )
         .where(F.col("copies") > 1)
         .drop("copies")

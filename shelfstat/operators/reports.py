@@ -1,9 +1,11 @@
 """The standard analyses of a clean catalog.
 
 Every order ends in ``seq`` or the group's key, so ties fall the same way on any partitioning.
+An analysis that takes a ``weight`` can also be made from a :func:`rating_tally`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from shelfstat.functions.numbers import (
     exact_mean,
     exact_sum,
     merge_exact_sums,
+    plain_decimal,
     round_half_up,
     rounded_ratio,
 )
@@ -64,26 +67,43 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count("*").alias("total"))
 
 
-def category_counts(books: DataFrame) -> DataFrame:
+def rating_tally(books: DataFrame) -> DataFrame:
+    """``books`` and ``titled`` books per tag, year and rating: one scan that feeds most reports."""
+    cells = books.groupBy("tag", "pub_year", "rating")
+    return cells.agg(F.count("*").alias("books"), F.count("title").alias("titled"))
+
+
+def count_books(weight: Column | None = None) -> Column:
+    """Aggregate: the number of rows, each of which stands for ``weight`` books."""
+    return F.count("*") if weight is None else F.sum(weight)
+
+
+def category_counts(books: DataFrame, weight: Column | None = None) -> DataFrame:
     """Books per tag, largest first. A null tag is a category."""
-    counts = books.groupBy("tag").agg(F.count("*").alias("book_count"))
+    counts = books.groupBy("tag").agg(count_books(weight).alias("book_count"))
     return counts.orderBy(tags_by("book_count"))
 
 
-def category_rating_stats(books: DataFrame) -> DataFrame:
-    """Mean, highest and lowest rating per tag to two places, best rounded mean first."""
+def category_summary(books: DataFrame, weight: Column | None = None) -> DataFrame:
+    """Books and mean, highest and lowest rating per tag to two places, best rounded mean first."""
     stats = books.groupBy("tag").agg(
-        exact_mean("rating", places=2).alias("avg_rating"),
+        count_books(weight).alias("book_count"),
+        exact_mean("rating", 2, weight).alias("avg_rating"),
         round_half_up(F.max("rating")).alias("max_rating"),
         round_half_up(F.min("rating")).alias("min_rating"),
     )
     return stats.orderBy(tags_by("avg_rating"))
 
 
-def rating_band_counts(books: DataFrame) -> DataFrame:
+def category_rating_stats(books: DataFrame, weight: Column | None = None) -> DataFrame:
+    """The :func:`category_summary` without its counts."""
+    return category_summary(books, weight).drop("book_count")
+
+
+def rating_band_counts(books: DataFrame, weight: Column | None = None) -> DataFrame:
     """Books per rating band that has any, by label descending."""
-    bands = books.groupBy(rating_band().alias("rating_range")).agg(F.count("*").alias("cnt"))
-    return bands.orderBy(F.desc("rating_range"))
+    bands = books.groupBy(rating_band().alias("rating_range"))
+    return bands.agg(count_books(weight).alias("cnt")).orderBy(F.desc("rating_range"))
 
 
 def top_popular(books: DataFrame, n: int = 20) -> DataFrame:
@@ -96,11 +116,13 @@ def top_rated(books: DataFrame, n: int = 20) -> DataFrame:
     return top_rows(filter_acclaimed(books), by_rating(), n).select("place", *BOOK_LIST_COLUMNS)
 
 
-def year_stats(books: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEAR) -> DataFrame:
+def year_stats(
+    books: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEAR, weight: Column | None = None
+) -> DataFrame:
     """Books and their mean rating, to two places, per publication year that has any."""
     years = filter_year_range(books, lo, hi).groupBy("pub_year")
-    mean = exact_mean("rating", places=2)
-    return years.agg(F.count("*").alias("cnt"), mean.alias("avg_rating")).orderBy("pub_year")
+    mean = exact_mean("rating", 2, weight).alias("avg_rating")
+    return years.agg(count_books(weight).alias("cnt"), mean).orderBy("pub_year")
 
 
 def author_counts(books: DataFrame) -> DataFrame:
@@ -114,19 +136,50 @@ def top_authors(books: DataFrame, n: int = 20) -> DataFrame:
     return top_rows(author_counts(books), [F.desc("cnt"), F.asc("author")], n)
 
 
-def standard_analyses(books: DataFrame) -> dict[str, DataFrame]:
-    """The seven analyses by name, each with its rows numbered in ``place``."""
+def standard_analyses(books: DataFrame, tally: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The seven analyses by name, each with its rows numbered in ``place``.
+
+    Pass the books' saved :func:`rating_tally` to have four of them share its scan.
+    """
+    tally, weight = tally or rating_tally(books), F.col("books")
+    stats = category_rating_stats(tally, weight)
+    bands = rating_band_counts(tally, weight)
     return {
-        "category_counts": with_place(category_counts(books), tags_by("book_count")),
-        "category_rating_stats": with_place(category_rating_stats(books), tags_by("avg_rating")),
-        "rating_band_counts": with_place(rating_band_counts(books), [F.desc("rating_range")]),
+        "category_counts": with_place(category_counts(tally, weight), tags_by("book_count")),
+        "category_rating_stats": with_place(stats, tags_by("avg_rating")),
+        "rating_band_counts": with_place(bands, [F.desc("rating_range")]),
         "top_popular": top_popular(books),
         "top_rated": top_rated(books),
-        "year_stats": with_place(year_stats(books), ["pub_year"]),
+        "year_stats": with_place(year_stats(tally, weight=weight), ["pub_year"]),
         "top_authors": top_authors(books),
     }
 
 
+def report_lines(analyses: Mapping[str, DataFrame]) -> DataFrame:
+    """``section_no, report, line_no, line``: each analysis in full as text, its header in line 0.
+
+    Values are joined by '|'. Null shows as NULL, and tabs and line breaks as their escapes.
+    """
+
+    def shown(name: str, kind: str) -> Column:
+        text = plain_decimal(name) if kind == "double" else F.col(name).cast("string")
+        for character, escaped in {"\t": r"\t", "\r": r"\r", "\n": r"\n"}.items():
+            text = F.replace(text, F.lit(character), F.lit(escaped))
+        return F.coalesce(text, F.lit("NULL"))
+
+    def section(number: int, report: str) -> DataFrame:
+        table = analyses[report]
+        columns = dict(table.drop("place").dtypes)
+        one_row = table.sparkSession.range(0, 1, numPartitions=1)
+        header = one_row.select(F.lit(0).alias("line_no"), F.lit("|".join(columns)).alias("line"))
+        body = table.select("place", F.concat_ws("|", *map(shown, columns, columns.values())))
+        names = F.lit(number).alias("section_no"), F.lit(report).alias("report")
+        return header.union(body).select(*names, "*")
+
+    lines = reduce(DataFrame.union, (section(*entry) for entry in enumerate(analyses, start=1)))
+    return lines.coalesce(1).orderBy("section_no", "line_no")
+
+
 def catalog_headline(books: DataFrame) -> DataFrame:
     """One row: size, categories, mean rating, best-rated category and most-voted book."""
     tags = books.groupBy("tag").agg(

@@ -1,19 +1,30 @@
 """Jobs that deliver the analyses and the chart tables of a clean catalog."""
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfstat import schemas, settings
 from shelfstat.operators.charts import chart_tables
 from shelfstat.operators.cleaning import project_books
-from shelfstat.operators.reports import standard_analyses
-from shelfstat.plans.result import JobResult, finish
+from shelfstat.operators.reports import rating_tally, report_lines, standard_analyses
+from shelfstat.plans.result import JobResult, finish, logger
 from shelfstat.scaling.concurrency import run_together
 from shelfstat.sources.csv_files import read_books_csv, write_table_csv
-from shelfstat.sources.scratch import stage
-from shelfstat.sources.tables import replace_tables
+from shelfstat.sources.scratch import checkpoint
+from shelfstat.sources.tables import read_table, replace_tables
+
+ANALYSES = (
+    *("category_counts", "category_rating_stats", "rating_band_counts"),
+    *("top_popular", "top_rated", "year_stats", "top_authors"),
+)
+CHARTS = (
+    *("category_counts", "category_mean_rating", "rating_histogram"),
+    *("rating_band_share", "year_trend", "top_popular_titles"),
+)
 
 # The analyses that are exported as CSV, and the names of their folders.
 EXPORT_FOLDERS = {
@@ -47,30 +58,59 @@ def analyze_books_csv(
 ) -> JobResult:
     """Run the seven analyses on clean CSV exports, and export five of them as CSV folders.
 
-    The books stay available to SQL as the view ``books``. The result is an overview of all seven.
+    All seven are logged in full, and the books stay available to SQL as the view ``books``. The
+    result is an overview of the seven.
     """
-    books = stage(project_books(read_books_csv(spark, exports, multi_line).records))
-    books.frame.createOrReplaceTempView("books")
-    overview = analysis_overview(deliver_analyses(books.frame, output))
-    return finish("analyze", overview, schema=books.frame.schema.simpleString(), rows=books.rows)
+    read = read_books_csv(spark, exports, multi_line)
+    books = project_books(read.records)
+    books.createOrReplaceTempView("books")
+    analyses = deliver_analyses(books, output)
+    log_analyses(books, analyses)
+    schema = books.schema.simpleString()
+    return finish("analyze", analysis_overview(analyses), schema=schema, rows=read.record_count)
 
 
 def build_chart_tables(
     spark: SparkSession, exports: str, output: str, multi_line: bool = True
 ) -> JobResult:
     """Store the data of the six charts for clean CSV exports. The result is an overview of them."""
-    books = stage(project_books(read_books_csv(spark, exports, multi_line).records))
-    tables = replace_tables(chart_tables(books.frame), output)
-    return finish("charts", _stack(tables, "chart", _CHART_OVERVIEW), rows=books.rows)
+    read = read_books_csv(spark, exports, multi_line)
+    books = project_books(read.records)
+    tables = replace_tables(chart_tables(books, saved_tally(books)), output)
+    return finish("charts", _stack(tables, "chart", _CHART_OVERVIEW), rows=read.record_count)
 
 
-def deliver_analyses(books: DataFrame, output: str) -> dict[str, DataFrame]:
+def print_analysis_report(spark: SparkSession, catalog: str) -> JobResult:
+    """Print a stored catalog's schema and size, and then each of the seven analyses in full."""
+    books = read_table(spark, catalog, schemas.BOOKS)
+    lines = checkpoint(report_lines(standard_analyses(books, saved_tally(books)))).frame
+    _display(books, lines, print)
+    return JobResult(lines)
+
+
+def saved_tally(books: DataFrame) -> DataFrame:
+    """The books' rating tally, saved. If it is small, its readers need no shuffle."""
+    tally = checkpoint(rating_tally(books))
+    is_small = tally.rows <= settings.group_rows(books.sparkSession)
+    return tally.frame.coalesce(1) if is_small else tally.frame
+
+
+def deliver_analyses(
+    books: DataFrame, output: str, tally: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """Store the seven analyses under ``tables``, and the five CSV exports beside that folder."""
-    analyses = replace_tables(standard_analyses(books), f"{output}/tables")
+    tables = standard_analyses(books, tally or saved_tally(books))
+    analyses = replace_tables(tables, f"{output}/tables")
     export_reports(analyses, output)
     return analyses
 
 
+def log_analyses(books: DataFrame, analyses: Mapping[str, DataFrame]) -> None:
+    """Show the whole report in the job log, which the command line prints."""
+    if logger.isEnabledFor(logging.INFO):
+        _display(books, report_lines(analyses), logger.info)
+
+
 def export_reports(analyses: Mapping[str, DataFrame], output: str) -> dict[str, int]:
     """Write the exported analyses as one ordered CSV file each; return the rows per folder."""
 
@@ -89,6 +129,12 @@ def analysis_overview(analyses: Mapping[str, DataFrame]) -> DataFrame:
     return overview.withColumn("author", F.when(F.col("report") != "top_authors", F.col("author")))
 
 
+def _display(books: DataFrame, lines: DataFrame, show: Callable[[str], None]) -> None:
+    show(f"{books.schema.treeString()}{books.count()} books")
+    for row in lines.toLocalIterator():
+        show(row.line if row.line_no else f"\n== {row.section_no}. {row.report} ==\n{row.line}")
+
+
 def _stack(
     tables: Mapping[str, DataFrame], name_column: str, layout: Mapping[str, tuple[str, list[str]]]
 ) -> DataFrame:

@@ -1,10 +1,10 @@
 """Jobs that clean raw records, quarantine what they drop and publish the catalog."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstat import schemas
-from shelfstat.operators import cleaning, profiling
+from shelfstat.operators import cleaning, profiling, works
 from shelfstat.operators.cleaning import DEFAULT_RULES, CleaningRules
 from shelfstat.plans.result import JobResult, finish, rows_of, store_and_finish
 from shelfstat.scaling.concurrency import run_together
@@ -26,7 +26,8 @@ def clean_raw_csv(
     Reports the rows left after each stage, the first ten books and statistics of every column.
     """
     raw = read_raw_csv(spark, exports, multi_line=multi_line)
-    books = stage(cleaning.clean_books(raw.records, rules, ["seq", "file_id", "record_no"])).frame
+    funnel, keep = Observation(), ["seq", "file_id", "record_no"]
+    books = stage(cleaning.clean_books(raw.records, rules, keep, funnel)).frame
     clean_csv = f"{output}/clean_csv"
     report = run_together(
         spark,
@@ -35,7 +36,7 @@ def clean_raw_csv(
                 books, clean_csv, schemas.CLEAN_COLUMNS, ["seq"], single_file=single_file
             ),
             "set_aside": lambda: raw.quarantine(f"{output}/raw_set_aside"),
-            "stages": lambda: rows_of(cleaning.cleaning_funnel(raw.records, rules)),
+            "stages": lambda: cleaning.observed_stages(raw.record_count, funnel),
             "first_rows": lambda: rows_of(profiling.preview(books)),
             "numeric_columns": lambda: rows_of(profiling.profile_numeric(books)),
             "text_columns": lambda: rows_of(profiling.profile_text(books)),
@@ -52,6 +53,14 @@ def clean_table(
     return store_and_finish("clean", books, f"{output}/catalog")
 
 
+def build_work_catalog(
+    spark: SparkSession, raw: str, output: str, rules: CleaningRules = DEFAULT_RULES
+) -> JobResult:
+    """Store the ``works`` of a table of raw records, with editions merged and votes pooled."""
+    catalog = works.work_catalog(read_table(spark, raw, schemas.RAW_BOOKS), rules)
+    return store_and_finish("works", catalog, f"{output}/works")
+
+
 def quarantine_rejects(
     spark: SparkSession, raw: str, output: str, rules: CleaningRules = DEFAULT_RULES
 ) -> JobResult:

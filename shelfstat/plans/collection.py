@@ -1,11 +1,13 @@
 """Jobs that turn stored listing pages into raw records and work lists, and export raw records."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfstat import schemas
 from shelfstat.operators import crawls, listings
+from shelfstat.operators.cleaning import DEFAULT_RULES, CleaningRules
+from shelfstat.plans.cleaning import clean_raw_csv
 from shelfstat.plans.result import JobResult, finish, store_and_finish
-from shelfstat.sources.csv_files import read_cells, write_table_csv
+from shelfstat.sources.csv_files import read_cells, write_csv_per_file, write_table_csv
 from shelfstat.sources.scratch import stage
 from shelfstat.sources.tables import read_pages, read_table
 
@@ -31,24 +33,60 @@ def collect_with_stop_rules(
     crawl_list: str,
     pages: str,
     output: str,
-    rules: crawls.CrawlRules = crawls.DEFAULT_CRAWL_RULES,
+    stop_rules: crawls.CrawlRules = crawls.DEFAULT_CRAWL_RULES,
+    selectors: listings.Selectors = listings.BOOK_SELECTORS,
 ) -> JobResult:
     """Store as ``crawl_records`` what each crawl keeps under the end-of-listing rule and quota."""
-    planned = read_table(spark, crawl_list, schemas.CRAWLS)
-    kept = crawls.collect_with_stop_rules(planned, read_pages(spark, pages), rules)
+    tables = _crawls_and_pages(spark, crawl_list, pages)
+    kept = crawls.collect_with_stop_rules(*tables, stop_rules, selectors)
     return store_and_finish("collect-crawls", kept, f"{output}/crawl_records")
 
 
+def collect_crawl_files(
+    spark: SparkSession,
+    crawl_list: str,
+    pages: str,
+    output: str,
+    stop_rules: crawls.CrawlRules = crawls.DEFAULT_CRAWL_RULES,
+    selectors: listings.Selectors = listings.BOOK_SELECTORS,
+) -> JobResult:
+    """Store each crawl's records under its stop rules, also as a file in ``raw_csv`` to clean."""
+    kept = collect_with_stop_rules(spark, crawl_list, pages, output, stop_rules, selectors).table
+    raw_csv = f"{output}/raw_csv"
+    written = write_csv_per_file(kept, raw_csv, schemas.RAW_FIELDS, "crawl_id", ["record_no"])
+    return finish("collect-crawls", kept, records_collected=written)
+
+
+def crawls_to_clean_csv(
+    spark: SparkSession,
+    crawl_list: str,
+    pages: str,
+    output: str,
+    stop_rules: crawls.CrawlRules = crawls.DEFAULT_CRAWL_RULES,
+    selectors: listings.Selectors = listings.BOOK_SELECTORS,
+    rules: CleaningRules = DEFAULT_RULES,
+) -> JobResult:
+    """Write each crawl's collection as a raw CSV file, and clean those files into ``clean_csv``.
+
+    Across crawls, a book's record with the lowest ``crawl_id`` and ``record_no`` counts.
+    """
+    collected = collect_crawl_files(spark, crawl_list, pages, output, stop_rules, selectors)
+    cleaned = clean_raw_csv(spark, f"{output}/raw_csv", output, rules)
+    books = cleaned.table.withColumnRenamed("file_id", "crawl_id").drop("seq")
+    return JobResult(books, {**collected.report, **cleaned.report})
+
+
 def plan_refetch(
     spark: SparkSession,
     crawl_list: str,
     pages: str,
     output: str,
-    rules: crawls.CrawlRules = crawls.DEFAULT_CRAWL_RULES,
+    stop_rules: crawls.CrawlRules = crawls.DEFAULT_CRAWL_RULES,
+    selectors: listings.Selectors = listings.BOOK_SELECTORS,
 ) -> JobResult:
     """Store the ``work_list`` of planned pages that failed or were never fetched."""
-    planned = read_table(spark, crawl_list, schemas.CRAWLS)
-    missing = crawls.pages_to_refetch(planned, read_pages(spark, pages), rules)
+    tables = _crawls_and_pages(spark, crawl_list, pages)
+    missing = crawls.pages_to_refetch(*tables, stop_rules, selectors)
     return store_and_finish("refetch", missing, f"{output}/work_list")
 
 
@@ -68,3 +106,8 @@ def export_raw_csv(
     if read_back.record_count != written:
         raise RuntimeError(f"Wrote {written} records, but read {read_back.record_count} back.")
     return finish("export", read_back.records.select(*schemas.RAW_FIELDS), records=written)
+
+
+def _crawls_and_pages(spark: SparkSession, crawl_list: str, pages: str) -> tuple[DataFrame, ...]:
+    planned = read_table(spark, crawl_list, schemas.CRAWLS)
+    return planned, read_pages(spark, pages, schemas.LISTING_PAGES)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from shelfstat.operators.charts import chart_tables
 from shelfstat.operators.cleaning import DEFAULT_RULES, CleaningRules, cleaning_funnel, valid_books
-from shelfstat.operators.listings import RECORD_ORDER, pages_to_raw
-from shelfstat.operators.reports import category_report, category_totals, tags_by
-from shelfstat.plans.analysis import deliver_analyses
+from shelfstat.operators.listings import BOOK_SELECTORS, RECORD_ORDER, Selectors, pages_to_raw
+from shelfstat.operators.reports import category_summary
+from shelfstat.plans import analysis
 from shelfstat.plans.result import JobResult, finish, rows_of
 from shelfstat.sources import filesystem
 from shelfstat.sources.tables import read_pages, replace_table, replace_tables
@@ -19,23 +19,39 @@ logger = logging.getLogger(__name__)
 
 STAGES = ("collect", "clean", "analyze", "chart")
 _READS_FROM = {"collect": None, "clean": "collect", "analyze": "clean", "chart": "clean"}
+_OUTPUTS = {
+    "collect": ["raw"],
+    "clean": ["books", "funnel"],
+    "analyze": [
+        *(f"analyses/tables/{name}" for name in analysis.ANALYSES),
+        *(f"analyses/{folder}" for folder in analysis.EXPORT_FOLDERS.values()),
+    ],
+    "chart": [f"charts/{name}" for name in analysis.CHARTS],
+}
 
 
 class CatalogReport:
     """The stages of one report, all stored under ``output``.
 
     A finished stage leaves a receipt that names what it was built from and is unique to that
-    build. A stage is due when its receipt is missing or names something else, as happens after a
-    stop, after new pages, after a change of rules, or after an earlier stage was run again.
+    build. A stage is due when an output is missing, or when its receipt is missing or names
+    something else: after a stop, new pages, a change of rules, or a new run of an earlier stage.
     """
 
     def __init__(
-        self, spark: SparkSession, pages: str, output: str, rules: CleaningRules = DEFAULT_RULES
+        self,
+        spark: SparkSession,
+        pages: str,
+        output: str,
+        rules: CleaningRules = DEFAULT_RULES,
+        selectors: Selectors = BOOK_SELECTORS,
     ):
         self.spark = spark
         self.pages = pages
         self.output = output
         self.rules = rules
+        self.selectors = selectors
+        self._tables: dict[str, DataFrame] = {}
         self._pages_stamp = _stamp_of_files(spark, pages)
         self._work = {
             "collect": self._collect,
@@ -49,7 +65,10 @@ class CatalogReport:
         earlier = _READS_FROM[stage]
         if earlier and self.is_due(earlier):
             return True
-        return self._receipt(stage).rpartition("\n")[0] != self._inputs(stage)
+        if self._receipt(stage).rpartition("\n")[0] != self._inputs(stage):
+            return True
+        markers = (f"{self.output}/{name}/_SUCCESS" for name in _OUTPUTS[stage])
+        return not all(filesystem.exists(self.spark, marker) for marker in markers)
 
     def run(self, stage: str) -> None:
         """Run one stage, due or not. The stage that it reads from must be up to date."""
@@ -64,10 +83,19 @@ class CatalogReport:
 
     def table(self, name: str) -> DataFrame:
         """A table that a stage has stored."""
-        return self.spark.read.parquet(f"{self.output}/{name}")
+        if name not in self._tables:
+            self._tables[name] = self.spark.read.parquet(f"{self.output}/{name}")
+        return self._tables[name]
+
+    def tally(self) -> DataFrame:
+        """The rating tally of the catalog, which all reports of a run share."""
+        if "tally" not in self._tables:
+            self._tables["tally"] = analysis.saved_tally(self.table("books"))
+        return self._tables["tally"]
 
     def _collect(self) -> None:
-        replace_table(pages_to_raw(read_pages(self.spark, self.pages)), f"{self.output}/raw")
+        records = pages_to_raw(read_pages(self.spark, self.pages), self.selectors)
+        self._tables = {"raw": replace_table(records, f"{self.output}/raw")}
 
     def _clean(self) -> None:
         """Collecting has left one record per book, so this stage shuffles no records."""
@@ -76,17 +104,21 @@ class CatalogReport:
             "books": valid_books(raw, self.rules),
             "funnel": cleaning_funnel(raw, self.rules, deduplicated=True),
         }
-        replace_tables(tables, self.output)
+        self._tables = replace_tables(tables, self.output)
 
     def _analyze(self) -> None:
-        deliver_analyses(self.table("books"), f"{self.output}/analyses")
+        folder = f"{self.output}/analyses"
+        stored = analysis.deliver_analyses(self.table("books"), folder, self.tally())
+        self._tables |= {f"analyses/tables/{name}": table for name, table in stored.items()}
 
     def _chart(self) -> None:
-        replace_tables(chart_tables(self.table("books")), f"{self.output}/charts")
+        replace_tables(chart_tables(self.table("books"), self.tally()), f"{self.output}/charts")
 
     def _inputs(self, stage: str) -> str:
         earlier = _READS_FROM[stage]
-        return f"{self._receipt(earlier)}\n{self.rules}" if earlier else self._pages_stamp
+        if earlier:
+            return f"{self._receipt(earlier)}\n{self.rules}"
+        return f"{self._pages_stamp}\n{self.selectors}"
 
     def _receipt(self, stage: str) -> str:
         return filesystem.read_note(self.spark, self._receipt_path(stage))
@@ -101,20 +133,25 @@ def catalog_report(
     output: str,
     stage: str | None = None,
     rules: CleaningRules = DEFAULT_RULES,
+    selectors: Selectors = BOOK_SELECTORS,
 ) -> JobResult:
     """Go from stored pages to raw records, catalog, analyses and chart tables.
 
     Runs the stages that are due, and so resumes after a stop, or just the chosen ``stage``. The
-    result is the category report, or the raw records if only they were asked for.
+    seven analyses are logged in full. The result is the category report, or the raw records if only
+    they were asked for.
     """
-    report = CatalogReport(spark, pages, output, rules)
+    report = CatalogReport(spark, pages, output, rules, selectors)
     stages_run = []
     for name in [stage] if stage else filter(report.is_due, STAGES):
         report.run(name)
         stages_run.append(name)
     if stage == "collect":
         return finish("report", report.table("raw"), stages_run=stages_run)
-    summary = category_report(category_totals(report.table("books"))).orderBy(tags_by("avg_rating"))
+    if stage in (None, "analyze"):
+        analyses = {name: report.table(f"analyses/tables/{name}") for name in analysis.ANALYSES}
+        analysis.log_analyses(report.table("books"), analyses)
+    summary = category_summary(report.tally(), F.col("books"))
     return finish("report", summary, stages_run=stages_run, stages=rows_of(report.table("funnel")))
 
 

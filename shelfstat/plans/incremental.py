@@ -7,7 +7,7 @@ from shelfstat import schemas
 from shelfstat.operators import reports, sightings
 from shelfstat.operators.cleaning import DEFAULT_RULES, CleaningRules, raw_failure, valid_books
 from shelfstat.operators.dedup import dedup_keep_first, new_first_records, with_book_key
-from shelfstat.operators.listings import RECORD_ORDER, extract_listings
+from shelfstat.operators.listings import BOOK_SELECTORS, RECORD_ORDER, Selectors, extract_listings
 from shelfstat.plans.result import JobResult, finish, store_and_finish
 from shelfstat.scaling.concurrency import run_together
 from shelfstat.sources.stored import KeyedTable, StoredTable
@@ -118,11 +118,15 @@ def start_catalog_report(
 
 
 def refresh_catalog_report(
-    spark: SparkSession, pages: str, store: str, rules: CleaningRules = DEFAULT_RULES
+    spark: SparkSession,
+    pages: str,
+    store: str,
+    rules: CleaningRules = DEFAULT_RULES,
+    selectors: Selectors = BOOK_SELECTORS,
 ) -> JobResult:
     """Bring a stored collection, catalog and category report up to date with new pages."""
     report_store = ReportStore(spark, store, rules)
-    records = extract_listings(read_pages(spark, pages))
+    records = extract_listings(read_pages(spark, pages), selectors)
     place = F.struct(*RECORD_ORDER).alias("seq")
     added = report_store.add(records.select(place, *schemas.RAW_FIELDS))
     return finish("refresh", report_store.report(), new_records=added)

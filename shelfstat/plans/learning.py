@@ -9,10 +9,12 @@ from shelfstat.plans.result import JobResult, finish, rows_of
 from shelfstat.sources.tables import read_table, replace_table, replace_tables
 
 
-def predict_rating(spark: SparkSession, catalog: str, output: str) -> JobResult:
+def predict_rating(
+    spark: SparkSession, catalog: str, output: str, tolerance: float = rating.TOLERANCE
+) -> JobResult:
     """Store a rating ``model`` and its ``predictions``; report its error on held-out books."""
     books = read_table(spark, catalog, schemas.BOOKS)
-    rating.fit_rating_model(books).save(f"{output}/model")
+    rating.fit_rating_model(books, tolerance=tolerance).save(f"{output}/model")
     model = EffectsModel.load(spark, f"{output}/model")
     predictions = replace_table(rating.predict_ratings(books, model), f"{output}/predictions")
     [error] = rows_of(rating.held_out_error(predictions, model.mean))

@@ -51,6 +51,11 @@ def extract_from_broken_markup(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.recover_listings(load_pages(spark, data_dir))
 
 
+def extract_damaged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records rescued from the archive of badly damaged pages, with the repairs made."""
+    return listings.recover_listings(load_pages(spark, data_dir, "damaged_pages"))
+
+
 def pages_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's first record on the pages, without writing anything."""
     return listings.pages_to_raw(load_pages(spark, data_dir))
@@ -69,6 +74,12 @@ def collect_with_stop_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("crawl_id", "record_no", "tag", "page_seq", "item_pos", "book_key")
 
 
+def crawls_to_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog that cleaning makes of the crawls' own raw CSV files."""
+    inputs = table_path(data_dir, "crawls"), table_path(data_dir, "listing_pages")
+    return collection.crawls_to_clean_csv(spark, *inputs, new_folder(spark, "crawl-files")).table
+
+
 def page_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each page contributed: records found, books new, and the running total."""
     return crawls.page_yield(load_pages(spark, data_dir))

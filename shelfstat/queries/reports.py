@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfstat.operators import reports
+from shelfstat.plans import analysis, cleaning
 from shelfstat.queries import sql_parts as sql
-from shelfstat.sources.tables import load_table
+from shelfstat.sources.scratch import new_folder
+from shelfstat.sources.tables import load_table, table_path
 
 ACCLAIM_BY_CATEGORY = """
     SELECT tag,
@@ -154,3 +156,14 @@ CATALOG_HEADLINE_SQL = f"""
            (SELECT title FROM top) AS top_title, (SELECT rating FROM top) AS top_rating,
            (SELECT rating_people FROM top) AS top_votes
     FROM books"""
+
+
+def print_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print all seven analyses in full, each under its name; returns the report's lines."""
+    return analysis.print_analysis_report(spark, table_path(data_dir, "books")).table
+
+
+def build_work_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored catalog of works, in which all editions of a book take one place by votes."""
+    raw = table_path(data_dir, "raw_books")
+    return cleaning.build_work_catalog(spark, raw, new_folder(spark, "works")).table

@@ -20,14 +20,19 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Column | str) -> Da
     """Each key's row with the lowest ``order``. Works on streams too.
 
     This is an aggregate rather than a window, so every task sends one row per key into the
-    shuffle however many copies there are.
+    shuffle however many copies there are. A null ``order`` fails the job.
     """
-    return _pick_per_key(df, keys, F.min_by(_other_columns(df, keys), order))
+    return _pick_per_key(df, keys, F.min_by(_other_columns(df, keys), required(order)))
 
 
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
     """Each key's row with the highest ``order``; see :func:`first_per_key`."""
-    return _pick_per_key(df, keys, F.max_by(_other_columns(df, keys), order))
+    return _pick_per_key(df, keys, F.max_by(_other_columns(df, keys), required(order)))
+
+
+def required(order: Column | str) -> Column:
+    """An order that fails the job where it is null; ``min_by`` would lose such rows in silence."""
+    return F.coalesce(order, F.raise_error("A record has no place in the order, such as 'seq'."))
 
 
 def _other_columns(df: DataFrame, keys: Sequence[str]) -> Column:

@@ -38,7 +38,7 @@ def attach_by_shuffle(
     how: str = "left",
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """:func:`attach` for a lookup that grows with ``rows``, and is therefore not worth measuring."""
+    """:func:`attach` for a lookup that grows with ``rows``, and so is not worth measuring."""
     if hot is None:
         hot = HotKeys(rows, on)
     if not hot:

@@ -81,7 +81,7 @@ def exact_quantiles(
 
 def with_place(report: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort and number a report of one row per category, year or band, in a single task."""
-    return _numbered(report.repartition(1).orderBy(*order), order)
+    return _numbered(report.coalesce(1).orderBy(*order), order)
 
 
 def top_rows(df: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:

@@ -22,6 +22,7 @@ LISTING_PAGES = (
     "page_seq bigint, crawl_id bigint, tag string, page_start int, "
     "fetched_at timestamp, html string"
 )
+TAGGED_PAGES = "page_seq bigint, tag string, html string"
 WEB_PAGES = "page_id bigint, url string, html string"
 RAW_BOOKS = f"seq bigint, {_RAW_FIELDS_DDL}"
 SIGHTINGS = f"seq bigint, fetched_at timestamp, {_RAW_FIELDS_DDL}"
@@ -34,6 +35,7 @@ CSV_ARCHIVE = "file_id bigint, content string"
 TABLES = {
     "crawls": CRAWLS,
     "listing_pages": LISTING_PAGES,
+    "damaged_pages": TAGGED_PAGES,
     "pages": WEB_PAGES,
     "raw_books": RAW_BOOKS,
     "recrawl_books": SIGHTINGS,

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,29 +17,36 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read Parquet with a declared schema, which spares the job that would infer one."""
-    return spark.read.schema(schema).parquet(path)
-
-
-def read_pages(spark: SparkSession, path: str, schema: str = schemas.LISTING_PAGES) -> DataFrame:
+    """Read Parquet with a declared schema; fail if a column is absent, rather than read nulls."""
+    table = spark.read.schema(schema).parquet(path)
+    try:
+        stored = {name.lower() for name in spark.read.parquet(path).columns}
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return table
+    if absent := [name for name in table.columns if name not in stored]:
+        raise ValueError(f"The table at {path} lacks the columns {absent}.")
+    return table
+
+
+def read_pages(spark: SparkSession, path: str, schema: str = schemas.TAGGED_PAGES) -> DataFrame:
     """Read stored pages so that parsing them can use every core.
 
     Markup compresses so well that a single file split can hold minutes of parsing. Only an input
     with far fewer splits than cores is redistributed; a large one is parsed where it is read.
     """
-    pages = read_table(spark, path, schema)
-    cores = spark.sparkContext.defaultParallelism
-    return pages.repartition(cores) if 2 * pages.rdd.getNumPartitions() <= cores else pages
+    return _spread(read_table(spark, path, schema))
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the known tables of a data folder."""
-    return read_table(spark, table_path(data_dir, name), schemas.TABLES[name])
+    """Read one of the known tables of a data folder, without a job to look up its schema."""
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def load_pages(spark: SparkSession, data_dir: str, name: str = "listing_pages") -> DataFrame:
     """Read a data folder's table of pages for parsing; see :func:`read_pages`."""
-    return read_pages(spark, table_path(data_dir, name), schemas.TABLES[name])
+    return _spread(load_table(spark, data_dir, name))
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
@@ -57,3 +65,8 @@ def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
     """``df`` with an observation whose ``rows`` tells, after a write, how many rows went out."""
     observation = Observation()
     return df.observe(observation, F.count("*").alias("rows")), observation
+
+
+def _spread(pages: DataFrame) -> DataFrame:
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    return pages.repartition(cores) if 2 * pages.rdd.getNumPartitions() <= cores else pages

@@ -1,12 +1,15 @@
 """What the batch jobs write and report, and how they behave when repeated or stopped."""
 
 import csv
+import logging
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.errors import PySparkException
 
 from shelfstat import schemas
 from shelfstat.operators.cleaning import CleaningRules
+from shelfstat.operators.listings import Selectors
 from shelfstat.plans import analysis, cleaning, collection, full_report, incremental, learning
 from shelfstat.queries.collection import refresh_catalog_report
 from shelfstat.queries.exports import CLEAN_RAW_CSV_SQL
@@ -102,6 +105,9 @@ def test_report_resumes_after_a_stop_and_redoes_what_is_out_of_date(
     assert len(list((tmp_path / "out").glob("analyses/tables/*/_SUCCESS"))) == 7
     assert len(list((tmp_path / "out").glob("charts/*/_SUCCESS"))) == 6
     assert run() == []
+    (tmp_path / "out" / "charts" / "year_trend" / "_SUCCESS").unlink()
+    (tmp_path / "out" / "analyses" / "year_stat" / "_SUCCESS").unlink()
+    assert run() == ["analyze", "chart"]
 
     assert run(stage="clean", rules=CleaningRules(min_votes=500)) == ["clean"]
     assert run() == ["clean", "analyze", "chart"]
@@ -111,6 +117,56 @@ def test_report_resumes_after_a_stop_and_redoes_what_is_out_of_date(
     assert run() == list(full_report.STAGES)
 
 
+def test_the_flow_uses_its_selectors_and_logs_all_seven_analyses(spark, tmp_path, caplog):
+    item = "<dd><b><a>Only book</a></b><span class=rating_nums>9</span><span class=pl>1000</span>"
+    page = {"page_seq": 1, "tag": "小说", "html": item}
+    pages = write_table(tmp_path / "pages.parquet", "damaged_pages", [page])
+    with caplog.at_level(logging.INFO, "shelfstat"):
+        full_report.catalog_report(spark, pages, str(tmp_path), selectors=Selectors("dd", "b a"))
+    headings = [line.split()[2] for line in caplog.text.splitlines() if line.startswith("==")]
+    assert headings == list(analysis.ANALYSES)
+    assert caplog.messages.count("Only book|NULL|9.0|1000") == 2
+
+
+def test_each_crawl_gets_one_ordered_file_and_a_rerun_replaces_them(spark, odd_dir, tmp_path):
+    (tmp_path / "raw_csv" / "file_id=1").mkdir(parents=True)
+    inputs = table_path(odd_dir, "crawls"), table_path(odd_dir, "listing_pages")
+    kept = sorted(rows(collection.collect_crawl_files(spark, *inputs, str(tmp_path)).table))
+    folders = {int(path.name[8:]): path for path in tmp_path.glob("raw_csv/file_id=*")}
+    assert set(folders) == {row[0] for row in kept}
+    for crawl_id, folder in folders.items():
+        assert next(folder.glob("*.csv")).read_text("utf-8").startswith("\ufefftag,")
+        assert only_csv(folder)[1:] == [list(row[5:]) for row in kept if row[0] == crawl_id]
+
+
+@pytest.mark.parametrize("job", [cleaning.clean_table, incremental.append_new_records])
+def test_records_without_an_order_are_refused(spark, odd_dir, tmp_path, job):
+    unordered, output = str(tmp_path / "unordered"), tmp_path / "out"
+    load_table(spark, odd_dir, "raw_books").drop("seq").write.parquet(unordered)
+    with pytest.raises(ValueError, match="seq"):
+        job(spark, unordered, str(output))
+    assert not output.exists()
+    with pytest.raises(PySparkException, match="no place in the order"):
+        job(spark, write_table(tmp_path / "null.parquet", "raw_books", [{"url": "u"}]), str(output))
+
+
+def test_huge_ratings_leave_the_mean_exact(spark, tmp_path):
+    ratings = {"a": 1e6, "b": 8e15, "c": 1e300}
+    lines = [f"{tag},t,,,,,{r}" for tag, huge in ratings.items() for r in (huge, 8.1, 8.2, -huge)]
+    lines += ["d,t,,,,,-1000000.01", "d,t,,,,,-2000000", "e,t,,,,,3", "e,t,,,,,-0.99"]
+    (tmp_path / "1.csv").write_text("\n".join(["header", *lines]))
+    overview = analysis.analyze_books_csv(spark, str(tmp_path / "1.csv"), str(tmp_path)).table
+    means = overview.where("report = 'category_rating_stats'").select("label", "rating")
+    assert dict(rows(means)) == {"a": 4.08, "b": 4.08, "c": 4.08, "d": -1500000.01, "e": 1.01}
+
+
+def test_the_rating_model_learns_from_a_narrow_spread_too(spark, sample_dir, tmp_path):
+    books = load_table(spark, sample_dir, "books")
+    books.withColumn("rating", 8 + (books.rating - 8) / 20).write.parquet(str(tmp_path / "narrow"))
+    report = learning.predict_rating(spark, str(tmp_path / "narrow"), str(tmp_path)).report
+    assert report["rmse"] < 0.9 * report["baseline_rmse"]
+
+
 def test_merging_a_batch_again_adds_nothing(spark, odd_dir, tmp_path):
     first, second, third = (
         incremental.append_new_records(spark, table_path(odd_dir, name), str(tmp_path)).report

@@ -9,8 +9,9 @@ from shelfstat.functions.text import PUBLICATION_FIELDS
 from shelfstat.operators import crawls
 from shelfstat.queries import collection, streams
 from shelfstat.queries import sql_parts as sql
+from shelfstat.sources.csv_files import MISSING_WORDS
 from shelfstat.sources.tables import load_table
-from tests import brute_force
+from tests import brute_force, compare
 from tests.brute_force import RECORD_COLUMNS
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.odd_data import read_rows, write_tables
@@ -107,6 +108,28 @@ def test_quota_ends_a_crawl_only_after_a_whole_tag(spark, data_dir, pages, plans
     )
 
 
+def test_crawls_are_cleaned_through_their_csv_files(spark, data_dir, pages, plans, tmp_path):
+    records = {itemgetter("page_seq", "item_pos")(r): r for page in pages for r in page["records"]}
+    kept = sorted(kept_by_crawls(pages, plans, quota=5200))
+    raw = [
+        {k: v for k, v in records[row[3:5]].items() if v not in ("", *MISSING_WORDS)} | {"seq": seq}
+        for seq, row in enumerate(kept)
+    ]
+    statement = f"SELECT seq, {sql.EIGHT} FROM {sql.clean('raw_books')}"
+    books = compare.rows(compare.run_sql(write_tables(tmp_path, {"raw_books": raw}), statement))
+    expected = [(*kept[seq][:2], *book) for seq, *book in books]
+    assert_same_rows(collection.crawls_to_clean_csv(spark, data_dir), expected)
+
+
+def test_damaged_pages_give_the_books_that_a_full_parser_finds(spark, sample_dir):
+    pages = brute_force.with_records(read_rows(sample_dir, "damaged_pages"))
+    expected = set(all_records(pages, ("page_seq", "url", "title")))
+    found = collection.extract_damaged_pages(spark, sample_dir).collect()
+    assert len(expected ^ {(r.page_seq, r.url, r.title) for r in found}) < 0.02 * len(expected)
+    repairs = {repair for record in found for repair in record.repairs.split(",")}
+    assert repairs == {"", "cut_off", "stray_end_tag", "unclosed_element"}
+
+
 def test_page_yield(spark, data_dir, pages):
     books, expected = set(), []
     for page in filter(itemgetter("records"), pages):
