@@ -34,12 +34,13 @@ _TAG_MEANS = {
 }
 # Words that commonly name a page's regions in class, id and role attributes.
 _MARGIN_NAMES = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs byline comment
-    comments complementary consent contentinfo cookie cookies copyright disqus footer gdpr header
-    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
-    replies reply share sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
+    byline comment comments complementary consent contentinfo cookie cookies copyright discussion
+    foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination
+    popup promo related replies reply respond responses share side sidebar signup social sponsor
+    sponsored subscribe toolbar topbar widget""".split()
 )
-_CONTENT_NAMES = frozenset("article articlebody content entry main post story".split())
+_CONTENT_NAMES = frozenset("article content entry main post story".split())
 _STATE_NAMES = frozenset("category has layout no tag with without".split())
 
 _MARKUP = re.compile(
@@ -49,6 +50,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW}
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 
@@ -99,13 +101,20 @@ def features(blocks: list[Block]) -> np.ndarray:
     own = [(block.text.count(" ") + 1, block.link_density) for block in blocks]
     padded = np.array([(0, 0), *own, (0, 0)], float)
     in_margin = regions & (_MARGIN | _FORM) > 0
-    marks = np.bitwise_or.reduce(regions[~in_margin])
-    content = marks & _ARTICLE or marks & _MAIN
+    content = _content_mark(regions[~in_margin], padded[1:-1, 0][~in_margin])
     in_content = regions & content > 0
     places = [regions & _HEADING > 0, in_margin, in_content, ~in_content & (content > 0)]
     return np.column_stack([padded[1:-1], padded[:-2], padded[2:], *places])
 
 
+def _content_mark(regions: np.ndarray, words: np.ndarray) -> int:
+    """Whether articles or the main region hold the content; articles beside it may be teasers."""
+    in_article, in_main = regions & _ARTICLE > 0, regions & _MAIN > 0
+    if (in_article & in_main).any() or words[in_article].sum() > words[in_main].sum():
+        return _ARTICLE
+    return _MAIN if in_main.any() else 0
+
+
 class _OpenElements:
     """Which elements are open. A stray end tag is ignored; any other ends all that it encloses."""
 
@@ -135,11 +144,13 @@ class _OpenElements:
 
 def _meaning(tag: str, attributes: str, around: int) -> int:
     names: set[str] = set()
-    for key, value in _ATTRIBUTE.findall(attributes.lower()) if attributes else ():
-        if key == "hidden" or key == "style" and "display:none" in value.replace(" ", ""):
+    for key, value in _ATTRIBUTE.findall(attributes):
+        key = key.lower()
+        if key == "hidden" or key == "style" and "display:none" in value.lower().replace(" ", ""):
             return _UNSEEN
         if key in ("class", "id", "role", "itemprop") and tag not in ("html", "body"):
-            for words in map(re.compile("[a-z]+").findall, value.split()):
+            for name in value.split():
+                words = [word.lower() for word in _NAME_WORD.findall(name)]
                 names.update(words if _STATE_NAMES.isdisjoint(words) else ())
     meaning = _TAG_MEANS.get(tag, 0)
     if around & (_ARTICLE | _MAIN):

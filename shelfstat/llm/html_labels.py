@@ -12,23 +12,25 @@ import numpy as np
 from shelfstat.llm.html_blocks import features, text_blocks
 
 _LINKS = "<ul><li><a>{-1}</a><li><a>{-2}</a><li><a>{-1}</a></ul>"
-_TEASERS = "<h3>{-2}</h3><ul><li><a>{-7}</a><li><a>{-14}</a> {-2}<li><a>{-9}</a></ul>"
+_TEASERS = "<h3>{-2}</h3><ul><li><a>{-7}</a><li><a>{-14}</a> {-2}</ul><h4><a>{-9}</a></h4>"
 _REPLIES = "<h3>{-2}</h3><p><a>{-2}</a> {-2}<p>{-45}<p><a>{-1}</a> {-1}<p>{-6}<p>{-90}"
 
 LAYOUTS = (
-    f"<header><h1>{{-2}}</h1>{{-8}}</header><nav>{_LINKS}</nav><article>@</article>"
+    f"<header><h1><a>{{-2}}</a></h1>{{-8}}</header><nav>{_LINKS}</nav><article>@</article>"
     f"<aside><p>{{-35}}{_TEASERS}</aside><footer>{{-14}}</footer>",
     f"<nav>{_LINKS}</nav><div class=advert>{{-18}}</div><article>@</article><footer>{{-30}}",
     f"<div class=cookie-notice>{{-30}}<button>{{-1}}</button></div>{_LINKS}<main><article>@"
     f"<section id=comments>{_REPLIES}</section></article><p>{{-25}}{_TEASERS}</main>{{-9}}",
-    f"<div>{{-28}}</div>{_LINKS}<article>@<footer>{{-6}}</footer></article><div>{_REPLIES}</div>"
-    "<form><label>{-3}</label><p>{-22}</form>",
+    f"<div>{{-28}}</div>{_LINKS}<article>@<footer>{{-6}}{_TEASERS}</footer></article>"
+    f"<div>{_REPLIES}</div><form><label>{{-3}}</label><p>{{-22}}</form>",
+    f"{_LINKS}<article>@</article>",
     f"<div>{{-4}}</div><div id=menu>{_LINKS}</div><div class=post-content>@</div>"
     f"<div><p>{{-40}}{_TEASERS}</div><div class=comments>{_REPLIES}</div><div>{{-12}}</div>",
     f"<div class=header>{{-5}}</div>{_LINKS}<div>@</div><div class=sidebar>{{-30}}{_TEASERS}</div>"
     "<div class=footer>{-16}</div>",
     f"<div>{{-3}}</div>{_LINKS}<div>@</div>{_TEASERS}<div>{{-6}} <a>{{-2}}</a></div>",
     f"<table><tr><td>{{-2}}<td>{_LINKS}{{-4}}{_LINKS}<td>@</table>{_LINKS}<p>{{-10}}",
+    f"{_LINKS}@",
     "@",
 )
 ARTICLES = (
@@ -36,14 +38,16 @@ ARTICLES = (
     "<h1>{+3}</h1><p>{+22}<ul><li>{+4}<li>{+2}<li>{+9} <a>{+2}</a></ul><p>{+40}</p>"
     "<div class=ad>{-20}</div><blockquote>{+14}</blockquote><p>{+35}</p>",
     "<h1>{+10}</h1><p>{+18}<p>{+120}</p><div class=share><a>{-1}</a> <a>{-1}</a></div>",
+    "<h1>{+5}</h1><p>{+14} <a>{+5}</a><p>{+10} <a>{+9}</a> {+3}<p><a>{+8}</a> {+25}</p>",
     "<p>{+60}</p>",
 )
 # Without markup around them, nothing tells these from boilerplate; so they go in marked layouts.
 BRIEF_ARTICLES = (
     "<h1>{+2}</h1><p>{+2}</p>",
+    "<p>{+3}</p>",
     "<h1><a>{+6}</a></h1><p>{+1}<p>{+12}<p>{+3} <a>{+6}</a><p>{+1}<p>{+1}</p>" + _LINKS,
 )
-_MARKED_LAYOUTS = 5
+_MARKED_LAYOUTS = 6
 
 
 def labelled_blocks() -> tuple[np.ndarray, np.ndarray]:

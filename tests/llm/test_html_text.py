@@ -60,8 +60,9 @@ def test_any_markup_gives_trimmed_text(pieces):
         f"<div>{MENU}</div><div>@</div><div>{MENU}</div><div>Made up in 2020</div>",
         f"<form id=page>{MENU}<article>@</article><footer>{NOISE}</footer></form>",
         f"<div class=sidebar-layout><div class=sidebar>{NOISE}</div><main>@</main></div>",
+        f"<div id=mainStory>@<div class=userComments>{NOISE}</div></div><article>A teaser",
     ],
-    ids=["landmarks", "state classes", "comments", "named", "bare", "page form", "wrapper"],
+    ids=["landmarks", "states", "comments", "named", "bare", "page form", "wrapper", "teaser"],
 )
 def test_layouts_that_the_tree_was_not_trained_on(layout):
     article = f"<h1>A title</h1><p>{STORY}</p><p>Short one.</p><p>{STORY} <a>see here</a></p>"
