@@ -16,7 +16,7 @@ from shelfstat.llm.near_dedup import near_duplicates
 from shelfstat.llm.packing import pack_pieces
 from shelfstat.llm.substring_dedup import remove_repeated_passages
 from shelfstat.llm.suffix_dedup import remove_repeated_bytes
-from shelfstat.llm.tables import load
+from shelfstat.llm.tables import load, load_spread
 from shelfstat.llm.threshold_search import top_inner_products
 from shelfstat.llm.toxicity import held_out, score_toxicity
 
@@ -45,7 +45,7 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
-    pages = extract_main_text(load(spark, data_dir, "pages"))
+    pages = extract_main_text(load_spread(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
@@ -62,7 +62,7 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    pieces = stages.tokenized(load(spark, data_dir, "documents"))
+    pieces = stages.tokenized(load_spread(spark, data_dir, "documents"))
     digest = F.crc32("ids").alias("ids_crc32")
     digests = pieces.select("doc_id", "start", "length", digest, "doc_tokens")
     return pack_pieces(digests, stages.SEQUENCE_TOKENS)
@@ -70,8 +70,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that has not seen the held-out labels."""
-    docs = load(spark, data_dir, "documents")
-    scored = score_toxicity(docs, stages.toxicity_model(spark, docs, data_dir), threshold=0.3)
+    model = stages.toxicity_model(spark, load(spark, data_dir, "documents"), data_dir)
+    scored = score_toxicity(load_spread(spark, data_dir, "documents"), model, threshold=0.3)
     is_held_out = held_out(F.col("doc_id")).alias("held_out")
     return scored.select("doc_id", is_held_out, "score", "predicted")
 

@@ -2,9 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfstat.sources import filesystem
 from shelfstat.sources.tables import table_path
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``conversations``, ``pages`` or ``embeddings``."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table for work that is costly per row.
+
+    A single small file, which one task would read whole, is dealt out to all cores. Any other table
+    is processed where it is read.
+    """
+    table, path = load(spark, data_dir, name), table_path(data_dir, name)
+    is_one_file = filesystem.file_count(spark, path) == 1
+    if is_one_file and filesystem.size_in_bytes(spark, path) <= _ROW_GROUP_BYTES:
+        return table.repartition(spark.sparkContext.defaultParallelism)
+    return table

@@ -21,11 +21,6 @@ from tests.odd_data import read_rows
 HISTOGRAMS = st.dictionaries(st.integers(1, 40), st.integers(1, 5), max_size=4)
 
 
-@pytest.fixture(scope="module")
-def tokenizer_file():
-    return os.path.join(os.environ["TOKENIZER_DIR"], stages.TOKENIZER_FILE)
-
-
 def filled_lengths(pieces, capacity):
     """The tokens of each sequence, once its pieces are seen to lie end to end."""
     sequences = defaultdict(list)
@@ -72,6 +67,7 @@ def test_hot_lengths_repeated_rows_and_phases(spark):
 
 def test_odd_texts_come_back_from_their_sequences(spark, tokenizer_file):
     texts = [None, "", "It's\x0bΟΔΟΣ e ́\xa0x\x1c<|endoftext|>'s\x00", "書" * 900, "ab cd. " * 3000]
+    texts += ["a ` b` `c", " ".join(f"w{n}" for n in range(300))]
     docs = corpora.table(spark, list(enumerate(texts)))
     packed = pack_pieces(cut_into_pieces(docs, tokenizer_file, 100, 2, by_word=True), 100)
     sequences = {row.sequence_id: row for row in assemble_sequences(packed, 100, 7).collect()}
@@ -105,5 +101,6 @@ def test_a_tokenizer_that_keeps_spaces_is_not_run_by_word(spark, tokenizer_file)
         cut_into_pieces(corpora.table(spark, []), byte_level, 100, 2, by_word=True)
 
 
+@pytest.mark.usefixtures("tokenizer_file")
 def test_empty_table(spark):
     assert pack_pieces(stages.tokenized(corpora.table(spark, [])), 4096).collect() == []

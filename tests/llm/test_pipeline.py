@@ -3,12 +3,16 @@
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from shelfstat.llm import stages
 from tests.llm import corpora
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
+pytestmark = pytest.mark.usefixtures("tokenizer_file")
+
 
 def write_folder(spark, folder, texts):
     sized = [(n, text, len(text or "")) for n, text in texts]
