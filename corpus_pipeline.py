@@ -5,10 +5,14 @@ folder that ``spark.checkpoint.dir`` names and read back, so losing an executor
 part of one stage. An empty table passes through all stages and gives no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfstat.llm import stages
-from shelfstat.llm.tables import load
+from shelfstat.llm.packing import assemble_sequences
+from shelfstat.llm.tables import load_spread
+from shelfstat.session import build_session
 from shelfstat.sources import scratch
 
 STAGES = [
@@ -22,7 +26,22 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return the packed pieces."""
-    docs = load(spark, sf_dir, "documents")
+    docs = load_spread(spark, sf_dir, "documents")
     for _, apply in STAGES:
         docs = scratch.stage(apply(spark, docs, sf_dir)).frame
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a data folder, and store its padded sequences as a new Parquet table."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output")
+    args, spark = parser.parse_args(), build_session()
+    with scratch.scratch_scope(spark):
+        sequences = assemble_sequences(run(spark, args.data_dir), stages.SEQUENCE_TOKENS)
+        sequences.write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
