@@ -3,11 +3,11 @@
 import os
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain
-from pathlib import Path
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -17,8 +17,11 @@ from shelfstat.llm.frames import named
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 130
+# The words whose ids a worker remembers: about 100 MB of them.
+_MOST_KNOWN = 600_000
+_LONGEST_KNOWN = 32
+_WORDS_PER_CALL = 64
+_SEPARATOR = b" ` "
 _PROBE = "It's 42 ΟΔΟΣ,\tone\n\nTwo\r\n  e ́ (three)\x0b.\x0cNew York "
 
 
@@ -35,31 +38,31 @@ def cut_into_pieces(
 
     Returns the ``keep`` columns with ``start, length, doc_tokens`` and ``ids``, the piece's ids as
     little-endian unsigned 32-bit numbers. A tokenizer that drops white space and merges nothing
-    across it may be run ``by_word``, which tokenizes a recurring word once per task.
+    across it may be run ``by_word``, which tokenizes a recurring word only once.
 
     A null or empty text gives one piece of just ``end_id``; texts of any length are read whole.
     Every row is a document, whatever its id. Other columns are ignored; no rows give no rows.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    if by_word:
-        encoder = _Encoder(definition)
-        if encoder.by_word([_PROBE.encode()]) != encoder.whole([_PROBE.encode()]):
-            raise ValueError(f"{tokenizer_file} does not tokenize words independently.")
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    encoder = _Encoder(tokenizer, {})
+    if by_word and encoder.by_word([_PROBE.encode()]) != encoder.whole([_PROBE.encode()]):
+        raise ValueError(f"{tokenizer_file} does not tokenize words independently.")
+    # A Python worker loads a broadcast once, so the words it knows carry over to its next task.
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
     kept = docs.select(*map(named, keep))
     texts = docs.select(*map(named, keep), named(text_col).cast("binary").alias("ids"))
     schema = f"{kept.schema.toDDL()}, start bigint, length bigint, doc_tokens bigint, ids binary"
-    return texts.mapInArrow(partial(_pieces, definition, capacity, end_id, by_word), schema)
+    return texts.mapInArrow(partial(_pieces, shared, capacity, end_id, by_word), schema)
 
 
 class _Encoder:
-    def __init__(self, definition: str):
+    def __init__(self, tokenizer: Tokenizer, known: dict[bytes, bytes]):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._tokenizer, self._known = tokenizer, known
+        self._separator = np.frombuffer(self.whole([_SEPARATOR])[0], ID_TYPE)
 
     def whole(self, texts: Sequence[bytes]) -> list[bytes]:
         strings = [text.decode(errors="replace") for text in texts]
@@ -67,20 +70,36 @@ class _Encoder:
         return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
     def by_word(self, texts: Sequence[bytes]) -> list[bytes]:
-        if self._known_bytes > _CACHED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        split = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(self._known))
-        ids = self.whole(new)
-        self._known.update(zip(new, ids, strict=True))
-        self._known_bytes += sum(map(len, chain(new, ids))) + _BYTES_PER_ENTRY * len(new)
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+        known, split = self._known, [text.split() for text in texts]
+        new = list(set(chain.from_iterable(split)).difference(known))
+        for start in range(0, len(new), _WORDS_PER_CALL):
+            words = new[start : start + _WORDS_PER_CALL]
+            known.update(zip(words, self._together(words), strict=True))
+        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
+
+        for word in new:
+            if len(word) > _LONGEST_KNOWN:
+                del known[word]
+        # Common words are met first, so the newer half is the one to forget.
+        for _ in range(len(known) // 2 if len(known) > _MOST_KNOWN else 0):
+            known.popitem()
+        return encoded
+
+    def _together(self, words: Sequence[bytes]) -> list[bytes]:
+        """Each word's ids from one call, unless the separator's id turns up inside a word."""
+        [joined] = self.whole([_SEPARATOR.join(words)])
+        if len(self._separator) == 1:
+            size, ids = ID_TYPE.itemsize, np.frombuffer(joined, ID_TYPE)
+            marks = [-size, *(size * np.flatnonzero(ids == self._separator)).tolist(), len(joined)]
+            if len(marks) == len(words) + 1:
+                return [joined[mark + size : end] for mark, end in pairwise(marks)]
+        return self.whole(words)
 
 
 def _pieces(
-    definition: str, capacity: int, end_id: int, by_word: bool, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast, capacity: int, end_id: int, by_word: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder, end = _Encoder(definition), np.array(end_id, ID_TYPE).tobytes()
+    encoder, end = _Encoder(*shared.value), np.array(end_id, ID_TYPE).tobytes()
     encode = encoder.by_word if by_word else encoder.whole
     for chunk in arrays.chunks(batches, "ids"):
         encoded = encode([text or b"" for text in chunk["ids"].to_pylist()])
