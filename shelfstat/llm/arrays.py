@@ -94,6 +94,17 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return hashes
 
 
+def spell_out(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
+    """A row of ``width`` 64-bit numbers per range, unique to it if it has under 8 * width bytes."""
+    loads, lengths = eight_bytes(data), ends - starts
+    columns = [
+        loads[np.minimum(starts + skipped, ends)] & _LOW_BYTES[np.clip(lengths - skipped, 0, 8)]
+        for skipped in range(0, 8 * width, 8)
+    ]
+    columns[-1] |= np.minimum(lengths, 255).astype(np.uint64) << np.uint64(56)
+    return np.column_stack(columns)
+
+
 def hash_grams(tokens: np.ndarray, size: int) -> np.ndarray:
     """A polynomial hash of every ``size`` consecutive 64-bit tokens, built by doubling."""
     if len(tokens) < size:

@@ -3,7 +3,7 @@
 import os
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +17,16 @@ from shelfstat.llm.frames import named
 
 ID_TYPE = np.dtype("<u4")
 
-# The words whose ids a worker remembers: about 100 MB of them.
-_MOST_KNOWN = 600_000
-_LONGEST_KNOWN = 32
+# A worker remembers words in a table of 96 MB. A row holds a word and its length in 24 bytes, then
+# the number of its ids, then the ids. A word that does not fit is tokenized whenever it occurs.
+_ROWS, _ROW, _KEY = 3 << 19, 16, 6
 _WORDS_PER_CALL = 64
-_SEPARATOR = b" ` "
+_SEPARATOR = " ` "
 _PROBE = "It's 42 ΟΔΟΣ,\tone\n\nTwo\r\n  e ́ (three)\x0b.\x0cNew York "
 
+# Ids end to end, and how many of them each text or word has.
+Encoded = tuple[np.ndarray, np.ndarray]
+
 
 def cut_into_pieces(
     docs: DataFrame,
@@ -38,7 +41,7 @@ def cut_into_pieces(
 
     Returns the ``keep`` columns with ``start, length, doc_tokens`` and ``ids``, the piece's ids as
     little-endian unsigned 32-bit numbers. A tokenizer that drops white space and merges nothing
-    across it may be run ``by_word``, which tokenizes a recurring word only once.
+    across it may be run ``by_word``, which gives the same ids but looks recurring words up.
 
     A null or empty text gives one piece of just ``end_id``; texts of any length are read whole.
     Every row is a document, whatever its id. Other columns are ignored; no rows give no rows.
@@ -46,8 +49,8 @@ def cut_into_pieces(
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    encoder = _Encoder(tokenizer, {})
-    if by_word and encoder.by_word([_PROBE.encode()]) != encoder.whole([_PROBE.encode()]):
+    encoder, probe = _Encoder(tokenizer, {}), pa.array([_PROBE])
+    if by_word and not np.array_equal(encoder.by_word(probe)[0], encoder.whole(probe)[0]):
         raise ValueError(f"{tokenizer_file} does not tokenize words independently.")
     # A Python worker loads a broadcast once, so the words it knows carry over to its next task.
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
@@ -58,59 +61,73 @@ def cut_into_pieces(
 
 
 class _Encoder:
-    def __init__(self, tokenizer: Tokenizer, known: dict[bytes, bytes]):
+    def __init__(self, tokenizer: Tokenizer, memory: dict[str, np.ndarray]):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer, self._known = tokenizer, known
-        self._separator = np.frombuffer(self.whole([_SEPARATOR])[0], ID_TYPE)
-
-    def whole(self, texts: Sequence[bytes]) -> list[bytes]:
-        strings = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-
-    def by_word(self, texts: Sequence[bytes]) -> list[bytes]:
-        known, split = self._known, [text.split() for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(known))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            words = new[start : start + _WORDS_PER_CALL]
-            known.update(zip(words, self._together(words), strict=True))
-        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
-
-        for word in new:
-            if len(word) > _LONGEST_KNOWN:
-                del known[word]
-        # Common words are met first, so the newer half is the one to forget.
-        for _ in range(len(known) // 2 if len(known) > _MOST_KNOWN else 0):
-            known.popitem()
-        return encoded
-
-    def _together(self, words: Sequence[bytes]) -> list[bytes]:
-        """Each word's ids from one call, unless the separator's id turns up inside a word."""
-        [joined] = self.whole([_SEPARATOR.join(words)])
-        if len(self._separator) == 1:
-            size, ids = ID_TYPE.itemsize, np.frombuffer(joined, ID_TYPE)
-            marks = [-size, *(size * np.flatnonzero(ids == self._separator)).tolist(), len(joined)]
-            if len(marks) == len(words) + 1:
-                return [joined[mark + size : end] for mark, end in pairwise(marks)]
-        return self.whole(words)
+        self._tokenizer = tokenizer
+        self._table = memory.setdefault("words", np.zeros((_ROWS, _ROW), ID_TYPE))
+        self._separator = self._encode([_SEPARATOR])[0]
+
+    def whole(self, contents: pa.Array) -> Encoded:
+        return self._encode(_strings(contents))
+
+    def by_word(self, contents: pa.Array) -> Encoded:
+        texts = Texts.of(contents)
+        starts, ends, bounds = arrays.split_words(texts)
+        keys = arrays.spell_out(texts.data, starts, ends, _KEY // 2).view(ID_TYPE)
+        slots = (arrays.hash_ranges(texts.data, starts, ends) % np.uint64(_ROWS)).astype(int)
+        rows = self._table.take(slots, axis=0)
+        first, counts = _ROW * np.arange(len(rows)) + _KEY + 1, rows[:, _KEY].astype(int)
+
+        new = np.flatnonzero((rows[:, :_KEY] != keys).any(axis=1))
+        distinct = texts.cut(starts[new], ends[new]).dictionary_encode()
+        new_ids, new_counts = self._words(_strings(distinct.dictionary))
+        counts[new] = new_counts[distinct.indices.to_numpy()]
+        first[new] = rows.size + arrays.bounds_of(new_counts)[distinct.indices.to_numpy()]
+        pool = np.concatenate([rows.ravel(), new_ids])
+
+        room = _ROW - _KEY - 1
+        new = new[(counts[new] <= room) & (ends[new] - starts[new] < _KEY * ID_TYPE.itemsize)]
+        their_ids = pool.take(first[new, None] + np.arange(room), mode="clip")
+        self._table[slots[new]] = np.column_stack([keys[new], counts[new], their_ids])
+        return pool[arrays.ranges(first, counts)], np.diff(arrays.bounds_of(counts)[bounds])
+
+    def _words(self, words: Sequence[str]) -> Encoded:
+        """Many words share a call, unless the separator's id also turns up inside one of them."""
+        parts = [self._encode([])]
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL]
+            ids, _ = self._encode([_SEPARATOR.join([*some, ""])])
+            marks = np.flatnonzero(ids == self._separator) if len(self._separator) == 1 else ()
+            if len(marks) == len(some):
+                parts.append((ids[ids != self._separator], np.diff(marks, prepend=-1) - 1))
+            else:
+                parts.append(self._encode(some))
+        return tuple(map(np.concatenate, zip(*parts, strict=True)))
+
+    def _encode(self, texts: Sequence[str]) -> Encoded:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
+        return np.fromiter(chain.from_iterable(ids), ID_TYPE), np.fromiter(map(len, ids), int)
+
+
+def _strings(contents: pa.Array) -> list[str]:
+    values = contents.cast("binary").to_numpy(zero_copy_only=False)
+    return [(data or b"").decode(errors="replace") for data in values]
 
 
 def _pieces(
     shared: Broadcast, capacity: int, end_id: int, by_word: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder, end = _Encoder(*shared.value), np.array(end_id, ID_TYPE).tobytes()
-    encode = encoder.by_word if by_word else encoder.whole
+    encoder = _Encoder(*shared.value)
     for chunk in arrays.chunks(batches, "ids"):
-        encoded = encode([text or b"" for text in chunk["ids"].to_pylist()])
-        ids = Texts.of(pa.array([document + end for document in encoded], pa.large_binary()))
-        tokens = np.diff(ids.bounds) // ID_TYPE.itemsize
+        ids, tokens = (encoder.by_word if by_word else encoder.whole)(chunk["ids"])
+        ids, tokens = np.insert(ids, np.cumsum(tokens), end_id), tokens + 1
         counts = -(-tokens // capacity)
         doc = np.repeat(np.arange(len(chunk)), counts)
         start = capacity * arrays.ranges(np.zeros_like(counts), counts)
         length = np.minimum(capacity, tokens[doc] - start)
-        first_byte = ids.bounds[doc] + start * ID_TYPE.itemsize
         kept = chunk.drop_columns("ids").take(doc)
         cuts = {"start": start, "length": length, "doc_tokens": tokens[doc]}
-        cuts["ids"] = ids.cut(first_byte, first_byte + length * ID_TYPE.itemsize)
+        cuts["ids"] = Texts(ids.view(np.uint8), arrays.bounds_of(length * ids.itemsize)).column()
         yield pa.record_batch(dict(zip(kept.column_names, kept.columns, strict=True)) | cuts)

@@ -7,12 +7,13 @@ from collections import Counter, defaultdict
 from itertools import accumulate, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shelfstat.llm import queries, stages
+from shelfstat.llm import queries, stages, tokenizing
 from shelfstat.llm.packing import assemble_sequences, fullest_subset, pack_pieces, plan_patterns
 from shelfstat.llm.tokenizing import cut_into_pieces
 from tests.llm import corpora
@@ -82,6 +83,15 @@ def test_odd_texts_come_back_from_their_sequences(spark, tokenizer_file):
     assert list(found.values()) == expected
 
 
+def test_remembered_words_give_the_same_ids_even_in_a_tiny_table(tokenizer_file, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_ROWS", 50)
+    rng, encoder = random.Random(2), tokenizing._Encoder(Tokenizer.from_file(tokenizer_file), {})
+    words = [*corpora.words(rng, 60), "`", "a\x00", *("a" * n for n in range(1, 40)), "1234567890"]
+    for count in [0, *range(0, 300, 5)]:
+        texts = pa.array([" ".join(rng.choices(words, k=count)), None, ""])
+        assert all(map(np.array_equal, encoder.by_word(texts), encoder.whole(texts)))
+
+
 def test_stored_documents(spark, sample_dir, tokenizer_file):
     pieces, expected = queries.packed_pieces(spark, sample_dir).collect(), []
     encode = Tokenizer.from_file(tokenizer_file).encode
