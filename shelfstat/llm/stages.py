@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstat.llm.curriculum import cycling_schedules, plan_curriculum, training_order, word_count
-from shelfstat.llm.frames import named, unwrap, wrap
+from shelfstat.llm.frames import named, settle, unwrap, wrap
 from shelfstat.llm.near_dedup import drop_near_duplicates
 from shelfstat.llm.packing import pack_pieces
 from shelfstat.llm.substring_dedup import remove_repeated_passages
@@ -80,7 +80,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     rows = wrap(docs, **keys, source=F.col("source"))
     size = word_count(F.col("row.text"))
     plan = plan_curriculum(rows, cycling_schedules(docs), size=size, identity=list(keys))
-    return unwrap(training_order(plan), {})
+    # Saving the order frees the two shuffles of all texts that led to it.
+    return settle(unwrap(training_order(plan), {})).frame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
