@@ -7,7 +7,7 @@ from shelfstat.operators import crawls, listings
 from shelfstat.operators.cleaning import DEFAULT_RULES, CleaningRules
 from shelfstat.plans.cleaning import clean_raw_csv
 from shelfstat.plans.result import JobResult, finish, store_and_finish
-from shelfstat.sources.csv_files import read_cells, write_csv_per_file, write_table_csv
+from shelfstat.sources.csv_files import read_unnumbered, write_csv_per_file, write_table_csv
 from shelfstat.sources.scratch import stage
 from shelfstat.sources.tables import read_pages, read_table
 
@@ -102,10 +102,10 @@ def export_raw_csv(
     order = ["seq"] if single_file else []
     raw_csv = f"{output}/raw_csv"
     written = write_table_csv(records, raw_csv, schemas.RAW_FIELDS, order, single_file=single_file)
-    read_back = read_cells(spark, raw_csv, schemas.RAW_FIELDS)
-    if read_back.record_count != written:
-        raise RuntimeError(f"Wrote {written} records, but read {read_back.record_count} back.")
-    return finish("export", read_back.records.select(*schemas.RAW_FIELDS), records=written)
+    read_back, found = read_unnumbered(spark, raw_csv, schemas.RAW_FIELDS)
+    if found != written:
+        raise RuntimeError(f"Wrote {written} records, but read {found} back.")
+    return finish("export", read_back, records=written)
 
 
 def _crawls_and_pages(spark: SparkSession, crawl_list: str, pages: str) -> tuple[DataFrame, ...]:

@@ -19,7 +19,7 @@ from shelfstat.scaling.ordering import running_totals, sum_before
 from shelfstat.schemas import CLEAN_COLUMNS, RAW_FIELDS
 from shelfstat.sources.csv_records import BOM, split_cells, split_records, with_block
 from shelfstat.sources.large_csv import join_lines
-from shelfstat.sources.scratch import checkpoint, stage
+from shelfstat.sources.scratch import Measured, checkpoint, stage
 from shelfstat.sources.tables import counted, replace_table
 
 # The words that stand for a missing value in raw exports.
@@ -107,49 +107,17 @@ def read_cells(
     Short records are filled with nulls. Line breaks inside cells make a large file costly to split;
     if no cell has one, pass ``multi_line=False``. The size of a file never changes its records.
     """
-    with settings.defaults(spark, settings.for_one_machine(spark)):
-        cells = split_cells(_scan_records(spark, path, multi_line), columns)
-        return _number_records(cells.withColumns(dict(conversions or {})), columns)
-
+    return _number_records(_stage_cells(spark, path, columns, multi_line, conversions), columns)
 
-def _scan_records(spark: SparkSession, path: str | list[str], multi_line: bool) -> DataFrame:
-    lines = spark.read.text(path, lineSep="\n")
-    if not multi_line:
-        return with_block(lines)
-    packing = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED), _ASSUMED_COMPRESSION)
-    size = F.col("_metadata.file_size") * packing.otherwise(1)
-    is_large = size > settings.whole_file_bytes(spark)
-    records = split_records(with_block(spark.read.text(path, wholetext=True).where(~is_large)))
-    large = with_block(lines.where(is_large))
-    return records.unionByName(join_lines(large)) if large.rdd.getNumPartitions() else records
 
-
-def _number_records(lines: DataFrame, columns: Sequence[str]) -> CsvRead:
-    """Drop each file's header, set unfit records aside and number the rest.
-
-    The records are not shuffled. They get consecutive ids as their task reads them and are written
-    once; a table with one row per file block then tells how to shift the ids into numbers.
-    """
-    fits = F.col("unfit_text").isNull()
-    ids = {
-        "line_id": F.monotonically_increasing_id(),
-        "record_id": F.when(fits, F.monotonically_increasing_id()),
-    }
-    stored = stage(lines.withColumns(ids)).frame
-    offsets = checkpoint(_block_offsets(stored), records=F.zeroifnull(F.sum("kept")))
-    is_header = F.col("line_id").eqNullSafe(F.col("header_id"))
-    body = attach(stored, offsets, ["source_file", "block_start"]).where(~is_header)
-    records = body.where(fits).select(
-        (F.col("record_id") + F.col("to_seq")).alias("seq"),
-        "source_file",
-        "file_id",
-        (F.col("record_id") + F.col("to_record_no")).alias("record_no"),
-        *columns,
-    )
-    set_aside = body.where(~fits).select(
-        "source_file", "file_id", F.col("unfit_text").alias("record_text")
-    )
-    return CsvRead(records, set_aside, offsets.metrics["records"])
+def read_unnumbered(
+    spark: SparkSession, path: str, columns: Sequence[str]
+) -> tuple[DataFrame, int]:
+    """Just the cells of the records that :func:`read_cells` keeps, and how many those are."""
+    stored = _stage_cells(spark, path, columns)
+    blocks = checkpoint(_blocks(stored), records=F.zeroifnull(F.sum("kept")))
+    records = _without_headers(stored, blocks).where(F.isnull("unfit_text"))
+    return records.select(*columns), blocks.metrics["records"]
 
 
 def write_table_csv(
@@ -189,6 +157,60 @@ def write_csv_per_file(
     return observation.get["rows"]
 
 
+def _stage_cells(
+    spark: SparkSession,
+    path: str | list[str],
+    columns: Sequence[str],
+    multi_line: bool = True,
+    conversions: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Write all records once, with ids that are consecutive within a block of a file."""
+    ids = {
+        "line_id": F.monotonically_increasing_id(),
+        "record_id": F.when(F.isnull("unfit_text"), F.monotonically_increasing_id()),
+    }
+    with settings.defaults(spark, settings.for_one_machine(spark)):
+        cells = split_cells(_scan_records(spark, path, multi_line), columns)
+        return stage(cells.withColumns(ids | dict(conversions or {}))).frame
+
+
+def _scan_records(spark: SparkSession, path: str | list[str], multi_line: bool) -> DataFrame:
+    lines = spark.read.text(path, lineSep="\n")
+    if not multi_line:
+        return with_block(lines)
+    packing = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED), _ASSUMED_COMPRESSION)
+    size = F.col("_metadata.file_size") * packing.otherwise(1)
+    is_large = size > settings.whole_file_bytes(spark)
+    records = split_records(with_block(spark.read.text(path, wholetext=True).where(~is_large)))
+    large = with_block(lines.where(is_large))
+    return records.unionByName(join_lines(large)) if large.rdd.getNumPartitions() else records
+
+
+def _without_headers(stored: DataFrame, blocks: Measured) -> DataFrame:
+    is_header = F.col("line_id").eqNullSafe(F.col("header_id"))
+    return attach(stored, blocks, ["source_file", "block_start"]).where(~is_header)
+
+
+def _number_records(stored: DataFrame, columns: Sequence[str]) -> CsvRead:
+    """Drop each file's header, set unfit records aside and number the rest.
+
+    The records are not shuffled: a table with one row per file block shifts their ids into numbers.
+    """
+    offsets = checkpoint(_offsets(_blocks(stored)), records=F.zeroifnull(F.sum("kept")))
+    body, fits = _without_headers(stored, offsets), F.isnull("unfit_text")
+    records = body.where(fits).select(
+        (F.col("record_id") + F.col("to_seq")).alias("seq"),
+        "source_file",
+        "file_id",
+        (F.col("record_id") + F.col("to_record_no")).alias("record_no"),
+        *columns,
+    )
+    set_aside = body.where(~fits).select(
+        "source_file", "file_id", F.col("unfit_text").alias("record_text")
+    )
+    return CsvRead(records, set_aside, offsets.metrics["records"])
+
+
 def _file_id() -> Column:
     file_name = F.url_decode(F.substring_index("source_file", "/", -1))
     of_folder = F.regexp_substr("source_file", F.lit("(?<=/file_id=)-?[0-9]+"))
@@ -196,11 +218,11 @@ def _file_id() -> Column:
     return F.coalesce(of_folder, of_name).try_cast("bigint")
 
 
-def _block_offsets(stored: DataFrame) -> DataFrame:
-    """Per file block: its header line if any, and what turns its record ids into numbers."""
+def _blocks(stored: DataFrame) -> DataFrame:
+    """Per file block: its header line if any, its last record id and the records it keeps."""
     in_file = Window.partitionBy("source_file").orderBy("block_start")
     has_header = F.row_number().over(in_file) == 1
-    blocks = (
+    return (
         stored.groupBy("source_file", "block_start")
         .agg(
             F.min("line_id").alias("first_line"),
@@ -218,6 +240,10 @@ def _block_offsets(stored: DataFrame) -> DataFrame:
         )
         .withColumn("kept_before_in_file", sum_before("kept", in_file))
     )
+
+
+def _offsets(blocks: DataFrame) -> DataFrame:
+    """The blocks with what turns their record ids into numbers."""
     to_block_no = F.col("kept") - F.col("last_id")
     return running_totals(blocks, [], _BLOCK, ["kept"]).frame.select(
         *_BLOCK,
