@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstat import settings
+from shelfstat.functions.columns import quoted
 
 # A key that does not make this list holds less than 1/4096 of the rows.
 _MOST_KEYS = 4096
@@ -25,7 +26,7 @@ class HotKeys:
     def __init__(self, rows: DataFrame, keys: Sequence[str], limit: int | None = None):
         self._rows = rows
         self._limit = limit
-        self._hash_sql = "xxhash64({})".format(", ".join(f"`{key}`" for key in keys))
+        self._hash_sql = "xxhash64({})".format(", ".join(map(quoted, keys)))
 
     def __bool__(self) -> bool:
         return bool(self._tasks_by_hash)

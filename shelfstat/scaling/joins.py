@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstat import settings
+from shelfstat.functions.columns import quoted, row_hash
 from shelfstat.scaling.hot_keys import HotKeys
 from shelfstat.sources.scratch import Measured, checkpoint
 
@@ -67,8 +68,8 @@ def salted_join(
     task sends every row where it went before. It hashes the row and its partition, which spreads
     exact copies too.
     """
-    row_hash = F.hash(*left.columns, F.spark_partition_id())
-    salt = F.when(tasks > 1, F.pmod(row_hash, tasks)).otherwise(0)
+    draw = F.hash(row_hash(left), F.spark_partition_id())
+    salt = F.when(tasks > 1, F.pmod(draw, tasks)).otherwise(0)
     dealt = left.withColumn("_salt", salt)
     copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
     return _join(dealt, copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
@@ -77,7 +78,7 @@ def salted_join(
 def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_right_{key}" for key in on}
     condition = " AND ".join(
-        f"`{key}` {'<=>' if right.schema[key].nullable else '='} `{other}`"
+        f"{quoted(key)} {'<=>' if right.schema[key].nullable else '='} {quoted(other)}"
         for key, other in renamed.items()
     )
     joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)

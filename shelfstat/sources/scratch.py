@@ -15,9 +15,18 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    StringType,
+    StructType,
+    VariantType,
+)
 
 from shelfstat import settings
+from shelfstat.functions.columns import quoted
 from shelfstat.sources import filesystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -92,7 +101,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def _measure(
     df: DataFrame, metrics: Mapping[str, Column], save: Callable[[DataFrame], DataFrame]
 ) -> Measured:
-    row_size = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in df.schema)
+    row_size = " + ".join(_size_sql(quoted(field.name), field.dataType) for field in df.schema)
     observation = Observation()
     observed = df.observe(
         observation,
@@ -110,7 +119,14 @@ def _size_sql(value: str, data_type: DataType) -> str:
     if isinstance(data_type, StringType | BinaryType):
         return f"{_WORD}L + coalesce(octet_length({value}), 0)"
     if isinstance(data_type, StructType):
-        return " + ".join(_size_sql(f"{value}.`{f.name}`", f.dataType) for f in data_type)
+        fields = (_size_sql(f"{value}.{quoted(f.name)}", f.dataType) for f in data_type)
+        return " + ".join(fields) or f"{_WORD}L"
+    if isinstance(data_type, VariantType):
+        return _size_sql(f"to_json({value})", StringType())
+    if isinstance(data_type, MapType):
+        keys = _size_sql(f"map_keys({value})", ArrayType(data_type.keyType))
+        values = _size_sql(f"map_values({value})", ArrayType(data_type.valueType))
+        return f"{keys} + {values}"
     if isinstance(data_type, ArrayType):
         element = _size_sql("element", data_type.elementType)
         total = f"aggregate({value}, 0L, (bytes, element) -> bytes + {element})"

@@ -46,6 +46,24 @@ def test_only_a_lookup_measured_as_small_is_broadcast(spark, skewed):
     assert "Broadcast" not in join_plan(text_length=100)
 
 
+@pytest.mark.parametrize(
+    "holder", ["map(1, array(@))", "map(@, 1)", "@::variant", "named_struct('a`b', @)"]
+)
+def test_text_inside_any_type_counts_against_the_broadcast_limit(spark, skewed, holder):
+    lookup = spark.range(1).selectExpr("id AS key", holder.replace("@", "repeat('x', 200)") + " v")
+    assert 200 < scratch.checkpoint(lookup).size < 300
+    assert "Broadcast" not in plan_of(attach(skewed, lookup, ["key"]))
+
+
+def test_rows_of_any_names_and_types_can_be_salted(skewed):
+    extras = "map(id, 1) AS `a.b`", "struct(id::variant) AS `c``d`", "struct() AS nothing"
+    awkward = scratch.checkpoint(skewed.selectExpr("key", *extras)).frame
+    joined = attach(awkward, skewed.groupBy("key").count(), ["key"])
+    assert joined.columns == ["key", "a.b", "c`d", "nothing", "count"]
+    assert joined.count() == ROWS
+    assert largest_task_share(joined.select("count")) < 0.25
+
+
 def test_a_hot_key_is_joined_in_many_tasks(skewed):
     joined = attach(skewed, skewed.groupBy("key").count(), ["key"])
     expected = [(n, n % 1000, 30) if n % 2 else (n, None, ROWS // 2) for n in range(ROWS)]
