@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstat import settings
+from shelfstat.functions.columns import quoted
 from shelfstat.sources.scratch import Measured, checkpoint
 
 # What tells documents apart even where ids are null or repeated: the id and a hash of the text.
@@ -21,7 +22,7 @@ _WHILE_SETTLING = {
 
 def named(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`{}`".format(name.replace("`", "``")))
+    return F.col(quoted(name))
 
 
 def wrap(df: DataFrame, **working: Column) -> DataFrame:

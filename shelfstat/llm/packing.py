@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstat import settings
+from shelfstat.functions.columns import row_hash
 from shelfstat.llm.frames import named, settle, unwrap, wrap
 from shelfstat.llm.tokenizing import ID_TYPE
 from shelfstat.scaling.joins import attach
@@ -37,11 +38,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, phase_col: str | None = None)
     gives no rows.
     """
     phase = F.coalesce(named(phase_col), F.lit(0)) if phase_col else F.lit(0)
-    hashable = [named(name) for name, kind in pieces.dtypes if "map<" not in kind]
-    draw = F.xxhash64(*hashable)
     slice_bits = settings.shuffle_partitions(pieces.sparkSession).bit_length()
     length = F.coalesce(F.col("length").cast("long"), F.lit(0))
-    rows = wrap(pieces, phase=phase.cast("long"), length=length, draw=draw)
+    rows = wrap(pieces, phase=phase.cast("long"), length=length, draw=row_hash(pieces))
     rows = settle(rows).frame.withColumn("slice", F.shiftright("draw", 64 - slice_bits))
 
     counts = settle(rows.groupBy(*_SLICE).count()).frame
