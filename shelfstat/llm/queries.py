@@ -1,6 +1,7 @@
 """Each corpus operator with its production parameters, over a whole table of a data folder.
 
-The queries return digests and counts in place of the operators' texts and token ids.
+The queries return digests and counts in place of the operators' texts and token ids. Where SQL can
+state a result, a DuckDB statement beside the query does so by brute force, to test it on small data.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,6 +77,39 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out, "score", "predicted")
 
 
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+), shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER ahead AS shingle
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 4 OR place = 1
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), overlap AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT one, other
+    FROM overlap JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 80 * (a.n_shingles + b.n_shingles - shared)
+), reachable(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT doc_id, other FROM reachable JOIN links ON one = reached
+)
+SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
+FROM sizes JOIN reachable USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by 4-word shingles and 80% similarity."""
     return near_duplicates(load(spark, data_dir, "documents"), MinHash(shingle_words=4, percent=80))
@@ -87,12 +121,58 @@ def hashed_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0"), k=10)
 
 
+EXACT_TOP_PRODUCTS_SQL = """
+WITH quantized AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT query.vec_id AS query_id, candidate.vec_id,
+        list_inner_product(query.vector, candidate.vector)::BIGINT AS score
+    FROM quantized query JOIN quantized candidate ON candidate.vec_id <> query.vec_id
+    WHERE query.vec_id % 20 = 0
+)
+SELECT query_id, (row_number() OVER best_first)::INT AS rank, vec_id, score
+FROM scores
+WINDOW best_first AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
+QUALIFY rank <= 20
+"""
+
+
 def exact_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 highest integer inner products of each vector whose id is divisible by 20."""
     embeddings = load(spark, data_dir, "embeddings")
     return top_inner_products(embeddings, embeddings.where("vec_id % 20 = 0"), k=20, scale=64)
 
 
+SUFFIX_DEDUP_SQL = """
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(hex(text), '..') AS octets FROM documents
+), octets AS (
+    SELECT doc_id, unnest(octets) AS octet, generate_subscripts(octets, 1) AS place FROM split
+), windows AS (
+    SELECT *, string_agg(octet, '') OVER ahead AS content
+    FROM octets
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 99 FOLLOWING)
+), judged AS (
+    SELECT doc_id, place, octet, strlen(content) = 2 * 100
+        AND row_number() OVER (PARTITION BY content ORDER BY doc_id, place) > 1 AS repeated
+    FROM windows
+), covered AS (
+    SELECT *, bool_or(repeated) OVER behind AS removed
+    FROM judged WINDOW behind AS (PARTITION BY doc_id ORDER BY place ROWS 99 PRECEDING)
+), runs AS (
+    SELECT *, removed AND NOT lag(removed, 1, false) OVER in_order AS opens_span
+    FROM covered WINDOW in_order AS (PARTITION BY doc_id ORDER BY place)
+)
+SELECT doc_id, count(octet) AS n_bytes, count(*) FILTER (removed) AS n_removed,
+    count(*) FILTER (opens_span) AS n_spans,
+    sha256(unhex(coalesce(string_agg(octet, '' ORDER BY place) FILTER (NOT removed), '')))
+        AS kept_sha256
+FROM documents LEFT JOIN runs USING (doc_id) GROUP BY doc_id
+"""
+
+
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once no string of 100 bytes occurs a second time."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
@@ -105,6 +185,28 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+SUBSTRING_DEDUP_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents
+), words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+), windows AS (
+    SELECT *, if(count(*) OVER ahead = 35, string_agg(word, ' ') OVER ahead, NULL) AS passage
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+), judged AS (
+    SELECT doc_id, place, word, count(passage) OVER (PARTITION BY passage) > 1 AS repeated
+    FROM windows
+), covered AS (
+    SELECT *, bool_or(repeated) OVER behind AS removed
+    FROM judged WINDOW behind AS (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING)
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 35 words that occur more than once."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
