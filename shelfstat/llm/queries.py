@@ -1,7 +1,7 @@
 """Each corpus operator with its production parameters, over a whole table of a data folder.
 
 The queries return digests and counts in place of the operators' texts and token ids. Where SQL can
-state a result, a DuckDB statement beside the query does so by brute force, to test it on small data.
+state a result, a DuckDB statement beside the query does so by brute force, for small data.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
