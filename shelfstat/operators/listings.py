@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
+from shelfstat import settings
 from shelfstat.functions.books import book_key
 from shelfstat.functions.text import (
     PUBLICATION_FIELDS,
@@ -40,6 +41,9 @@ ITEM_FIELDS = {
 RECORD_FIELDS = tuple(name for name in ITEM_FIELDS if name != "repairs")
 KEY_FIELDS = ("has_link", "title", "url")
 
+# A task holds the items of this much markup, plus one page, as Python objects at a time.
+_SLICE_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class Selectors:
@@ -84,6 +88,9 @@ def parse_pages(
     Pages are parsed in Arrow batches where they are read, and only as far as the wanted ``fields``
     need. Within an item the first match of each selector counts, and what is absent is ''. Bytes
     that are not UTF-8 become U+FFFD.
+
+    A task's memory does not follow its number of pages: it hands its items on slice by slice, and
+    the session gets the batch size of :func:`settings.limit_arrow_batches` unless it has its own.
     """
     item, link, publication, rating, votes = map(markup.compile_selector, astuple(selectors))
     items_type = pa.list_(pa.struct({name: ITEM_FIELDS[name] for name in fields}))
@@ -113,10 +120,17 @@ def parse_pages(
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bodies = ((html.as_py() or b"").decode(errors="replace") for html in batch["html"])
-            items = [list(read_items(body)) for body in bodies]
-            yield batch.append_column("items", pa.array(items, items_type)).drop_columns("html")
-
+            start, size, items = 0, 0, []
+            for end, html in enumerate(batch["html"], 1):
+                body = html.as_py() or b""
+                items.append(list(read_items(body.decode(errors="replace"))))
+                size += len(body)
+                if size >= _SLICE_BYTES or end == len(batch):
+                    parsed = batch[start:end].append_column("items", pa.array(items, items_type))
+                    yield parsed.drop_columns("html")
+                    start, size, items = end, 0, []
+
+    settings.limit_arrow_batches(pages.sparkSession)
     needed = pages.select(*keep, F.col("html").cast("binary"))
     items_field = StructField("items", from_arrow_type(items_type))
     return needed.mapInArrow(parse, StructType([*needed.schema.fields[:-1], items_field]))

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.shelfstat.broadcastBytes"
 GROUP_ROWS = "spark.shelfstat.groupRows"
 WHOLE_FILE_BYTES = "spark.shelfstat.wholeFileBytes"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -50,6 +51,15 @@ def for_one_machine(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.shuffle.partitions": cores, "spark.sql.files.openCostInBytes": "32k"}
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Send Python workers 8 MB at a time instead of 64 MB, unless the session sets a size itself.
+
+    Spark reads the size when a plan runs, not when it is built, so it has to stay set.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, "8m")
+
+
 @contextmanager
 def defaults(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of the settings that the session does not set itself."""
