@@ -3,7 +3,7 @@
 import pytest
 
 from shelfstat.operators import listings
-from shelfstat.queries import streams
+from shelfstat.queries import collection, streams
 from tests.compare import assert_same_rows, rows
 from tests.odd_data import write_tables
 
@@ -90,6 +90,7 @@ def test_slices_keep_every_page_whole_and_beside_its_own_columns(spark, batch_ro
     "query",
     [
         streams.stream_collect_pages,
+        collection.extract_listings,
     ],
 )
 def test_books_are_read_a_slice_at_a_time(spark, padded_dir, books, batch_rows, query):
