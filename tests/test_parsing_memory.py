@@ -98,3 +98,9 @@ def test_slices_keep_every_page_whole_and_beside_its_own_columns(spark, batch_ro
 def test_books_are_read_a_slice_at_a_time(spark, padded_dir, books, batch_rows, query):
     assert_same_rows(query(spark, padded_dir).select("title"), [(f"T{book}",) for book in books])
     assert max(batch_rows("out")) <= PAGES_PER_SLICE
+
+
+def test_crawls_are_replayed_a_slice_at_a_time(spark, padded_dir, books, batch_rows):
+    kept = collection.collect_with_stop_rules(spark, padded_dir).select("crawl_id", "book_key")
+    assert_same_rows(kept, [(book, f"u{book}") for book in books])
+    assert max(batch_rows("out")) <= PAGES_PER_SLICE
