@@ -104,3 +104,9 @@ def test_crawls_are_replayed_a_slice_at_a_time(spark, padded_dir, books, batch_r
     kept = collection.collect_with_stop_rules(spark, padded_dir).select("crawl_id", "book_key")
     assert_same_rows(kept, [(book, f"u{book}") for book in books])
     assert max(batch_rows("out")) <= PAGES_PER_SLICE
+
+
+@pytest.mark.parametrize("query", [collection.refresh_catalog_report])
+def test_reports_read_their_pages_a_slice_at_a_time(spark, padded_dir, books, batch_rows, query):
+    assert rows(query(spark, padded_dir).select("tag", "book_count")) == [("小说", len(books))]
+    assert max(batch_rows("out")) <= PAGES_PER_SLICE
