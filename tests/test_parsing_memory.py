@@ -93,6 +93,7 @@ def test_slices_keep_every_page_whole_and_beside_its_own_columns(spark, batch_ro
         collection.extract_listings,
         collection.crawls_to_clean_csv,
         collection.extract_page_items,
+        collection.collect_raw_books,
     ],
 )
 def test_books_are_read_a_slice_at_a_time(spark, padded_dir, books, batch_rows, query):
