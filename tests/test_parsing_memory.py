@@ -107,7 +107,7 @@ def test_crawls_are_replayed_a_slice_at_a_time(spark, padded_dir, books, batch_r
     assert max(batch_rows("out")) <= PAGES_PER_SLICE
 
 
-@pytest.mark.parametrize("query", [collection.refresh_catalog_report])
+@pytest.mark.parametrize("query", [collection.refresh_catalog_report, collection.catalog_report])
 def test_reports_read_their_pages_a_slice_at_a_time(spark, padded_dir, books, batch_rows, query):
     assert rows(query(spark, padded_dir).select("tag", "book_count")) == [("小说", len(books))]
     assert max(batch_rows("out")) <= PAGES_PER_SLICE
