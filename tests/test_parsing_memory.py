@@ -94,6 +94,7 @@ def test_slices_keep_every_page_whole_and_beside_its_own_columns(spark, batch_ro
         collection.crawls_to_clean_csv,
         collection.extract_page_items,
         collection.collect_raw_books,
+        collection.filter_linked_items,
     ],
 )
 def test_books_are_read_a_slice_at_a_time(spark, padded_dir, books, batch_rows, query):
