@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfstat import settings
 from shelfstat.llm import arrays
 from shelfstat.llm.arrays import Texts
 from shelfstat.llm.frames import DOCUMENT, identified, settle
@@ -102,6 +103,7 @@ def with_repeated_spans(
     docs: DataFrame, windows: Windows, decide: Decide, id_col: str, text_col: str
 ) -> DataFrame:
     """Wrapped documents with ``spans``: the maximal token ranges under windows that do not stay."""
+    settings.limit_arrow_batches(docs.sparkSession)
     rows = identified(docs, id_col, text_col)
     texts = rows.select(*DOCUMENT, F.col("row")[text_col].cast("binary").alias("content"))
     repeated_rows = HotKeys(texts, DOCUMENT)

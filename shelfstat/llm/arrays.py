@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Text handled at once: a task's temporary arrays are a small multiple of this, or of one text.
-CHUNK_BYTES = 1 << 20
+# Text handled at once. A task's temporary arrays take dozens of times this, or one text's size,
+# and a worker's allocator keeps that memory through all later jobs.
+CHUNK_BYTES = 1 << 18
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)

@@ -15,7 +15,7 @@ DOCUMENT = ["id", "version"]
 _LAST_ID = 2**63 - 1
 _WHILE_SETTLING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Tasks work through a megabyte of text at a time, so larger batches only take up memory.
+    # Tasks work through a small chunk of text at a time, so larger batches only take up memory.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 

@@ -1,5 +1,6 @@
 """FTRL-proximal logistic regression (McMahan et al., KDD 2013) over hashed word features."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,7 +73,7 @@ class Learner:
         self._state = np.zeros((features + 1, 2), np.float32)
 
     def learn(self, features: np.ndarray, label: int) -> None:
-        """Take one step on an example with these distinct features."""
+        """Take one step on an example. Features that only occur together may share a number."""
         coordinates = np.append(features, self._bias)
         z, n = self._state.take(coordinates, axis=0).T
         weights = self._weights(z, n)
@@ -94,6 +95,38 @@ class Learner:
         return -shrunk / ((rates.beta + np.sqrt(n)) / rates.alpha + rates.l2)
 
 
+def fit(
+    rates: Ftrl, features: int, examples: Sequence[np.ndarray], labels: Sequence[int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """:meth:`Learner.model` after all epochs over ``examples``, which are renumbered in place.
+
+    Only features that can gain weight get a state of their own. Those that one example has to
+    itself all take the same steps, so they share one.
+    """
+    own = _renumber(examples, features, share=rates.l1 >= rates.epochs)
+    learner = Learner(rates, len(own) + len(examples))
+    for _ in range(rates.epochs):
+        for example, label in zip(examples, labels, strict=True):
+            learner.learn(example, label)
+    active, weights = learner.model()
+    return np.append(own[active[:-1]], features), weights
+
+
+def _renumber(examples: Sequence[np.ndarray], features: int, share: bool) -> np.ndarray:
+    """Returns the features that got numbers of their own; each example's shared number follows."""
+    seen, recurs = np.zeros(features, bool), np.zeros(features, bool)
+    for example in examples:
+        recurs[example] = seen[example]
+        seen[example] = True
+    has_own = recurs if share else seen
+    own = np.flatnonzero(has_own)
+    for shared, example in enumerate(examples, len(own)):
+        apart = has_own[example]
+        example[apart] = np.searchsorted(own, example[apart])
+        example[~apart] = shared
+    return own
+
+
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return 0.5 * (1 + np.tanh(margin / 2))

@@ -17,9 +17,10 @@ from shelfstat.llm.frames import named
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers words in a table of 96 MB. A row holds a word and its length in 24 bytes, then
-# the number of its ids, then the ids. A word that does not fit is tokenized whenever it occurs.
-_ROWS, _ROW, _KEY = 3 << 19, 16, 6
+# A worker remembers words in a table whose cells are as wide as an id: 48 MB for ids of 16 bits.
+# A row holds a word, then its ids, and in its last two bytes their number and the word's length.
+# A word that does not fit is tokenized whenever it occurs.
+_ROWS, _ROW = 3 << 19, 16
 _WORDS_PER_CALL = 64
 _SEPARATOR = " ` "
 _PROBE = "It's 42 ΟΔΟΣ,\tone\n\nTwo\r\n  e ́ (three)\x0b.\x0cNew York "
@@ -65,7 +66,10 @@ class _Encoder:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer
-        self._table = memory.setdefault("words", np.zeros((_ROWS, _ROW), ID_TYPE))
+        if "words" not in memory:
+            cell = np.uint16 if max(tokenizer.get_vocab().values()) < 1 << 16 else ID_TYPE
+            memory["words"] = np.zeros((_ROWS, _ROW), cell)
+        self._table = memory["words"]
         self._separator = self._encode([_SEPARATOR])[0]
 
     def whole(self, contents: pa.Array) -> Encoded:
@@ -74,23 +78,28 @@ class _Encoder:
     def by_word(self, contents: pa.Array) -> Encoded:
         texts = Texts.of(contents)
         starts, ends, bounds = arrays.split_words(texts)
-        keys = arrays.spell_out(texts.data, starts, ends, _KEY // 2).view(ID_TYPE)
+        cell, row_bytes = self._table.dtype, self._table[0].nbytes
+        keys = arrays.spell_out(texts.data, starts, ends, row_bytes // 8)
         slots = (arrays.hash_ranges(texts.data, starts, ends) % np.uint64(_ROWS)).astype(int)
-        rows = self._table.take(slots, axis=0)
-        first, counts = _ROW * np.arange(len(rows)) + _KEY + 1, rows[:, _KEY].astype(int)
+        rows, word_cells = self._table.take(slots, axis=0), -((starts - ends) // cell.itemsize)
+        first = _ROW * np.arange(len(rows)) + word_cells
+        counts = rows.view(np.uint8)[:, -2].astype(int)
 
-        new = np.flatnonzero((rows[:, :_KEY] != keys).any(axis=1))
+        new = np.flatnonzero((_keys_of(rows) != keys).any(axis=1))
         distinct = texts.cut(starts[new], ends[new]).dictionary_encode()
         new_ids, new_counts = self._words(_strings(distinct.dictionary))
         counts[new] = new_counts[distinct.indices.to_numpy()]
         first[new] = rows.size + arrays.bounds_of(new_counts)[distinct.indices.to_numpy()]
-        pool = np.concatenate([rows.ravel(), new_ids])
+        pool = np.concatenate([rows.ravel(), new_ids.astype(cell)])
 
-        room = _ROW - _KEY - 1
-        new = new[(counts[new] <= room) & (ends[new] - starts[new] < _KEY * ID_TYPE.itemsize)]
-        their_ids = pool.take(first[new, None] + np.arange(room), mode="clip")
-        self._table[slots[new]] = np.column_stack([keys[new], counts[new], their_ids])
-        return pool[arrays.ranges(first, counts)], np.diff(arrays.bounds_of(counts)[bounds])
+        new = new[word_cells[new] + counts[new] < _ROW]
+        entries = keys[new].view(cell)
+        places = arrays.ranges(_ROW * np.arange(len(new)) + word_cells[new], counts[new])
+        entries.put(places, pool[arrays.ranges(first[new], counts[new])])
+        entries.view(np.uint8)[:, -2] = counts[new]
+        self._table[slots[new]] = entries
+        ids = pool[arrays.ranges(first, counts)].astype(ID_TYPE)
+        return ids, np.diff(arrays.bounds_of(counts)[bounds])
 
     def _words(self, words: Sequence[str]) -> Encoded:
         """Many words share a call, unless the separator's id also turns up inside one of them."""
@@ -111,6 +120,14 @@ class _Encoder:
         return np.fromiter(chain.from_iterable(ids), ID_TYPE), np.fromiter(map(len, ids), int)
 
 
+def _keys_of(rows: np.ndarray) -> np.ndarray:
+    """The words in rows of the table, as :func:`arrays.spell_out` gives them."""
+    stored = rows.view(np.uint8)
+    masks = 255 * np.tri(stored.shape[1], k=-1, dtype=np.uint8)
+    masks[:, -1] = 255
+    return rows.view(np.uint64) & masks.view(np.uint64).take(stored[:, -1], axis=0)
+
+
 def _strings(contents: pa.Array) -> list[str]:
     values = contents.cast("binary").to_numpy(zero_copy_only=False)
     return [(data or b"").decode(errors="replace") for data in values]

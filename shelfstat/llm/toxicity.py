@@ -6,12 +6,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfstat import settings
 from shelfstat.llm import arrays
 from shelfstat.llm.frames import named, settle
-from shelfstat.llm.ftrl import Features, Ftrl, Learner, sigmoid
+from shelfstat.llm.ftrl import Features, Ftrl, fit, sigmoid
 from shelfstat.scaling.joins import attach
 
 _WEIGHTS = "coordinate bigint, weight double"
@@ -66,6 +68,7 @@ def train_toxicity(
     Only the text is an input. Null ids and labels other than 0 or 1 are ignored; an id with both
     labels is toxic; repeated rows count once. Without any toxic example, every score is 0.
     """
+    settings.limit_arrow_batches(docs.sparkSession)
     label = named(label_col).cast("int")
     drawn = (
         labels.where(label.isin(0, 1) & named(id_col).isNotNull())
@@ -104,6 +107,7 @@ def score_toxicity(
 
     These replace input columns of the same names. Nothing is shuffled; no rows give no rows.
     """
+    settings.limit_arrow_batches(docs.sparkSession)
     scored = docs.withColumn("score", model.score(named(text_col)))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
@@ -112,6 +116,7 @@ def drop_toxic(
     docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, text_col: str = "text"
 ) -> DataFrame:
     """The rows that score below ``threshold``, unchanged."""
+    settings.limit_arrow_batches(docs.sparkSession)
     return docs.where(model.score(named(text_col)) < threshold)
 
 
@@ -121,13 +126,11 @@ def held_out(doc_id: Column) -> Column:
 
 
 def _learn_shard(features: Features, rates: Ftrl, shard: pa.Table) -> pa.Table:
-    shard, examples = shard.sort_by("turn"), []
+    examples = []
     for chunk in arrays.chunks(shard.to_batches(), "text"):
         text, feature = features.per_text(features.occurrences(chunk["text"]))
         examples += np.split(feature.astype(np.int32), np.searchsorted(text, range(1, len(chunk))))
-    learner, labels = Learner(rates, 1 << features.bits), shard["label"].to_pylist()
-    for _ in range(rates.epochs):
-        for example, label in zip(examples, labels, strict=True):
-            learner.learn(example, label)
-    coordinates, weights = learner.model()
+    order = pc.sort_indices(shard["turn"])
+    examples, labels = [examples[row] for row in order.to_pylist()], shard["label"].take(order)
+    coordinates, weights = fit(rates, 1 << features.bits, examples, labels.to_pylist())
     return pa.table({"coordinate": coordinates, "weight": weights.astype(float)})
