Shuffle less in build_work_catalog

Symptom: build_work_catalog wrote and read 468 MB of shuffle for 41 MB of raw records, and broadcast lookups that grow with the table.
Evidence: Whole book rows were shuffled four times: 159 MB to clean, 66 MB to meet their group, 76 MB per edition and 78 MB per work, though most books have nothing to be pooled with. Anchors were aggregated and joined back, which takes a second shuffle once they outgrow a broadcast.
Fix: Rows move only where they must. A lone book becomes a work in place, a group that fits a task is pooled in one shuffle, and the unused price stays behind. group_book_editions takes anchors from one window per key, and spreads hot and missing keys.
Effect: at 1 GB of input CPU 975 -> 714 s, shuffle 6.11 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.64 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 352 -> 302 MB; at 6 GB of input CPU 4039 -> 3127 s, shuffle 36.95 -> 21.81 GB, spill 0.00 -> 0.00 GB, read 10.01 -> 9.89 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 991 -> 909 s, shuffle 6.08 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.64 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 352 -> 302 MB.

@@ -1,18 +1,21 @@
 """Grouping the records of one work across changed urls and titles."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstat.functions.books import known_author
 from shelfstat.functions.text import stripped_or_null
 from shelfstat.scaling.components import connected_components
-from shelfstat.scaling.hot_keys import HotKeys
+from shelfstat.scaling.hot_keys import HotKeys, even_share
 from shelfstat.scaling.joins import attach
 from shelfstat.sources.scratch import checkpoint
 
-_LINKS = {"url_anchor": ["url"], "work_anchor": ["title", "author"]}
+# The wider key comes first, so that only one shuffle carries it.
+_LINKS = {"work_anchor": ["title", "author"], "url_anchor": ["url"]}
 
 
 def group_book_editions(raw: DataFrame) -> DataFrame:
@@ -28,31 +31,52 @@ def group_book_editions(raw: DataFrame) -> DataFrame:
         stripped_or_null("title").alias("title"),
         known_author().alias("author"),
     )
+    hot_limit = even_share(records)
     linked = records
     for anchor, keys in _LINKS.items():
-        linked = attach(linked, _anchors(records, keys, anchor), keys, hot=HotKeys(records, keys))
-    anchored = checkpoint(linked.select("seq", *_LINKS)).frame
+        is_shared = _is_complete(keys) & (F.col("copies") > 1)
+        linked = (
+            _with_anchors(linked, records, keys, hot_limit)
+            .withColumn(anchor, F.when(is_shared, F.col("anchor")))
+            .drop(*keys, "anchor", "copies")
+        )
+    anchored = checkpoint(linked).frame
 
     nodes = anchored.select("seq", F.coalesce(*_LINKS, "seq").alias("node"))
     placed = attach(nodes, connected_components(anchored, *_LINKS), ["node"])
     members = checkpoint(placed.selectExpr("seq", "coalesce(component, node) AS component")).frame
-    groups = (
-        members.groupBy("component")
-        .agg(F.min("seq").alias("group_seq"), F.count("*").alias("group_size"))
-        .where(F.col("group_size") > 1)
+    groups = _with_anchors(members, members, ["component"], hot_limit)
+    return groups.selectExpr("seq", "anchor AS group_seq", "copies AS group_size")
+
+
+def _with_anchors(
+    rows: DataFrame, source: DataFrame, keys: Sequence[str], hot_limit: int
+) -> DataFrame:
+    """Give the rows with complete ``keys`` the columns of :func:`_anchors`, in one shuffle.
+
+    Rows with a hot or incomplete key are spread over all tasks. Hot keys, whose number is bounded,
+    are instead summed up from ``source``, which has the same ``seq`` and keys but is cheap to read.
+    """
+    hot = HotKeys(source, keys, hot_limit)
+    salt = F.when(hot.contains() | ~_is_complete(keys), F.hash("seq"))
+    dealt = rows.withColumn("salt", salt).repartition(*keys, "salt")
+    # Urls all begin alike, so they sort faster behind a hash.
+    same_key = Window.partitionBy(F.xxhash64(*keys, "salt"), *keys, "salt")
+    counted = dealt.withColumns(
+        {"seen_anchor": F.min("seq").over(same_key), "seen_copies": F.count("*").over(same_key)}
     )
-    return attach(members, groups, ["component"]).select(
-        "seq",
-        F.coalesce("group_seq", "seq").alias("group_seq"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+    return attach(counted, _anchors(source.where(hot.contains()), keys), keys, hot=hot).select(
+        *rows.columns,
+        F.coalesce("anchor", "seen_anchor").alias("anchor"),
+        F.coalesce("copies", "seen_copies").alias("copies"),
     )
 
 
-def _anchors(records: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """The lowest ``seq`` of each complete value of ``keys`` that several records share."""
-    spans = (
-        records.dropna(subset=keys)
-        .groupBy(*keys)
-        .agg(F.min("seq").alias(name), F.count("*").alias("copies"))
-    )
-    return spans.where(F.col("copies") > 1).drop("copies")
+def _anchors(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per complete value of ``keys``, its lowest ``seq`` as ``anchor`` and its ``copies``."""
+    by_key = records.where(_is_complete(keys)).groupBy(*keys)
+    return by_key.agg(F.min("seq").alias("anchor"), F.count("*").alias("copies"))
+
+
+def _is_complete(keys: Sequence[str]) -> Column:
+    return reduce(and_, map(F.isnotnull, keys))

@@ -1,8 +1,9 @@
 """A catalog of works, in which a book's editions are merged and their votes pooled."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfstat import settings
 from shelfstat.functions.numbers import wide_sum
 from shelfstat.functions.text import stripped_or_null
 from shelfstat.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_books
@@ -11,6 +12,8 @@ from shelfstat.scaling.joins import attach
 from shelfstat.scaling.ordering import running_totals
 from shelfstat.sources.scratch import checkpoint
 
+_NAMING = ("tag", "title", "author")
+
 
 def work_catalog(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """One row per group of editions that has a clean book, with its ``place`` by votes.
@@ -19,11 +22,56 @@ def work_catalog(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFr
     under other urls add no votes. The work is named after its most-voted book. ``rating`` is
     weighted by votes; ``votes`` is null if it exceeds a bigint, but still ranks exactly.
     """
-    books = clean_books(raw, rules).join(group_book_editions(raw), "seq")
+    books = checkpoint(_grouped_books(raw, rules)).frame
+    is_alone = F.col("is_alone")
+    is_large = F.col("group_size") > settings.group_rows(raw.sparkSession)
+    # A group that fits one task needs a single shuffle for both its editions and its work.
+    small = books.where(~is_alone & ~is_large).repartition("group_seq")
+    pooled = _pooled_works(small).unionByName(_pooled_works(books.where(~is_alone & is_large)))
+    works = checkpoint(pooled).frame.unionByName(_single_works(books.where(is_alone)))
+    ahead = running_totals(works.groupBy("votes").count(), [], [F.desc("votes")], ["count"])
+    return attach(works, ahead, ["votes"]).select(
+        "group_seq",
+        "lead_seq",
+        *_NAMING,
+        "book_count",
+        "editions",
+        F.col("votes").try_cast("bigint").alias("votes"),
+        "rating",
+        (F.col("count_before") + 1).alias("place"),
+    )
+
+
+def _grouped_books(raw: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The clean books with their ``group_seq``; ``is_alone`` marks those with nothing to pool."""
+    # Works have no price, and Spark cannot prune it from the records that cleaning shuffles.
+    unpriced = raw.withColumn("price", F.lit(None).cast("string"))
+    books = clean_books(unpriced, rules).drop("price").join(group_book_editions(raw), "seq")
+    # Books that repeat a seq land in each other's groups, even in one of a single record.
+    has_own_seq = F.count("*").over(Window.partitionBy("seq")) == 1
+    return books.withColumn("is_alone", (F.col("group_size") == 1) & has_own_seq)
+
+
+def _single_works(books: DataFrame) -> DataFrame:
+    """What :func:`_pooled_works` gives for books that are alone, without a shuffle."""
+    votes = F.col("rating_people")
+    return books.select(
+        "group_seq",
+        F.col("seq").alias("lead_seq"),
+        *_NAMING,
+        F.lit(1).alias("book_count"),
+        F.lit(1).alias("editions"),
+        votes.alias("votes"),
+        F.try_divide(F.col("rating") * votes, votes).alias("rating"),
+    )
+
+
+def _pooled_works(books: DataFrame) -> DataFrame:
+    """One row per ``group_seq``, from the most-voted book of each of its editions."""
     book = F.struct(
         (-F.col("rating_people")).alias("order"),
         F.col("seq").alias("lead_seq"),
-        *("tag", "title", "author", "rating", "rating_people"),
+        *(*_NAMING, "rating", "rating_people"),
     )
     editions = books.groupBy("group_seq", "pub_year", stripped_or_null("publisher")).agg(
         F.count("*").alias("books"), F.min(book).alias("book")
@@ -36,14 +84,5 @@ def work_catalog(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFr
         wide_sum(votes).alias("votes"),
         F.try_divide(F.sum(F.col("book.rating") * votes), wide_sum(votes)).alias("rating"),
     )
-    works = checkpoint(works).frame
-    ahead = running_totals(works.groupBy("votes").count(), [], [F.desc("votes")], ["count"])
-    return attach(works, ahead, ["votes"]).select(
-        "group_seq",
-        *(f"lead.{name}" for name in ("lead_seq", "tag", "title", "author")),
-        "book_count",
-        "editions",
-        F.col("votes").try_cast("bigint").alias("votes"),
-        "rating",
-        (F.col("count_before") + 1).alias("place"),
-    )
+    lead = {name: F.col(f"lead.{name}") for name in ("lead_seq", *_NAMING)}
+    return works.withColumns(lead).drop("lead")

@@ -15,6 +15,13 @@ _MOST_KEYS = 4096
 _SAMPLED_ROWS_PER_GROUP = 100
 
 
+def even_share(rows: DataFrame) -> int:
+    """A ``limit`` for :class:`HotKeys`: a task's even share of the rows, at most the session's."""
+    spark = rows.sparkSession
+    share = rows.count() // settings.shuffle_partitions(spark) + 1
+    return min(share, settings.group_rows(spark))
+
+
 class HotKeys:
     """The values of ``keys`` with more rows than a task should take.
 
