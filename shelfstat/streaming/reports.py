Pass on only new facts in stream_daily_new_books

Symptom: stream_daily_new_books wrote and read 147 MB of shuffle for 50 MB of input.
Evidence: Each collected book became two state rows, and every fact of a batch then went through three more shuffles to learn whether it was new. The batch that takes in the collection shuffled 110 MB, mostly for books that the feed never saw.
Fix: The state keeps one row of days per book, and Spark's streaming deduplication lets only new sightings and new days through. A collected book goes no further until it is sighted. The state layout changes, so a running job must be filled again into a new store.
Effect: at 1 GB of input CPU 1202 -> 792 s, shuffle 1.73 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.32 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 168 -> 34 MB; at 6 GB of input CPU 6192 -> 2174 s, shuffle 10.07 -> 2.07 GB, spill 2.18 -> 0.00 GB, read 3.25 -> 1.92 GB, longest task 391 -> 8 s, peak JVM execution memory of a task 302 -> 34 MB; with hot keys, at 1 GB of input CPU 1124 -> 824 s, shuffle 1.72 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.32 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 168 -> 34 MB.

@@ -1,6 +1,6 @@
 """Streaming jobs that keep reports current."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstat import schemas
@@ -83,14 +83,14 @@ class TopPopular(StreamJob):
 class DailyNewBooks(StreamJob):
     """Keep per UTC day a feed's sightings, distinct books, and books new to a stored collection.
 
-    The state counts the deliveries of every sighting and of every book's day, and holds each book's
-    days. The collection enters it once, as a second stream. A batch works out from the state of its
-    own books how it changes each day's figures; a late sighting thereby moves a new book from a
-    later day to its own.
+    The state holds each book's days, and remembers which sightings and which days of books have
+    been counted. The collection enters it once, as a second stream. A batch works out from the
+    state of its own books how it changes each day's figures; a late sighting thereby moves a new
+    book from a later day to its own.
     """
 
     schema = schemas.SIGHTINGS
-    _FACT = ("book_key", "kind", "day", "seq")
+    _FACT = ("book_key", "is_sighting", "day", "seq")
     _FIGURES = ("sightings", "distinct_books", "new_books")
 
     def __init__(self, spark: SparkSession, store: str, collection: str):
@@ -99,21 +99,26 @@ class DailyNewBooks(StreamJob):
         self.days = StoredTable(spark, f"{store}/days")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        """Rows whose ``earlier`` adds up, per fact of the batch, to its earlier deliveries."""
+        """The sightings, and the days of sighted books, that no earlier batch has had."""
         seen = arrivals.where(F.isnotnull("fetched_at")).select(
             book_key().alias("book_key"), F.unix_date(utc_day("fetched_at")).alias("seen"), "seq"
         )
-        facts = seen.union(self._collected(arrivals.isStreaming)).selectExpr(
-            "book_key",
-            "seen",
-            "stack(3, 'sighting', seen, seq, 'day', seen, NULL, 'book') AS (kind, day, seq)",
-        )
-        facts = facts.where((F.col("kind") != "sighting") | (F.col("seen") != _COLLECTED))
-        so_far = facts.groupBy(*self._FACT).agg(
-            F.count("*").alias("earlier"), F.collect_set("seen").alias("days")
+        by_book = seen.union(self._collected(arrivals.isStreaming)).groupBy("book_key")
+        book_days = (
+            by_book.agg(F.sort_array(F.collect_set("seen")).alias("days"))
+            .where(F.array_max("days") != _COLLECTED)
+            .select("*", F.posexplode("days").alias("position", "day"))
+            .selectExpr(
+                "book_key",
+                "day",
+                "false AS is_sighting",
+                "position = 0 AS is_first",
+                "get(days, position + 1) AS next_day",
+            )
         )
-        own = facts.where("kind != 'book'").select(*self._FACT, F.lit(-1).alias("earlier"))
-        return so_far.unionByName(own, allowMissingColumns=True)
+        sightings = seen.selectExpr("book_key", "seen AS day", "true AS is_sighting", "seq")
+        facts = book_days.unionByName(sightings, allowMissingColumns=True)
+        return facts.dropDuplicates(list(self._FACT))
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
         figures = self._corrections(batch)
@@ -133,21 +138,24 @@ class DailyNewBooks(StreamJob):
         return records.select(book_key(), F.lit(_COLLECTED), F.lit(None))
 
     def _corrections(self, batch: DataFrame) -> DataFrame:
-        """Per book of the batch and day on which it was ever seen, what it adds to that day."""
-        kind, day, is_new = F.col("kind"), F.col("day"), F.col("earlier") == 0
-        facts = batch.withColumn("day", F.explode(F.coalesce("days", F.array(day))))
-        days = (
-            facts.groupBy(*self._FACT)
-            .agg(F.sum("earlier").alias("earlier"))
-            .groupBy("book_key", "day")
-            .agg(
-                F.count_if(is_new & (kind == "sighting")).alias("sightings"),
-                F.count_if(is_new & (kind == "day")).alias("distinct_books"),
-            )
+        """What the new facts of a batch add to each day, from a single pass over them."""
+        is_sighting, day = F.col("is_sighting"), F.col("day")
+        # Sightings need only be counted per day; the new days are gathered per book.
+        keys = [is_sighting, F.when(is_sighting, day), F.when(~is_sighting, F.col("book_key"))]
+        gathered = batch.groupBy(*keys).agg(
+            F.count_if(is_sighting).alias("sightings"),
+            F.collect_set(day).alias("new_days"),
+            F.collect_set("next_day").alias("next_days"),
+            F.min(F.when(F.col("is_first"), day)).alias("new_first"),
+        )
+        # If a book's first day is new, the former one is the earliest old day that follows a new.
+        earliest_old = F.array_min(F.array_except("next_days", "new_days"))
+        moved = gathered.withColumn("old_first", F.when(F.isnotnull("new_first"), earliest_old))
+        days = moved.withColumn("day", F.explode(F.array_append("new_days", F.col("old_first"))))
+        is_first, was_first = day.eqNullSafe(F.col("new_first")), day.eqNullSafe(F.col("old_first"))
+        return days.where(day != _COLLECTED).select(
+            F.date_from_unix_date(day).alias("fetch_day"),
+            "sightings",
+            (~is_sighting & ~was_first).cast("int").alias("distinct_books"),
+            (is_first.cast("int") - was_first.cast("int")).alias("new_books"),
         )
-        of_book = Window.partitionBy("book_key")
-        is_first = day == F.min(day).over(of_book)
-        was_first = day.eqNullSafe(F.min(F.when(F.col("distinct_books") == 0, day)).over(of_book))
-        moved = days.withColumn("new_books", is_first.cast("int") - was_first.cast("int"))
-        fetch_day = F.date_from_unix_date(day).alias("fetch_day")
-        return moved.where(day != _COLLECTED).select(fetch_day, *self._FIGURES)

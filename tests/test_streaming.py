@@ -139,6 +139,37 @@ def test_a_late_sighting_moves_a_new_book_to_its_first_day(spark, tmp_path, deli
     assert days(*late) == {2: (1, 1, 1), 5: (3, 2, 0)}
 
 
+def test_days_stay_right_with_odd_rows_and_a_book_that_is_collected_later(spark, tmp_path, deliver):
+    collection = tmp_path / "raw"
+    write_table(collection / "0.parquet", "raw_books", [sighting(0, "old")] * 2)
+    job = DailyNewBooks(spark, str(tmp_path / "store"), str(collection))
+
+    def days(*arrivals):
+        return {day.day: tuple(figures) for day, *figures in rows(deliver(job, *arrivals))}
+
+    odd = [sighting(1, None, 4), sighting(None, "", 4), sighting(2, "x") | {"fetched_at": None}]
+    first = [sighting(1, "new", 4), sighting(3, "new", 6), *odd, *odd]
+    assert days(*first) == {4: (3, 2, 2), 6: (1, 1, 0)}
+    write_table(collection / "1.parquet", "raw_books", [sighting(9, None)])
+    late = [*(sighting(10 + day, "new", day) for day in (1, 2, 5)), sighting(20, "old", 1), *first]
+    assert days(*late) == {1: (2, 2, 1), 2: (1, 1, 0), 4: (3, 2, 0), 5: (1, 1, 0), 6: (1, 1, 0)}
+
+
+def test_collected_books_that_the_feed_never_sees_stay_in_the_state(spark, tmp_path, deliver):
+    passed_on = []
+
+    class Watched(DailyNewBooks):
+        def write_batch(self, batch, version):
+            passed_on.extend(row.book_key for row in batch.collect())
+            super().write_batch(batch, version)
+
+    books = [sighting(n, f"book {n}") for n in range(50)]
+    collected = write_table(tmp_path / "raw.parquet", "raw_books", books)
+    job = Watched(spark, str(tmp_path / "store"), collected)
+    assert rows(deliver(job, books[0], sighting(50, "new")).drop("fetch_day")) == [(2, 2, 1)]
+    assert set(passed_on) == {"book 0", "new"}
+
+
 @pytest.mark.parametrize("kind", [DailyNewBooks, ListingEnds])
 def test_a_small_batch_reads_the_same_whatever_the_history(spark, tmp_path, kind):
     def arrival(n):
